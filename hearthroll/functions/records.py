@@ -9,12 +9,36 @@ from pyspark.sql import functions as F
 
 from hearthroll.layout import LOCATION, TERRITORY, Level
 
+Fields = Mapping[str, Column]
 Sections = Mapping[str, Sequence[str] | str]
 
 
-def rebuilt(record: str, fields: Iterable[Column | str]) -> Column:
-    """A struct of the given fields that is null, not a struct of nulls, where ``record`` is null."""
-    return F.when(F.isnotnull(record), F.struct(*fields))
+def named(fields: Fields) -> list[Column]:
+    return [value.alias(name) for name, value in fields.items()]
+
+
+def without(fields: Fields, *names: str) -> Fields:
+    return {name: value for name, value in fields.items() if name not in names}
+
+
+def record_of(fields: Fields, null_with: str) -> Column:
+    """A struct of the fields that is null, not a struct of nulls, where the column ``null_with`` is null."""
+    return F.when(F.isnotnull(null_with), F.struct(*named(fields)))
+
+
+def part_of(record: str, names: Iterable[str]) -> Column:
+    """A struct of some fields of a record, null where the record is."""
+    return F.when(F.isnotnull(record), F.struct(*(f"{record}.{name}" for name in names)))
+
+
+def compiled_apart(value: Column) -> Column:
+    """The same value, in a form that keeps its projection out of whole-stage code generation.
+
+    Whole-stage code is one Java method, and the JVM never compiles a method of over 8,000 bytes. Some
+    twenty look-ups exceed that and then run several times slower. A projection with a lambda in it is
+    generated on its own, as many small methods.
+    """
+    return F.when(F.expr("exists(array(true), always -> always)"), value)
 
 
 def sections_of(level: Level, *, ids: Sequence[str] | None = None, located: bool = False) -> Sections:
@@ -32,9 +56,7 @@ def split_record(record: str, prefix: str, sections: Sections) -> list[Column]:
     """One column per section of a record, each null where the record is."""
 
     def part(fields: Sequence[str] | str) -> Column:
-        if isinstance(fields, str):
-            return F.col(f"{record}.{fields}")
-        return rebuilt(record, (f"{record}.{name}" for name in fields))
+        return F.col(f"{record}.{fields}") if isinstance(fields, str) else part_of(record, fields)
 
     return [part(fields).alias(f"{prefix}_{name}") for name, fields in sections.items()]
 

@@ -7,13 +7,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthroll.functions.records import rebuilt
+from hearthroll.functions.records import Fields, compiled_apart, named, record_of
 from hearthroll.layout import DIVISIONS, LOCATION, NO_NAME, NOT_ASKED, TERRITORY, Level
 from hearthroll.operators.lookup import Dictionary, Lookup
 
-# The names are never null, but Arrow refuses required fields in a record that may itself be missing.
-_LOCATION_TYPE = f"struct<{', '.join(f'{name}: string' for name in TERRITORY)}>"
-
 
 def description_of(source: str, null_code: str | None = NOT_ASKED) -> Lookup:
     """The description of a coded column, or the code as text if the dictionary does not list it.
@@ -67,19 +64,22 @@ class Codebook:
         Ids, quantities and the territory codes themselves stay as they are. With ``within``, the level's
         columns are the fields of that struct column, which stays null where it is null.
         """
-        fields = rows.columns if within is None else rows.schema[within].dataType.names
-        prefix = "" if within is None else f"{within}."
-        coded = level.coded(fields)
-
-        looked_up = self.codes.look_up(
-            rows, {f"_text_{name}": description_of(prefix + name, self.null_code) for name in coded}
-        )
-        looked_up = self.territories.look_up(
-            looked_up, {f"_text_{name}": name_of(prefix + name, name) for name in TERRITORY}
-        )
-        described = [F.col(f"_text_{name}" if name in coded else prefix + name).alias(name) for name in fields]
-        described.append(F.struct(*(f"_text_{name}" for name in TERRITORY)).cast(_LOCATION_TYPE).alias(LOCATION))
-        if within is None:
-            return looked_up.select(*described)
-        record = rebuilt(within, described).alias(within)
-        return looked_up.select(*(record if name == within else name for name in rows.columns))
+        looked_up, fields = self.described_fields(rows, level, within)
+        changed = fields if within is None else {within: record_of(fields, null_with=within)}
+        return looked_up.select(*named({**{name: F.col(name) for name in rows.columns}, **changed}))
+
+    def described_fields(self, rows: DataFrame, level: Level, within: str | None = None) -> tuple[DataFrame, Fields]:
+        """The fields that ``describe`` gives, still loose, and the frame to select them from.
+
+        With them a caller can clean and nest several levels in a single projection.
+        """
+        present = rows.columns if within is None else rows.schema[within].dataType.names
+        source = {name: name if within is None else f"{within}.{name}" for name in present if name in level.all_columns}
+        text = {name: f"_{level.record}_{name}" for name in source}
+        coded = level.coded(source)
+
+        rows = self.codes.look_up(rows, {text[name]: description_of(source[name], self.null_code) for name in coded})
+        rows = self.territories.look_up(rows, {text[name]: name_of(source[name], name) for name in TERRITORY})
+        fields = {name: F.col(text[name] if name in coded else source[name]) for name in source}
+        location = F.struct(*(compiled_apart(F.col(text[name])).alias(name) for name in TERRITORY))
+        return rows, {**fields, LOCATION: location}

@@ -34,7 +34,6 @@ def export_operation(spark: SparkSession, folder: str, output: str, operation_ty
     persons = census.rows(PERSONS).select(*PERSONS.columns)
 
     nested = describe_persons(with_home(census, persons, _HOUSEHOLD_VALUES, DWELLINGS.values), codebook)
-    nested = nested.withColumn("hogar", F.col("hogar").withField("num_hogar", F.col("hogar.num_hogar").cast("bigint")))
     empty_dwellings = codebook.describe(childless(dwellings, households, DWELLINGS.key), DWELLINGS)
     empty_households = with_dwelling(census, childless(households, persons, HOUSEHOLDS.key), DWELLINGS.columns)
     empty_households = codebook.describe(codebook.describe(empty_households, HOUSEHOLDS), DWELLINGS, within="vivienda")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthroll.functions.numbers import missing_to_unknown, sentinel_to_unknown
-from hearthroll.functions.records import Sections, sections_of, split_record
+from hearthroll.functions.records import Fields, Sections, named, record_of, sections_of, split_record, without
 from hearthroll.layout import DWELLINGS, HOUSEHOLDS, OLD_AGE, PERSONS, TERRITORY
 from hearthroll.operators.codebook import Codebook, description_of
 from hearthroll.plans.homes import with_home
@@ -29,37 +29,36 @@ def default_schema() -> TargetSchema:
     return TargetSchema.parse(resources.files(__package__).joinpath("person_table.json").read_text("utf-8"))
 
 
-def clean_dwelling(record: Column, zero_is_missing: bool = True) -> Column:
-    """A described dwelling as it is published: no codes of place, and -1 for an unknown ``cant_hog``."""
-    return (
-        record.withField("cant_per", record["cant_per"].cast("bigint"))
-        .withField("cant_hog", missing_to_unknown(record["cant_hog"], zero_is_missing))
-        .dropFields(*DWELLINGS.key, *TERRITORY)
-    )
-
-
-def clean_household(record: Column, dwelling: Column) -> Column:
-    """A described household as it is published: no codes of place, and its clean dwelling inside."""
-    return record.withField(DWELLINGS.record, dwelling).dropFields(*HOUSEHOLDS.key, *TERRITORY)
+def published_person(rows: DataFrame, codebook: Codebook) -> tuple[DataFrame, Fields]:
+    """A person's own fields as they are published: no codes of place, and -1 for a suppressed ``edad``."""
+    rows, person = codebook.described_fields(rows, PERSONS)
+    return rows, {**without(person, *TERRITORY), "edad": sentinel_to_unknown(person["edad"])}
 
 
-def clean_person(rows: DataFrame) -> DataFrame:
-    """Described persons as they are published: no codes of place, and -1 for a suppressed ``edad``."""
-    return rows.withColumn("edad", sentinel_to_unknown(F.col("edad"))).drop(*TERRITORY)
+def published_dwelling(rows: DataFrame, codebook: Codebook, zero_is_missing: bool = True) -> tuple[DataFrame, Column]:
+    """The raw record ``vivienda`` as it is published: no codes of place, and -1 for an unknown ``cant_hog``."""
+    rows, dwelling = codebook.described_fields(rows, DWELLINGS, within=DWELLINGS.record)
+    counts = {
+        "cant_per": dwelling["cant_per"].cast("bigint"),
+        "cant_hog": missing_to_unknown(dwelling["cant_hog"], zero_is_missing),
+    }
+    return rows, record_of({**without(dwelling, *DWELLINGS.key, *TERRITORY), **counts}, null_with=DWELLINGS.record)
 
 
-def describe_home(rows: DataFrame, codebook: Codebook, zero_is_missing: bool = True) -> DataFrame:
-    """Turn the raw records ``hogar`` and ``vivienda`` into one published ``hogar``."""
-    described = codebook.describe(rows, HOUSEHOLDS, within=HOUSEHOLDS.record)
-    described = codebook.describe(described, DWELLINGS, within=DWELLINGS.record)
-    dwelling = clean_dwelling(F.col(DWELLINGS.record), zero_is_missing)
-    household = clean_household(F.col(HOUSEHOLDS.record), dwelling)
-    return described.withColumn(HOUSEHOLDS.record, household).drop(DWELLINGS.record)
+def published_home(rows: DataFrame, codebook: Codebook, zero_is_missing: bool = True) -> tuple[DataFrame, Column]:
+    """The raw record ``hogar`` as it is published: no codes of place, and its dwelling inside."""
+    rows, household = codebook.described_fields(rows, HOUSEHOLDS, within=HOUSEHOLDS.record)
+    rows, dwelling = published_dwelling(rows, codebook, zero_is_missing)
+    numbers = {name: household[name].cast("bigint") for name in HOUSEHOLDS.numeric if name in household}
+    fields = {**without(household, *HOUSEHOLDS.key, *TERRITORY), **numbers, DWELLINGS.record: dwelling}
+    return rows, record_of(fields, null_with=HOUSEHOLDS.record)
 
 
 def describe_persons(rows: DataFrame, codebook: Codebook, zero_is_missing: bool = True) -> DataFrame:
-    """Turn raw persons with their raw household and dwelling into published rows."""
-    return describe_home(clean_person(codebook.describe(rows, PERSONS)), codebook, zero_is_missing)
+    """Turn raw persons with their raw household and dwelling into published rows, in one projection."""
+    rows, person = published_person(rows, codebook)
+    rows, household = published_home(rows, codebook, zero_is_missing)
+    return rows.select(*named({**person, HOUSEHOLDS.record: household}))
 
 
 def person_rows(census: Census, schema: TargetSchema | None = None, zero_is_missing: bool = True) -> DataFrame:

@@ -7,14 +7,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthroll.functions.records import rebuilt, sections_of, split_record
+from hearthroll.functions.records import part_of, sections_of, split_record
 from hearthroll.layout import DWELLINGS, HOUSEHOLDS, PERSONS, TERRITORY
 from hearthroll.operators import bounds
 from hearthroll.operators.codebook import Codebook
 from hearthroll.operators.joins import salted_join
 from hearthroll.plans.homes import unit_records
 from hearthroll.plans.ingest.household_files import newest_households
-from hearthroll.plans.load.person_table import CLUSTER_COLUMNS, clean_dwelling, describe_home, stored_person_table
+from hearthroll.plans.load.person_table import CLUSTER_COLUMNS, published_dwelling, published_home, stored_person_table
 from hearthroll.plans.revisions.feed import winning_revisions
 from hearthroll.session import materialize, output_folder
 from hearthroll.sinks.tables import StoredTable, clustered
@@ -31,9 +31,9 @@ def refresh_dwellings(table: StoredTable, feed: DataFrame, codebook: Codebook) -
     patches = materialize(winning_revisions(feed, DWELLINGS).select(*DWELLINGS.key, "id_revision", revised))
 
     def apply(rows: DataFrame) -> DataFrame:
-        described = codebook.describe(rows, DWELLINGS, within="vivienda")
-        dwelling = F.when(F.isnull("id_revision"), F.col("hogar.vivienda")).otherwise(clean_dwelling(F.col("vivienda")))
-        return described.withColumn("hogar", F.col("hogar").withField("vivienda", dwelling))
+        rows, dwelling = published_dwelling(rows, codebook)
+        refreshed = F.col("hogar").withField("vivienda", dwelling)
+        return rows.withColumn("hogar", F.when(F.isnull("id_revision"), F.col("hogar")).otherwise(refreshed))
 
     _rewrite(table, patches, DWELLINGS.key, apply)
     return _patched_rows(table, patches.drop("vivienda"), DWELLINGS.key)
@@ -52,10 +52,11 @@ def backfill_households(table: StoredTable, lines: DataFrame, census: Census) ->
 
     def apply(rows: DataFrame) -> DataFrame:
         arrived = rows.withColumnRenamed("hogar", "_stored").withColumnRenamed("_late", "hogar")
-        return describe_home(arrived, census.codebook).withColumn("hogar", F.coalesce("_stored", "hogar"))
+        arrived, household = published_home(arrived, census.codebook)
+        return arrived.withColumn("hogar", F.coalesce("_stored", household))
 
     _rewrite(table, patches, HOUSEHOLDS.key, apply)
-    codes = rebuilt("_late", (f"_late.{name}" for name in TERRITORY)).alias("hogar_claves")
+    codes = part_of("_late", TERRITORY).alias("hogar_claves")
     return _patched_rows(table, patches.select(*HOUSEHOLDS.key, "id_linea", codes), HOUSEHOLDS.key)
 
 

@@ -51,7 +51,7 @@ class TargetSchema:
         present = set(_paths(rows.schema))
         if missing := [path for path in _paths(self.columns) if path not in present]:
             raise ValueError(f"The target schema declares fields that the rows lack: {', '.join(missing)}")
-        return rows.to(self.columns)
+        return rows if rows.schema.simpleString() == self.columns.simpleString() else rows.to(self.columns)
 
 
 def _struct(fields: list[dict], modes: tuple[str, ...]) -> T.StructType:

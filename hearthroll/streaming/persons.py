@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthroll.functions.keys import has_ids, missing_ids
-from hearthroll.layout import HOUSEHOLDS, LOCATION, PERSONS, TERRITORY
+from hearthroll.functions.records import named
+from hearthroll.layout import HOUSEHOLDS, PERSONS
 from hearthroll.operators.codebook import description_of
 from hearthroll.operators.joins import salted_join
 from hearthroll.plans.homes import unit_records
-from hearthroll.plans.load.person_table import clean_person
+from hearthroll.plans.load.person_table import published_person
 from hearthroll.plans.load.rejects import QUARANTINE
 from hearthroll.plans.revisions.feed import is_deletion
 from hearthroll.session import output_folder, run_together
@@ -46,10 +47,7 @@ def stream_person_decode(spark: SparkSession, folder: str, output: str | None =
 
 def _decoded(revisions: DataFrame, census: Census) -> DataFrame:
     households = unit_records(census, HOUSEHOLDS, ["tipologia_hogar"], wanted=revisions)
-    described = clean_person(census.codebook.describe(salted_join(revisions, households, HOUSEHOLDS.key), PERSONS))
-    typed = census.codebook.codes.look_up(described, {"type": description_of("hogar.tipologia_hogar")})
-    return typed.select(
-        *(name for name in revisions.columns if name not in TERRITORY),
-        LOCATION,
-        F.when(F.isnotnull("hogar"), F.col("type")).alias("tipologia_hogar"),
-    )
+    rows, person = published_person(salted_join(revisions, households, HOUSEHOLDS.key), census.codebook)
+    typed = census.codebook.codes.look_up(rows, {"type": description_of("hogar.tipologia_hogar")})
+    household_type = F.when(F.isnotnull("hogar"), F.col("type")).alias("tipologia_hogar")
+    return typed.select("id_revision", "emitida", *named(person), household_type)
