@@ -1,8 +1,4 @@
-"""Rows to lists and back, side-by-side grouping, and routing.
-
-A list is one value in one row, so it has to fit in a task. Group by a key whose groups are known to be
-small, or add a block number to the key as the household rosters do.
-"""
+"""Putting frames together, routing their rows and comparing them."""
 
 from __future__ import annotations
 
@@ -18,34 +14,6 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def group_rows(rows: DataFrame, key: Sequence[str], name: str, member: Column, order: Column | None = None) -> DataFrame:
-    """One row per key with the list ``name`` of its members, ascending by ``order`` or by themselves."""
-    if order is None:
-        members = F.sort_array(F.collect_list(member))
-    else:
-        members = F.sort_array(F.collect_list(F.struct(order.alias("order"), member.alias("member"))))["member"]
-    return rows.groupBy(*key).agg(members.alias(name))
-
-
-def ungroup(groups: DataFrame, name: str, position: str) -> DataFrame:
-    """One row per member of the list ``name``, with its fields and its ``position`` from 1."""
-    kept = [column for column in groups.columns if column != name]
-    members = groups.select(*kept, F.posexplode(name).alias("_index", "_member"))
-    return members.select(*kept, (F.col("_index") + 1).alias(position), "_member.*")
-
-
-def cogroup(sides: Mapping[str, DataFrame], key: Sequence[str]) -> DataFrame:
-    """One row per key found on any side, with a sorted, possibly empty list of each side's rows.
-
-    Null is a key like any other. All sides share one shuffle and there is no join.
-    """
-    tagged = [
-        rows.select(*key, F.struct(*(column for column in rows.columns if column not in key)).alias(name))
-        for name, rows in sides.items()
-    ]
-    return union_all(tagged).groupBy(*key).agg(*(F.sort_array(F.collect_list(name)).alias(name) for name in sides))
-
-
 def first_route(routes: Mapping[str, Column], otherwise: str) -> Column:
     """The name of the first route whose condition holds, so that each row takes exactly one."""
     (name, condition), *rest = routes.items()

@@ -34,7 +34,7 @@ def in_order(
     weighs 1 by default. ``previous`` and ``following`` are the nearest non-null ``carry`` before and
     after the row. Those that the caller does not select are not computed.
 
-    ``order`` names integer columns that are never null and tell the rows of a group apart. ``carry``
+    ``order`` names integer columns that tell the rows of a group apart; nulls come first. ``carry``
     must be of fixed width. ``sample_of`` is a cheaper frame with the same key and order columns, such as
     the table that ``rows`` comes from, in which to look for hot groups.
     """

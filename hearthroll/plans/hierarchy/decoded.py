@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthroll.functions.records import sections_of, split_record
+from hearthroll.functions.records import compiled_apart, sections_of, split_record
 from hearthroll.layout import DWELLINGS, HOUSEHOLDS, LOCATION, NOT_ASKED, PERSONS, PLACE_COLUMNS
 from hearthroll.operators.codebook import description_of
 from hearthroll.operators.lookup import Dictionary, Lookup
@@ -44,4 +44,5 @@ def persons_decoded_wide(spark: SparkSession, folder: str) -> DataFrame:
         name: Lookup(name, name, F.col(f"_place_{name}"), NOT_ASKED) if name in PLACE_COLUMNS else description_of(name)
         for name in PERSONS.coded(columns)
     }
-    return Dictionary(code_edition(census.table(CODE_LINES))).look_up(persons, lookups).select(*columns)
+    decoded = Dictionary(code_edition(census.table(CODE_LINES))).look_up(persons, lookups)
+    return decoded.withColumn("comuna", compiled_apart(F.col("comuna"))).select(*columns)

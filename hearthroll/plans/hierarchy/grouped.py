@@ -7,14 +7,17 @@ from pyspark.sql import functions as F
 
 from hearthroll.functions.records import sections_of, split_list, split_record
 from hearthroll.layout import DWELLINGS, HOUSEHOLDS, PERSONS
-from hearthroll.operators.groups import cogroup
+from hearthroll.operators.lists import cogroup
 from hearthroll.operators.picks import least_per_key
 from hearthroll.plans.homes import unit_records
 from hearthroll.sources.census import Census
 
 
 def dwelling_household_cogroup(spark: SparkSession, folder: str) -> DataFrame:
-    """Dwelling rows and household rows side by side in sorted lists, one row per ``id_vivienda``, null included."""
+    """Dwelling rows and household rows side by side in sorted lists, one row per ``id_vivienda``, null included.
+
+    A list too long for one row is continued in further rows of the same key.
+    """
     census = Census(spark, folder)
     sides = {level.table: census.rows(level).select(*level.columns) for level in (DWELLINGS, HOUSEHOLDS)}
     return cogroup(sides, DWELLINGS.key).select(
