@@ -1,116 +1,96 @@
-"""A Bayesian network over coded columns: learnt from counts, and drawn from inside the plan.
+"""A Bayesian network over coded columns, learnt by counting and drawn from by joins.
 
-Each column depends on one *context*, a few columns that come before it. The context is chosen from the
-data, by mutual information less a penalty for the size of its table (BIC).
+Each column depends on a few that are drawn before it. The network is a table with a row per column and
+value of the first of those. The row holds the column's distribution given that value, and finer ones
+given the others too. A distribution is kept only if enough units stand behind it; a draw falls back on the
+next wider one, as a leaf of a regression tree would.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthroll.functions.constants import constant, constant_map
 from hearthroll.functions.numbers import uniform
+from hearthroll.operators import bounds
+from hearthroll.operators.joins import salted_join
 from hearthroll.session import materialize
 
-Context = tuple[str, ...]
-Distribution = list[tuple[int | None, int]]
+# Columns in the order in which they are drawn, each with those that it depends on, most telling first.
+Dependencies = Mapping[str, Sequence[str]]
 
-# The most frequent cells that a network keeps. Beyond them it is as if the least support were higher.
-MAX_CELLS = 50_000
-_DRAW_TABLE = "struct<values:array<int>,bounds:array<double>>"
 
-
-@dataclass(frozen=True)
-class Conditional:
-    """A column's values with their counts: for each hashed value of its context, and overall."""
-
-    context: Context
-    given: Mapping[int, Distribution]
-    overall: Distribution
-
-    def draw(self, luck: Column) -> Column:
-        """The value at ``luck`` in [0, 1). A context too rare to have been kept draws from all rows."""
-        tables = constant_map({key: _draw_table(counts) for key, counts in self.given.items()}, "bigint", _DRAW_TABLE)
-        table = F.coalesce(tables[F.expr(_hashed(self.context))], constant(_draw_table(self.overall), _DRAW_TABLE))
-        return F.get(table["values"], F.size(F.filter(table["bounds"], lambda bound: bound <= luck)))
+def count_cells(rows: DataFrame, dependencies: Dependencies) -> DataFrame:
+    """How often each column takes each value under each combination of those it depends on, in one pass."""
+    cells = ", ".join(
+        f"xxhash64('{column}'), {_context(column, given[:1])}, {_context(column, given[1:])}, int({column})"
+        for column, given in dependencies.items()
+    )
+    stacked = rows.selectExpr(f"stack({len(dependencies)}, {cells}) AS (column, wide, fine, value)")
+    return stacked.groupBy(*stacked.columns).count()
 
 
-def learn(
-    rows: DataFrame,
-    columns: Sequence[str],
-    known: Sequence[str],
-    joint_contexts: Mapping[str, Sequence[Context]],
-    min_support: int,
-) -> dict[str, Conditional]:
-    """Learn each of ``columns``, in order, given the ``known`` columns and those before it.
+class Network:
+    """The distributions that counted cells amount to.
 
-    Any single earlier column may be a context, and so may the combinations in ``joint_contexts``. All
-    candidate tables are counted in one pass. No cell of fewer than ``min_support`` rows leaves the cluster.
+    No value that fewer than ``min_support`` units have is ever drawn, and no distribution over fewer
+    units than that is drawn from.
     """
-    candidates = [
-        (column, context)
-        for index, column in enumerate(columns)
-        for context in ((), *((name,) for name in (*known, *columns[:index])), *joint_contexts.get(column, ()))
-    ]
-    stacked = ", ".join(f"{index}, {_hashed(context)}, int({column})" for index, (column, context) in enumerate(candidates))
-    profiles = rows.groupBy(*known, *columns).count()
-    counts = materialize(
-        profiles.selectExpr("count", f"stack({len(candidates)}, {stacked}) AS (candidate, context, value)")
-        .groupBy("candidate", "context", "value")
-        .agg(F.sum("count").alias("count"))
-    )
 
-    scores = dict(_scores(counts).collect())
-    tried = {column: [index for index, (name, _) in enumerate(candidates) if name == column] for column in columns}
-    best = {column: max(indexes, key=lambda index: scores.get(index, 0.0)) for column, indexes in tried.items()}
-    wanted = F.col("candidate").isin([*best.values(), *(indexes[0] for indexes in tried.values())])
-    cells = counts.where(wanted & (F.col("count") >= min_support)).orderBy(F.desc("count"), "candidate", "context", "value")
-
-    tables = defaultdict(lambda: defaultdict(list))
-    for candidate, context, value, count in cells.limit(MAX_CELLS).collect():
-        tables[candidate][context].append((value, count))
-    return {
-        column: Conditional(candidates[index][1], dict(tables[index]), next(iter(tables[tried[column][0]].values()), []))
-        for column, index in best.items()
-    }
-
-
-def draw(rows: DataFrame, network: Mapping[str, Conditional], key: Sequence[str], seed: int) -> DataFrame:
-    """Add the network's columns. A row's draws depend only on its key and the seed, so retries agree."""
-    for column, conditional in network.items():
-        lucky = rows.withColumn("_luck", uniform(*key, F.lit(f"{column}/{seed}")))
-        rows = lucky.withColumn(column, conditional.draw(F.col("_luck")))
-    return rows.drop("_luck")
-
-
-def _scores(counts: DataFrame) -> DataFrame:
-    """One row per candidate: the log-likelihood that its context gains, less the penalty."""
-
-    def margin(*columns: str) -> Column:
-        return F.sum("count").over(Window.partitionBy("candidate", *columns)).cast("double")
-
-    cells = counts.repartition("candidate").withColumns({"n": margin(), "row": margin("context"), "col": margin("value")})
-    # Summing each cell's share of its row, or of its column, counts the rows or the columns.
-    return cells.groupBy("candidate").agg(
-        F.expr(
-            "round(sum(count * ln(count * n / (row * col)))"
-            " - ln(max(n)) / 2 * (sum(count / row) - 1) * (sum(count / col) - 1), 3)"
-        )
+    def __init__(self, cells: DataFrame, min_support: int):
+        self.table = materialize(_distributions(cells, min_support))
+        stored_cells = self.table.agg(F.sum("cells")).first()[0] or 0
+        self._fits_broadcast = stored_cells <= bounds.BROADCAST_ROWS
+
+    def draw(self, rows: DataFrame, dependencies: Dependencies, key: Sequence[str], seed: int) -> DataFrame:
+        """Add the columns. A row's draws depend only on its key and the seed, so retries agree.
+
+        A column is null where nothing was learnt about it.
+        """
+        table = self.table.drop("cells")
+        for column, given in dependencies.items():
+            wide = F.expr(_context(column, given[:1]))
+            if self._fits_broadcast:
+                joined = rows.join(F.broadcast(table), F.col("wide") == wide, "left")
+            else:
+                joined = salted_join(materialize(rows.withColumn("wide", wide)), table, ["wide"])
+            odds = F.expr(f"coalesce(finer[{_context(column, given[1:])}], wider) AS odds")
+            luck = uniform(*key, F.lit(f"{column}/{seed}")).alias("luck")
+            value = f"get(odds.values, size(filter(odds.shares, share -> share <= luck))) AS {column}"
+            rows = joined.select(*rows.columns, odds, luck).selectExpr(*rows.columns, value)
+        return rows
+
+
+def _distributions(cells: DataFrame, min_support: int) -> DataFrame:
+    """One row per ``wide`` context, with its distribution ``wider`` and the map of ``finer`` ones."""
+    context = ("column", "wide", "fine")
+
+    def units(*columns: str) -> Column:
+        return F.sum("count").over(Window.partitionBy(*columns))
+
+    # A column's cells follow the number of its codes, not of rows, so one shuffle serves all that follows.
+    common = cells.repartition("column").withColumn("units", units("column", "value")).where(F.col("units") >= min_support)
+    widths = "stack(3, wide, fine, wide, NULL, NULL, NULL) AS (wide, fine)"
+    counts = common.selectExpr("column", widths, "value", "count").groupBy(*context, "value").agg(
+        F.sum("count").alias("count")
     )
+    share = F.sum("count").over(Window.partitionBy(*context).orderBy("value")) / units(*context)
+    steps = counts.withColumn("share", share).groupBy(*context).agg(
+        F.when(F.sum("count") >= min_support, F.sort_array(F.collect_list(F.struct("share", "value")))).alias("steps")
+    )
+    odds = steps.selectExpr(*context, "IF(steps IS NULL, NULL, struct(steps.share shares, steps.value values)) odds")
+    overall = F.first(F.when(F.isnull("wide"), F.col("odds")), ignorenulls=True).over(Window.partitionBy("column"))
+    tables = odds.withColumn("overall", overall).where("wide IS NOT NULL").groupBy("column", "wide").agg(
+        F.expr("coalesce(first(odds) FILTER (WHERE fine IS NULL), first(overall)) AS wider"),
+        F.expr("collect_list(struct(fine, odds)) FILTER (WHERE fine IS NOT NULL AND odds IS NOT NULL) AS finer"),
+    )
+    size = "size(wider.values) + size(flatten(finer.odds.values)) AS cells"
+    return tables.selectExpr("wide", "wider", "map_from_entries(finer) AS finer", size)
 
 
-def _hashed(context: Context) -> str:
-    parts = (f"{name} IS NULL, bigint({name})" for name in context)
-    return f"xxhash64({', '.join(('0', *parts))})"
-
-
-def _draw_table(counts: Distribution) -> dict:
-    total = sum(count for _, count in counts)
-    bounds = [running / total for running in accumulate(count for _, count in counts)]
-    return {"values": [value for value, _ in counts], "bounds": bounds[:-1]}
+def _context(column: str, given: Sequence[str]) -> str:
+    """SQL for a hash of the column's name and the given columns' values, in which null is a value."""
+    parts = (f"{name} IS NULL, bigint({name})" for name in given)
+    return f"xxhash64({', '.join((repr(column), *parts))})"

@@ -1,8 +1,8 @@
 """A synthetic census: invented dwellings, households and persons with the structure of the real ones.
 
-One network is learnt per level, each given the level above. The release is drawn from the networks alone,
-under new ids, so no row of it stands for a real unit. The networks hold only combinations of up to three
-answers that at least ``min_support`` units share. That is a threshold rule, not differential privacy.
+Each level is learnt given the level above. The release is drawn from the learnt distributions alone, under
+new ids, so no row of it stands for a real unit. Rare values and small groups are left out of what is
+learnt. That is a threshold rule, not differential privacy.
 """
 
 from __future__ import annotations
@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from hearthroll.functions.numbers import age_group, floor_div
 from hearthroll.layout import DWELLINGS, HEAD, HOUSEHOLDS, PERSONS, Level
+from hearthroll.operators.groups import union_all
 from hearthroll.operators.joins import salted_join
-from hearthroll.plans.disclosure import network
+from hearthroll.plans.disclosure.network import Network, count_cells
 from hearthroll.session import materialize, output_folder, run_together
 from hearthroll.sinks.files import write_parquet
 from hearthroll.sources.census import Census
@@ -25,24 +26,48 @@ MIN_SUPPORT = 10
 # the number of persons, up to the largest size that is released.
 TOP_CODED_SIZE, LARGEST_SIZE = 20, 10_000
 
-# The columns of each level in the order in which they are drawn, and those that the next level is given.
-_DWELLING_COLUMNS = (
-    "comuna", "tipo_operativo", "p3b_estado_ocupacion", "p3a_estado_ocupacion", "cant_hog", "p2_tipo_vivienda",
-    "p6_fuente_agua", "p8_serv_hig", "p10_basura", "indice_hacinamiento",
-)
-_FROM_DWELLING = ("comuna", "tipo_operativo", "p2_tipo_vivienda", "p6_fuente_agua", "indice_hacinamiento")
-_HOUSEHOLD_COLUMNS = ("members", "tipologia_hogar", "head_age", "head_sex", *HOUSEHOLDS.questions[:-1])
-_FROM_HOUSEHOLD = ("comuna", "tipo_operativo", "tipologia_hogar", "head_age", "head_sex")
-_PERSON_COLUMNS = ("parentesco", "edad", "sexo", *PERSONS.questions[3:])
-# Combinations that tie the members of a household to each other.
-_JOINT_CONTEXTS = {
-    "members": [("tipo_operativo", "indice_hacinamiento")],
-    "parentesco": [("seat", "tipologia_hogar"), ("seat", "tipo_operativo")],
-    "edad": [("parentesco", "head_age")],
-    "sexo": [("parentesco", "head_sex")],
+OF_DWELLINGS = {
+    "comuna": (),
+    "tipo_operativo": ("comuna",),
+    "p3b_estado_ocupacion": ("tipo_operativo", "region"),
+    "p3a_estado_ocupacion": ("p3b_estado_ocupacion",),
+    "cant_hog": ("p3b_estado_ocupacion", "tipo_operativo"),
+    "p2_tipo_vivienda": ("tipo_operativo", "region"),
+    "p6_fuente_agua": ("p3b_estado_ocupacion", "comuna"),
+    "p8_serv_hig": ("p6_fuente_agua", "p2_tipo_vivienda"),
+    "p10_basura": ("p6_fuente_agua", "p8_serv_hig"),
+    "indice_hacinamiento": ("p3b_estado_ocupacion", "cant_hog", "p2_tipo_vivienda"),
 }
+# The head's traits are drawn with the household. They are what ties its members to each other.
+OF_HOUSEHOLDS = {
+    "members": ("tipo_operativo", "indice_hacinamiento"),
+    "tipologia_hogar": ("members", "tipo_operativo"),
+    "head_age": ("tipologia_hogar", "members"),
+    "head_sex": ("tipologia_hogar", "head_age"),
+    "head_origin": ("tipo_operativo", "comuna"),
+    "p12_tenencia_viv": ("tipo_operativo", "head_age", "head_origin"),
+    "p13_comb_cocina": ("tipo_operativo", "region", "p6_fuente_agua"),
+    "p14_comb_calefaccion": ("p13_comb_cocina", "region"),
+    "p15d_serv_internet_fija": ("tipo_operativo", "comuna"),
+    "p15b_serv_compu": ("p15d_serv_internet_fija", "head_age"),
+    "p15a_serv_tel_movil": ("p15b_serv_compu", "head_age"),
+    "p15e_serv_internet_movil": ("p15a_serv_tel_movil", "p15d_serv_internet_fija"),
+}
+OF_PERSONS = {
+    "parentesco": ("tipo_operativo", "seat", "tipologia_hogar"),
+    "edad": ("parentesco", "head_age"),
+    "sexo": ("parentesco", "head_sex"),
+    "p23_est_civil": ("edad", "parentesco", "tipologia_hogar"),
+    "p25_lug_nacimiento_rec": ("head_origin", "parentesco"),
+    "p27_nacionalidad": ("p25_lug_nacimiento_rec",),
+    "p31_religion": ("edad", "region"),
+    "p37_alfabet": ("edad",),
+    "depend_econ_deficit_hab": ("edad", "sexo"),
+}
+_FROM_DWELLING = ("region", "comuna", "tipo_operativo", "p6_fuente_agua", "indice_hacinamiento")
+_FROM_HOUSEHOLD = ("region", "tipo_operativo", "tipologia_hogar", "head_age", "head_sex", "head_origin")
 # A member's place in the household list: first, second, third or later.
-_SEAT = "int(least(id_persona, 4))"
+_SEAT = "int(least(id_persona, 4)) AS seat"
 
 
 def synthetic_microdata_release(
@@ -52,51 +77,55 @@ def synthetic_microdata_release(
 
     The three tables have the input names and main columns, so the load runs on them as on real data.
     """
-    output = output_folder(spark, output)
-    real_dwellings, real_households, real_persons = _training_rows(Census(spark, folder))
-    learn = partial(network.learn, joint_contexts=_JOINT_CONTEXTS, min_support=min_support)
-    dwelling_count, large_size, of_dwellings, of_households, of_persons = run_together(
-        spark,
-        real_dwellings.count,
-        partial(_mean_large_size, real_households),
-        partial(learn, real_dwellings, _DWELLING_COLUMNS, ()),
-        partial(learn, real_households, _HOUSEHOLD_COLUMNS, _FROM_DWELLING),
-        partial(learn, real_persons, _PERSON_COLUMNS, (*_FROM_HOUSEHOLD, "seat")),
+    census, output = Census(spark, folder), output_folder(spark, output)
+    real_dwellings, real_households, real_persons = _training_rows(census)
+    cells = union_all([
+        count_cells(real_dwellings, OF_DWELLINGS),
+        count_cells(real_households, OF_HOUSEHOLDS),
+        count_cells(real_persons, OF_PERSONS),
+    ])
+    network, dwelling_count, large_size = run_together(
+        spark, partial(Network, cells, min_support), real_dwellings.count, partial(_mean_large_size, real_households)
     )
 
-    dwellings = spark.range(1, dwelling_count + 1).toDF(*DWELLINGS.key)
-    dwellings = materialize(network.draw(dwellings, of_dwellings, DWELLINGS.key, seed))
-    households = network.draw(_children(dwellings, "cant_hog", "id_hogar"), of_households, HOUSEHOLDS.key, seed)
+    commune, *answers = OF_DWELLINGS.items()
+    sites = network.draw(spark.range(1, dwelling_count + 1).toDF(*DWELLINGS.key), dict([commune]), DWELLINGS.key, seed)
+    dwellings = materialize(network.draw(_placed(sites), dict(answers), DWELLINGS.key, seed))
+    households = network.draw(_children(dwellings, "cant_hog", "id_hogar"), OF_HOUSEHOLDS, HOUSEHOLDS.key, seed)
     size = F.when(F.col("members") > TOP_CODED_SIZE, large_size).otherwise(F.col("members"))
     households = materialize(households.withColumn("members", size))
-    seats = _children(households, "members", "id_persona").withColumn("seat", F.expr(_SEAT))
-    persons = network.draw(seats, of_persons, PERSONS.key, seed)
+    seats = _children(households, "members", "id_persona").selectExpr("*", _SEAT)
+    persons = network.draw(seats, OF_PERSONS, PERSONS.key, seed)
 
     residents = households.groupBy(*DWELLINGS.key).agg(F.sum("members").cast("int").alias("cant_per"))
     dwellings = dwellings.join(residents, list(DWELLINGS.key), "left").fillna({"cant_per": 0})
+
+    def release(rows: DataFrame, level: Level) -> DataFrame:
+        return write_parquet(rows.select(*level.columns), f"{output}/{level.table}.parquet")
+
     *_, written = run_together(
         spark,
-        partial(_release, dwellings, DWELLINGS, output),
-        partial(_release, households, HOUSEHOLDS, output),
-        partial(_release, persons, PERSONS, output),
+        partial(release, dwellings, DWELLINGS),
+        partial(release, households, HOUSEHOLDS),
+        partial(release, persons, PERSONS),
     )
     return written
 
 
 def _training_rows(census: Census) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The real units whose parents exist, each with what it is given and with its true number of children."""
-    spark = census.spark
     dwellings, households, persons = run_together(
-        spark,
-        partial(materialize, census.units(DWELLINGS).drop("cant_hog")),
+        census.spark,
+        partial(materialize, _placed(census.units(DWELLINGS)).drop("cant_hog")),
         partial(materialize, census.units(HOUSEHOLDS, *HOUSEHOLDS.questions)),
         partial(materialize, census.units(PERSONS, *PERSONS.questions)),
     )
     head_number = F.when(F.col("parentesco") == HEAD, F.col("id_persona"))
     members = persons.groupBy(*HOUSEHOLDS.key).agg(
         F.count("*").alias("size"),
-        F.min_by(age_group(10), head_number).alias("head_age"),
+        F.min_by(age_group(5), head_number).alias("head_age"),
         F.min_by("sexo", head_number).alias("head_sex"),
+        F.min_by("p25_lug_nacimiento_rec", head_number).alias("head_origin"),
     )
     sized = households.join(members, list(HOUSEHOLDS.key), "left").withColumn(
         "members", F.least(F.coalesce("size", F.lit(0)), F.lit(TOP_CODED_SIZE + 1))
@@ -104,13 +133,13 @@ def _training_rows(census: Census) -> tuple[DataFrame, DataFrame, DataFrame]:
     given = dwellings.select(*DWELLINGS.key, *_FROM_DWELLING)
     housed = materialize(salted_join(sized, given, DWELLINGS.key, "inner", hot=census.hot_keys(HOUSEHOLDS, DWELLINGS)))
 
-    counts = households.groupBy(*DWELLINGS.key).agg(F.least(F.count("*"), F.lit(TOP_CODED_SIZE)).alias("cant_hog"))
+    counts = housed.groupBy(*DWELLINGS.key).agg(F.least(F.count("*"), F.lit(TOP_CODED_SIZE)).alias("cant_hog"))
     given = housed.select(*HOUSEHOLDS.key, *_FROM_HOUSEHOLD)
     seated = salted_join(persons, given, HOUSEHOLDS.key, "inner", hot=census.hot_keys(PERSONS, HOUSEHOLDS))
     return (
         dwellings.join(counts, list(DWELLINGS.key), "left").fillna({"cant_hog": 0}),
         housed,
-        seated.withColumn("seat", F.expr(_SEAT)),
+        seated.selectExpr("*", _SEAT),
     )
 
 
@@ -119,15 +148,15 @@ def _mean_large_size(households: DataFrame) -> int:
     return min(round(mean or TOP_CODED_SIZE), LARGEST_SIZE)
 
 
+def _placed(dwellings: DataFrame) -> DataFrame:
+    """Dwellings in the province and region that their commune's code starts with."""
+    commune = F.col("comuna")
+    return dwellings.withColumns(
+        {"provincia": floor_div(commune, 100).cast("int"), "region": floor_div(commune, 1000).cast("int")}
+    )
+
+
 def _children(parents: DataFrame, count: str, number: str) -> DataFrame:
     """Each parent row once for each of its children, which are numbered from 1."""
     numbers = F.sequence(F.lit(1).cast("bigint"), F.col(count).cast("bigint"))
     return parents.where(F.col(count) > 0).withColumn(number, F.explode(numbers))
-
-
-def _release(rows: DataFrame, level: Level, output: str) -> DataFrame:
-    placed = rows.withColumns({
-        "provincia": floor_div(F.col("comuna"), 100).cast("int"),
-        "region": floor_div(F.col("comuna"), 1000).cast("int"),
-    })
-    return write_parquet(placed.select(*level.columns), f"{output}/{level.table}.parquet")
