@@ -41,7 +41,7 @@ def missing_to_unknown(value: Column, zero_is_missing: bool = True) -> Column:
 
 def sum_if(condition: Column, amount: str) -> Column:
     """Aggregate: the sum of ``amount`` over the rows that meet the condition, 0 if there are none."""
-    return F.sum(F.when(condition, F.col(amount)).otherwise(0))
+    return F.coalesce(F.sum(F.when(condition, F.col(amount))), F.lit(0))
 
 
 def uniform(*seeds: Column | str) -> Column:

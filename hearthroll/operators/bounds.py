@@ -5,8 +5,9 @@ from __future__ import annotations
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 
-# Rows of fixed width (ids and codes, some 100 bytes each) that may be sent to every executor.
-BROADCAST_ROWS = 500_000
+# What may be sent to every executor, and that in rows of fixed width (ids and codes, some 100 bytes each).
+BROADCAST_BYTES = 50_000_000
+BROADCAST_ROWS = BROADCAST_BYTES // 100
 
 
 def collect_if_small(rows: DataFrame, limit: int) -> list[Row] | None:

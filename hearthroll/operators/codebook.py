@@ -46,7 +46,8 @@ class Codebook:
         code = F.col("valor").cast("string")
         coded = counts.withColumn("codigo", F.coalesce(code, F.lit(self.null_code)))
         matched = coded.join(self.codes.texts().withColumn("_listed", F.lit(True)), ["campo", "codigo"], "left")
-        return matched.withColumn("valor", F.when(F.col("_listed"), F.col("texto")).otherwise(code)).select(*counts.columns)
+        text = F.when(F.col("_listed"), F.col("texto")).otherwise(code)
+        return matched.withColumn("valor", text).select(*counts.columns)
 
     def name(self, rows: DataFrame, level: str, columns: Mapping[str, str]) -> DataFrame:
         """Add or replace, for each ``target: source``, the name of the territory code in ``source``."""

@@ -48,7 +48,8 @@ def _contracted_components(edges: DataFrame) -> DataFrame:
             break
         # Every node moves to the neighbour, or itself, that comes first in this step's random order.
         near = edges.selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (source, target)")
-        moves = materialize(near.groupBy("source").agg(F.min_by("target", F.xxhash64("target", F.lit(step))).alias("target")))
+        first = F.min_by("target", F.xxhash64("target", F.lit(step)))
+        moves = materialize(near.groupBy("source").agg(first.alias("target")))
         edges = materialize(_moved(_moved(edges, "a", moves), "b", moves).where("a != b").distinct())
         labels = materialize(_moved(labels, "label", moves))
     least = labels.groupBy("label").agg(F.min("node").alias("component"))
@@ -81,7 +82,8 @@ def redistribute(start: DataFrame, rates: DataFrame, steps: Mapping[str, int]) -
 
     # Every node has a rate, so there are no more nodes than rates.
     result = start.toArrow().sort_by("node")
-    source, target = (np.searchsorted(result["node"].to_numpy(), fetched[end].to_numpy()) for end in ("source", "target"))
+    nodes = result["node"].to_numpy()
+    source, target = (np.searchsorted(nodes, fetched[end].to_numpy()) for end in ("source", "target"))
     share, history = fetched["share"].to_numpy(), [result["amount"].to_numpy()]
     for _ in range(last):
         history.append(np.bincount(target, weights=share * history[-1][source], minlength=result.num_rows))

@@ -61,18 +61,13 @@ def as_record(rows: DataFrame, key: Sequence[str], name: str, fields: Sequence[s
 
 
 def nest(
-    children: DataFrame,
-    parents: DataFrame,
-    key: Sequence[str],
-    name: str,
-    *,
-    hot: HotKeys | None = None,
+    children: DataFrame, parents: DataFrame, key: Sequence[str], name: str, fields: Sequence[str] | None = None
 ) -> DataFrame:
-    """Every child with its parent row in the struct column ``name``, null if it has none.
+    """Every child with the ``fields`` of its parent row in the struct column ``name``, null if it has none.
 
     ``parents`` must have one row per key; ``least_per_key`` makes it so.
     """
-    return salted_join(children, as_record(parents, key, name), key, hot=hot)
+    return salted_join(children, as_record(parents, key, name, fields), key)
 
 
 def childless(parents: DataFrame, children: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -39,7 +39,9 @@ def in_parts(rows: DataFrame, key: Sequence[str], sample_of: DataFrame | None =
     return cut.withColumn("_copy", F.explode(F.sequence(F.lit(1), copies.cast("int")))).select(*rows.columns, PART)
 
 
-def group_rows(parts: DataFrame, key: Sequence[str], name: str, member: Column, order: Column | None = None) -> DataFrame:
+def group_rows(
+    parts: DataFrame, key: Sequence[str], name: str, member: Column, order: Column | None = None
+) -> DataFrame:
     """One row per key and ``parte`` with the list ``name`` of its members, ascending by ``order`` or by themselves.
 
     ``parts`` are rows that have been through ``in_parts``.

@@ -22,6 +22,7 @@ INLINE_ENTRIES = 5_000
 INLINE_CHARACTERS = 1_000_000
 # Spark searches a map from its start, so a long code list is spread over maps of about this size.
 _CODES_PER_MAP = 24
+_ENTRY_OVERHEAD = 64
 _PLAIN_INTEGER = re.compile(r"0|-?[1-9][0-9]{0,18}")
 
 
@@ -44,7 +45,8 @@ class Dictionary:
 
     A small dictionary, which is the rule, is fetched once and written into the plan as constant maps.
     Any number of look-ups is then a single projection, which can stand after the last shuffle so that
-    shuffles carry codes and not texts. A dictionary over the limits is joined instead, once per look-up.
+    shuffles carry codes and not texts. A dictionary over the limits is joined instead, once per look-up:
+    by broadcast for a field that is measured to fit, and otherwise by a shuffle with hot codes split.
     If a code is listed twice, the greater text holds.
     """
 
@@ -95,15 +97,22 @@ class Dictionary:
         return F.coalesce(table[code], unlisted)
 
     def _joined(self, rows: DataFrame, lookups: Mapping[str, Lookup]) -> DataFrame:
+        texts = self.texts().where(F.col("campo").isin([lookup.field for lookup in lookups.values()]))
+        entry_bytes = _ENTRY_OVERHEAD + F.octet_length(F.concat_ws("", "codigo", "texto"))
+        field_bytes = dict(texts.groupBy("campo").agg(F.sum(entry_bytes)).collect())
+
         joined, results = rows, {}
         for index, (name, lookup) in enumerate(lookups.items()):
             hit = f"_hit_{index}"
             code = F.coalesce(F.col(lookup.source).cast("string"), F.lit(lookup.null_code))
-            codes = self.texts().where(F.col("campo") == lookup.field).select(
+            codes = texts.where(F.col("campo") == lookup.field).select(
                 F.col("codigo").alias("_code"), F.struct("texto").alias(hit)
             )
-            hot = find_hot_keys(rows.select(code.alias("_code")), ["_code"])
-            joined = salted_join(joined.withColumn("_code", code), codes, ["_code"], hot=hot).drop("_code")
+            if field_bytes.get(lookup.field, 0) <= bounds.BROADCAST_BYTES:
+                joined = joined.join(F.broadcast(codes), code == F.col("_code"), "left").drop("_code")
+            else:
+                hot = find_hot_keys(rows.select(code.alias("_code")), ["_code"])
+                joined = salted_join(joined.withColumn("_code", code), codes, ["_code"], hot=hot).drop("_code")
             results[name] = F.when(F.isnull(hit), lookup.otherwise).otherwise(F.col(f"{hit}.texto"))
         return joined.withColumns(results).drop(*(f"_hit_{index}" for index in range(len(lookups))))
 

@@ -106,8 +106,8 @@ def _range_of(sample_of: DataFrame, hot: HotKeys, order: Sequence[str]) -> Colum
     points = [row["place"] for row in sampled[_SAMPLED_PER_RANGE::_SAMPLED_PER_RANGE]]
     cuts = constant(points, "array<array<bigint>>")
     strides = F.lit([1 << power for power in range(len(points).bit_length(), -1, -1)])
-    return F.aggregate(
-        strides,
-        F.lit(0),
-        lambda passed, stride: F.when(F.try_element_at(cuts, passed + stride) <= place, passed + stride).otherwise(passed),
-    )
+
+    def advance(passed: Column, stride: Column) -> Column:
+        return F.when(F.try_element_at(cuts, passed + stride) <= place, passed + stride).otherwise(passed)
+
+    return F.aggregate(strides, F.lit(0), advance)

@@ -64,7 +64,8 @@ def dwelling_sample(
 
     def write(level: Level) -> DataFrame:
         rows = census.identified(level)
-        kept = salted_join(rows, drawn.select(*DWELLINGS.key), DWELLINGS.key, "left_semi", hot=census.hot_keys(level, DWELLINGS))
+        hot = census.hot_keys(level, DWELLINGS)
+        kept = salted_join(rows, drawn.select(*DWELLINGS.key), DWELLINGS.key, "left_semi", hot=hot)
         return write_parquet(least_per_key(kept, level.key).select(*rows.columns), f"{output}/{level.table}.parquet")
 
     written = dict(zip(LEVELS, run_together(spark, *(partial(write, level) for level in LEVELS))))

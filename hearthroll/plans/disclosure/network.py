@@ -71,7 +71,7 @@ def _distributions(cells: DataFrame, min_support: int) -> DataFrame:
         return F.sum("count").over(Window.partitionBy(*columns))
 
     # A column's cells follow the number of its codes, not of rows, so one shuffle serves all that follows.
-    common = cells.repartition("column").withColumn("units", units("column", "value")).where(F.col("units") >= min_support)
+    common = cells.repartition("column").withColumn("common", units("column", "value") >= min_support).where("common")
     widths = "stack(3, wide, fine, wide, NULL, NULL, NULL) AS (wide, fine)"
     counts = common.selectExpr("column", widths, "value", "count").groupBy(*context, "value").agg(
         F.sum("count").alias("count")

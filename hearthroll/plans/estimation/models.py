@@ -78,7 +78,8 @@ def internet_access_model(spark: SparkSession, folder: str) -> DataFrame:
     answer = F.col(_INTERNET)
     own_answers = ("region", "area", "tipologia_hogar", *_HOUSEHOLD_ANSWERS)
     households = census.units(HOUSEHOLDS, "tipo_operativo", _INTERNET, *own_answers)
-    households = _with_use(households.where(F.col("tipo_operativo") == PRIVATE), answer.isin(YES, NO), answer == NO_ANSWER)
+    private = households.where(F.col("tipo_operativo") == PRIVATE)
+    households = _with_use(private, answer.isin(YES, NO), answer == NO_ANSWER)
 
     schooling = F.when(aged(ADULT_AGE) & F.col("escolaridad").between(0, MAX_SCHOOLING), F.col("escolaridad"))
     traits = {

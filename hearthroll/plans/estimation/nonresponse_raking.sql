@@ -1,5 +1,6 @@
 WITH RECURSIVE cells AS (
-    SELECT region, sexo, CASE WHEN edad >= 60 THEN 60 WHEN edad >= 45 THEN 45 WHEN edad >= 30 THEN 30 ELSE 15 END AS tramo,
+    SELECT region, sexo, CASE WHEN edad >= 60 THEN 60 WHEN edad >= 45 THEN 45 WHEN edad >= 30 THEN 30
+           ELSE 15 END AS tramo,
            count(*) AS adultos, count(*) FILTER (p31_religion > 0) AS respuestas
     FROM persons WHERE region IS NOT NULL AND sexo IN (1, 2) AND edad BETWEEN 15 AND 85 GROUP BY ALL
 ), steps AS (

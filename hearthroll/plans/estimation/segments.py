@@ -32,14 +32,16 @@ _STARTS, _MAX_STEPS = 100, 100
 def household_segments(spark: SparkSession, folder: str, *, segments: int = 6) -> DataFrame:
     """Each private household's eight traits and its segment, numbered from 0 for the largest."""
     households = Census(spark, folder).units(HOUSEHOLDS, "tipo_operativo", *TRAITS)
-    pattern = sum(F.when(F.col(name).isin(*codes), 1 << bit).otherwise(0) for bit, (name, codes) in enumerate(TRAITS.items()))
+    has = [F.col(name).isin(*codes) for name, codes in TRAITS.items()]
+    pattern = sum(F.when(trait, 1 << bit).otherwise(0) for bit, trait in enumerate(has))
     patterns = materialize(
         households.where(F.col("tipo_operativo") == PRIVATE).select(*HOUSEHOLDS.key, pattern.alias("pattern"))
     )
 
     counts = dict(sorted(patterns.groupBy("pattern").count().collect()))
     points = (np.array(list(counts), dtype=int)[:, None] >> np.arange(len(TRAITS))) & 1
-    segment_of = dict(zip(counts, weighted_kmeans(points, np.array(list(counts.values()), dtype=float), segments).tolist()))
+    weights = np.array(list(counts.values()), dtype=float)
+    segment_of = dict(zip(counts, weighted_kmeans(points, weights, segments).tolist()))
     by_pattern = constant([segment_of.get(value) for value in range(1 << len(TRAITS))], "array<int>")
     traits = F.array(*(F.shiftright("pattern", bit) % 2 for bit in range(len(TRAITS))))
     return patterns.select(*HOUSEHOLDS.key, traits.alias("rasgos"), by_pattern[F.col("pattern")].alias("segmento"))

@@ -6,4 +6,5 @@ WITH h AS (
     SELECT coalesce(id_vivienda::VARCHAR, 'None') || '|' || coalesce(id_hogar::VARCHAR, 'None') AS clave, id_persona
     FROM personas
 )
-SELECT clave, id_persona, coalesce(n, 0) AS n_filas, comuna AS comuna_hogar, tipologia_hogar FROM p LEFT JOIN h USING (clave)
+SELECT clave, id_persona, coalesce(n, 0) AS n_filas, comuna AS comuna_hogar, tipologia_hogar
+FROM p LEFT JOIN h USING (clave)

@@ -11,7 +11,8 @@ answers AS (
     GROUP BY n
 )
 SELECT id_vivienda, id_hogar, id_persona, comuna, t['tipo_operativo'] AS tipo_operativo, t['parentesco'] AS parentesco,
-       t['sexo'] AS sexo, edad, t['p23_est_civil'] AS p23_est_civil, t['p25_lug_nacimiento_rec'] AS p25_lug_nacimiento_rec,
+       t['sexo'] AS sexo, edad, t['p23_est_civil'] AS p23_est_civil,
+       t['p25_lug_nacimiento_rec'] AS p25_lug_nacimiento_rec,
        t['p27_nacionalidad'] AS p27_nacionalidad, t['p31_religion'] AS p31_religion, t['p37_alfabet'] AS p37_alfabet,
        t['depend_econ_deficit_hab'] AS depend_econ_deficit_hab, t['area'] AS area, escolaridad,
        t['sit_fuerza_trabajo'] AS sit_fuerza_trabajo, t['cod_caenes'] AS cod_caenes,

@@ -61,5 +61,5 @@ def code_dictionary_load(spark: SparkSession, folder: str, output: str | None =
 
 def territory_dictionary_load(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Load the new edition of the territory names and tell which it adds, removes, renames or keeps."""
-    census = Census(spark, folder)
-    return load_territory_edition(census.table(TERRITORY_LINES), census.table(TERRITORIES), output_folder(spark, output))
+    census, output = Census(spark, folder), output_folder(spark, output)
+    return load_territory_edition(census.table(TERRITORY_LINES), census.table(TERRITORIES), output)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthroll.layout import HOUSEHOLDS
+from hearthroll.operators.groups import union_all
 from hearthroll.operators.picks import latest_per_key
 from hearthroll.plans.load.rejects import QUARANTINE
 from hearthroll.session import output_folder, run_together
@@ -46,5 +47,5 @@ def household_file_ingest(spark: SparkSession, folder: str, output: str | None =
     run_together(
         spark, partial(loaded.replace, accepted_lines(parsed)), partial(quarantine.replace, refused_lines(parsed))
     )
-    outcomes = loaded.read().withColumn("estado", F.lit(ACCEPTED)).unionByName(quarantine.read(), allowMissingColumns=True)
+    outcomes = union_all([loaded.read().withColumn("estado", F.lit(ACCEPTED)), quarantine.read()])
     return outcomes.select("id_linea", "archivo", "estado", *HOUSEHOLDS.columns)

@@ -1,5 +1,6 @@
 WITH h AS (
-    SELECT id_vivienda, id_hogar, list(claves ORDER BY place) AS hogar_claves, list(general ORDER BY place) AS hogar_general,
+    SELECT id_vivienda, id_hogar, list(claves ORDER BY place) AS hogar_claves,
+           list(general ORDER BY place) AS hogar_general,
            list(servicios ORDER BY place) AS hogar_servicios, list(ubicacion ORDER BY place) AS hogar_ubicacion
     FROM household_parts ANTI JOIN persons USING (id_vivienda, id_hogar)
     WHERE place IS NOT NULL AND id_vivienda IS NOT NULL AND id_hogar IS NOT NULL

@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthroll.layout import LOCATION, NO_NAME
-from hearthroll.operators.joins import as_record, childless, salted_join
+from hearthroll.operators.joins import childless, nest
 from hearthroll.operators.lookup import Dictionary, Lookup
 from hearthroll.session import output_folder, run_together
 from hearthroll.sinks.files import write_json_lines
 from hearthroll.sinks.tables import StoredTable
 
 # The columns that are read. Customer and order keys are unique.
-_TABLES = {
+ORDER_TABLES = {
     "region": "r_regionkey int, r_name string",
     "nation": "n_nationkey int, n_name string, n_regionkey int",
     "customer": "c_custkey bigint, c_name string, c_mktsegment string, c_nationkey int",
@@ -31,16 +31,16 @@ def order_hierarchy_load(spark: SparkSession, folder: str, output: str | None =
     """
     output = output_folder(spark, output)
     regions, nations, customers, orders, lines = (
-        spark.read.schema(schema).parquet(f"{folder}/{name}.parquet") for name, schema in _TABLES.items()
+        spark.read.schema(schema).parquet(f"{folder}/{name}.parquet") for name, schema in ORDER_TABLES.items()
     )
     # A join key has the same name on both sides.
     buyers = customers.withColumnRenamed("c_custkey", "o_custkey")
     order_of_line = lines.select(F.col("l_orderkey").alias("o_orderkey"))
 
-    buyers = as_record(_located(buyers, nations, regions), ["o_custkey"], "cliente", ["c_name", "c_mktsegment", LOCATION])
-    placed = salted_join(orders, buyers, ["o_custkey"]).withColumnRenamed("o_orderkey", "l_orderkey")
-    placed = as_record(placed, ["l_orderkey"], "pedido", ["o_orderstatus", "o_orderpriority", "cliente"])
-    nested = salted_join(lines, placed, ["l_orderkey"])
+    buyers = _located(buyers, nations, regions)
+    placed = nest(orders, buyers, ["o_custkey"], "cliente", ["c_name", "c_mktsegment", LOCATION])
+    placed = placed.withColumnRenamed("o_orderkey", "l_orderkey")
+    nested = nest(lines, placed, ["l_orderkey"], "pedido", ["o_orderstatus", "o_orderpriority", "cliente"])
 
     idle_customers = childless(customers, orders.select(F.col("o_custkey").alias("c_custkey")), ["c_custkey"])
     empty_orders = childless(orders, order_of_line, ["o_orderkey"])
@@ -57,9 +57,11 @@ def order_hierarchy_load(spark: SparkSession, folder: str, output: str | None =
 def _located(customers: DataFrame, nations: DataFrame, regions: DataFrame) -> DataFrame:
     """Customers with ``ubicacion``: the names of their nation and of its region."""
     names = nations.join(regions, F.col("n_regionkey") == F.col("r_regionkey"), "left").select(
-        F.col("n_nationkey").cast("string").alias("codigo"), F.col("r_name").alias("region"), F.col("n_name").alias("nacion")
+        F.col("n_nationkey").cast("string").alias("codigo"),
+        F.col("r_name").alias("region"),
+        F.col("n_name").alias("nacion"),
     )
     levels = ["region", "nacion"]
     entries = names.unpivot("codigo", levels, "campo", "texto").dropna().select("campo", "codigo", "texto")
-    named = Dictionary(entries).look_up(customers, {name: Lookup(name, "c_nationkey", F.lit(NO_NAME)) for name in levels})
-    return named.withColumn(LOCATION, F.struct(*levels))
+    lookups = {name: Lookup(name, "c_nationkey", F.lit(NO_NAME)) for name in levels}
+    return Dictionary(entries).look_up(customers, lookups).withColumn(LOCATION, F.struct(*levels))

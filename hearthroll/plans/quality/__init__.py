@@ -7,6 +7,7 @@ from hearthroll.plans.quality.answers import (
     skip_pattern_violations,
 )
 from hearthroll.plans.quality.codes import range_code_validation, territory_code_audit, unknown_code_report
+from hearthroll.plans.quality.overcount import households_counted_twice
 from hearthroll.plans.quality.structure import (
     cross_level_location_mismatch,
     declared_count_reconciliation,
@@ -18,6 +19,7 @@ __all__ = [
     "cross_level_location_mismatch",
     "declared_count_reconciliation",
     "household_edit_checks",
+    "households_counted_twice",
     "item_nonresponse_rates",
     "range_code_validation",
     "repeated_key_report",

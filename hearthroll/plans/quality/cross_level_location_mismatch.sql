@@ -1,4 +1,5 @@
-SELECT p.comuna, p.tipo_operativo, count(*) AS personas, count(h.id_vivienda) AS con_hogar, count(v.id_vivienda) AS con_vivienda,
+SELECT p.comuna, p.tipo_operativo, count(*) AS personas, count(h.id_vivienda) AS con_hogar,
+       count(v.id_vivienda) AS con_vivienda,
        count(h.id_vivienda) FILTER (h.comuna IS DISTINCT FROM p.comuna) AS difiere_hogar,
        count(v.id_vivienda) FILTER (v.comuna IS DISTINCT FROM h.comuna) AS difiere_vivienda
 FROM persons p

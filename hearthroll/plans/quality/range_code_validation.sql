@@ -1,5 +1,6 @@
 WITH ranges AS (
-    SELECT campo, try_cast(split_part(codigo, ':', 1) AS BIGINT) AS low, try_cast(split_part(codigo, ':', 2) AS BIGINT) AS high
+    SELECT campo, try_cast(split_part(codigo, ':', 1) AS BIGINT) AS low,
+           try_cast(split_part(codigo, ':', 2) AS BIGINT) AS high
     FROM second_edition WHERE regexp_full_match(codigo, '[0-9]{1,9}:[0-9]{1,9}')
 ), counted AS (
     SELECT tabla, campo, try_cast(valor AS BIGINT) AS valor, count(*) AS filas FROM stored_values

@@ -22,8 +22,8 @@ def cross_level_location_mismatch(spark: SparkSession, folder: str) -> DataFrame
         F.count("*").alias("personas"),
         F.count("hogar").alias("con_hogar"),
         F.count("vivienda").alias("con_vivienda"),
-        F.expr("count_if(hogar IS NOT NULL AND hogar.comuna IS DISTINCT FROM comuna)").alias("difiere_hogar"),
-        F.expr("count_if(vivienda IS NOT NULL AND vivienda.comuna IS DISTINCT FROM hogar.comuna)").alias("difiere_vivienda"),
+        F.expr("count_if(hogar IS NOT NULL AND hogar.comuna IS DISTINCT FROM comuna) AS difiere_hogar"),
+        F.expr("count_if(vivienda IS NOT NULL AND vivienda.comuna IS DISTINCT FROM hogar.comuna) AS difiere_vivienda"),
     )
 
 
@@ -55,7 +55,9 @@ def _repeated_keys(census: Census, level: Level) -> DataFrame:
     versions = repeats.groupBy(*rows.columns).count()
 
     values = [name for name in rows.columns if name not in level.key]
-    conflicts = names_where({name: F.expr(f"min({name}) != max({name}) OR count({name}) % count(*) > 0") for name in values})
+    # Versions differ in a column if it has two values, or is null in only some of them.
+    differs = "min({0}) != max({0}) OR count({0}) NOT IN (0, count(*))"
+    conflicts = names_where({name: F.expr(differs.format(name)) for name in values})
     keys = versions.groupBy(*level.key).agg(
         F.sum("count").alias("filas"), F.count("*").alias("versiones"), conflicts.alias("columnas")
     )

@@ -10,10 +10,11 @@ from hearthroll.plans.reports.dashboards import (
     person_field_distribution,
     sex_age_marital_cube,
 )
-from hearthroll.plans.reports.families import couple_age_gap, household_composition
+from hearthroll.plans.reports.families import couple_age_gap, fertility_by_age, household_composition
 from hearthroll.plans.reports.housing import (
     children_digital_access,
     dwelling_vacancy_by_commune,
+    housing_deficit_by_commune,
     main_heating_fuel_by_commune,
     overcrowding_by_tenure,
     service_deprivation_index,
@@ -34,6 +35,7 @@ from hearthroll.plans.reports.population import (
     territory_population_rollup,
 )
 from hearthroll.plans.reports.previews import approx_age_quantiles, approx_distinct_units, approx_heavy_keys
+from hearthroll.plans.reports.work import industry_location_quotients, labour_force_indicators
 
 __all__ = [
     "age_sex_pyramid",
@@ -46,9 +48,13 @@ __all__ = [
     "commuting_zones",
     "couple_age_gap",
     "dwelling_vacancy_by_commune",
+    "fertility_by_age",
     "field_association_matrix",
     "foreign_origin_ranking",
     "household_composition",
+    "housing_deficit_by_commune",
+    "industry_location_quotients",
+    "labour_force_indicators",
     "literacy_standardised_rates",
     "main_heating_fuel_by_commune",
     "migration_flow_matrix",

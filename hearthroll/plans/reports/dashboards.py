@@ -18,6 +18,7 @@ from hearthroll.sources.census import Census
 
 HOUSEHOLD_FIELDS = ("p12_tenencia_viv", "tipologia_hogar")
 DWELLING_FIELDS = ("p2_tipo_vivienda", "p6_fuente_agua", "indice_hacinamiento")
+_PAIRS = "array<struct<pair:int,campo_a:string,campo_b:string>>"
 
 
 def _with_shares(counts: DataFrame, *by: str) -> DataFrame:
@@ -94,7 +95,7 @@ def field_association_matrix(spark: SparkSession, folder: str) -> DataFrame:
     )
 
     names = [{"pair": index, "campo_a": a, "campo_b": b} for index, (a, b) in enumerate(pairs)]
-    every_pair = spark.range(1).select(F.inline(constant(names, "array<struct<pair:int,campo_a:string,campo_b:string>>")))
+    every_pair = spark.range(1).select(F.inline(constant(names, _PAIRS)))
     matrix = every_pair.join(tables, "pair", "left").fillna(0, ["n", "niveles_a", "niveles_b"])
     freedom = F.least("niveles_a", "niveles_b") - 1
     return matrix.withColumns({

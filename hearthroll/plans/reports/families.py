@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthroll.functions.numbers import aged, sum_if
+from hearthroll.functions.numbers import age_group, aged, sum_if
 from hearthroll.layout import (
     ADULT_AGE,
     FEMALE,
@@ -20,8 +20,9 @@ from hearthroll.layout import (
 )
 from hearthroll.sources.census import Census
 
-# Code of depend_econ_deficit_hab.
+# Code of depend_econ_deficit_hab, and the most children that p46a_tot_hijs_nac may give.
 DEPENDENT = 2
+MAX_CHILDREN = 20
 
 
 def household_composition(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,3 +68,23 @@ def couple_age_gap(spark: SparkSession, folder: str) -> DataFrame:
         F.percentile("gap", 0.5, F.col("count")).alias("brecha_mediana"),
         sum_if(F.col("mixed"), "count").alias("mixtas"),
     )
+
+
+def fertility_by_age(spark: SparkSession, folder: str) -> DataFrame:
+    """Children ever born to each region's women, by five-year age group: the mean, and how families grow.
+
+    ``a_primero``, ``a_segundo`` and ``a_tercero`` are the parity progression ratios: of the women who had
+    none, at least one and at least two children, the share who had another. Only women who answered count.
+    """
+    born = F.col("p46a_tot_hijs_nac")
+    persons = Census(spark, folder).identified(PERSONS)
+    women = persons.where((F.col("sexo") == FEMALE) & aged(ADULT_AGE) & born.between(0, MAX_CHILDREN))
+    return women.groupBy("region", age_group(5).alias("tramo")).agg(
+        F.count("*").alias("mujeres"),
+        F.sum(born).alias("hijos"),
+        F.avg(born).alias("media"),
+        *(
+            F.try_divide(F.count_if(born > had), F.count_if(born >= had)).alias(name)
+            for had, name in enumerate(("a_primero", "a_segundo", "a_tercero"))
+        ),
+    )

@@ -21,10 +21,12 @@ DEPRIVATIONS = {"p6_fuente_agua": (3, 4), "p8_serv_hig": (4, 9), "p10_basura": (
 DEPRIVED_FROM = 2
 SCHOOL_AGES = (6, 17)
 HEATING_CODES = (1, 8)
+# The code of p2_tipo_vivienda for a makeshift shelter, and that of p4a_mat_paredes for walls of scrap.
+MAKESHIFT, SCRAP_WALLS = 30, 6
 
 
 def dwelling_vacancy_by_commune(spark: SparkSession, folder: str) -> DataFrame:
-    """Each commune's private dwellings: occupied, vacant, seasonal, occupied without a household, and the vacancy rate."""
+    """Each commune's private dwellings (occupied, vacant, seasonal, without a household) and its vacancy rate."""
     census = Census(spark, folder)
     dwellings = census.units(DWELLINGS, "comuna", "tipo_operativo", "p3a_estado_ocupacion", "p3b_estado_ocupacion")
     inhabited = census.identified(HOUSEHOLDS).select(*DWELLINGS.key).distinct().withColumn("inhabited", F.lit(True))
@@ -91,7 +93,7 @@ def service_deprivation_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def children_digital_access(spark: SparkSession, folder: str) -> DataFrame:
-    """School-age children in private households by region and area: with and without internet, and without a computer."""
+    """School-age children in private households by region and area, and how many lack internet or a computer."""
     census = Census(spark, folder)
     # Counted per household and place first, so a household of any size joins as a few rows.
     children = census.units(PERSONS, "region", "edad", "area").where(aged(*SCHOOL_AGES))
@@ -134,3 +136,29 @@ def main_heating_fuel_by_commune(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("count") / F.col("hogares")).alias("proporcion"),
         "ventaja",
     )
+
+
+def housing_deficit_by_commune(spark: SparkSession, folder: str) -> DataFrame:
+    """How many new dwellings each commune needs so that every private household has a sound one to itself.
+
+    ``allegados`` are the households beyond the first of a dwelling. ``irrecuperables`` are the inhabited
+    dwellings that must be replaced, and ``hacinados`` the households that are critically crowded though
+    alone in a sound one. No need is counted twice, so ``deficit`` is their sum; ``tasa`` is per household.
+    """
+    census = Census(spark, folder)
+    dwellings = census.units(
+        DWELLINGS, "comuna", "tipo_operativo", "p2_tipo_vivienda", "indice_hacinamiento", "p4a_mat_paredes"
+    )
+    households = distinct_per_parent(census.identified(HOUSEHOLDS), HOUSEHOLDS, DWELLINGS, "households")
+    inhabited = dwellings.where(F.col("tipo_operativo") == PRIVATE).join(households, list(DWELLINGS.key))
+
+    unfit = F.col("p2_tipo_vivienda").eqNullSafe(MAKESHIFT) | F.col("p4a_mat_paredes").eqNullSafe(SCRAP_WALLS)
+    crowded = ~unfit & (F.col("households") == 1) & (F.col("indice_hacinamiento") == CRITICAL)
+    communes = inhabited.groupBy("comuna").agg(
+        F.sum("households").alias("hogares"),
+        F.sum(F.col("households") - 1).alias("allegados"),
+        F.count_if(unfit).alias("irrecuperables"),
+        F.count_if(crowded).alias("hacinados"),
+    )
+    deficit = F.col("allegados") + F.col("irrecuperables") + F.col("hacinados")
+    return communes.withColumns({"deficit": deficit, "tasa": deficit / F.col("hogares")})

@@ -92,8 +92,8 @@ def migration_flow_matrix(spark: SparkSession, folder: str) -> DataFrame:
         "proporcion": F.col("flujo") / F.sum("flujo").over(Window.partitionBy("origen")),
     })
     named = census.codebook.name(matrix, "comuna", {"nombre_origen": "origen", "nombre_destino": "destino"})
-    return named.selectExpr(
-        "origen", "destino", "nombre_origen", "nombre_destino", "flujo", "contraflujo", "flujo - contraflujo AS neto", "proporcion"
+    return named.withColumn("neto", F.col("flujo") - F.col("contraflujo")).select(
+        "origen", "destino", "nombre_origen", "nombre_destino", "flujo", "contraflujo", "neto", "proporcion"
     )
 
 
@@ -110,7 +110,8 @@ def migration_projection(spark: SparkSession, folder: str) -> DataFrame:
     share = F.col("flujo") / F.sum("flujo").over(Window.partitionBy("origen"))
     moving = _between_communes(flows).select("origen", "destino", share).toDF("source", "target", "share")
     staying = communes.where("NOT has_rates").selectExpr("node AS source", "node AS target", "1D AS share")
-    projected = redistribute(communes.drop("has_rates"), moving.unionByName(staying), {"en_5_anios": 1, "en_50_anios": 10})
+    rates = moving.unionByName(staying)
+    projected = redistribute(communes.drop("has_rates"), rates, {"en_5_anios": 1, "en_50_anios": 10})
     return projected.withColumnsRenamed({"node": "comuna", "amount": "actual"})
 
 
@@ -138,7 +139,9 @@ def commuting_zones(spark: SparkSession, folder: str) -> DataFrame:
     flows = materialize(_commutes(Census(spark, folder)))
     strong = 100 * F.col("flujo") >= STRONG_COMMUTING_PERCENT * F.sum("flujo").over(Window.partitionBy("origen"))
     # A link of every workplace to itself makes a commune without other links a zone alone.
-    links = flows.withColumn("strong", strong).selectExpr("stack(2, origen, IF(strong, destino, origen), destino, destino) AS (a, b)")
+    links = flows.withColumn("strong", strong).selectExpr(
+        "stack(2, origen, IF(strong, destino, origen), destino, destino) AS (a, b)"
+    )
     zones = connected_components(links.distinct()).selectExpr("int(node) AS comuna", "int(component) AS zona")
 
     zoned = flows.join(zones.toDF("origen", "zona"), "origen").join(zones.toDF("destino", "work_zone"), "destino")

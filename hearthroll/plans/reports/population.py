@@ -18,6 +18,7 @@ from hearthroll.layout import (
     TERRITORY,
     UNKNOWN_NUMBER,
 )
+from hearthroll.operators.groups import union_all
 from hearthroll.sources.census import Census
 
 # Codes of p31_religion and p37_alfabet.
@@ -111,14 +112,17 @@ def religion_by_region_crosstab(spark: SparkSession, folder: str) -> DataFrame:
     def answered(*codes: int) -> Column:
         return sum_if(F.col("p31_religion").isin(*codes), "count")
 
-    table = census.codebook.name(counts, "region", {"region": "region"}).rollup("region").agg(
-        (F.grouping("region") == 1).alias("es_total"),
+    total = F.coalesce(F.sum("count"), F.lit(0))
+    columns = [
         *(answered(code).alias(name) for name, code in answers.items()),
-        (F.sum("count") - answered(*answers.values())).alias("otro"),
-        F.sum("count").alias("total"),
+        (total - answered(*answers.values())).alias("otro"),
+        total.alias("total"),
         F.try_divide(answered(NO_CREED), answered(NO_CREED, *CREEDS)).alias("proporcion_sin_credo"),
-    )
-    return table.select("es_total", "region", *table.columns[2:])
+    ]
+    # Unlike a rollup, this gives the country's row even if there is nobody to count.
+    named = census.codebook.name(counts, "region", {"region": "region"})
+    table = union_all([named.groupBy("region").agg(*columns), named.agg(*columns)])
+    return table.select(F.isnull("region").alias("es_total"), "*")
 
 
 def literacy_standardised_rates(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearthroll.functions.keys import text_key
@@ -61,7 +61,8 @@ def approx_heavy_keys(spark: SparkSession, folder: str, *, percent: int = 1) ->
     """
     persons = Census(spark, folder).rows(PERSONS)
     buckets = {
-        kind: F.pmod(F.xxhash64(*key), _BUCKETS) + index * _BUCKETS for index, (kind, key) in enumerate(HEAVY_KINDS.items())
+        kind: F.pmod(F.xxhash64(*key), _BUCKETS) + index * _BUCKETS
+        for index, (kind, key) in enumerate(HEAVY_KINDS.items())
     }
     counted = persons.select(F.explode(F.array(*buckets.values())).alias("bucket")).groupBy("bucket").count().collect()
     total = sum(rows for _, rows in counted) // len(HEAVY_KINDS)
@@ -69,14 +70,13 @@ def approx_heavy_keys(spark: SparkSession, folder: str, *, percent: int = 1) ->
 
     # Keys are grouped as numbers, with nulls for the columns that their kind lacks, and become text last.
     columns = (*HOUSEHOLDS.key, "comuna")
-    candidates = [
-        F.when(
-            buckets[kind].isin(heavy),
-            F.struct(F.lit(kind).alias("tipo"), *(F.when(F.lit(name in key), F.col(name)).alias(name) for name in columns)),
-        )
-        for kind, key in HEAVY_KINDS.items()
-    ]
-    keys = persons.select(F.inline(F.array(*candidates))).where(F.isnotnull("tipo")).groupBy("tipo", *columns).count()
+
+    def candidate(kind: str) -> Column:
+        key = (F.when(F.lit(name in HEAVY_KINDS[kind]), F.col(name)).alias(name) for name in columns)
+        return F.when(buckets[kind].isin(heavy), F.struct(F.lit(kind).alias("tipo"), *key))
+
+    candidates = persons.select(F.inline(F.array(*map(candidate, HEAVY_KINDS))))
+    keys = candidates.where(F.isnotnull("tipo")).groupBy("tipo", *columns).count()
     text = F.coalesce(*(F.when(F.col("tipo") == kind, text_key(key)) for kind, key in HEAVY_KINDS.items()))
     return keys.where(100 * F.col("count") >= percent * total).select(
         "tipo", text.alias("clave"), F.col("count").alias("filas"), F.lit(total).cast("bigint").alias("total")

@@ -60,7 +60,9 @@ def backfill_households(table: StoredTable, lines: DataFrame, census: Census) ->
     return _patched_rows(table, patches.select(*HOUSEHOLDS.key, "id_linea", codes), HOUSEHOLDS.key)
 
 
-def _rewrite(table: StoredTable, patches: DataFrame, key: Sequence[str], apply: Callable[[DataFrame], DataFrame]) -> None:
+def _rewrite(
+    table: StoredTable, patches: DataFrame, key: Sequence[str], apply: Callable[[DataFrame], DataFrame]
+) -> None:
     """Write the table's next version: ``apply`` on every row, with the row's patch joined to it if it has one.
 
     Patches are raw codes of fixed width. If they fit a broadcast, the table streams through without a

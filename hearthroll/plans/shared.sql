@@ -49,7 +49,8 @@ judged_lines AS (
         WHEN len(f) <> 14 THEN 'field_count'
         WHEN len(list_filter(f, lambda part, i: part IS NOT NULL AND (
             NOT regexp_full_match(part, '-?[0-9]+')
-            OR CASE WHEN i <= 2 THEN try_cast(part AS BIGINT) ELSE try_cast(part AS INT) END IS NULL))) > 0 THEN 'bad_value'
+            OR CASE WHEN i <= 2 THEN try_cast(part AS BIGINT) ELSE try_cast(part AS INT) END IS NULL))) > 0
+                THEN 'bad_value'
         WHEN f[1] IS NULL OR f[2] IS NULL THEN 'missing_id'
         ELSE 'ok' END AS estado
     FROM split_lines
@@ -74,7 +75,8 @@ person_revisions AS (SELECT DISTINCT * EXCLUDE (nota) FROM personas_revisiones),
 dwelling_revisions AS (SELECT DISTINCT * EXCLUDE (nota) FROM viviendas_revisiones),
 person_winners AS (
     SELECT * FROM person_revisions WHERE id_vivienda IS NOT NULL AND id_hogar IS NOT NULL AND id_persona IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY id_vivienda, id_hogar, id_persona ORDER BY emitida DESC, id_revision DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY id_vivienda, id_hogar, id_persona ORDER BY emitida DESC,
+        id_revision DESC) = 1
 ),
 dwelling_winners AS (
     SELECT * FROM dwelling_revisions WHERE id_vivienda IS NOT NULL
@@ -144,8 +146,10 @@ dwelling_parts AS (
 ),
 household_parts AS (
     SELECT *, struct_pack(id_hogar, id_vivienda, region, provincia, comuna) AS claves,
-           struct_pack(tipo_operativo, p12_tenencia_viv, p13_comb_cocina, p14_comb_calefaccion, tipologia_hogar) AS general,
-           struct_pack(p15a_serv_tel_movil, p15b_serv_compu, p15d_serv_internet_fija, p15e_serv_internet_movil) AS servicios
+           struct_pack(tipo_operativo, p12_tenencia_viv, p13_comb_cocina, p14_comb_calefaccion,
+               tipologia_hogar) AS general,
+           struct_pack(p15a_serv_tel_movil, p15b_serv_compu, p15d_serv_internet_fija,
+               p15e_serv_internet_movil) AS servicios
     FROM household_texts
 ),
 first_dwelling AS (

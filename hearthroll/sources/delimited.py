@@ -24,13 +24,10 @@ def parse_lines(lines: DataFrame, level: Level) -> DataFrame:
     split = lines.withColumn("_line", F.replace("texto", F.lit("\r"))).withColumn(
         "_fields", F.split("_line", ";", width + 1)
     )
-    typed = split.selectExpr(
-        "*",
-        *(f"try_cast(get(_fields, {index}) AS {column_type(name)}) AS {name}" for index, name in enumerate(level.columns)),
-    )
+    texts = {name: f"get(_fields, {index})" for index, name in enumerate(level.columns)}
+    typed = split.withColumns({name: F.expr(text).try_cast(column_type(name)) for name, text in texts.items()})
     overflows = " OR ".join(
-        f"({name} IS NULL AND trim(get(_fields, {index})) NOT IN ('', '{NOT_ASKED}'))"
-        for index, name in enumerate(level.columns)
+        f"({name} IS NULL AND trim({text}) NOT IN ('', '{NOT_ASKED}'))" for name, text in texts.items()
     )
     state = first_route(
         {

@@ -20,7 +20,9 @@ from hearthroll.sources.delimited import parse_lines
 from hearthroll.streaming.runner import Pace, read_feed, run_stream
 
 
-def stream_household_upsert(spark: SparkSession, folder: str, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_household_upsert(
+    spark: SparkSession, folder: str, output: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Keep the newest valid line of each household in a table, with its dwelling nested; return the table.
 
     Invalid lines go to a quarantine and replace nothing. A batch writes only its own households.

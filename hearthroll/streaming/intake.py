@@ -33,5 +33,9 @@ def stream_daily_intake(spark: SparkSession, folder: str, output: str | None = N
     )
 
     table = StoredTable(spark, f"{output}/ingreso_diario")
-    run_stream(days, lambda batch, number: table.replace(batch.coalesce(1), number), f"{output}/avance/ingreso_diario", pace, "complete")
+
+    def store(totals: DataFrame, number: int) -> None:
+        table.replace(totals.coalesce(1), number)
+
+    run_stream(days, store, f"{output}/avance/ingreso_diario", pace, "complete")
     return table.read()

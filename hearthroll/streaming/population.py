@@ -18,7 +18,9 @@ from hearthroll.streaming.runner import Pace, read_feed, run_stream
 _COUNTS = ("inicial", "entradas", "salidas")
 
 
-def stream_commune_population(spark: SparkSession, folder: str, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_commune_population(
+    spark: SparkSession, folder: str, output: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Each commune's persons at the census and now, and how many came and left, kept in a table; return the table.
 
     The census is counted once. Each batch then logs the persons that it moves and adds their effect to the
@@ -28,7 +30,8 @@ def stream_commune_population(spark: SparkSession, folder: str, output: str | No
     counts = StoredTable(spark, f"{output}/poblacion_comunal")
     moves = StoredTable(spark, f"{output}/traslados")
     if not counts.exists():
-        counts.replace(_totals(census.units(PERSONS, "comuna").selectExpr("comuna", "1 inicial", "0 entradas", "0 salidas")))
+        residents = census.units(PERSONS, "comuna")
+        counts.replace(_totals(residents.selectExpr("comuna", "1 AS inicial", "0 AS entradas", "0 AS salidas")))
 
     def store(batch: DataFrame, number: int) -> None:
         if not moves.has_batch(number):
@@ -36,7 +39,8 @@ def stream_commune_population(spark: SparkSession, folder: str, output: str | No
         counts.replace(_totals(counts.read().drop("actual").unionByName(_effects(moves.read_batch(number)))), number)
 
     feed = read_feed(spark, folder, PERSON_REVISIONS, pace).where(has_ids(PERSONS.key))
-    run_stream(feed.select(*PERSONS.key, *REVISION_STAMP, "accion", "comuna"), store, f"{output}/avance/poblacion_comunal", pace)
+    revisions = feed.select(*PERSONS.key, *REVISION_STAMP, "accion", "comuna")
+    run_stream(revisions, store, f"{output}/avance/poblacion_comunal", pace)
     return counts.read()
 
 
@@ -62,7 +66,8 @@ def _moves(batch: DataFrame, log: StoredTable, census: Census) -> DataFrame:
 
 def _effects(moves: DataFrame) -> DataFrame:
     """What the moves add to the counts: being away from the origin ends at ``before`` and starts at ``after``."""
-    away = moves.selectExpr("origin", "stack(2, before, -1, after, 1) AS (place, sign)").where("place IS DISTINCT FROM origin")
+    stays = moves.selectExpr("origin", "stack(2, before, -1, after, 1) AS (place, sign)")
+    away = stays.where("place IS DISTINCT FROM origin")
     ends = away.selectExpr("stack(2, place, sign, 0, origin, 0, sign) AS (place, entradas, salidas)")
     return ends.where("place IS NOT NULL").selectExpr("place.comuna", "0 AS inicial", "entradas", "salidas")
 

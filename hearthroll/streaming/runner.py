@@ -31,7 +31,10 @@ class Pace:
 
 def read_feed(spark: SparkSession, folder: str, name: str, pace: Pace) -> DataFrame:
     """The files arriving in ``<folder>/<name>.parquet``, read with the feed's declared schema."""
-    limit = {"maxFilesPerTrigger": pace.files_per_batch} if pace.files_per_batch else {"maxBytesPerTrigger": pace.bytes_per_batch}
+    if pace.files_per_batch:
+        limit = {"maxFilesPerTrigger": pace.files_per_batch}
+    else:
+        limit = {"maxBytesPerTrigger": pace.bytes_per_batch}
     # By default Spark skips a file that is a week older than the newest one, as a late delivery may be.
     reader = spark.readStream.schema(SCHEMAS[name]).options(maxFileAge="36500d", **limit)
     # As a pattern, the path may be a single file as well as a folder.
