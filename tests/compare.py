@@ -1,7 +1,8 @@
-"""Comparing a job's result with its SQL statement, as multisets of rows."""
+"""Reading what a job gave, and comparing it with its SQL statement as multisets of rows."""
 
 from __future__ import annotations
 
+import json
 import math
 from collections import Counter
 from collections.abc import Callable
@@ -14,6 +15,15 @@ from pyspark.sql import DataFrame
 from hearthroll.registry import stated_in_sql
 
 
+def tuples(rows: DataFrame) -> list[tuple]:
+    """The rows in ascending order, nulls first."""
+    return [tuple(row) for row in rows.orderBy(*rows.columns).collect()]
+
+
+def json_lines(folder: Path) -> list[dict]:
+    return [json.loads(line) for file in folder.glob("*.json") for line in file.read_text("utf-8").splitlines()]
+
+
 def query(folder: str | Path, sql: str) -> pa.Table:
     """Run DuckDB SQL with every Parquet table of the folder as a view."""
     with duckdb.connect() as connection:
