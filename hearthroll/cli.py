@@ -20,6 +20,7 @@ from hearthroll.session import get_session
 from hearthroll.sinks.files import write_parquet
 from hearthroll.sources.census import TERRITORIES, Census
 from hearthroll.sources.editions import read_numbered_lines
+from hearthroll.storage import require_apart
 from hearthroll.streaming.runner import Pace
 
 
@@ -89,6 +90,7 @@ def _export(arguments: argparse.Namespace) -> None:
 def _dictionary(arguments: argparse.Namespace) -> None:
     """Turn a hand-edited dictionary file into a clean table and a quarantine."""
     spark = get_session()
+    require_apart(spark, arguments.input_location, arguments.output_location)
     lines = read_numbered_lines(spark, arguments.file)
     if arguments.kind == "codes":
         outcomes = load_code_edition(lines, arguments.output_location).groupBy("estado")

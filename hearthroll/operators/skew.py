@@ -14,14 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
-from hearthroll.functions.constants import constant_map
 from hearthroll.operators import bounds
 
 # An input below this size is quick even in one task, so it is not searched for hot keys.
 SMALL_INPUT_BYTES = 8 << 20
 SAMPLE_FRACTION = 0.01
-# A slice holds a quarter of an average shuffle partition, but never fewer rows than this.
+# A slice is a quarter of an average shuffle partition, unless that makes too many or too small ones.
 SLICES_PER_PARTITION = 4
+MAX_SLICES = 20_000
 MIN_SLICE_ROWS = 5_000
 _SAMPLED_AT_LIMIT = 400
 
@@ -48,8 +48,12 @@ class HotKeys:
         return self.fingerprint().isin(list(self.slices))
 
     def slice_count(self) -> Column:
-        counts = constant_map(self.slices, "bigint", "int")
-        return F.when(self.is_hot(), counts[self.fingerprint()]).otherwise(1)
+        """The counts are powers of two, so a few set look-ups tell them however many keys are hot."""
+        count = F.when(~self.is_hot(), 1)
+        for slices in sorted(set(self.slices.values()), reverse=True):
+            keys = [key for key, own in self.slices.items() if own == slices]
+            count = count.when(self.fingerprint().isin(keys), slices)
+        return count
 
     def salt(self, rows: DataFrame) -> Column:
         """The slice of each row: 0 for a cold key.
@@ -69,15 +73,16 @@ class HotKeys:
 def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
     """Estimate the hot values of ``key``, null included, from a sample of the key columns.
 
-    A key is hot if it fills more than one slice. There are four slices to a shuffle partition, which
-    bounds both the keys fetched here and the copies that a join makes of their partners.
+    A key is hot if it fills more than one slice. The number of slices therefore bounds both the keys
+    fetched here and the copies that a join makes of their partners.
     """
     key_types = {name: rows.schema[name].dataType.simpleString() for name in key}
     none = HotKeys(key_types)
     if bounds.estimated_bytes(rows) < SMALL_INPUT_BYTES:
         return none
 
-    total_slices = SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    total_slices = min(SLICES_PER_PARTITION * partitions, MAX_SLICES)
     least_sampled = MIN_SLICE_ROWS * SAMPLE_FRACTION
     heaviest = (
         rows.select(none.fingerprint().alias("key"))
@@ -94,7 +99,7 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
     # No count exceeds the rollup's grand total, so the first row tells the size of the sample.
     per_slice = max(heaviest[0]["count"] / total_slices, least_sampled)
     slices = {
-        row["key"]: math.ceil(row["count"] / per_slice)
+        row["key"]: 2 ** math.ceil(math.log2(row["count"] / per_slice))
         for row in heaviest
         if row["key"] is not None and row["count"] > per_slice
     }

@@ -15,6 +15,7 @@ from hearthroll.operators.picks import least_per_key
 from hearthroll.session import materialize, output_folder, run_together
 from hearthroll.sinks.files import write_parquet
 from hearthroll.sources.census import Census
+from hearthroll.storage import require_apart
 
 # What a neighbour could know about a person, and what they should not learn from it.
 KNOWN_TRAITS = ("comuna", "sexo", "edad", "p23_est_civil", "p27_nacionalidad")
@@ -53,6 +54,7 @@ def dwelling_sample(
     weights and sizes.
     """
     census, output = Census(spark, folder), output_folder(spark, output)
+    require_apart(spark, folder, output)
     lottery = F.xxhash64(*DWELLINGS.key, F.lit(seed))
     ranked = in_order(
         census.units(DWELLINGS, "region").withColumn("ticket", lottery),

@@ -20,6 +20,7 @@ from hearthroll.plans.disclosure.network import Network, count_cells
 from hearthroll.session import materialize, output_folder, run_together
 from hearthroll.sinks.files import write_parquet
 from hearthroll.sources.census import Census
+from hearthroll.storage import require_apart
 
 MIN_SUPPORT = 10
 # A size above this would point to one institution. All such sizes are replaced by their mean, which keeps
@@ -78,6 +79,7 @@ def synthetic_microdata_release(
     The three tables have the input names and main columns, so the load runs on them as on real data.
     """
     census, output = Census(spark, folder), output_folder(spark, output)
+    require_apart(spark, folder, output)
     real_dwellings, real_households, real_persons = _training_rows(census)
     cells = union_all([
         count_cells(real_dwellings, OF_DWELLINGS),

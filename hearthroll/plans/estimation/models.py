@@ -12,7 +12,7 @@ from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,7 +61,7 @@ def schooling_imputation_model(spark: SparkSession, folder: str) -> DataFrame:
 
     estimated = _fit_and_score(
         examples.withColumn("label", schooling.cast("double")),
-        LinearRegression(solver="normal", regParam=0.001),
+        GeneralizedLinearRegression(family="gaussian", regParam=0.001),
         categories=(*_PERSON_ANSWERS, "age", *household_answers, *_DWELLING_ANSWERS),
         score=F.greatest(F.lit(0.0), F.least("prediction", F.lit(float(MAX_SCHOOLING)))),
         untrained=MAX_SCHOOLING / 2,

@@ -17,6 +17,7 @@ from hearthroll.session import output_folder, run_together
 from hearthroll.sinks.files import write_parquet
 from hearthroll.sources import editions
 from hearthroll.sources.census import CODE_LINES, CODES, TERRITORIES, TERRITORY_LINES, Census
+from hearthroll.storage import require_apart
 
 
 def load_code_edition(lines: DataFrame, output: str) -> DataFrame:
@@ -56,10 +57,13 @@ def load_territory_edition(lines: DataFrame, current: DataFrame, output: str) ->
 
 def code_dictionary_load(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Load the hand-edited code dictionary and tell, per line, if it is ok, superseded, malformed or blank."""
-    return load_code_edition(Census(spark, folder).table(CODE_LINES), output_folder(spark, output))
+    census, output = Census(spark, folder), output_folder(spark, output)
+    require_apart(spark, folder, output)
+    return load_code_edition(census.table(CODE_LINES), output)
 
 
 def territory_dictionary_load(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Load the new edition of the territory names and tell which it adds, removes, renames or keeps."""
     census, output = Census(spark, folder), output_folder(spark, output)
+    require_apart(spark, folder, output)
     return load_territory_edition(census.table(TERRITORY_LINES), census.table(TERRITORIES), output)

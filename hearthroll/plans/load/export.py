@@ -23,9 +23,9 @@ _HOUSEHOLD_VALUES = (*HOUSEHOLDS.values, "num_hogar")
 def export_operation(spark: SparkSession, folder: str, output: str, operation_type: int, suffix: str = "") -> DataFrame:
     """Write the nested persons of one ``tipo_operativo`` and the leftovers of both joins; return the persons.
 
-    All three inputs are filtered in the scan. Nothing is quarantined: a person with a null id is written
-    without a household, and a parent with one is a leftover. Leftovers are one line per row, as the rows
-    with a null id have no key to be grouped by.
+    All three inputs are filtered in the scan. Nothing is quarantined: a null id matches nothing, so such
+    a person may lack a household and such a parent is a leftover. Leftovers are one line per row, as the
+    rows with a null id have no key to be grouped by.
     """
     census = Census(spark, folder, suffix=suffix, keep=F.col("tipo_operativo") == operation_type, verify=True)
     codebook = census.codebook

@@ -65,8 +65,10 @@ def territory_code_audit(spark: SparkSession, folder: str) -> DataFrame:
     A commune's code starts with its province's, and that with its region's.
     """
     census = Census(spark, folder)
-    rows = union_all([census.rows(level).select(F.lit(level.table).alias("tabla"), *TERRITORY) for level in LEVELS])
-    places = rows.groupBy("tabla", *TERRITORY).agg(F.count("*").alias("filas"))
+    places = union_all([
+        census.rows(level).groupBy(*TERRITORY).agg(F.count("*").alias("filas"), F.lit(level.table).alias("tabla"))
+        for level in LEVELS
+    ])
     for level in TERRITORY:
         places = census.codebook.listed(places, level, {f"_listed_{level}": level})
 

@@ -7,6 +7,7 @@ WITH counted AS (
     SELECT home AS comuna, workplace AS destino_principal FROM workers WHERE workplace <> home GROUP BY home, workplace
     QUALIFY row_number() OVER (PARTITION BY home ORDER BY count(*) DESC, workplace) = 1
 )
-SELECT counted.*, residentes - salen + entran AS empleos, (residentes - salen) / nullif(residentes, 0) AS autocontencion,
+SELECT counted.*, residentes - salen + entran AS empleos,
+       (residentes - salen) / nullif(residentes, 0) AS autocontencion,
        destino_principal
 FROM counted LEFT JOIN favourites USING (comuna)

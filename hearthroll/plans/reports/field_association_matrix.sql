@@ -1,5 +1,6 @@
 WITH fields AS (
-    SELECT campo, position FROM unnest(['parentesco', 'sexo', 'p23_est_civil', 'p25_lug_nacimiento_rec', 'p27_nacionalidad',
+    SELECT campo, position
+    FROM unnest(['parentesco', 'sexo', 'p23_est_civil', 'p25_lug_nacimiento_rec', 'p27_nacionalidad',
         'p31_religion', 'p37_alfabet', 'depend_econ_deficit_hab']) WITH ORDINALITY AS t(campo, position)
 ), pairs AS (
     SELECT a.campo AS campo_a, b.campo AS campo_b, a.position AS i, b.position AS j

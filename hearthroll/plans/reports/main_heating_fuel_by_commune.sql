@@ -1,5 +1,6 @@
 WITH communes AS (
-    SELECT comuna, sum(n)::BIGINT AS hogares, first(fuel ORDER BY n DESC, fuel) AS fuel, list(n ORDER BY n DESC) AS counts
+    SELECT comuna, sum(n)::BIGINT AS hogares, first(fuel ORDER BY n DESC, fuel) AS fuel,
+           list(n ORDER BY n DESC) AS counts
     FROM (SELECT comuna, p14_comb_calefaccion AS fuel, count(*) AS n FROM one_household
           WHERE p14_comb_calefaccion BETWEEN 1 AND 8 GROUP BY ALL)
     GROUP BY comuna

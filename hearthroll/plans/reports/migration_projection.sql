@@ -1,9 +1,11 @@
 WITH RECURSIVE taken AS (
-    SELECT comuna, CASE WHEN p24_lug_resid5_esp::VARCHAR IN (SELECT codigo FROM commune_names) THEN p24_lug_resid5_esp END AS earlier
+    SELECT comuna, CASE WHEN p24_lug_resid5_esp::VARCHAR IN (SELECT codigo FROM commune_names)
+           THEN p24_lug_resid5_esp END AS earlier
     FROM persons WHERE comuna::VARCHAR IN (SELECT codigo FROM commune_names)
 ), communes AS (
     SELECT comuna, sum(n)::BIGINT AS actual
-    FROM (SELECT comuna, 1 AS n FROM taken UNION ALL SELECT earlier, 0 FROM taken WHERE earlier IS NOT NULL) GROUP BY comuna
+    FROM (SELECT comuna, 1 AS n FROM taken UNION ALL SELECT earlier, 0 FROM taken WHERE earlier IS NOT NULL)
+    GROUP BY comuna
 ), rates AS (
     SELECT earlier, comuna AS later, count(*) / sum(count(*)) OVER (PARTITION BY earlier) AS share
     FROM taken WHERE earlier IS NOT NULL GROUP BY earlier, comuna

@@ -10,6 +10,7 @@ from hearthroll.operators.counts import census_columns_among, code_counts
 from hearthroll.operators.groups import first_route, multiset_difference, union_all
 from hearthroll.operators.joins import salted_join
 from hearthroll.plans.ingest.household_files import accepted_lines
+from hearthroll.session import materialize
 from hearthroll.sources.census import CODE_LINES, CODES, HOUSEHOLD_LINES, Census
 from hearthroll.sources.delimited import parse_lines
 from hearthroll.sources.editions import code_edition
@@ -21,7 +22,8 @@ def household_delivery_diff(spark: SparkSession, folder: str) -> DataFrame:
     Only the households that the delivery mentions are compared. An empty result means that it brings nothing new.
     """
     census = Census(spark, folder)
-    delivered = accepted_lines(parse_lines(census.table(HOUSEHOLD_LINES), HOUSEHOLDS)).select(*HOUSEHOLDS.columns)
+    parsed = parse_lines(census.table(HOUSEHOLD_LINES), HOUSEHOLDS)
+    delivered = materialize(accepted_lines(parsed).select(*HOUSEHOLDS.columns))
     stored = salted_join(
         census.identified(HOUSEHOLDS).select(*HOUSEHOLDS.columns),
         delivered.select(*HOUSEHOLDS.key).distinct(),

@@ -21,19 +21,20 @@ def parse_lines(lines: DataFrame, level: Level) -> DataFrame:
     too large for its column), missing_id and ok. The columns are null unless the line is ok.
     """
     width = len(level.columns)
-    split = lines.withColumn("_line", F.replace("texto", F.lit("\r"))).withColumn(
-        "_fields", F.split("_line", ";", width + 1)
-    )
-    texts = {name: f"get(_fields, {index})" for index, name in enumerate(level.columns)}
-    typed = split.withColumns({name: F.expr(text).try_cast(column_type(name)) for name, text in texts.items()})
-    overflows = " OR ".join(
-        f"({name} IS NULL AND trim({text}) NOT IN ('', '{NOT_ASKED}'))" for name, text in texts.items()
-    )
+    # Without spaces and NA, a field of a well-formed line is a number or empty. A cast that fails is slow,
+    # so the empty ones are not tried.
+    bare = F.replace(F.replace("_line", F.lit(" ")), F.lit(NOT_ASKED))
+    whole = lines.withColumn("_line", F.replace("texto", F.lit("\r")))
+    split = whole.withColumn("_bare", F.split(bare, ";", width + 1))
+    texts = {name: f"get(_bare, {index})" for index, name in enumerate(level.columns)}
+    casts = (f"IF({text} = '', NULL, try_cast({text} AS {column_type(name)})) {name}" for name, text in texts.items())
+    typed = split.selectExpr("*", *casts)
+    overflows = " OR ".join(f"({name} IS NULL AND {text} != '')" for name, text in texts.items())
     state = first_route(
         {
             "blank": F.trim("_line") == "",
-            "header": F.trim(F.get("_fields", 0)) == level.columns[0],
-            "field_count": F.size("_fields") != width,
+            "header": F.trim(F.substring_index("_line", ";", 1)) == level.columns[0],
+            "field_count": F.size("_bare") != width,
             "bad_value": ~F.col("_line").rlike(rf"\A{_FIELD}(?:;{_FIELD}){{{width - 1}}}\z") | F.expr(overflows),
             "missing_id": ~has_ids(level.key),
         },

@@ -27,3 +27,9 @@ def subfolders(spark: SparkSession, location: str) -> list[str]:
     if not file_system.exists(path):
         return []
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(path) if entry.isDirectory())
+
+
+def require_apart(spark: SparkSession, source: str, output: str) -> None:
+    """For jobs that write tables under the names of the inputs: refuse to write them over those."""
+    if qualified(spark, source) == qualified(spark, output):
+        raise ValueError(f"Writing to {output} would replace the input tables; name another output folder")

@@ -41,6 +41,6 @@ def stream_household_upsert(
         run_together(spark, partial(upsert, parsed, number), partial(quarantine.append, refused_lines(parsed), number))
 
     lines = parse_lines(read_feed(spark, folder, HOUSEHOLD_LINES, pace), HOUSEHOLDS)
-    run_stream(lines, store, f"{output}/avance/hogares_vigentes", pace)
+    run_stream(lines, store, table.store, pace)
     dwelling = split_record("vivienda", "vivienda", sections_of(DWELLINGS, ids=()))
     return table.read().select(*HOUSEHOLDS.key, "id_linea", *HOUSEHOLDS.values, *dwelling)

@@ -37,5 +37,5 @@ def stream_daily_intake(spark: SparkSession, folder: str, output: str | None = N
     def store(totals: DataFrame, number: int) -> None:
         table.replace(totals.coalesce(1), number)
 
-    run_stream(days, store, f"{output}/avance/ingreso_diario", pace, "complete")
+    run_stream(days, store, table, pace, "complete")
     return table.read()

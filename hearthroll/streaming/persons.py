@@ -41,7 +41,7 @@ def stream_person_decode(spark: SparkSession, folder: str, output: str | None =
 
     # Only the quarantine keeps the notes, which can be long.
     feed = read_feed(spark, folder, PERSON_REVISIONS, pace).withColumn("nota", F.when(~identified, F.col("nota")))
-    run_stream(feed.dropDuplicates(["id_revision"]), store, f"{output}/avance/revisiones_decodificadas", pace)
+    run_stream(feed.dropDuplicates(["id_revision"]), store, table, pace)
     return table.read()
 
 

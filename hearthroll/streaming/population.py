@@ -40,7 +40,7 @@ def stream_commune_population(
 
     feed = read_feed(spark, folder, PERSON_REVISIONS, pace).where(has_ids(PERSONS.key))
     revisions = feed.select(*PERSONS.key, *REVISION_STAMP, "accion", "comuna")
-    run_stream(revisions, store, f"{output}/avance/poblacion_comunal", pace)
+    run_stream(revisions, store, counts, pace)
     return counts.read()
 
 

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthroll.sinks.tables import StoredTable
 from hearthroll.sources.census import DWELLING_REVISIONS, PERSON_REVISIONS, SCHEMAS
 
 MICROS_PER_SECOND = 1_000_000
@@ -54,12 +55,13 @@ def read_both_feeds(spark: SparkSession, folder: str, pace: Pace, *columns: str)
 
 
 def run_stream(
-    stream: DataFrame, store: Callable[[DataFrame, int], None], progress: str, pace: Pace, mode: str = "append"
+    stream: DataFrame, store: Callable[[DataFrame, int], None], table: StoredTable, pace: Pace, mode: str = "append"
 ) -> None:
-    """Hand each batch and its number to ``store``, and record in the folder ``progress`` that it is done.
+    """Hand each batch and its number, from 1, to ``store``, which writes ``table``.
 
-    After a stop the last batch is handed over again, with the same rows and number, so ``store`` must
-    write through tables that recognise the number.
+    The stream's progress is kept in the table's folder. After a stop the last batch is handed over again,
+    with the same rows and number, so ``store`` must write through tables that recognise the number. If no
+    file has ever arrived, it gets an empty batch 0, so that the table exists.
     """
 
     def handle(batch: DataFrame, number: int) -> None:
@@ -68,14 +70,16 @@ def run_stream(
             # Computing the whole batch commits the stream's state even if store has nothing left to do,
             # and tells the optimiser its size.
             batch.count()
-            store(batch, number)
+            store(batch, number + 1)
         finally:
             batch.unpersist()
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", progress).trigger(**trigger)
-    query = writer.foreachBatch(handle).start()
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{table.location}/avance")
+    query = writer.trigger(**trigger).foreachBatch(handle).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
+    if not table.exists():
+        store(stream.sparkSession.createDataFrame([], stream.schema).limit(0), 0)

@@ -36,7 +36,7 @@ def stream_visit_match(spark: SparkSession, folder: str, output: str | None = No
 
     revisions = read_both_feeds(spark, folder, pace, *DWELLINGS.key, "emitida")
     timed = revisions.withColumn("issued", F.unix_micros("emitida")).drop("emitida")
-    run_stream(timed, store, f"{output}/avance/visitas", pace)
+    run_stream(timed, store, matches, pace)
     return current_matches(matches.read())
 
 

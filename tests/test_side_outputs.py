@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
+
 from hearthroll.plans import hierarchy, ingest, load
+from hearthroll.registry import JOBS
 from hearthroll.sinks.tables import StoredTable
 from hearthroll.sources.census import CODES, TERRITORIES, Census
 from tests.compare import json_lines, tuples
@@ -74,3 +77,12 @@ def test_ingesting_twice_loads_no_line_twice(spark, tmp_path):
     refused = StoredTable(spark, f"{tmp_path}/cuarentena/hogares_lineas").read()
     assert tuples(loaded.select("id_linea", "id_vivienda")) == [(1, 5)]
     assert tuples(refused.select("archivo", "texto", "estado")) == [("b.csv", "1;5", "field_count")]
+
+
+@pytest.mark.parametrize(
+    "name", ["code_dictionary_load", "dwelling_sample", "synthetic_microdata_release", "territory_dictionary_load"]
+)
+def test_no_job_writes_over_the_input_tables(spark, tmp_path, name):
+    folder = write_tables(tmp_path)
+    with pytest.raises(ValueError, match="would replace the input"):
+        JOBS[name](spark, folder, f"file:{folder}/")

@@ -22,7 +22,6 @@ DELIVERIES = 3
 def deliver(folder: Path, tables: dict, number: int) -> None:
     """Add one file to each feed. The rows are in random order, so every file has late ones and copies."""
     for name in FEEDS:
-        (folder / f"{name}.parquet").mkdir(exist_ok=True)
         pq.write_table(table_of(name, tables[name][number::DELIVERIES]), folder / f"{name}.parquet/{number}.parquet")
 
 
@@ -31,12 +30,15 @@ def test_a_stream_resumes_after_a_stop_in_mid_batch(spark, tmp_path, monkeypatch
     job, tables = getattr(streaming, name), awkward_tables(seed=2)
     for table in tables.keys() - FEEDS:
         pq.write_table(table_of(table, tables[table]), tmp_path / f"{table}.parquet")
+    for feed in FEEDS:
+        (tmp_path / f"{feed}.parquet").mkdir()
     arguments = (spark, str(tmp_path), str(tmp_path / "output"), Pace(files_per_batch=1))
+    assert job(*arguments).isEmpty() == (job is not streaming.stream_commune_population)
 
     def then_stop(write):
         def stopping(self, rows, batch=None):
             write(self, rows, batch)
-            if batch == 1:
+            if batch == 2:
                 raise InterruptedError("stopped after a write")
 
         return stopping
