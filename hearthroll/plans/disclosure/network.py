@@ -8,7 +8,8 @@ next wider one, as a leaf of a regression tree would.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from graphlib import TopologicalSorter
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,14 +19,14 @@ from hearthroll.operators import bounds
 from hearthroll.operators.joins import salted_join
 from hearthroll.session import materialize
 
-# Columns in the order in which they are drawn, each with those that it depends on, most telling first.
+# The columns to be drawn, each with those that it depends on, most telling first.
 Dependencies = Mapping[str, Sequence[str]]
 
 
 def count_cells(rows: DataFrame, dependencies: Dependencies) -> DataFrame:
     """How often each column takes each value under each combination of those it depends on, in one pass."""
     cells = ", ".join(
-        f"xxhash64('{column}'), {_context(column, given[:1])}, {_context(column, given[1:])}, int({column})"
+        ", ".join([f"xxhash64('{column}')", *_contexts(column, given), f"int({column})"])
         for column, given in dependencies.items()
     )
     stacked = rows.selectExpr(f"stack({len(dependencies)}, {cells}) AS (column, wide, fine, value)")
@@ -40,8 +41,9 @@ class Network:
     """
 
     def __init__(self, cells: DataFrame, min_support: int):
-        self.table = materialize(_distributions(cells, min_support))
-        stored_cells = self.table.agg(F.sum("cells")).first()[0] or 0
+        table = materialize(_distributions(cells, min_support))
+        self._nodes = table.select("wide", F.struct("wider", "finer"))
+        stored_cells = table.agg(F.sum("cells")).first()[0] or 0
         self._fits_broadcast = stored_cells <= bounds.BROADCAST_ROWS
 
     def draw(self, rows: DataFrame, dependencies: Dependencies, key: Sequence[str], seed: int) -> DataFrame:
@@ -49,19 +51,35 @@ class Network:
 
         A column is null where nothing was learnt about it.
         """
-        table = self.table.drop("cells")
-        for column, given in dependencies.items():
-            wide = F.expr(_context(column, given[:1]))
-            if self._fits_broadcast:
-                joined = rows.join(F.broadcast(table), F.col("wide") == wide, "left")
-            else:
-                joined = salted_join(materialize(rows.withColumn("wide", wide)), table, ["wide"])
-            odds = F.expr(f"coalesce(finer[{_context(column, given[1:])}], wider) AS odds")
-            luck = uniform(*key, F.lit(f"{column}/{seed}")).alias("luck")
-            value = f"get(odds.values, size(filter(odds.shares, share -> share <= luck))) AS {column}"
-            rows = joined.select(*rows.columns, odds, luck).selectExpr(*rows.columns, value)
+        for columns in _layers(dependencies):
+            joined, choices, values = rows, [], []
+            for column in columns:
+                wide, fine = _contexts(column, dependencies[column])
+                joined = self._with_node(joined, F.expr(wide), f"_{column}")
+                odds = F.expr(f"coalesce(_{column}.finer[{fine}], _{column}.wider)")
+                luck = uniform(*key, F.xxhash64(F.lit(column), F.lit(seed)))
+                choices += [odds.alias(f"_{column}"), luck.alias(f"_{column}_luck")]
+                passed = f"size(filter(_{column}.shares, share -> share <= _{column}_luck))"
+                values.append(f"get(_{column}.values, {passed}) AS {column}")
+            rows = joined.select(*rows.columns, *choices).selectExpr(*rows.columns, *values)
         return rows
 
+    def _with_node(self, rows: DataFrame, wide: Column, name: str) -> DataFrame:
+        """Add the network's row for each row's wide context, as the record ``name``."""
+        nodes = self._nodes.toDF("_wide", name)
+        if self._fits_broadcast:
+            return rows.join(F.broadcast(nodes), wide == F.col("_wide"), "left").drop("_wide")
+        return salted_join(materialize(rows.withColumn("_wide", wide)), nodes, ["_wide"])
+
+
+def _layers(dependencies: Dependencies) -> Iterator[Sequence[str]]:
+    """The columns in groups that can be drawn together, each after those that it depends on."""
+    order = TopologicalSorter({column: dependencies.keys() & given for column, given in dependencies.items()})
+    order.prepare()
+    while columns := order.get_ready():
+        yield sorted(columns)
+        order.done(*columns)
+
 
 def _distributions(cells: DataFrame, min_support: int) -> DataFrame:
     """One row per ``wide`` context, with its distribution ``wider`` and the map of ``finer`` ones."""
@@ -90,7 +108,10 @@ def _distributions(cells: DataFrame, min_support: int) -> DataFrame:
     return tables.selectExpr("wide", "wider", "map_from_entries(finer) AS finer", size)
 
 
-def _context(column: str, given: Sequence[str]) -> str:
-    """SQL for a hash of the column's name and the given columns' values, in which null is a value."""
-    parts = (f"{name} IS NULL, bigint({name})" for name in given)
-    return f"xxhash64({', '.join((repr(column), *parts))})"
+def _contexts(column: str, given: Sequence[str]) -> list[str]:
+    """SQL for a column's wide and fine context: hashes of the first given column and of the others.
+
+    Null is a value. The column's own name goes into both, so that one table can hold all columns.
+    """
+    values = [f", {name} IS NULL, bigint({name})" for name in given]
+    return [f"xxhash64(xxhash64('{column}'){''.join(part)})" for part in (values[:1], values[1:])]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthroll.functions.numbers import floor_div
@@ -36,9 +36,10 @@ def unknown_code_report(spark: SparkSession, folder: str) -> DataFrame:
     census = Census(spark, folder)
     dictionary = census.table(CODES)
     counts = _counts_by_table(census, census_columns_among(dictionary.where(F.col("campo") != "edad")), code_counts)
-    table_rows = F.sum("filas").over(Window.partitionBy("tabla", "campo"))
-    shares = counts.withColumn("proporcion", F.col("filas") / table_rows)
-    return shares.join(dictionary, ["campo", "codigo"], "left_anti").select(*shares.columns)
+    # One row per column, which bounds the broadcast however many different values a column has.
+    totals = counts.groupBy("tabla", "campo").agg(F.sum("filas").alias("total"))
+    unknown = counts.join(dictionary, ["campo", "codigo"], "left_anti").join(F.broadcast(totals), ["tabla", "campo"])
+    return unknown.select(*counts.columns, (F.col("filas") / F.col("total")).alias("proporcion"))
 
 
 def range_code_validation(spark: SparkSession, folder: str) -> DataFrame:

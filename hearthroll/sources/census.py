@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,22 +49,33 @@ class Census:
     ``suffix`` follows the names of the three microdata files, as in ``personas_2012.parquet``.
     ``keep`` is a condition on raw codes that all three are filtered by, in the scan. With ``verify``,
     they are checked for their main columns and cast to the declared types, at the price of reading a
-    file footer each; without it they are trusted to be as declared.
+    file footer each; without it they are trusted to be as declared. ``frames`` stand in for the files of
+    the same names, for tables that are in memory or in a catalog.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, *, suffix: str = "", keep: Column | None = None, verify: bool = False
+        self,
+        spark: SparkSession,
+        folder: str,
+        *,
+        suffix: str = "",
+        keep: Column | None = None,
+        verify: bool = False,
+        frames: Mapping[str, DataFrame] | None = None,
     ):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self._suffix = suffix
         self._keep = keep
         self._verify = verify
+        self._frames = frames or {}
         self._rows: dict[Level, DataFrame] = {}
         self._hot_keys: dict[tuple[Level, Level], HotKeys] = {}
 
     def table(self, name: str) -> DataFrame:
         """A dictionary, a feed or a table of raw lines."""
+        if name in self._frames:
+            return self._frames[name]
         reader = self.spark.read.schema(SCHEMAS[name])
         csv = f"{self.folder}/{name}.csv"
         if name in CSV_SEPARATORS and storage.exists(self.spark, csv):
@@ -74,7 +86,9 @@ class Census:
         """Every row of a level as delivered, with repeats and null ids."""
         if level not in self._rows:
             path = f"{self.folder}/{level.table}{self._suffix}.parquet"
-            if self._verify:
+            if level.table in self._frames:
+                rows = _as_declared(self._frames[level.table], level, level.table)
+            elif self._verify:
                 rows = _as_declared(self.spark.read.parquet(path), level, path)
             else:
                 rows = self.spark.read.schema(SCHEMAS[level.table]).parquet(path)
@@ -109,9 +123,9 @@ class Census:
         return Dictionary(self.table(PLACES).selectExpr("'lugar'", "codigo", "territorio"))
 
 
-def _as_declared(rows: DataFrame, level: Level, path: str) -> DataFrame:
+def _as_declared(rows: DataFrame, level: Level, source: str) -> DataFrame:
     found = rows.columns
     if missing := [name for name in level.columns if name not in found]:
-        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+        raise ValueError(f"{source} lacks the columns {', '.join(missing)}")
     present = [name for name in level.all_columns if name in found]
     return rows.selectExpr(*(f"CAST({name} AS {column_type(name)}) AS {name}" for name in present))

@@ -209,6 +209,12 @@ def test_codes_stored_as_doubles_are_decoded(spark, config):
     assert tuples(person_rows(doubles)) == tuples(person_rows(integers))
 
 
+def test_frames_can_stand_in_for_files(spark, config, persons):
+    frames = {name: spark.createDataFrame(table_of(name, rows)) for name, rows in MICRODATA.items()}
+    rows = person_rows(Census(spark, config.input_location, frames=frames))
+    assert rows.where("id_vivienda = 1").first().asDict(True) == persons[1, 1]
+
+
 def test_the_files_cover_separate_ranges_of_the_cluster_columns(spark, small, tmp_path):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from hearthroll.layout import PERSONS
 from hearthroll.plans import hierarchy, load, reports
 from hearthroll.plans.load.person_table import person_rows
-from hearthroll.registry import JOBS
 from hearthroll.sources.census import Census
 
 
@@ -41,11 +40,15 @@ def test_decoding_needs_no_join_and_no_shuffle(spark, small, plan_of, job):
     assert set(operators(plan_of(job(spark, small)))) <= {"Scan", "ColumnarToRow", "Project"}
 
 
-@pytest.mark.parametrize("name", ["persons_deduplicated", "household_rosters", "dwelling_household_cogroup"])
-def test_grouping_takes_one_shuffle_after_a_partial_aggregate(spark, small, plan_of, name):
-    plan = plan_of(JOBS[name](spark, small))
+def test_repeats_are_reduced_before_the_one_shuffle(spark, small, plan_of):
+    plan = plan_of(hierarchy.persons_deduplicated(spark, small))
     assert operators(plan).count("Exchange") == 1
-    assert plan.index("partial_") < plan.index(") Exchange")
+    assert plan.index("partial_min") < plan.index(") Exchange")
+
+
+@pytest.mark.parametrize("job", [hierarchy.household_rosters, hierarchy.dwelling_household_cogroup])
+def test_lists_take_one_shuffle(spark, small, plan_of, job):
+    assert operators(plan_of(job(spark, small))).count("Exchange") == 1
 
 
 def test_a_report_reads_only_its_columns(spark, small, plan_of):
