@@ -120,9 +120,11 @@ def _run(arguments: argparse.Namespace) -> None:
 
 def _list(arguments: argparse.Namespace) -> None:
     """List the jobs, with their options and what each gives."""
+    lines = []
     for name, job in JOBS.items():
         options = "".join(f" [{option}={default}]" for option, default in _defaults(job).items())
-        print(f"{name}{options}\n    {inspect.getdoc(job).splitlines()[0]}")
+        lines += [name + options, f"    {inspect.getdoc(job).splitlines()[0]}"]
+    print("\n".join(lines))
 
 
 def _defaults(job: Callable[..., DataFrame]) -> dict[str, object]:

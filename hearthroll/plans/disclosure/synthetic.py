@@ -68,7 +68,7 @@ OF_PERSONS = {
 _FROM_DWELLING = ("region", "comuna", "tipo_operativo", "p6_fuente_agua", "indice_hacinamiento")
 _FROM_HOUSEHOLD = ("region", "tipo_operativo", "tipologia_hogar", "head_age", "head_sex", "head_origin")
 # A member's place in the household list: first, second, third or later.
-_SEAT = "int(least(id_persona, 4)) AS seat"
+_SEAT = "least(id_persona, 4) AS seat"
 
 
 def synthetic_microdata_release(

@@ -28,9 +28,11 @@ def unit_records(census: Census, level: Level, columns: Sequence[str], wanted: D
     return as_record(least, level.key, level.record, columns)
 
 
-def with_dwelling(census: Census, households: DataFrame, columns: Sequence[str], how: str = "left") -> DataFrame:
+def with_dwelling(
+    census: Census, households: DataFrame, columns: Sequence[str], how: str = "left", wanted: DataFrame | None = None
+) -> DataFrame:
     """Rows that stem from the households, each with the record ``vivienda``, null if there is none."""
-    dwellings = unit_records(census, DWELLINGS, columns)
+    dwellings = unit_records(census, DWELLINGS, columns, wanted)
     return salted_join(households, dwellings, DWELLINGS.key, how, hot=census.hot_keys(HOUSEHOLDS, DWELLINGS))
 
 

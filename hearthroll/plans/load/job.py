@@ -81,7 +81,7 @@ def run_load(spark: SparkSession, config: LoadConfig) -> LoadReport:
         raise RuntimeError(f"{counters['persons_written']} persons were accepted but {stored} stored")
     catalog.publish(table, config.dataset, config.table)
     log.info("Loaded %s.%s: %s", config.dataset, config.table, counters)
-    log.info("Hot join keys: %s", hot_keys)
+    log.info("Rows of the hottest join keys: %s", {key["clave"]: key["filas"] for key in hot_keys})
     return LoadReport(table, counters, hot_keys)
 
 

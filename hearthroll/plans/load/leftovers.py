@@ -25,22 +25,21 @@ HOUSEHOLD_ERRORS = "errores/hogares_sin_personas"
 
 
 def write_dwelling_errors(census: Census, tally: KeyTally, output: str) -> DataFrame:
-    dwellings = census.codebook.describe(_childless_rows(census, tally), DWELLINGS)
+    dwellings = census.codebook.describe(_rows_under(census, DWELLINGS, tally.childless_keys()), DWELLINGS)
     return write_json_lines(_grouped(dwellings, DWELLINGS, "viviendas", HOUSEHOLDS), f"{output}/{DWELLING_ERRORS}")
 
 
 def write_household_errors(census: Census, tally: KeyTally, output: str) -> DataFrame:
-    households = census.codebook.describe(_childless_rows(census, tally), HOUSEHOLDS)
-    nested = with_dwelling(census, households, DWELLINGS.columns)
-    nested = census.codebook.describe(nested, DWELLINGS, within=DWELLINGS.record)
+    keys = tally.childless_keys()
+    raw = with_dwelling(census, _rows_under(census, HOUSEHOLDS, keys), DWELLINGS.columns, wanted=keys)
+    nested = census.codebook.describe(census.codebook.describe(raw, HOUSEHOLDS), DWELLINGS, within=DWELLINGS.record)
     return write_json_lines(_grouped(nested, HOUSEHOLDS, "hogar_vivienda", PERSONS), f"{output}/{HOUSEHOLD_ERRORS}")
 
 
-def _childless_rows(census: Census, tally: KeyTally) -> DataFrame:
-    """The parent rows without a child. ``_raw`` keeps their codes, which order the rows of a key."""
-    level = tally.parent
+def _rows_under(census: Census, level: Level, keys: DataFrame) -> DataFrame:
+    """A level's rows with the given keys. ``_raw`` keeps their codes, which order the rows of a key."""
     parents = census.identified(level).select(*level.columns)
-    rows = salted_join(parents, tally.childless_keys(), level.key, "left_semi", hot=census.hot_keys(level, level))
+    rows = salted_join(parents, keys, level.key, "left_semi", hot=census.hot_keys(level, level))
     return in_parts(rows, level.key, sample_of=parents).withColumn("_raw", F.struct(*level.values))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from hearthroll.functions.keys import has_ids, text_key
 from hearthroll.layout import DWELLINGS, HOUSEHOLDS, PERSONS, Level
 from hearthroll.operators.groups import union_all
+from hearthroll.session import materialize
 from hearthroll.sources.census import Census
 
 _CHILDLESS = "accepted_parents > 0 AND accepted_children = 0"
@@ -44,7 +45,8 @@ class KeyTally:
         return cls(parent, counts)
 
     def childless_keys(self) -> DataFrame:
-        return self.counts.where(_CHILDLESS).select(*self.parent.key)
+        """They are written out, so that Spark knows their size when it plans a join with them."""
+        return materialize(self.counts.where(_CHILDLESS).select(*self.parent.key))
 
     def heaviest(self, top: int) -> DataFrame:
         keys = self.counts.select(text_key(self.parent.key).alias("clave"), F.expr("parents + children AS filas"))

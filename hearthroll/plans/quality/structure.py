@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from hearthroll.operators.counts import distinct_per_parent
 from hearthroll.operators.groups import union_all
 from hearthroll.operators.joins import salted_join
 from hearthroll.plans.homes import with_home
+from hearthroll.session import materialize, run_together
 from hearthroll.sources.census import Census
 
 
@@ -44,13 +47,13 @@ def declared_count_reconciliation(spark: SparkSession, folder: str) -> DataFrame
 def repeated_key_report(spark: SparkSession, folder: str) -> DataFrame:
     """The keys delivered more than once at each level, with their versions and the columns that conflict."""
     census = Census(spark, folder)
-    return union_all([_repeated_keys(census, level) for level in LEVELS])
+    return union_all(run_together(spark, *(partial(_repeated_keys, census, level) for level in LEVELS)))
 
 
 def _repeated_keys(census: Census, level: Level) -> DataFrame:
     # Few keys repeat, so they are found on the ids alone and only their rows are compared.
     rows = census.identified(level)
-    repeated = rows.groupBy(*level.key).count().where(F.col("count") > 1).select(*level.key)
+    repeated = materialize(rows.groupBy(*level.key).count().where(F.col("count") > 1).select(*level.key))
     repeats = salted_join(rows, repeated, level.key, "left_semi", hot=census.hot_keys(level, level))
     versions = repeats.groupBy(*rows.columns).count()
 

@@ -169,3 +169,9 @@ def test_a_synthetic_id_tells_nothing_about_the_real_person(medium, synthetic):
     traits = "SELECT id_vivienda, id_hogar, id_persona, comuna, sexo, edad FROM personas"
     real, invented = (query(folder, traits).to_pandas() for folder in (medium, synthetic))
     assert len(invented.merge(real)) < 0.001 * len(invented)
+
+
+def test_awkward_rows_give_a_synthetic_census_with_clean_keys(spark, awkward, as_if_skewed):
+    keys = [row[:3] for row in tuples(disclosure.synthetic_microdata_release(spark, awkward))]
+    assert keys and len(set(keys)) == len(keys)
+    assert min(map(min, keys)) == 1

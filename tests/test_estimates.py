@@ -34,6 +34,13 @@ def test_distinct_counts_are_close(spark, request, tables):
         assert estimate[4:] == pytest.approx(truth[4:], rel=0.05, abs=3)
 
 
+def test_repeats_and_order_do_not_change_distinct_counts(spark, medium, tmp_path):
+    twice = query(medium, "FROM personas UNION ALL FROM personas ORDER BY edad, id_persona DESC")
+    pq.write_table(twice, tmp_path / "personas.parquet")
+    once, again = (reports.approx_distinct_units(spark, str(folder)).drop("filas") for folder in (medium, tmp_path))
+    assert tuples(again) == tuples(once)
+
+
 def test_schooling_estimates_beat_the_mean(spark, medium):
     rows = estimation.schooling_imputation_model(spark, medium).toPandas()
     held_out = rows[rows.uso == "test"]
