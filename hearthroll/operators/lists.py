@@ -2,8 +2,6 @@
 
 A list is one value in one row, so it has to fit in a task. A key with more than ``LIST_LIMIT`` rows
 therefore gets several lists, numbered by ``parte``. Put end to end they are the key's whole sorted list.
-
-Rows are shuffled before they are gathered: partial lists are no smaller, and cost more to pack and unpack.
 """
 
 from __future__ import annotations
@@ -52,7 +50,7 @@ def group_rows(
         members = F.sort_array(F.collect_list(member))
     else:
         members = F.sort_array(F.collect_list(F.struct(order.alias("order"), member.alias("member"))))["member"]
-    return parts.repartition(*key, PART).groupBy(*key, PART).agg(members.alias(name))
+    return parts.groupBy(*key, PART).agg(members.alias(name))
 
 
 def ungroup(groups: DataFrame, name: str, position: str) -> DataFrame:
@@ -72,4 +70,5 @@ def cogroup(sides: Mapping[str, DataFrame], key: Sequence[str]) -> DataFrame:
         for name, rows in sides.items()
     ]
     lists = (F.sort_array(F.collect_list(name)).alias(name) for name in sides)
+    # Most keys have a row or two on each side, and plain rows are cheaper to shuffle than such short lists.
     return union_all(tagged).repartition(*key, PART).groupBy(*key, PART).agg(*lists)

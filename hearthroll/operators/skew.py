@@ -107,7 +107,7 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
 
 
 def may_exceed(rows: DataFrame, key: Sequence[str], limit: int) -> bool:
-    """Whether some value of ``key`` may have more than ``limit`` rows, judged by a sample of the key columns.
+    """Whether some value of ``key`` may have more than ``limit`` rows, going by a sample of the key columns.
 
     It errs towards yes. Such a key is expected 400 times in the sample and is reported from 200 on.
     """

@@ -13,7 +13,7 @@ from hearthroll.operators.joins import salted_join
 from hearthroll.operators.ordering import in_order
 from hearthroll.operators.picks import least_per_key
 from hearthroll.session import materialize, output_folder, run_together
-from hearthroll.sinks.files import write_parquet
+from hearthroll.sinks.files import write_units
 from hearthroll.sources.census import Census
 from hearthroll.storage import require_apart
 
@@ -50,8 +50,8 @@ def dwelling_sample(
     """Draw 5% of each region's dwellings and write them with all their households and persons.
 
     The dwellings are ranked by a hash of their id, so a rerun draws the same ones. The three tables are
-    written under the input names, which lets any job run on them. Returns the drawn dwellings with their
-    weights and sizes.
+    written under the input names, so with the dictionaries beside them they are an input folder. Returns
+    the drawn dwellings with their weights and sizes.
     """
     census, output = Census(spark, folder), output_folder(spark, output)
     require_apart(spark, folder, output)
@@ -68,7 +68,7 @@ def dwelling_sample(
         rows = census.identified(level)
         hot = census.hot_keys(level, DWELLINGS)
         kept = salted_join(rows, drawn.select(*DWELLINGS.key), DWELLINGS.key, "left_semi", hot=hot)
-        return write_parquet(least_per_key(kept, level.key).select(*rows.columns), f"{output}/{level.table}.parquet")
+        return write_units(least_per_key(kept, level.key).select(*rows.columns), level, output)
 
     written = dict(zip(LEVELS, run_together(spark, *(partial(write, level) for level in LEVELS))))
     for level, name in ((HOUSEHOLDS, "n_hogares"), (PERSONS, "n_personas")):

@@ -41,7 +41,7 @@ class Network:
     """
 
     def __init__(self, cells: DataFrame, min_support: int):
-        table = materialize(_distributions(cells, min_support))
+        table = materialize(_nodes(_distributions(cells, min_support)))
         self._nodes = table.select("wide", F.struct("wider", "finer"))
         stored_cells = table.agg(F.sum("cells")).first()[0] or 0
         self._fits_broadcast = stored_cells <= bounds.BROADCAST_ROWS
@@ -82,7 +82,10 @@ def _layers(dependencies: Dependencies) -> Iterator[Sequence[str]]:
 
 
 def _distributions(cells: DataFrame, min_support: int) -> DataFrame:
-    """One row per ``wide`` context, with its distribution ``wider`` and the map of ``finer`` ones."""
+    """The ``odds`` of every context: its values with their running shares, or null if it has too few units.
+
+    A context with ``fine`` null covers its whole wide context, and one with ``wide`` null too covers all units.
+    """
     context = ("column", "wide", "fine")
 
     def units(*columns: str) -> Column:
@@ -95,17 +98,22 @@ def _distributions(cells: DataFrame, min_support: int) -> DataFrame:
         F.sum("count").alias("count")
     )
     share = F.sum("count").over(Window.partitionBy(*context).orderBy("value")) / units(*context)
-    steps = counts.withColumn("share", share).groupBy(*context).agg(
-        F.when(F.sum("count") >= min_support, F.sort_array(F.collect_list(F.struct("share", "value")))).alias("steps")
+    steps = F.sort_array(F.collect_list(F.struct("share", "value")))
+    odds = F.struct(steps["share"].alias("shares"), steps["value"].alias("values"))
+    return counts.withColumn("share", share).groupBy(*context).agg(
+        F.when(F.sum("count") >= min_support, odds).alias("odds")
     )
-    odds = steps.selectExpr(*context, "IF(steps IS NULL, NULL, struct(steps.share shares, steps.value values)) odds")
+
+
+def _nodes(distributions: DataFrame) -> DataFrame:
+    """One row per ``wide`` context: the odds to fall back on, the map of ``finer`` ones, and their ``cells``."""
     overall = F.first(F.when(F.isnull("wide"), F.col("odds")), ignorenulls=True).over(Window.partitionBy("column"))
-    tables = odds.withColumn("overall", overall).where("wide IS NOT NULL").groupBy("column", "wide").agg(
+    nodes = distributions.withColumn("overall", overall).where("wide IS NOT NULL").groupBy("column", "wide").agg(
         F.expr("coalesce(first(odds) FILTER (WHERE fine IS NULL), first(overall)) AS wider"),
         F.expr("collect_list(struct(fine, odds)) FILTER (WHERE fine IS NOT NULL AND odds IS NOT NULL) AS finer"),
     )
-    size = "size(wider.values) + size(flatten(finer.odds.values)) AS cells"
-    return tables.selectExpr("wide", "wider", "map_from_entries(finer) AS finer", size)
+    cells = "size(wider.values) + size(flatten(finer.odds.values)) AS cells"
+    return nodes.selectExpr("wide", "wider", "map_from_entries(finer) AS finer", cells)
 
 
 def _contexts(column: str, given: Sequence[str]) -> list[str]:

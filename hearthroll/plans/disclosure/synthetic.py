@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthroll.functions.numbers import age_group, floor_div
-from hearthroll.layout import DWELLINGS, HEAD, HOUSEHOLDS, PERSONS, Level
+from hearthroll.layout import DWELLINGS, HEAD, HOUSEHOLDS, LEVELS, PERSONS
 from hearthroll.operators.groups import union_all
 from hearthroll.operators.joins import salted_join
 from hearthroll.plans.disclosure.network import Network, count_cells
 from hearthroll.session import materialize, output_folder, run_together
-from hearthroll.sinks.files import write_parquet
+from hearthroll.sinks.files import write_units
 from hearthroll.sources.census import Census
 from hearthroll.storage import require_apart
 
@@ -101,17 +101,9 @@ def synthetic_microdata_release(
 
     residents = households.groupBy(*DWELLINGS.key).agg(F.sum("members").cast("int").alias("cant_per"))
     dwellings = dwellings.join(residents, list(DWELLINGS.key), "left").fillna({"cant_per": 0})
-
-    def release(rows: DataFrame, level: Level) -> DataFrame:
-        return write_parquet(rows.select(*level.columns), f"{output}/{level.table}.parquet")
-
-    *_, written = run_together(
-        spark,
-        partial(release, dwellings, DWELLINGS),
-        partial(release, households, HOUSEHOLDS),
-        partial(release, persons, PERSONS),
-    )
-    return written
+    releases = zip(LEVELS, (dwellings, households, persons))
+    writes = (partial(write_units, rows.select(*level.columns), level, output) for level, rows in releases)
+    return run_together(spark, *writes)[-1]
 
 
 def _training_rows(census: Census) -> tuple[DataFrame, DataFrame, DataFrame]:

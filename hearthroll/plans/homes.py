@@ -11,21 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from hearthroll.layout import DWELLINGS, HOUSEHOLDS, PERSONS, Level
-from hearthroll.operators.joins import as_record, narrowed_to, salted_join
-from hearthroll.operators.picks import least_per_key
+from hearthroll.operators.joins import as_record, salted_join
 from hearthroll.sources.census import Census
 
 
 def unit_records(census: Census, level: Level, columns: Sequence[str], wanted: DataFrame | None = None) -> DataFrame:
-    """One row per key of a level, with the given columns in its record ``vivienda``, ``hogar`` or ``persona``.
-
-    If the records are for a join with the few rows ``wanted``, only their keys are shuffled.
-    """
-    rows = census.identified(level)
-    if wanted is not None:
-        rows = narrowed_to(rows, wanted, level.key)
-    least = least_per_key(rows, level.key, [name for name in columns if name not in level.key])
-    return as_record(least, level.key, level.record, columns)
+    """A level's units, each with the given columns in its record ``vivienda``, ``hogar`` or ``persona``."""
+    units = census.units(level, *(name for name in columns if name not in level.key), wanted=wanted)
+    return as_record(units, level.key, level.record, columns)
 
 
 def with_dwelling(

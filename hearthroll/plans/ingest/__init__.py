@@ -1,6 +1,7 @@
-"""Loading hand-edited dictionaries and raw household files, with their bad lines set aside."""
+"""Making deliveries fit for use: raw text lines into typed tables and a quarantine, and one row per key."""
 
+from hearthroll.plans.ingest.deduplication import census_deduplication
 from hearthroll.plans.ingest.dictionaries import code_dictionary_load, territory_dictionary_load
 from hearthroll.plans.ingest.household_files import household_file_ingest
 
-__all__ = ["code_dictionary_load", "household_file_ingest", "territory_dictionary_load"]
+__all__ = ["census_deduplication", "code_dictionary_load", "household_file_ingest", "territory_dictionary_load"]

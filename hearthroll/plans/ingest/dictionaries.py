@@ -21,7 +21,7 @@ from hearthroll.storage import require_apart
 
 
 def load_code_edition(lines: DataFrame, output: str) -> DataFrame:
-    """Write the dictionary that numbered raw lines amount to, quarantine the malformed ones and judge every line."""
+    """Write the dictionary that numbered raw lines amount to, quarantine the malformed ones and classify all."""
     parsed = editions.parse_code_lines(lines)
     malformed = parsed.where(F.col("estado") == "malformed").select("numero", "texto")
     run_together(

@@ -1,2 +1,2 @@
 SELECT j.id_linea, j.archivo, j.estado, v.* EXCLUDE (id_linea, recibida)
-FROM judged_lines j LEFT JOIN valid_lines v ON v.id_linea = j.id_linea
+FROM classified_lines j LEFT JOIN valid_lines v ON v.id_linea = j.id_linea

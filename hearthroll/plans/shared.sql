@@ -37,12 +37,12 @@ second_edition AS (
     QUALIFY numero = max(numero) OVER (PARTITION BY parts[1], parts[2])
 ),
 
--- Household lines, judged and typed.
+-- Household lines, classified and typed.
 split_lines AS (
     SELECT *, list_transform(string_split(line, ';'), lambda part: nullif(nullif(trim(part, ' '), ''), 'NA')) AS f
     FROM (SELECT *, replace(texto, chr(13), '') AS line FROM hogares_lineas)
 ),
-judged_lines AS (
+classified_lines AS (
     SELECT *, CASE
         WHEN trim(line, ' ') = '' THEN 'blank'
         WHEN f[1] = 'id_hogar' THEN 'header'
@@ -63,7 +63,7 @@ valid_lines AS (
            try_cast(f[10] AS INT) AS p15a_serv_tel_movil, try_cast(f[11] AS INT) AS p15b_serv_compu,
            try_cast(f[12] AS INT) AS p15d_serv_internet_fija, try_cast(f[13] AS INT) AS p15e_serv_internet_movil,
            try_cast(f[14] AS INT) AS tipologia_hogar
-    FROM judged_lines WHERE estado = 'ok'
+    FROM classified_lines WHERE estado = 'ok'
 ),
 newest_lines AS (
     SELECT * FROM valid_lines

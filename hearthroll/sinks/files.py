@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from hearthroll import storage
+from hearthroll.layout import UNIQUE_KEYS, Level
 
 
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
@@ -14,6 +15,14 @@ def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_units(units: DataFrame, level: Level, folder: str) -> DataFrame:
+    """Write one row per key of a level as a table of an input folder, marked as free of repeats."""
+    path = f"{folder}/{level.table}.parquet"
+    written = write_parquet(units, path)
+    storage.touch(units.sparkSession, f"{path}/{UNIQUE_KEYS}")
+    return written
+
+
 def write_json_lines(rows: DataFrame, path: str) -> DataFrame:
     """One UTF-8 JSON object per row, with nulls spelt out so that every line has every field."""
     rows.write.mode("overwrite").json(path, encoding="UTF-8", ignoreNullFields=False)

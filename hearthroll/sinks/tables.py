@@ -17,7 +17,7 @@ from hearthroll import storage
 from hearthroll.operators.groups import union_all
 from hearthroll.operators.picks import latest_per_key
 
-_WRITE = re.compile(r"(?P<number>[0-9]{10})-(?:full|added)(?:-batch-[0-9]+)?")
+_WRITE = re.compile(r"(?P<number>[0-9]{10})-(?P<kind>full|added)(?:-batch-[0-9]+)?\Z")
 
 
 def clustered(rows: DataFrame, columns: Sequence[str], tie_breakers: Sequence[str] = ()) -> DataFrame:
@@ -41,7 +41,7 @@ class StoredTable:
         self._schema = None
 
     def exists(self) -> bool:
-        return bool(self.live_folders())
+        return any(map(self._finished, reversed(self._folders())))
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> None:
         self._write(rows, "full", batch)
@@ -72,7 +72,7 @@ class StoredTable:
         live = []
         for folder in filter(self._finished, reversed(self._folders())):
             live.append(folder)
-            if is_full_write(folder):
+            if _WRITE.search(folder)["kind"] == "full":
                 break
         return live[::-1]
 
@@ -80,7 +80,7 @@ class StoredTable:
         if batch is not None and self.has_batch(batch):
             return
         folders = self._folders()
-        number = int(_WRITE.search(folders[-1].rpartition("/")[2])["number"]) + 1 if folders else 0
+        number = int(_WRITE.search(folders[-1])["number"]) + 1 if folders else 0
         tag = "" if batch is None else f"-batch-{batch}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.location}/{number:010d}-{kind}{tag}")
@@ -98,10 +98,6 @@ class StoredTable:
         return next(filter(self._finished, attempts), None)
 
 
-def is_full_write(folder: str) -> bool:
-    return "-full" in folder.rpartition("/")[2]
-
-
 class KeyedTable:
     """A stored table with one row per key: the one with the greatest ``stamp``.
 

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from hearthroll import storage
 from hearthroll.functions.keys import has_ids
-from hearthroll.layout import DWELLINGS, LEVELS, PERSONS, Level, column_type, schema_of
+from hearthroll.layout import DWELLINGS, LEVELS, PERSONS, UNIQUE_KEYS, Level, column_type, schema_of
 from hearthroll.operators.codebook import Codebook
+from hearthroll.operators.joins import narrowed_to
 from hearthroll.operators.lookup import Dictionary
 from hearthroll.operators.picks import least_per_key
 from hearthroll.operators.skew import HotKeys, find_hot_keys
@@ -85,7 +86,7 @@ class Census:
     def rows(self, level: Level) -> DataFrame:
         """Every row of a level as delivered, with repeats and null ids."""
         if level not in self._rows:
-            path = f"{self.folder}/{level.table}{self._suffix}.parquet"
+            path = self._path(level)
             if level.table in self._frames:
                 rows = _as_declared(self._frames[level.table], level, level.table)
             elif self._verify:
@@ -99,12 +100,18 @@ class Census:
         """The rows of a level that have all their ids, with repeats."""
         return self.rows(level).where(has_ids(level.key))
 
-    def units(self, level: Level, *columns: str) -> DataFrame:
+    def units(self, level: Level, *columns: str, wanted: DataFrame | None = None) -> DataFrame:
         """One row per dwelling, household or person: the least of those delivered under its key.
 
-        The result has the key and ``columns``, by default the main ones.
+        The result has the key and ``columns``, by default the main ones. If it is for a join with the few
+        rows ``wanted``, only their keys are shuffled. A table marked as free of repeats needs no shuffle.
         """
-        return least_per_key(self.identified(level), level.key, columns or level.values)
+        rows, columns = self.identified(level), columns or level.values
+        if wanted is not None:
+            rows = narrowed_to(rows, wanted, level.key)
+        if level.table not in self._frames and storage.exists(self.spark, f"{self._path(level)}/{UNIQUE_KEYS}"):
+            return rows.select(*level.key, *columns)
+        return least_per_key(rows, level.key, columns)
 
     def hot_keys(self, level: Level, parent: Level) -> HotKeys:
         """The keys of ``parent`` under which a large share of this level's rows lies."""
@@ -122,6 +129,9 @@ class Census:
         """The place list (countries, regions and communes), as the codes of the one field ``lugar``."""
         return Dictionary(self.table(PLACES).selectExpr("'lugar'", "codigo", "territorio"))
 
+    def _path(self, level: Level) -> str:
+        return f"{self.folder}/{level.table}{self._suffix}.parquet"
+
 
 def _as_declared(rows: DataFrame, level: Level, source: str) -> DataFrame:
     found = rows.columns

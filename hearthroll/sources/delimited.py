@@ -42,7 +42,7 @@ def parse_lines(lines: DataFrame, level: Level) -> DataFrame:
     )
     # Filters cannot move below a generator. Without one, a filter on estado would repeat the split for
     # every field that it looks at.
-    judged = typed.select(*lines.columns, *level.columns, F.explode(F.array(state)).alias("estado"))
-    return judged.selectExpr(
+    classified = typed.select(*lines.columns, *level.columns, F.explode(F.array(state)).alias("estado"))
+    return classified.selectExpr(
         *lines.columns, "estado", *(f"IF(estado = '{ACCEPTED}', {name}, NULL) AS {name}" for name in level.columns)
     )

@@ -1,4 +1,4 @@
-"""Small reads of the file system, through Hadoop so that any store that Spark can reach will do."""
+"""Small operations on the file system, through Hadoop so that any store that Spark can reach will do."""
 
 from __future__ import annotations
 
@@ -15,6 +15,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def touch(spark: SparkSession, location: str) -> None:
+    """Create an empty file, unless there is one."""
+    file_system, path = _open(spark, location)
+    file_system.createNewFile(path)
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """The location as a full address, with its scheme and independent of the working folder."""
     file_system, path = _open(spark, location)

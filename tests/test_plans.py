@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from hearthroll.layout import PERSONS
-from hearthroll.plans import hierarchy, load, reports
+from hearthroll.plans import hierarchy, ingest, load, reports
 from hearthroll.plans.load.person_table import person_rows
 from hearthroll.sources.census import Census
+from tests.compare import assert_as_stated
 
 
 @pytest.fixture
@@ -46,6 +47,14 @@ def test_repeats_are_reduced_before_the_one_shuffle(spark, small, plan_of):
     assert plan.index("partial_min") < plan.index(") Exchange")
 
 
+def test_a_deduplicated_census_saves_a_shuffle_and_gives_the_same_result(spark, awkward, tmp_path, plan_of):
+    ingest.census_deduplication(spark, awkward, str(tmp_path))
+    households = reports.household_composition(spark, str(tmp_path))
+    assert operators(plan_of(households)).count("Exchange") == 1
+    assert_as_stated(reports.household_composition, households, awkward)
+    assert_as_stated(reports.overcrowding_by_tenure, reports.overcrowding_by_tenure(spark, str(tmp_path)), awkward)
+
+
 @pytest.mark.parametrize("job", [hierarchy.household_rosters, hierarchy.dwelling_household_cogroup])
 def test_lists_take_one_shuffle(spark, small, plan_of, job):
     assert operators(plan_of(job(spark, small))).count("Exchange") == 1
