@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hearthroll.layout import LEVELS, PERSONS
 from hearthroll.plans.load.leftovers import write_dwelling_errors, write_household_errors
 from hearthroll.plans.load.monitoring import heaviest_keys, join_tallies, stage_counters
-from hearthroll.plans.load.person_table import by_section, default_schema, person_rows
+from hearthroll.plans.load.person_table import by_section, default_schema, person_rows, table_location
 from hearthroll.plans.load.rejects import write_rejects
 from hearthroll.session import output_folder, run_together
 from hearthroll.sinks import catalog
@@ -66,7 +66,7 @@ def run_load(spark: SparkSession, config: LoadConfig) -> LoadReport:
     keep = None if config.operation_type is None else F.col("tipo_operativo") == config.operation_type
     census = Census(spark, config.input_location, suffix=config.suffix, keep=keep, verify=True)
     output = config.output_location.rstrip("/")
-    table = StoredTable(spark, f"{output}/{config.dataset}/{config.table}")
+    table = StoredTable(spark, table_location(output, config.dataset, config.table))
     # Planned before anything is written, so that a wrong input or schema fails with the outputs untouched.
     rows = person_rows(census, schema, config.zero_is_missing)
 

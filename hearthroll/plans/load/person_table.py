@@ -74,6 +74,11 @@ def person_rows(census: Census, schema: TargetSchema | None = None, zero_is_miss
     return (schema or default_schema()).conform(describe_persons(ordered, census.codebook, zero_is_missing))
 
 
+def table_location(output: str, dataset: str, table: str) -> str:
+    """Where the files of a person table lie. One without a dataset is not in the catalog."""
+    return "/".join(filter(None, (output, dataset, table)))
+
+
 def stored_person_table(census: Census, location: str) -> StoredTable:
     """The nested person table at ``location``, loaded from the census first if it is not there."""
     table = StoredTable(census.spark, location)
@@ -96,16 +101,20 @@ def clustered_table_lookup(
     folder: str,
     output: str | None = None,
     *,
+    dataset: str = "",
+    table: str = PERSONS.table,
     sex: str = "Femenino",
     marital_status: str = "En viudez",
     min_age: int = OLD_AGE,
 ) -> DataFrame:
     """Widowed women aged 65 or more with their living conditions, read from the stored person table.
 
-    The filter is on the three cluster columns, so the read skips nearly all of the table.
+    The filter is on the three cluster columns, so the read skips nearly all of the table. The table is
+    loaded first if it is not there.
     """
-    table = stored_person_table(Census(spark, folder), f"{output_folder(spark, output)}/personas").read()
+    location = table_location(output_folder(spark, output), dataset, table)
+    persons = stored_person_table(Census(spark, folder), location).read()
     chosen = (F.col("sexo") == sex) & (F.col("edad") >= min_age) & (F.col("p23_est_civil") == marital_status)
-    return table.where(chosen).select(
+    return persons.where(chosen).select(
         *PERSONS.key, "edad", "ubicacion.comuna", "hogar.tipologia_hogar", "hogar.vivienda.p6_fuente_agua"
     )

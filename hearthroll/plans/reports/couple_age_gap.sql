@@ -1,7 +1,9 @@
-WITH heads AS (SELECT *
-    FROM one_person WHERE parentesco = 1 QUALIFY count(*) OVER (PARTITION BY id_vivienda, id_hogar) = 1),
-partners AS (SELECT *
-    FROM one_person WHERE parentesco IN (2, 3, 4) QUALIFY count(*) OVER (PARTITION BY id_vivienda, id_hogar) = 1)
+WITH heads AS (
+    SELECT * FROM one_person WHERE parentesco = 1 QUALIFY count(*) OVER (PARTITION BY id_vivienda, id_hogar) = 1
+), partners AS (
+    SELECT * FROM one_person WHERE parentesco IN (2, 3, 4)
+    QUALIFY count(*) OVER (PARTITION BY id_vivienda, id_hogar) = 1
+)
 SELECT a.region, b.parentesco AS vinculo, a.sexo = b.sexo AS mismo_sexo, count(*) AS parejas,
        avg(abs(a.edad - b.edad)) AS brecha_media, median(abs(a.edad - b.edad)) AS brecha_mediana,
        count(*) FILTER (a.p25_lug_nacimiento_rec = 1 AND b.p25_lug_nacimiento_rec = 2

@@ -1,4 +1,8 @@
-"""Carrying corrections into the stored nested person table, where each parent is repeated in all its persons."""
+"""Carrying corrections into the stored nested person table, where each parent is repeated in all its persons.
+
+Given the output folder, ``dataset`` and ``table`` of a load, these jobs correct that load's table and publish
+the new version. A table that is not there is loaded first.
+"""
 
 from __future__ import annotations
 
@@ -14,9 +18,16 @@ from hearthroll.operators.codebook import Codebook
 from hearthroll.operators.joins import salted_join
 from hearthroll.plans.homes import unit_records
 from hearthroll.plans.ingest.household_files import newest_households
-from hearthroll.plans.load.person_table import CLUSTER_COLUMNS, published_dwelling, published_home, stored_person_table
+from hearthroll.plans.load.person_table import (
+    CLUSTER_COLUMNS,
+    published_dwelling,
+    published_home,
+    stored_person_table,
+    table_location,
+)
 from hearthroll.plans.revisions.feed import winning_revisions
 from hearthroll.session import materialize, output_folder
+from hearthroll.sinks import catalog
 from hearthroll.sinks.tables import StoredTable, clustered
 from hearthroll.sources.census import DWELLING_REVISIONS, HOUSEHOLD_LINES, Census
 from hearthroll.sources.delimited import parse_lines
@@ -68,6 +79,8 @@ def _rewrite(
     Patches are raw codes of fixed width. If they fit a broadcast, the table streams through without a
     shuffle and keeps its clustering; otherwise it is joined by shuffle and clustered again.
     """
+    if patches.isEmpty():
+        return
     stored = table.read()
     if bounds.fits_broadcast(patches):
         joined = stored.join(F.broadcast(patches), list(key), "left")
@@ -81,26 +94,31 @@ def _patched_rows(table: StoredTable, patches: DataFrame, key: Sequence[str]) ->
     return salted_join(housed, patches, key, "inner")
 
 
-def dwelling_revisions_refresh(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def dwelling_revisions_refresh(
+    spark: SparkSession, folder: str, output: str | None = None, *, dataset: str = "", table: str = PERSONS.table
+) -> DataFrame:
     """Carry the dwelling corrections into the stored person table, and return the persons touched.
 
-    A deleted dwelling becomes null in its persons. The table is loaded first if it is not there.
+    A deleted dwelling becomes null in its persons.
     """
     census = Census(spark, folder)
-    table = stored_person_table(census, f"{output_folder(spark, output)}/personas")
-    touched = refresh_dwellings(table, census.table(DWELLING_REVISIONS), census.codebook)
+    stored = stored_person_table(census, table_location(output_folder(spark, output), dataset, table))
+    touched = refresh_dwellings(stored, census.table(DWELLING_REVISIONS), census.codebook)
+    if dataset:
+        catalog.publish(stored, dataset, table)
     dwelling = split_record("hogar.vivienda", "vivienda", sections_of(DWELLINGS, located=True))
     return touched.select(*PERSONS.key, "id_revision", *dwelling)
 
 
-def late_household_backfill(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Attach households that arrived late to the stored persons who had none, and return those persons.
-
-    The table is loaded first if it is not there.
-    """
+def late_household_backfill(
+    spark: SparkSession, folder: str, output: str | None = None, *, dataset: str = "", table: str = PERSONS.table
+) -> DataFrame:
+    """Attach households that arrived late to the stored persons who had none, and return those persons."""
     census = Census(spark, folder)
-    table = stored_person_table(census, f"{output_folder(spark, output)}/personas")
-    filled = backfill_households(table, census.table(HOUSEHOLD_LINES), census)
+    stored = stored_person_table(census, table_location(output_folder(spark, output), dataset, table))
+    filled = backfill_households(stored, census.table(HOUSEHOLD_LINES), census)
+    if dataset:
+        catalog.publish(stored, dataset, table)
     return filled.select(
         *PERSONS.key,
         "id_linea",

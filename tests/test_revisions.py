@@ -35,8 +35,8 @@ def test_a_refreshed_table_equals_a_load_of_the_corrected_dwellings(spark, tmp_p
 
     expected = tuples(person_rows(Census(spark, corrected)))
     for _ in range(2):
-        revisions.dwelling_revisions_refresh(spark, folder, str(tmp_path))
-        assert tuples(StoredTable(spark, f"{tmp_path}/personas").read()) == expected
+        revisions.dwelling_revisions_refresh(spark, folder, str(tmp_path), dataset="corregido", table="gente")
+        assert tuples(spark.table("corregido.gente")) == expected
 
 
 def test_a_backfilled_table_equals_a_load_with_the_late_household(spark, tmp_path):
