@@ -9,7 +9,7 @@ from hearthroll.functions.numbers import floor_div
 from hearthroll.plans.revisions.feed import is_deletion
 from hearthroll.session import output_folder
 from hearthroll.sinks.tables import StoredTable
-from hearthroll.streaming.runner import MICROS_PER_SECOND, Pace, read_both_feeds, run_stream
+from hearthroll.streaming.runner import MICROS_PER_SECOND, REVISION_KEY, Pace, read_both_feeds, run_stream
 
 _DAY = 24 * 3600 * MICROS_PER_SECOND
 
@@ -18,14 +18,15 @@ def stream_daily_intake(spark: SparkSession, folder: str, output: str | None = N
     """Revisions, deletions and lateness per feed, UTC day of issue and region, kept in a table; return the table.
 
     A revision is late if it arrives more than 24 hours after it was issued; it corrects the row of its own
-    day. The table has a row per feed, day and region, so each batch writes it whole.
+    day. The table has a row per feed, day and region, so each batch writes it whole. The stream's state
+    holds those rows and one small key per revision.
     """
     output = output_folder(spark, output)
     revisions = read_both_feeds(spark, folder, pace, "emitida", "recibida", "accion", "region")
     issued = F.unix_micros("emitida")
     delay = F.unix_micros("recibida") - issued
     day = F.date_from_unix_date(floor_div(issued, _DAY).cast("int"))
-    days = revisions.groupBy("fuente", day.alias("dia"), "region").agg(
+    days = revisions.dropDuplicates(list(REVISION_KEY)).groupBy("fuente", day.alias("dia"), "region").agg(
         F.count("*").alias("revisiones"),
         F.count_if(is_deletion()).alias("bajas"),
         F.count_if(delay > _DAY).alias("tardias"),

@@ -12,6 +12,7 @@ from hearthroll.functions.records import named
 from hearthroll.layout import HOUSEHOLDS, PERSONS
 from hearthroll.operators.codebook import description_of
 from hearthroll.operators.joins import salted_join
+from hearthroll.operators.skew import find_hot_keys
 from hearthroll.plans.homes import unit_records
 from hearthroll.plans.load.person_table import published_person
 from hearthroll.plans.load.rejects import QUARANTINE
@@ -19,6 +20,7 @@ from hearthroll.plans.revisions.feed import is_deletion
 from hearthroll.session import output_folder, run_together
 from hearthroll.sinks.tables import StoredTable
 from hearthroll.sources.census import PERSON_REVISIONS, Census
+from hearthroll.streaming.history import unseen
 from hearthroll.streaming.runner import Pace, read_feed, run_stream
 
 
@@ -32,22 +34,31 @@ def stream_person_decode(spark: SparkSession, folder: str, output: str | None =
     quarantine = StoredTable(spark, f"{output}/{QUARANTINE}/{PERSON_REVISIONS}")
     identified = has_ids(PERSONS.key)
 
-    def store(batch: DataFrame, number: int) -> None:
+    def append(batch: DataFrame, number: int) -> None:
         saved = batch.where(identified & ~is_deletion()).select("id_revision", "emitida", *PERSONS.columns)
-        rejected = batch.where(~identified).withColumn("faltan", missing_ids(PERSONS.key))
-        run_together(
-            spark, lambda: table.append(_decoded(saved, census), number), partial(quarantine.append, rejected, number)
-        )
+        households = unit_records(census, HOUSEHOLDS, ["tipologia_hogar"], wanted=saved)
+        housed = salted_join(_new(saved, table), households, HOUSEHOLDS.key, hot=find_hot_keys(saved, HOUSEHOLDS.key))
+        table.append(_decoded(housed, census), number)
+
+    def reject(batch: DataFrame, number: int) -> None:
+        rejected = _new(batch.where(~identified), quarantine)
+        quarantine.append(rejected.withColumn("faltan", missing_ids(PERSONS.key)), number)
+
+    def store(batch: DataFrame, number: int) -> None:
+        run_together(spark, partial(append, batch, number), partial(reject, batch, number))
 
     # Only the quarantine keeps the notes, which can be long.
     feed = read_feed(spark, folder, PERSON_REVISIONS, pace).withColumn("nota", F.when(~identified, F.col("nota")))
-    run_stream(feed.dropDuplicates(["id_revision"]), store, table, pace)
+    run_stream(feed, store, table, pace)
     return table.read()
 
 
+def _new(revisions: DataFrame, table: StoredTable) -> DataFrame:
+    return unseen(revisions, table, ["id_revision"], "id_revision")
+
+
 def _decoded(revisions: DataFrame, census: Census) -> DataFrame:
-    households = unit_records(census, HOUSEHOLDS, ["tipologia_hogar"], wanted=revisions)
-    rows, person = published_person(salted_join(revisions, households, HOUSEHOLDS.key), census.codebook)
+    rows, person = published_person(revisions, census.codebook)
     typed = census.codebook.codes.look_up(rows, {"type": description_of("hogar.tipologia_hogar")})
     household_type = F.when(F.isnotnull("hogar"), F.col("type")).alias("tipologia_hogar")
     return typed.select("id_revision", "emitida", *named(person), household_type)

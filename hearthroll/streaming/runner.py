@@ -14,6 +14,8 @@ from hearthroll.sources.census import DWELLING_REVISIONS, PERSON_REVISIONS, SCHE
 MICROS_PER_SECOND = 1_000_000
 # The two correction feeds, by the name under which results tell them apart.
 FEEDS = {"personas": PERSON_REVISIONS, "viviendas": DWELLING_REVISIONS}
+# The feeds number their revisions separately.
+REVISION_KEY = ("fuente", "id_revision")
 
 
 @dataclass(frozen=True)
@@ -43,15 +45,12 @@ def read_feed(spark: SparkSession, folder: str, name: str, pace: Pace) -> DataFr
 
 
 def read_both_feeds(spark: SparkSession, folder: str, pace: Pace, *columns: str) -> DataFrame:
-    """Each revision of both feeds once, with ``fuente``, ``id_revision`` and the given columns.
-
-    The feeds number their revisions separately. The stream's state holds one small key per revision.
-    """
+    """Both feeds with the given columns after ``REVISION_KEY``. A revision may come any number of times."""
     persons, dwellings = (
         read_feed(spark, folder, name, pace).select(F.lit(source).alias("fuente"), "id_revision", *columns)
         for source, name in FEEDS.items()
     )
-    return persons.unionByName(dwellings).dropDuplicates(["fuente", "id_revision"])
+    return persons.unionByName(dwellings)
 
 
 def run_stream(

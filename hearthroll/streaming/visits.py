@@ -14,7 +14,8 @@ from hearthroll.layout import DWELLINGS
 from hearthroll.operators.joins import salted_join
 from hearthroll.session import output_folder
 from hearthroll.sinks.tables import StoredTable
-from hearthroll.streaming.runner import MICROS_PER_SECOND, Pace, read_both_feeds, run_stream
+from hearthroll.streaming.history import stored_near, unseen
+from hearthroll.streaming.runner import MICROS_PER_SECOND, REVISION_KEY, Pace, read_both_feeds, run_stream
 
 VISIT_MICROS = 3600 * MICROS_PER_SECOND
 
@@ -29,10 +30,9 @@ def stream_visit_match(spark: SparkSession, folder: str, output: str | None = No
     matches = StoredTable(spark, f"{output}/visitas")
 
     def store(batch: DataFrame, number: int) -> None:
-        # The matches are written first. While they are missing, this batch is not among the seen ones.
-        if not matches.has_batch(number):
-            matches.append(_new_matches(batch, seen), number)
-        seen.append(batch.sortWithinPartitions("issued"), number)
+        new = unseen(batch, seen, REVISION_KEY, "issued").withColumn("batch", F.lit(number))
+        seen.append(new.sortWithinPartitions("issued"), number)
+        matches.append(_new_matches(stored_near(seen, batch, "issued", VISIT_MICROS), number), number)
 
     revisions = read_both_feeds(spark, folder, pace, *DWELLINGS.key, "emitida")
     timed = revisions.withColumn("issued", F.unix_micros("emitida")).drop("emitida")
@@ -48,14 +48,11 @@ def current_matches(stored: DataFrame) -> DataFrame:
     return stored.where(~alone).unionByName(still_alone).drop("posterior")
 
 
-def _new_matches(batch: DataFrame, seen: StoredTable) -> DataFrame:
-    """The batch's person revisions against all dwelling revisions, and earlier ones against the batch's."""
-    if not seen.exists() or batch.isEmpty():
-        return _matched(batch, batch, "left").withColumn("posterior", F.lit(False))
-    first, last = batch.agg(F.min("issued"), F.max("issued")).first()
-    earlier = seen.read().where(F.col("issued").between(first - VISIT_MICROS, last + VISIT_MICROS))
-    arriving = _matched(batch, batch.unionByName(earlier), "left").withColumn("posterior", F.lit(False))
-    return arriving.unionByName(_matched(earlier, batch, "inner").withColumn("posterior", F.lit(True)))
+def _new_matches(seen: DataFrame, number: int) -> DataFrame:
+    """A batch's person revisions against all dwelling revisions, and earlier ones against the batch's."""
+    new, earlier = seen.where(F.col("batch") == number), seen.where(F.col("batch") < number)
+    arriving = _matched(new, seen, "left").withColumn("posterior", F.lit(False))
+    return arriving.unionByName(_matched(earlier, new, "inner").withColumn("posterior", F.lit(True)))
 
 
 def _matched(of_persons: DataFrame, of_dwellings: DataFrame, how: str) -> DataFrame:

@@ -67,3 +67,15 @@ def test_streams_quarantine_what_they_cannot_use(spark, tmp_path):
     lines = StoredTable(spark, f"{tmp_path}/cuarentena/hogares_vigentes").read()
     assert tuples(revisions.select("nota", "faltan")) == [("sin hogar", ["id_hogar", "id_persona"])]
     assert tuples(lines.select("archivo", "texto", "estado")) == [("a.csv", "1;5", "field_count")]
+
+
+def test_a_rejected_revision_that_comes_again_is_quarantined_once(spark, tmp_path):
+    revision = dict(id_revision=1, emitida=START, recibida=START, accion="guardar")
+    for name in ("hogares", "codigos_otros", "codigos_territoriales"):
+        pq.write_table(table_of(name, []), tmp_path / f"{name}.parquet")
+    feed = tmp_path / f"{PERSON_REVISIONS}.parquet"
+    feed.mkdir()
+    for number in range(2):
+        pq.write_table(table_of(PERSON_REVISIONS, [revision]), feed / f"{number}.parquet")
+        streaming.stream_person_decode(spark, str(tmp_path), str(tmp_path / "output"))
+    assert StoredTable(spark, f"{tmp_path}/output/cuarentena/{PERSON_REVISIONS}").read().count() == 1
