@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -25,14 +26,20 @@ def text_of(column: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
 
-def _slices(texts: pa.Array, limit: int) -> list[slice]:
-    return [slice(*part) for part in balanced(pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES, limit)]
+def _slices(texts: pa.Array, limit: int, more: np.ndarray | int = 0) -> list[slice]:
+    sizes = pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES + more
+    return [slice(*part) for part in balanced(sizes, limit)]
 
 
-def by_bytes(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Spark's batches, which it fills by rows, cut to about ``limit`` bytes of the column ``text``."""
+def by_bytes(
+    batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES, more: str | None = None
+) -> Iterator[pa.RecordBatch]:
+    """Spark's batches, which it fills by rows, cut to about ``limit`` bytes of the column ``text``.
+
+    ``more`` names a column with the further bytes that a row stands for.
+    """
     for batch in batches:
-        yield from (batch[part] for part in _slices(batch["text"], limit))
+        yield from (batch[part] for part in _slices(batch["text"], limit, batch[more].to_numpy() if more else 0))
 
 
 def measured(measure: Callable[[pa.Array], pa.Array], returns: str, limit: int = SLICE_BYTES) -> Column:
