@@ -6,14 +6,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthroll.llm.decontamination import find_contamination
+from hearthroll.llm.language import identify_languages, train_language_model
+from hearthroll.llm.lattice import Vocabulary
 from hearthroll.llm.licenses import scan_licenses
+from hearthroll.llm.mixing import plan_mix
+from hearthroll.llm.passages import cut_repeated_passages
+from hearthroll.llm.prefix_join import near_duplicate_classes
 from hearthroll.llm.quality import MIN_SCORE, score_quality, train_quality_model
 from hearthroll.llm.repetition import apply_repetition_rules
 from hearthroll.llm.rule_fit import RuleEnsemble
 from hearthroll.llm.token_counts import count_tokens, tokenizer_file
+from hearthroll.llm.wrappers import extract_main_text
 
 TOKENIZER = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 512
+LANGUAGE_PIECES = "byte_bpe_multi_50k.tiktoken"
+MIX = {"weights": (3, 1, 2), "budget": 1.5, "max_repeats": 2}
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -25,11 +33,21 @@ def held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each web page."""
+    return extract_main_text(table(spark, folder, "pages"))
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every pair of a document and a benchmark item that it contains."""
     return find_contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of near copies."""
+    return near_duplicate_classes(table(spark, folder, "documents"))
+
+
 def token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Each document's bytes and tokens, and whether it is too long for one context."""
     counts = count_tokens(table(spark, folder, "documents"), tokenizer_file(TOKENIZER, tokenizers))
@@ -41,19 +59,37 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     return scan_licenses(table(spark, folder, "documents"))
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the passages that an earlier one has, and those passages."""
+    return cut_repeated_passages(table(spark, folder, "documents"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """The words that the mix takes of each document, beside its source's target."""
+    return plan_mix(table(spark, folder, "documents"), **MIX)
+
+
+def languages(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Each document's language, by a model learnt from the documents that are not held out."""
+    documents = table(spark, folder, "documents")
+    vocabulary = Vocabulary.from_ranks(tokenizer_file(LANGUAGE_PIECES, tokenizers))
+    found = identify_languages(documents, train_language_model(documents.where(~held_out()), vocabulary))
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
 def repetition_rules(spark: SparkSession, folder: str) -> DataFrame:
     """How repetitive each document is, and whether the rules keep it."""
     return apply_repetition_rules(table(spark, folder, "documents"))
 
 
-def quality_model(documents: DataFrame, folder: str) -> RuleEnsemble:
-    """The quality classifier, learnt from the folder's labels that are not held out."""
-    return train_quality_model(documents, table(documents.sparkSession, folder, "labels").where(~held_out()))
+def quality_model(documents: DataFrame, labels: DataFrame) -> RuleEnsemble:
+    """The quality classifier, learnt from the labels that are not held out."""
+    return train_quality_model(documents, labels.where(~held_out()))
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's probability of good quality, and the verdict on it."""
     documents = table(spark, folder, "documents")
     predicted = (F.col("score") >= MIN_SCORE).cast("int")
-    scores = score_quality(documents, quality_model(documents, folder))
+    scores = score_quality(documents, quality_model(documents, table(spark, folder, "labels")))
     return scores.select("doc_id", held_out().alias("held_out"), "score", predicted.alias("predicted"))
