@@ -10,6 +10,8 @@ from __future__ import annotations
 import numpy as np
 
 LANDING_UNITS = 10
+# A unit of this many mean sizes takes many others to make up for it, so it is decided while they are all open.
+_OUTSIZED = 3
 # In the landing, being one unit off costs as much as being off by this share of a mean size.
 _COUNT_WEIGHT = 0.25
 _EPSILON = 1e-9
@@ -23,6 +25,9 @@ def fly(chances: np.ndarray, sizes: np.ndarray, leave: int, random: np.random.Ge
     """
     chances, by_size = chances.copy(), np.argsort(-sizes, kind="stable")
     while len(units := _open(chances, by_size)) > max(leave, 2):
+        if sizes[units[0]] > _OUTSIZED * sizes.mean():
+            chances[units] = _step_of_largest(chances[units], sizes[units], random)
+            continue
         triples = units[: len(units) // 3 * 3].reshape(-1, 3)
         directions = np.cross(sizes[triples], np.ones(3))
         directions[~directions.any(axis=1)] = (1, -1, 0)
@@ -34,11 +39,7 @@ def land(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) ->
     """Decide some hundred open units: fly on, the largest first, and round the last so as to miss the totals least."""
     chances, by_size = chances.copy(), np.argsort(-sizes, kind="stable")
     while len(units := _open(chances, by_size)) > LANDING_UNITS:
-        centred = sizes[units] - sizes[units].mean()
-        # The projections of the two largest units' axes on the null space. At most one of them vanishes.
-        axes = np.eye(2, len(units)) - 1 / len(units) - np.outer(centred[:2], centred) / (centred @ centred or 1)
-        direction = axes[0] if axes[0, 0] > _EPSILON else axes[1]
-        chances[units] = _step(chances[units][None], direction[None], random)[0]
+        chances[units] = _step_of_largest(chances[units], sizes[units], random)
 
     roundings = random.permutation(1 << len(units))[:, None] >> np.arange(len(units)) & 1
     errors = roundings - chances[units]
@@ -51,6 +52,14 @@ def _open(chances: np.ndarray, order: np.ndarray) -> np.ndarray:
     return order[(chances[order] > 0) & (chances[order] < 1)]
 
 
+def _step_of_largest(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Move the first unit as far as possible, and all others a little to make up for it."""
+    centred = sizes - sizes.mean()
+    # The projections of the first two units' axes on the null space. At most one of them vanishes.
+    axes = np.eye(2, len(sizes)) - 1 / len(sizes) - np.outer(centred[:2], centred) / (centred @ centred or 1)
+    return _step(chances[None], axes[:1] if axes[0, 0] > _EPSILON else axes[1:], random)[0]
+
+
 def _step(chances: np.ndarray, directions: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """Move each row along its direction, forwards or back, to a face of the unit cube."""
     with np.errstate(divide="ignore"):
