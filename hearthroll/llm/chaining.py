@@ -129,8 +129,6 @@ def _extend(words: Sequence[int], source: Sequence[int], ours: range, theirs: ra
     for edits in count():
         following: dict[int, tuple[int, int]] = {}
         for diagonal, (at, matched) in front.items():
-            if at > len(ours) or at - diagonal > len(theirs):
-                continue
             for here, there in zip(ours[at:], theirs[at - diagonal :]):
                 if words[here] != source[there]:
                     break
@@ -138,7 +136,7 @@ def _extend(words: Sequence[int], source: Sequence[int], ours: range, theirs: ra
             score = matched - cost * edits
             if score > best_score:
                 best, best_score = Passage(0, at, 0, at - diagonal, matched, edits), score
-            if score > best_score - cost * DROP_EDITS:
+            if score > best_score - cost * DROP_EDITS and at < len(ours) and at - diagonal < len(theirs):
                 for shift, step in ((-1, 0), (0, 1), (1, 1)):
                     following[diagonal + shift] = max(following.get(diagonal + shift, ()), (at + step, matched))
         if not following:

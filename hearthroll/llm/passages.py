@@ -168,17 +168,17 @@ def _cut(min_words: int, min_identity: float, batches: Iterable[pa.RecordBatch])
 def _passages(
     words: list[int], excerpts: list[dict], min_words: int, min_identity: float
 ) -> tuple[np.ndarray, list[tuple[Passage, int]]]:
-    """Which words go, and the passages with their sources. A chain inside a longer one's passages adds nothing."""
+    """Which words go, and the passages that add any to them, with their sources. Long chains are tried first."""
     gone, found = np.zeros(len(words), bool), []
     for excerpt in sorted(excerpts, key=lambda e: (e["chain"][0][0] - _end(e["chain"]), e["source_id"], e["chain"])):
         chain = excerpt["chain"]
-        if gone[chain[0][0] : _end(chain) + SEED_WORDS - 1].all():
+        if gone[max(0, chain[0][0] - min_words) : _end(chain) + min_words].all():
             continue
         for passage in align(words, np.frombuffer(excerpt["words"], np.uint32).tolist(), chain, min_identity):
-            if passage.matched >= min_words:
+            if passage.matched >= min_words and not gone[passage.start : passage.end].all():
                 gone[passage.start : passage.end] = True
                 found.append((passage, excerpt["source_id"]))
-    return gone, sorted(set(found))
+    return gone, sorted(found)
 
 
 def _end(chain: list[Match]) -> int:
