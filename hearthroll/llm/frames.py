@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthroll.llm.arrays import balanced
@@ -16,11 +16,19 @@ from hearthroll.operators.picks import least_per_key
 
 # The text that a task works on at once. Its arrays take some tens of times as much.
 SLICE_BYTES = 1 << 20
+# What Spark hands to Python at once. Both sides hold copies of it outside the heap, so its default is too much.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3_500_000
 _ROW_BYTES = 64
 _BYTES_PER_CORE = 4 << 20
 _UNKNOWN_SIZE = 2**63 - 1
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have the session send texts to Python in small batches, unless its user has chosen a size."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def text_of(column: str = "text") -> Column:
     """A text as every operator reads it: null is empty, and bytes that are no UTF-8 become U+FFFD."""
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
@@ -64,7 +72,8 @@ def stored_bytes(rows: DataFrame) -> int:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """``rows`` dealt to all cores if they are too few for the scan to do that. A larger input is not moved."""
+    """``rows`` on their way to Python, dealt to all cores if they are too few for the scan to do that."""
+    bound_batches(rows.sparkSession)
     cores, size = rows.sparkSession.sparkContext.defaultParallelism, stored_bytes(rows)
     return rows.repartition(cores) if SLICE_BYTES < size < cores * _BYTES_PER_CORE else rows
 

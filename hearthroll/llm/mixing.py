@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthroll.llm import cube
-from hearthroll.llm.frames import identified, measured
+from hearthroll.llm.frames import bound_batches, identified, measured
 from hearthroll.llm.words import Words
 from hearthroll.operators.joins import salted_join
 from hearthroll.session import materialize
@@ -53,6 +53,7 @@ def plan_mix(
     if budget < 0 or min(weights.values() if isinstance(weights, Mapping) else weights, default=-1) < 0:
         raise ValueError("There must be weights, and neither they nor the budget may be negative")
     size = measured(lambda texts: pa.array(Words(texts).counts), "long")
+    bound_batches(documents.sparkSession)
     rows = materialize(identified(documents, "text", "source").select("doc_id", "source", size.alias("size")))
     sources = rows.groupBy("source").agg(
         F.sum("size").alias("source_size"), F.ceil(F.count("*") / BLOCK_DOCUMENTS).alias("blocks")
