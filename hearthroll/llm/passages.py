@@ -99,7 +99,7 @@ def _matches(min_words: int, shared: Shared) -> np.ndarray:
 
     A run ends at the first word of its last seed, so that runs on both sides of an edit never overlap.
     """
-    seeds = np.array([shared.own["doc"], shared.first["doc"], shared.own["place"], shared.first["place"]], np.int64)
+    seeds = np.array([shared.repeated[name] for name in ("doc", "first_doc", "place", "first_place")], np.int64)
     seeds = seeds[:, seeds[0] != seeds[1]]
     seeds = seeds[:, np.lexsort((seeds[2], seeds[0]))]
 

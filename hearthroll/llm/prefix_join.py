@@ -94,7 +94,7 @@ def _similar(overlap, total, threshold: Fraction):
 def _profiles(threshold: Fraction, shared: Shared) -> pa.Table:
     """Each document's prefix, without the unique shingles that lead it, as those can match nothing."""
     ids, sizes = shared.documents["doc"], shared.documents["count"].astype(np.int64)
-    row, keys, counts = np.searchsorted(ids, shared.own["doc"]), shared.own["key"], shared.first["count"]
+    row, keys, counts = np.searchsorted(ids, shared.repeated["doc"]), shared.repeated["key"], shared.repeated["count"]
     repeated = np.bincount(row, minlength=len(ids))
     lengths = np.clip(repeated - _least_overlap(sizes, threshold) + 1, 0, repeated)
     rarest = np.lexsort((keys, counts, row))[ranges(offsets_of(repeated)[:-1], lengths)]

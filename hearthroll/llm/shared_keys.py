@@ -22,34 +22,37 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from hearthroll.llm.arrays import offsets_of, runs, sums, unfold
+from hearthroll.llm.arrays import offsets_of, ranges, runs, sums
 from hearthroll.llm.frames import by_bytes, spread, stored_bytes, text_of
+from hearthroll.llm.words import scramble
 
 CHUNK_BYTES = 4 << 20
 # The stored input whose keys make one bucket.
-BUCKET_BYTES = 2 << 20
+BUCKET_BYTES = 1 << 20
 # Keys are hashes cut to this width. Two may coincide by chance, so a shared key is a lead and not a proof.
 KEY_BITS = 48
 
-_RECORD = np.dtype([("key", "u8"), ("doc", "i8"), ("place", "u4"), ("count", "u4")])
+_OCCURRENCE = np.dtype([("key", "u8"), ("doc", "i8"), ("place", "u4")])
+_COUNTED = np.dtype([*_OCCURRENCE.descr, ("count", "u4")])
+_ANSWER = np.dtype([*_COUNTED.descr, ("first_doc", "i8"), ("first_place", "u4")])
 _PACKET = "bucket long, chunk long, kind long, records binary"
-_QUESTIONS, _ANSWERS, _OCCURRENCES, _DOCUMENTS = range(4)
+_QUESTIONS, _ANSWERS, _REPEATS, _DOCUMENTS = range(4)
+_LAYOUTS = {_QUESTIONS: _COUNTED, _ANSWERS: _ANSWER, _REPEATS: _OCCURRENCE, _DOCUMENTS: _COUNTED}
 
 # Gives the text, place and 64-bit hash of every key in a batch of texts, in order of text and place.
 KeysOf = Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
 class Shared(NamedTuple):
-    """What a chunk has learnt, as records of ``key``, ``doc``, ``place`` and ``count``.
+    """What a chunk has learnt, as two arrays of records.
 
-    ``documents`` has each document in order of id, with the ``count`` of its keys and as ``key`` the sum
-    of their full hashes. ``own`` has the occurrences of repeated keys, in no order. Beside each of them
-    ``first`` has that key's first occurrence in the corpus, by id and place, and its ``count`` there.
+    ``documents`` has each ``doc`` in order, with the ``count`` of its keys and as ``key`` the sum of their
+    full hashes. ``repeated`` has, in no order, the ``key``, ``doc`` and ``place`` of every occurrence of a
+    repeated key, with its ``count`` in the corpus and its ``first_doc`` and ``first_place`` there.
     """
 
     documents: np.ndarray
-    own: np.ndarray
-    first: np.ndarray
+    repeated: np.ndarray
 
 
 def share_keys(
@@ -68,75 +71,88 @@ def share_keys(
 def _ask(
     keys_of: KeysOf, buckets: int, chunk_bytes: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in by_bytes(batches, chunk_bytes):
+    for chunk in by_bytes(batches, chunk_bytes):
+        yield from _questions(*_read(chunk, keys_of), buckets)
+
+
+def _read(chunk: pa.RecordBatch, keys_of: KeysOf) -> tuple[np.ndarray, np.ndarray]:
+    """A chunk's documents, and their occurrences in order of key, id and place."""
+    documents, occurrences = [], []
+    for batch in by_bytes([chunk]):
         ids = batch["doc_id"].to_numpy()
         text, place, hashes = keys_of(batch["text"])
         offsets = np.searchsorted(text, np.arange(len(ids) + 1))
-        # What needs no answer passes through one bucket unopened, to meet the answers afterwards.
-        chunk, through = ids[0], int(hashes.sum() ^ ids.astype(np.uint64).sum()) % buckets
-        yield _packets(_DOCUMENTS, _records(sums(hashes, offsets), ids, 0, np.diff(offsets)), through, chunk)
+        documents.append(_records(_COUNTED, sums(hashes, offsets), ids, 0, np.diff(offsets)))
+        occurrences.append(_records(_OCCURRENCE, hashes >> (64 - KEY_BITS), ids[text], place))
+    occurrences = np.concatenate(occurrences)
+    return np.concatenate(documents), occurrences.take(np.argsort(occurrences["key"], kind="stable"))
+
 
-        keys = hashes >> (64 - KEY_BITS)
-        order = np.argsort(keys, kind="stable")
-        offsets = runs(keys[order])
-        first, later = order[offsets[:-1]], np.delete(order, offsets[:-1])
-        yield _packets(_OCCURRENCES, _records(keys[later], ids[text[later]], place[later], 0), through, chunk)
-        questions = _records(keys[first], ids[text[first]], place[first], np.diff(offsets))
-        yield _packets(_QUESTIONS, questions, (questions["key"] >> (KEY_BITS - 32)) * buckets >> 32, chunk)
+def _questions(documents: np.ndarray, occurrences: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
+    # What needs no answer passes through one bucket unopened, to meet the answers afterwards.
+    chunk, through = documents["doc"][0], int(scramble(documents["doc"])[0]) % buckets
+    offsets = runs(occurrences["key"])
+    yield _packets(_DOCUMENTS, documents, through, chunk)
+    yield _packets(_REPEATS, np.delete(occurrences, offsets[:-1]), through, chunk)
+    questions = _records(_COUNTED, *_fields(occurrences, offsets[:-1], *_OCCURRENCE.names), np.diff(offsets))
+    yield _packets(_QUESTIONS, questions, (questions["key"] >> (KEY_BITS - 32)) * buckets >> 32, chunk)
 
 
 def _answer(packets: pa.Table) -> pa.Table:
     questions, chunk = _opened(packets, _QUESTIONS)
     order = np.argsort(questions["key"])
     offsets = runs(questions["key"][order])
-    counts = sums(questions["count"][order].astype(np.int64), offsets)
-    askers = np.diff(offsets)[counts > 1]
+    counts = sums(questions["count"][order].astype(np.int64), offsets).clip(max=np.iinfo(np.uint32).max)
     order = order[np.repeat(counts > 1, np.diff(offsets))]
+    askers, counts = np.diff(offsets)[counts > 1], counts[counts > 1]
     order = order[np.lexsort((questions["doc"][order], questions["key"][order]))]
 
-    answers = questions[order[offsets_of(askers)[:-1]]]
-    answers["count"] = np.minimum(counts[counts > 1], np.iinfo(np.uint32).max)
     back = np.argsort(order)
-    replies = [
-        _packets(_OCCURRENCES, questions[order[back]], 0, chunk[order[back]]),
-        _packets(_ANSWERS, np.repeat(answers, askers)[back], 0, chunk[order[back]]),
-    ]
+    asked, key = order[back], np.repeat(np.arange(len(askers)), askers)[back]
+    first = _fields(questions, order[offsets_of(askers)[key]], "doc", "place")
+    answers = _records(_ANSWER, *_fields(questions, asked, *_OCCURRENCE.names), counts[key], *first)
     passing = packets.filter(pc.not_equal(packets["kind"], _QUESTIONS))
-    return pa.concat_tables([passing, pa.Table.from_batches(replies).cast(packets.schema)])
+    return pa.concat_tables([passing, pa.table(_packets(_ANSWERS, answers, 0, chunk[asked])).cast(packets.schema)])
 
 
 def _gather(packets: pa.Table) -> Shared:
-    documents, own, answers = (_opened(packets, kind)[0] for kind in (_DOCUMENTS, _OCCURRENCES, _ANSWERS))
-    answers = answers[np.argsort(answers["key"])]
-    return Shared(documents, own, answers[np.searchsorted(answers["key"], own["key"])])
+    documents, repeats, answers = (_opened(packets, kind)[0] for kind in (_DOCUMENTS, _REPEATS, _ANSWERS))
+    order = np.argsort(answers["key"])
+    answer = order[np.searchsorted(answers["key"][order], repeats["key"])]
+    repeated = np.concatenate([answers, answers.take(answer)])
+    repeated[list(_OCCURRENCE.names)][len(answers) :] = repeats
+    return Shared(documents, repeated)
 
 
-def _records(*fields: np.ndarray | int) -> np.ndarray:
-    records = np.empty(len(fields[0]), _RECORD)
-    for name, values in zip(_RECORD.names, fields):
+def _records(layout: np.dtype, *fields: np.ndarray | int) -> np.ndarray:
+    records = np.empty(len(fields[0]), layout)
+    for name, values in zip(layout.names, fields, strict=True):
         records[name] = values
     return records
 
 
-def _planes(sizes: np.ndarray) -> Iterator[np.ndarray]:
+def _fields(records: np.ndarray, chosen: np.ndarray, *names: str) -> Iterator[np.ndarray]:
+    return (records[name][chosen] for name in names)
+
+
+def _planes(sizes: np.ndarray, width: int) -> Iterator[np.ndarray]:
     """Where each byte of the records lies. A packet has all their first bytes, then all second bytes and so on."""
-    packet, place = unfold(sizes)
-    at, step = offsets_of(sizes)[packet] * _RECORD.itemsize + place, sizes[packet]
-    for _ in range(_RECORD.itemsize):
+    at, step = ranges(offsets_of(sizes)[:-1] * width, sizes), np.repeat(sizes, sizes)
+    for _ in range(width):
         yield at
         at += step
 
 
 def _packets(kind: int, records: np.ndarray, bucket: np.ndarray | int, chunk: np.ndarray | int) -> pa.RecordBatch:
     """A row for each run of records that have the same bucket and chunk."""
-    bucket, chunk = (np.broadcast_to(address, len(records)).astype(np.int64) for address in (bucket, chunk))
-    offsets = runs(bucket, chunk)
+    bucket, chunk = (np.broadcast_to(address, len(records)) for address in (bucket, chunk))
+    offsets, width = runs(bucket, chunk), records.itemsize
     data = np.empty(records.nbytes, np.uint8)
-    for byte, at in enumerate(_planes(np.diff(offsets))):
-        data[at] = records.view(np.uint8)[byte :: _RECORD.itemsize]
-    buffers = [None, pa.py_buffer(offsets * _RECORD.itemsize), pa.py_buffer(data)]
+    for byte, at in enumerate(_planes(np.diff(offsets), width)):
+        data[at] = records.view(np.uint8)[byte::width]
+    buffers = [None, pa.py_buffer(offsets * width), pa.py_buffer(data)]
     return pa.record_batch({
-        "bucket": bucket[offsets[:-1]],
+        "bucket": bucket[offsets[:-1]].astype(np.int64),
         "chunk": chunk[offsets[:-1]],
         "kind": np.full(len(offsets) - 1, kind),
         "records": pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary()),
@@ -145,10 +161,10 @@ def _packets(kind: int, records: np.ndarray, bucket: np.ndarray | int, chunk: np
 
 def _opened(packets: pa.Table, kind: int) -> tuple[np.ndarray, np.ndarray]:
     """The records in the packets of one kind, and the chunk of each."""
-    packets = packets.filter(pc.equal(packets["kind"], kind))
-    sizes = pc.binary_length(packets["records"]).to_numpy().astype(np.int64) // _RECORD.itemsize
+    packets, width = packets.filter(pc.equal(packets["kind"], kind)), _LAYOUTS[kind].itemsize
+    sizes = pc.binary_length(packets["records"]).to_numpy().astype(np.int64) // width
     data = np.frombuffer(packets["records"].combine_chunks().buffers()[2] or b"", np.uint8)
-    records = np.empty(sizes.sum(), _RECORD)
-    for byte, at in enumerate(_planes(sizes)):
-        records.view(np.uint8)[byte :: _RECORD.itemsize] = data[at]
+    records = np.empty(sizes.sum(), _LAYOUTS[kind])
+    for byte, at in enumerate(_planes(sizes, width)):
+        records.view(np.uint8)[byte::width] = data[at]
     return records, np.repeat(packets["chunk"].to_numpy(), sizes)
