@@ -1,7 +1,7 @@
 """Rows to sorted lists per key and back.
 
-A list is one value in one row, so it has to fit in a task. A key with more than ``LIST_LIMIT`` rows
-therefore gets several lists, numbered by ``parte``. Put end to end they are the key's whole sorted list.
+A list is one value in one row, so the rows of a key have to fit in a task. Where a key can be larger than
+that, make a block number part of it, as the household rosters do.
 """
 
 from __future__ import annotations
@@ -12,45 +12,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthroll.operators.groups import union_all
-from hearthroll.operators.ordering import in_order
-from hearthroll.operators.skew import may_exceed
-
-LIST_LIMIT = 1_000_000
-PART = "parte"
-
-
-def in_parts(rows: DataFrame, key: Sequence[str], sample_of: DataFrame | None = None) -> DataFrame:
-    """Add ``parte``, the number of the list that each row belongs in: 0, unless its key has too many rows.
-
-    The other columns must be integers; they order the rows of a key, nulls first. ``sample_of`` is a
-    cheaper frame that contains the rows, such as the table they come from, in which to look for large keys.
-    """
-    sample_of = rows if sample_of is None else sample_of
-    if not may_exceed(sample_of, key, LIST_LIMIT):
-        return rows.withColumn(PART, F.lit(0))
-
-    # Copies travel as one row with a count. They are cut where a list is full, and spelt out last.
-    order = [name for name in rows.columns if name not in key]
-    runs = in_order(rows.groupBy(*rows.columns).count(), key, order, weight=F.col("count"), sample_of=sample_of)
-    spanned = F.expr(f"sequence(int(preceding div {LIST_LIMIT}), int((preceding + count - 1) div {LIST_LIMIT}))")
-    start = F.col(PART).cast("bigint") * LIST_LIMIT
-    copies = F.least(F.col("preceding") + F.col("count"), start + LIST_LIMIT) - F.greatest("preceding", start)
-    cut = runs.withColumn(PART, F.explode(spanned)).repartition(*key, PART)
-    return cut.withColumn("_copy", F.explode(F.sequence(F.lit(1), copies.cast("int")))).select(*rows.columns, PART)
 
 
 def group_rows(
-    parts: DataFrame, key: Sequence[str], name: str, member: Column, order: Column | None = None
+    rows: DataFrame, key: Sequence[str], name: str, member: Column, order: Column | None = None
 ) -> DataFrame:
-    """One row per key and ``parte`` with the list ``name`` of its members, ascending by ``order`` or by themselves.
-
-    ``parts`` are rows that have been through ``in_parts``.
-    """
+    """One row per key with the list ``name`` of its members, ascending by ``order`` or by themselves."""
     if order is None:
         members = F.sort_array(F.collect_list(member))
     else:
         members = F.sort_array(F.collect_list(F.struct(order.alias("order"), member.alias("member"))))["member"]
-    return parts.groupBy(*key, PART).agg(members.alias(name))
+    return rows.groupBy(*key).agg(members.alias(name))
 
 
 def ungroup(groups: DataFrame, name: str, position: str) -> DataFrame:
@@ -61,14 +33,11 @@ def ungroup(groups: DataFrame, name: str, position: str) -> DataFrame:
 
 
 def cogroup(sides: Mapping[str, DataFrame], key: Sequence[str]) -> DataFrame:
-    """One row per key and ``parte`` found on any side, with a sorted, possibly empty list of each side's rows.
+    """One row per key found on any side, with a sorted, possibly empty list of each side's rows.
 
     Null is a key like any other. All sides share one shuffle and there is no join.
     """
-    tagged = [
-        in_parts(rows, key).select(*key, PART, F.struct(*rows.drop(*key).columns).alias(name))
-        for name, rows in sides.items()
-    ]
+    tagged = [rows.select(*key, F.struct(*rows.drop(*key).columns).alias(name)) for name, rows in sides.items()]
     lists = (F.sort_array(F.collect_list(name)).alias(name) for name in sides)
     # Most keys have a row or two on each side, and plain rows are cheaper to shuffle than such short lists.
-    return union_all(tagged).repartition(*key, PART).groupBy(*key, PART).agg(*lists)
+    return union_all(tagged).repartition(*key).groupBy(*key).agg(*lists)

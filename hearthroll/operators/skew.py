@@ -23,7 +23,6 @@ SAMPLE_FRACTION = 0.01
 SLICES_PER_PARTITION = 4
 MAX_SLICES = 20_000
 MIN_SLICE_ROWS = 5_000
-_SAMPLED_AT_LIMIT = 400
 
 
 @dataclass(frozen=True)
@@ -104,15 +103,3 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
         if row["key"] is not None and row["count"] > per_slice
     }
     return HotKeys(key_types, slices, math.ceil(per_slice / SAMPLE_FRACTION))
-
-
-def may_exceed(rows: DataFrame, key: Sequence[str], limit: int) -> bool:
-    """Whether some value of ``key`` may have more than ``limit`` rows, going by a sample of the key columns.
-
-    It errs towards yes. Such a key is expected 400 times in the sample and is reported from 200 on.
-    """
-    if bounds.estimated_bytes(rows) < SMALL_INPUT_BYTES:
-        return False
-    fraction = min(1.0, _SAMPLED_AT_LIMIT / limit)
-    sampled = rows.select(*key).sample(fraction, seed=0).groupBy(*key).count()
-    return not sampled.where(F.col("count") >= fraction * limit / 2).isEmpty()

@@ -1,8 +1,7 @@
 """Member lists of households, and back to persons.
 
 A collective household can hold any number of persons, so a list covers one block of a thousand person
-numbers. An ordinary household is one block. A block that repeats make too long for one row is
-continued in further rows.
+numbers. An ordinary household is one block.
 """
 
 from __future__ import annotations
@@ -13,37 +12,37 @@ from pyspark.sql import functions as F
 from hearthroll.functions.numbers import floor_div
 from hearthroll.functions.records import sections_of, split_list
 from hearthroll.layout import HOUSEHOLDS, LOCATION, PERSONS, PRIVATE
-from hearthroll.operators.lists import PART, group_rows, in_parts, ungroup
+from hearthroll.operators.lists import group_rows, ungroup
 from hearthroll.operators.ordering import in_order
 from hearthroll.sources.census import Census
 
 BLOCK_SIZE = 1000
 ROSTER_KEY = (*HOUSEHOLDS.key, "bloque")
-_LIST_KEY = (*ROSTER_KEY, PART)
 
 
 def in_blocks(persons: DataFrame) -> DataFrame:
-    """Add ``bloque`` and ``parte``, which tell the list that each person belongs in."""
-    return in_parts(persons.withColumn("bloque", floor_div(F.col("id_persona"), BLOCK_SIZE)), ROSTER_KEY)
+    """Add ``bloque``, which tells the list that each person belongs in."""
+    return persons.withColumn("bloque", floor_div(F.col("id_persona"), BLOCK_SIZE))
 
 
 def rosters_of(blocks: DataFrame) -> DataFrame:
     """Group the result of ``in_blocks`` into sorted lists ``personas`` of the other columns, of length ``n``."""
-    member = F.struct(*blocks.drop(*_LIST_KEY).columns)
+    member = F.struct(*blocks.drop(*ROSTER_KEY).columns)
     return group_rows(blocks, ROSTER_KEY, "personas", member).withColumn("n", F.size("personas").cast("bigint"))
 
 
-def members_of(rosters: DataFrame, sample_of: DataFrame | None = None) -> DataFrame:
-    """One row per member, with their ``posicion`` among the ``n_miembros`` of the whole household."""
-    # A list's place in its household is worked out on the lengths alone, and then joined to the lists.
-    lengths = rosters.select(*_LIST_KEY, "n")
-    placed = in_order(lengths, HOUSEHOLDS.key, ["bloque", PART], weight=F.col("n"), sample_of=sample_of)
-    shared = placed.where(F.col("total") > F.col("n")).select(*_LIST_KEY, "preceding", "total")
-    members = ungroup(rosters.join(shared, list(_LIST_KEY), "left"), "personas", "_position")
+def members_of(rosters: DataFrame, lengths: DataFrame, sample_of: DataFrame | None = None) -> DataFrame:
+    """One row per member, with their ``posicion`` among the ``n_miembros`` of the whole household.
+
+    ``lengths`` has the key and ``n`` of every list. A list's place in its household is worked out on those.
+    """
+    placed = in_order(lengths, HOUSEHOLDS.key, ["bloque"], weight=F.col("n"), sample_of=sample_of)
+    shared = placed.where(F.col("total") > F.col("n")).select(*ROSTER_KEY, "preceding", "total")
+    members = ungroup(rosters.join(shared, list(ROSTER_KEY), "left"), "personas", "_position")
     return members.withColumns({
         "posicion": (F.coalesce("preceding", F.lit(0)) + F.col("_position")).cast("int"),
         "n_miembros": F.coalesce("total", "n").cast("int"),
-    }).drop("bloque", PART, "n", "preceding", "total", "_position")
+    }).drop("bloque", "n", "preceding", "total", "_position")
 
 
 def household_rosters(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,7 +57,8 @@ def roster_members_decoded(spark: SparkSession, folder: str) -> DataFrame:
     census = Census(spark, folder, keep=F.col("tipo_operativo") == PRIVATE)
     # Columns after edad neither show in the result nor change it by their order.
     blocks = in_blocks(census.identified(PERSONS).select(*PERSONS.columns[: PERSONS.columns.index("edad") + 1]))
-    members = members_of(rosters_of(blocks), sample_of=blocks)
+    lengths = blocks.groupBy(*ROSTER_KEY).agg(F.count("*").alias("n"))
+    members = members_of(rosters_of(blocks), lengths, sample_of=blocks)
     return census.codebook.describe(members, PERSONS).select(
         *HOUSEHOLDS.key, "posicion", "n_miembros", "id_persona", "parentesco", "sexo", "edad", LOCATION
     )

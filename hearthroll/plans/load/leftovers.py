@@ -1,8 +1,7 @@
 """The two error outputs of the load: parents that never reach the person table because they have no child.
 
 Each is one JSON line per key with the two sides of the join: the parent rows delivered under the key,
-described but not cleaned, and an empty list of children. A list too long for one line is continued in
-further lines of the same key.
+described but not cleaned, and an empty list of children.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from hearthroll.functions.records import sections_of, split_list, split_record
 from hearthroll.layout import DWELLINGS, HOUSEHOLDS, PERSONS, Level
 from hearthroll.operators.joins import salted_join
-from hearthroll.operators.lists import PART, group_rows, in_parts
+from hearthroll.operators.lists import group_rows
 from hearthroll.plans.homes import with_dwelling
 from hearthroll.plans.load.monitoring import KeyTally
 from hearthroll.session import output_folder
@@ -40,12 +39,12 @@ def _rows_under(census: Census, level: Level, keys: DataFrame) -> DataFrame:
     """A level's rows with the given keys. ``_raw`` keeps their codes, which order the rows of a key."""
     parents = census.identified(level).select(*level.columns)
     rows = salted_join(parents, keys, level.key, "left_semi", hot=census.hot_keys(level, level))
-    return in_parts(rows, level.key, sample_of=parents).withColumn("_raw", F.struct(*level.values))
+    return rows.withColumn("_raw", F.struct(*level.values))
 
 
 def _grouped(rows: DataFrame, level: Level, name: str, child: Level) -> DataFrame:
-    member = F.struct(*(column for column in rows.columns if column not in ("_raw", PART)))
-    groups = group_rows(rows, level.key, name, member, order=F.col("_raw")).drop(PART)
+    member = F.struct(*rows.drop("_raw").columns)
+    groups = group_rows(rows, level.key, name, member, order=F.col("_raw"))
     return groups.withColumn(child.table, F.array().cast("array<string>"))
 
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections import defaultdict
 
-import pytest
 from pyspark.sql import functions as F
 
 from hearthroll.operators import lists
@@ -12,11 +11,9 @@ from hearthroll.operators.groups import multiset_difference
 from hearthroll.operators.ordering import in_order
 from hearthroll.operators.picks import latest_per_key, least_per_key
 from hearthroll.plans import hierarchy, load
-from tests.compare import assert_as_stated, tuples
+from tests.compare import tuples
 from tests.inputs import write_tables
 
-SHORT_LIST = 7
-
 
 def test_the_least_row_is_taken_whole_with_nulls_first(spark):
     rows = spark.sql("VALUES (1, 2, 1), (1, 1, 9), (2, 0, 0), (2, NULL, 5), (NULL, 3, 3) AS t(k, a, b)")
@@ -55,30 +52,27 @@ def test_positions_and_neighbours_carry_across_the_ranges_of_a_hot_group(spark,
     assert tuples(placed) == expected
 
 
-@pytest.fixture
-def short_lists(monkeypatch, as_if_skewed):
-    monkeypatch.setattr(lists, "LIST_LIMIT", SHORT_LIST)
-
-
-def test_the_parts_of_a_long_list_put_end_to_end_are_the_sorted_list(spark, short_lists):
-    left = spark.range(90).selectExpr("IF(id < 80, NULL, id) AS k", "IF(id % 2 = 0, 5, nullif(id % 9, 0)) AS a")
+def test_a_key_of_over_a_million_rows_is_one_row_with_its_whole_sorted_list(spark, as_if_skewed):
+    left = spark.range(1_050_010).selectExpr("IF(id < 1050000, NULL, id) AS k", "-id AS a")
     right = spark.sql("VALUES (bigint(NULL), 1), (3, 2) AS t(k, b)")
-
-    joined = defaultdict(lambda: ([], []))
-    for key, _, *sides in tuples(lists.cogroup({"left": left, "right": right}, ["k"])):
-        for whole, part in zip(joined[key], sides):
-            assert len(part) <= SHORT_LIST
-            whole.extend((key, *member) for member in part)
-    assert [row for rows, _ in joined.values() for row in rows] == tuples(left)
-    assert [row for _, rows in joined.values() for row in rows] == tuples(right)
-
-
-def test_members_keep_their_positions_when_lists_are_cut(spark, awkward, short_lists):
-    assert_as_stated(hierarchy.roster_members_decoded, hierarchy.roster_members_decoded(spark, awkward), awkward)
-
-
-def test_an_error_output_continues_a_long_list_in_further_records(spark, tmp_path, short_lists):
-    regions = [None, *[1] * 10, *range(2, 7)]
-    folder = write_tables(tmp_path, viviendas=[(8, 1), *((5, region) for region in reversed(regions))])
-    records = load.dwellings_without_household(spark, folder).select("id_vivienda", "viviendas_claves.region")
-    assert tuples(records) == [(5, regions[:7]), (5, regions[7:14]), (5, regions[14:]), (8, [1])]
+    groups = lists.cogroup({"left": left, "right": right}, ["k"]).where("k IS NULL OR k = 3")
+    assert tuples(groups.selectExpr("k", "left.a = sequence(-1049999L, 0L) AS whole", "right.b")) == [
+        (None, True, [1]), (3, False, [2])
+    ]
+
+
+def test_list_queries_give_one_row_for_a_hot_key(spark, tmp_path, as_if_large):
+    regions = [None, *[1] * 2_000, *range(2, 700)]
+    folder = write_tables(
+        tmp_path,
+        viviendas=[(5, region) for region in reversed(regions)],
+        hogares=[(1, 6, region) for region in reversed(regions)],
+        personas=[(7, 1, 1, region) for region in reversed(regions)],
+    )
+    for job, column, expected in (
+        (load.dwellings_without_household, "viviendas_claves", [(5, regions)]),
+        (load.households_without_person, "hogar_claves", [(6, regions)]),
+        (hierarchy.dwelling_household_cogroup, "hogares_claves", [(5, []), (6, regions)]),
+        (hierarchy.household_rosters, "personas_claves", [(7, regions)]),
+    ):
+        assert tuples(job(spark, folder).select("id_vivienda", f"{column}.region")) == expected
