@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthroll.layout import HOUSEHOLDS
-from hearthroll.operators.groups import union_all
 from hearthroll.operators.picks import latest_per_key
 from hearthroll.plans.load.rejects import QUARANTINE
-from hearthroll.session import output_folder, run_together
-from hearthroll.sinks.tables import StoredTable
+from hearthroll.session import output_folder
+from hearthroll.sinks.files import write_routes
 from hearthroll.sources.census import HOUSEHOLD_LINES, Census
 from hearthroll.sources.delimited import ACCEPTED, parse_lines
 
@@ -38,14 +35,15 @@ def newest_households(parsed: DataFrame) -> DataFrame:
 def household_file_ingest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Parse the household lines into a typed table and a quarantine; return each line's outcome and values.
 
-    Both outputs are replaced as a whole, so a rerun loads no line twice.
+    Each line is parsed once, and both outputs are replaced as a whole, so a rerun loads no line twice.
     """
-    output = output_folder(spark, output)
     parsed = parse_lines(Census(spark, folder).table(HOUSEHOLD_LINES), HOUSEHOLDS)
-    loaded = StoredTable(spark, f"{output}/{HOUSEHOLDS.table}")
-    quarantine = StoredTable(spark, f"{output}/{QUARANTINE}/{HOUSEHOLD_LINES}")
-    run_together(
-        spark, partial(loaded.replace, accepted_lines(parsed)), partial(quarantine.replace, refused_lines(parsed))
-    )
-    outcomes = union_all([loaded.read().withColumn("estado", F.lit(ACCEPTED)), quarantine.read()])
-    return outcomes.select("id_linea", "archivo", "estado", *HOUSEHOLDS.columns)
+    accepted = F.col("estado") == ACCEPTED
+    routed = parsed.withColumns({
+        **{name: F.when(accepted, F.col(name)) for name in HOUSEHOLDS.columns},
+        "texto": F.when(~accepted, F.col("texto")),
+        "destino": F.when(accepted, HOUSEHOLDS.table).otherwise(QUARANTINE),
+    })
+    path = f"{output_folder(spark, output)}/{HOUSEHOLD_LINES}"
+    written = write_routes(routed, path, "destino", [HOUSEHOLDS.table, QUARANTINE])
+    return written.select("id_linea", "archivo", "estado", *HOUSEHOLDS.columns)

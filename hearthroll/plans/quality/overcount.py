@@ -15,11 +15,11 @@ MATCHED = ("comuna", "parentesco", "sexo", "edad", "p23_est_civil", "p25_lug_nac
 _SIGNATURE = ("miembros", "first_sum", "second_sum")
 
 
-def households_counted_twice(spark: SparkSession, folder: str, *, min_members: int = 3) -> DataFrame:
+def households_counted_twice(spark: SparkSession, folder: str, *, min_members: int = 1) -> DataFrame:
     """Private households whose members match another's one for one, as candidates for a field check.
 
     Each gets the number of households that are alike (``iguales``) and the least of their keys (``grupo``).
-    Small households match by chance too often, so those under ``min_members`` are not compared.
+    Small households often match by chance; filter on ``miembros``, or leave them out with ``min_members``.
 
     Households are never paired and members never listed. A household's signature is two sums of 64-bit
     hashes of its members, which do not depend on their order, and households are grouped by it.

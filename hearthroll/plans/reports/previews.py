@@ -37,7 +37,10 @@ def approx_distinct_units(spark: SparkSession, folder: str) -> DataFrame:
     # A sketch that was never merged is estimated from the order in which it saw its values. Merging it
     # with itself makes the estimate depend on the set of values alone.
     estimates = (F.hll_sketch_estimate(F.hll_union(level.table, level.table)).alias(level.table) for level in LEVELS)
-    return places.select("nivel", "region", "comuna", "filas", *estimates)
+    found = places.select("nivel", "region", "comuna", "filas", *estimates)
+    # A rollup of no rows has no total, so the country's row is there beforehand.
+    country = spark.range(1).select(F.lit(0).alias("nivel"))
+    return found.join(country, "nivel", "full").fillna(0, ["filas", *(level.table for level in LEVELS)])
 
 
 def approx_age_quantiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,6 @@ import pytest
 
 from hearthroll.plans import hierarchy, ingest, load
 from hearthroll.registry import JOBS
-from hearthroll.sinks.tables import StoredTable
 from hearthroll.sources.census import CODES, TERRITORIES, Census
 from tests.compare import json_lines, tuples
 from tests.inputs import START, numbered, write_tables
@@ -73,8 +72,8 @@ def test_ingesting_twice_loads_no_line_twice(spark, tmp_path):
     for _ in range(2):
         ingest.household_file_ingest(spark, folder, str(tmp_path))
 
-    loaded = StoredTable(spark, f"{tmp_path}/hogares").read()
-    refused = StoredTable(spark, f"{tmp_path}/cuarentena/hogares_lineas").read()
+    loaded = spark.read.parquet(f"{tmp_path}/hogares_lineas/destino=hogares")
+    refused = spark.read.parquet(f"{tmp_path}/hogares_lineas/destino=cuarentena")
     assert tuples(loaded.select("id_linea", "id_vivienda")) == [(1, 5)]
     assert tuples(refused.select("archivo", "texto", "estado")) == [("b.csv", "1;5", "field_count")]
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from hearthroll.registry import JOBS, stated_in_sql
-from tests.compare import assert_as_stated
+from tests.compare import assert_as_stated, tuples
 
 STATED = [name for name, job in JOBS.items() if stated_in_sql(job)]
 
@@ -25,5 +25,7 @@ def test_on_empty_tables(spark, empty, name):
     result = JOBS[name](spark, empty)
     if name in STATED:
         assert_as_stated(JOBS[name], result, empty)
+    elif name == "approx_distinct_units":
+        assert tuples(result) == [(0, None, None, 0, 0, 0, 0)]
     else:
         assert result.isEmpty()
