@@ -15,10 +15,11 @@ from hearthroll.layout import STREET_COUNT
 from hearthroll.plans.ingest.dictionaries import load_code_edition, load_territory_edition
 from hearthroll.plans.load.export import export_operation
 from hearthroll.plans.load.job import LoadConfig, run_load
+from hearthroll.plans.load.person_table import PersonTable
 from hearthroll.registry import JOBS
 from hearthroll.session import get_session
 from hearthroll.sinks.files import write_parquet
-from hearthroll.sources.census import TERRITORIES, Census
+from hearthroll.sources.census import TERRITORIES, Census, microdata_suffix
 from hearthroll.sources.editions import read_numbered_lines
 from hearthroll.storage import require_apart
 from hearthroll.streaming.runner import Pace
@@ -48,7 +49,7 @@ def _parser() -> argparse.ArgumentParser:
     load = with_folders(command("load", _load))
     load.add_argument("--dataset", required=True, help="database of the table; created if absent")
     load.add_argument("--table", required=True, help="table whose rows are replaced; created if absent")
-    load.add_argument("--schema", dest="schema_path", help="JSON target schema, instead of the built-in one")
+    load.add_argument("--schema", dest="schema_path", help="JSON target schema; default: *schema.json in the input")
     load.add_argument("--operation-type", type=int, help="keep only this tipo_operativo, for a trial run")
     load.add_argument(
         "--keep-zero-households", dest="zero_is_missing", action="store_false", help="do not turn cant_hog 0 into -1"
@@ -56,8 +57,6 @@ def _parser() -> argparse.ArgumentParser:
 
     export = with_folders(command("export", _export))
     export.add_argument("--operation-type", type=int, default=STREET_COUNT, help="tipo_operativo to keep (default 1)")
-    for reader in (load, export):
-        reader.add_argument("--suffix", default="", help="what follows the names of the three Parquet inputs")
 
     dictionary = with_folders(command("dictionary", _dictionary))
     dictionary.add_argument("kind", choices=("codes", "territories"))
@@ -68,6 +67,14 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="an option of the job")
     run.add_argument("--every", help='for a stream: keep looking for files at this interval, such as "1 minute"')
     run.add_argument("--files-per-batch", type=int, help="for a stream: the most files that a batch takes")
+    for reader in (load, export, run):
+        reader.add_argument("--suffix", default="", help="what follows the names of the three Parquet inputs")
+
+    expire = command("expire", _expire)
+    expire.add_argument("--output", dest="output_location", required=True, help="folder that the table was loaded to")
+    expire.add_argument("--dataset", required=True, help="database of the table")
+    expire.add_argument("--table", required=True, help="name of the table")
+    expire.add_argument("--keep", type=int, default=1, help="how many of the last versions stay (default 1)")
 
     command("list", _list)
     return parser
@@ -112,12 +119,21 @@ def _run(arguments: argparse.Namespace) -> None:
     elif arguments.every or arguments.files_per_batch:
         raise SystemExit(f"{arguments.job} is not a stream")
 
-    result = job(get_session(), arguments.input_location, **options)
+    spark = get_session()
+    with microdata_suffix(spark, arguments.suffix):
+        result = job(spark, arguments.input_location, **options)
     if arguments.output_location:
         result = write_parquet(result, f"{arguments.output_location}/resultados/{arguments.job}")
     result.show()
 
 
+def _expire(arguments: argparse.Namespace) -> None:
+    """Withdraw a person table's older versions and print the folders that can then be removed."""
+    table = PersonTable(get_session(), arguments.output_location, arguments.dataset, arguments.table)
+    for folder in table.expire(arguments.keep):
+        print(folder)
+
+
 def _list(arguments: argparse.Namespace) -> None:
     """List the jobs, with their options and what each gives."""
     lines = []

@@ -42,9 +42,6 @@ LOCATION = "ubicacion"
 DELETION = "baja"
 REVISION_STAMP = ("emitida", "id_revision")
 
-# An empty file of this name in a table's folder vouches that no key repeats in it.
-UNIQUE_KEYS = "_UNIQUE_KEYS"
-
 
 def column_type(name: str) -> str:
     """Spark type of a microdata column."""

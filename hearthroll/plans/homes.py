@@ -35,12 +35,13 @@ def with_home(
     household_columns: Sequence[str],
     dwelling_columns: Sequence[str] = (),
     how: str = "left",
+    wanted: DataFrame | None = None,
 ) -> DataFrame:
     """Rows that stem from the persons, each with the record ``hogar`` and, if asked for, ``vivienda``.
 
     The dwelling is that of the household, so a person without a household has neither.
     """
-    homes = unit_records(census, HOUSEHOLDS, household_columns)
+    homes = unit_records(census, HOUSEHOLDS, household_columns, wanted)
     if dwelling_columns:
-        homes = with_dwelling(census, homes, dwelling_columns, how)
+        homes = with_dwelling(census, homes, dwelling_columns, how, wanted)
     return salted_join(persons, homes, HOUSEHOLDS.key, how, hot=census.hot_keys(PERSONS, HOUSEHOLDS))

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from hearthroll.functions.keys import has_ids
 from hearthroll.layout import LEVELS, Level
+from hearthroll.operators.clustering import clustered
 from hearthroll.operators.groups import union_all
 from hearthroll.operators.picks import least_per_key
 from hearthroll.session import output_folder, run_together
-from hearthroll.sinks.files import write_units
-from hearthroll.sinks.tables import clustered
+from hearthroll.sinks.files import write_dictionaries, write_units
 from hearthroll.sources.census import Census
 from hearthroll.storage import require_apart
 
@@ -26,10 +26,11 @@ def census_deduplication(spark: SparkSession, folder: str, output: str | None =
     """Write the three levels with one row per key, the least, and tell per table how many rows that removes.
 
     The rows are stored in the order of their keys. A household's members are then read by one task, which
-    can sum them up before any shuffle.
+    can sum them up before any shuffle. The dictionaries are copied along, which makes the output an input folder.
     """
     census, output = Census(spark, folder, verify=True), output_folder(spark, output)
     require_apart(spark, folder, output)
+    write_dictionaries(census, output)
     return union_all(run_together(spark, *(partial(_deduplicate, census, level, output) for level in LEVELS)))
 
 

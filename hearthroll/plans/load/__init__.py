@@ -1,11 +1,11 @@
 """The load of the nested person table, its side outputs and its variants."""
 
 from hearthroll.plans.load.export import street_operation_export
-from hearthroll.plans.load.job import census_table_load
+from hearthroll.plans.load.job import census_table_load, person_table_schema_change
 from hearthroll.plans.load.leftovers import dwellings_without_household, households_without_person
+from hearthroll.plans.load.lookup import clustered_table_lookup
 from hearthroll.plans.load.monitoring import hot_join_keys, load_stage_counters
 from hearthroll.plans.load.orders import order_hierarchy_load
-from hearthroll.plans.load.person_table import clustered_table_lookup
 from hearthroll.plans.load.rejects import required_id_rejects
 
 __all__ = [
@@ -16,6 +16,7 @@ __all__ = [
     "households_without_person",
     "load_stage_counters",
     "order_hierarchy_load",
+    "person_table_schema_change",
     "required_id_rejects",
     "street_operation_export",
 ]

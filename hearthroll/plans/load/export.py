@@ -12,7 +12,7 @@ from hearthroll.layout import DWELLINGS, HOUSEHOLDS, PERSONS, STREET_COUNT
 from hearthroll.operators.joins import childless
 from hearthroll.plans.homes import with_dwelling, with_home
 from hearthroll.plans.load.leftovers import DWELLING_ERRORS, HOUSEHOLD_ERRORS
-from hearthroll.plans.load.person_table import by_section, describe_persons
+from hearthroll.plans.load.person_rows import by_section, describe_persons
 from hearthroll.session import output_folder, run_together
 from hearthroll.sinks.files import write_json_lines
 from hearthroll.sources.census import Census

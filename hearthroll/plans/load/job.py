@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import logging
-import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,15 +12,18 @@ from pyspark.sql import functions as F
 from hearthroll.layout import LEVELS, PERSONS
 from hearthroll.plans.load.leftovers import write_dwelling_errors, write_household_errors
 from hearthroll.plans.load.monitoring import heaviest_keys, join_tallies, stage_counters
-from hearthroll.plans.load.person_table import by_section, default_schema, person_rows, table_location
-from hearthroll.plans.load.rejects import write_rejects
+from hearthroll.plans.load.person_rows import PARTS, by_section, default_schema, nested_codes, person_rows, stored_rows
+from hearthroll.plans.load.person_table import DICTIONARIES, PersonTable, row_folders
+from hearthroll.plans.load.rejects import QUARANTINE, write_rejects
 from hearthroll.session import output_folder, run_together
-from hearthroll.sinks import catalog
-from hearthroll.sinks.files import write_json_lines
-from hearthroll.sinks.tables import StoredTable
+from hearthroll.sinks.catalog import OWN_DATASET
+from hearthroll.sinks.files import write_dictionaries, write_json_lines
+from hearthroll.sinks.versions import Version
 from hearthroll.sources.census import Census
 from hearthroll.sources.target_schema import TargetSchema
 
+SIDE_OUTPUTS = ("errores", QUARANTINE, "informe")
+
 log = logging.getLogger(__name__)
 
 
@@ -29,9 +31,10 @@ log = logging.getLogger(__name__)
 class LoadConfig:
     """What to load and where to.
 
-    ``schema_path`` is a JSON target schema to use instead of the built-in one. ``suffix`` follows the
-    names of the three Parquet inputs. ``operation_type`` keeps one ``tipo_operativo`` only, for trial
-    runs. With ``zero_is_missing`` off, a declared count of 0 households stays 0.
+    ``schema_path`` is a JSON target schema. Without it the one in the input location is used, or else the
+    built-in one. ``suffix`` follows the names of the three Parquet inputs. ``operation_type`` keeps one
+    ``tipo_operativo`` only, for trial runs. With ``zero_is_missing`` off, a declared count of 0 households
+    stays 0.
     """
 
     dataset: str
@@ -46,43 +49,60 @@ class LoadConfig:
 
 @dataclass(frozen=True)
 class LoadReport:
-    table: StoredTable
-    counters: dict[str, int]
-    hot_keys: list[dict]
+    table: PersonTable
+    version: Version
+    counters: dict[str, int] = field(default_factory=dict)
+    hot_keys: list[dict] = field(default_factory=list)
+
+
+def delivered_census(spark: SparkSession, folder: str, suffix: str, operation_type: int | None) -> Census:
+    """The checked inputs of a load."""
+    keep = None if operation_type is None else F.col("tipo_operativo") == operation_type
+    return Census(spark, folder, suffix=suffix, keep=keep, verify=True)
 
 
-def run_load(spark: SparkSession, config: LoadConfig) -> LoadReport:
-    """Replace the rows of ``dataset.table`` by the nested persons of the input location.
+def run_load(
+    spark: SparkSession, config: LoadConfig, schema: TargetSchema | None = None, side_outputs: bool = True
+) -> LoadReport:
+    """Replace the rows and the schema of ``dataset.table`` by the nested persons of the input location.
 
-    Under the output location go the table's files, the two error outputs, the quarantine and the run's
-    report. The catalog is switched to the new files last, once the persons in them have been counted
-    against the input. A run that stops earlier leaves the published table as it was.
+    The rows, the two error outputs, the quarantine and the run's report go into a new version. That is
+    published last, once the persons in it have been counted against the input. A run that stops earlier,
+    or whose count is wrong, leaves every reader with the version before.
     """
-    catalog.qualified_name(config.dataset, config.table)
-    schema = TargetSchema.read(spark, config.schema_path) if config.schema_path else default_schema()
-    if unchecked := [name for name in schema.required if name not in PERSONS.key]:
-        raise ValueError(f"Only the ids can be REQUIRED, not {', '.join(unchecked)}")
-
-    keep = None if config.operation_type is None else F.col("tipo_operativo") == config.operation_type
-    census = Census(spark, config.input_location, suffix=config.suffix, keep=keep, verify=True)
-    output = config.output_location.rstrip("/")
-    table = StoredTable(spark, table_location(output, config.dataset, config.table))
+    table = PersonTable(spark, config.output_location, config.dataset, config.table)
+    schema = schema or _delivered_schema(spark, config) or default_schema()
+    census = delivered_census(spark, config.input_location, config.suffix, config.operation_type)
+    persons = census.identified(PERSONS)
     # Planned before anything is written, so that a wrong input or schema fails with the outputs untouched.
-    rows = person_rows(census, schema, config.zero_is_missing)
-
-    _, (counters, hot_keys), *_ = run_together(
-        spark,
-        partial(table.replace, rows),
-        partial(_account_for_joins, census, output),
-        *(partial(write_rejects, census, level, output) for level in LEVELS),
-    )
-    stored = table.read().count()
-    if stored != counters["persons_written"]:
-        raise RuntimeError(f"{counters['persons_written']} persons were accepted but {stored} stored")
-    catalog.publish(table, config.dataset, config.table)
+    rows = stored_rows(nested_codes(census, schema), persons, census.codebook, schema, config.zero_is_missing)
+
+    settings = {
+        "schema": schema.text,
+        "suffix": census.suffix,
+        "operation_type": config.operation_type,
+        "zero_is_missing": config.zero_is_missing,
+    }
+    draft = table.history.draft([*row_folders(PARTS), DICTIONARIES, *(SIDE_OUTPUTS if side_outputs else ())], settings)
+    writes = (partial(table.write, draft, rows), partial(write_dictionaries, census, draft.path(DICTIONARIES)))
+    if not side_outputs:
+        expected, written, _ = run_together(spark, persons.count, *writes)
+        table.publish(draft, written, expected)
+        return LoadReport(table, draft)
+
+    rejects = (partial(write_rejects, census, level, draft.folder) for level in LEVELS)
+    accounts = partial(_account_for_joins, census, draft.folder)
+    (counters, hot_keys), written, *_ = run_together(spark, accounts, *writes, *rejects)
+    table.publish(draft, written, counters["persons_written"])
     log.info("Loaded %s.%s: %s", config.dataset, config.table, counters)
     log.info("Rows of the hottest join keys: %s", {key["clave"]: key["filas"] for key in hot_keys})
-    return LoadReport(table, counters, hot_keys)
+    return LoadReport(table, draft, counters, hot_keys)
+
+
+def _delivered_schema(spark: SparkSession, config: LoadConfig) -> TargetSchema | None:
+    if config.schema_path:
+        return TargetSchema.read(spark, config.schema_path)
+    return TargetSchema.find(spark, config.input_location)
 
 
 def _account_for_joins(census: Census, output: str) -> tuple[dict[str, int], list[dict]]:
@@ -104,11 +124,48 @@ def _account_for_joins(census: Census, output: str) -> tuple[dict[str, int], lis
     return dict(sorted(counters)), [row.asDict() for row in sorted(hot_keys)]
 
 
-def census_table_load(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Run the whole load and return the written table, with household and dwelling spread out by topic.
-
-    The table is published under a dataset of its own, so that this never displaces a table in use. To
-    choose the names, call ``run_load``.
+def loaded_table(spark: SparkSession, folder: str, output: str | None, dataset: str, name: str) -> PersonTable:
+    """The person table under ``output``. If it is not there, its rows are loaded from ``folder`` first."""
+    config = LoadConfig(dataset, name, folder, output_folder(spark, output))
+    table = PersonTable(spark, config.output_location, dataset, name)
+    return table if table.exists() else run_load(spark, config, side_outputs=False).table
+
+
+def census_table_load(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    *,
+    dataset: str = OWN_DATASET,
+    table: str = PERSONS.table,
+) -> DataFrame:
+    """Run the whole load and return the written table, with household and dwelling spread out by topic."""
+    return by_section(run_load(spark, LoadConfig(dataset, table, folder, output_folder(spark, output))).table.read())
+
+
+def person_table_schema_change(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    *,
+    dataset: str = OWN_DATASET,
+    table: str = PERSONS.table,
+    suffix: str = "",
+    schema: str = "",
+) -> DataFrame:
+    """Replace the person table under a changed target schema, expire its older versions, and return the new one.
+
+    The schema is the JSON file ``schema``, or the one in the input folder, or else the revised one that
+    ships with the library. That drops religion and the household's place, adds schooling and the dwelling's
+    area, makes ``cant_per`` text and requires ``edad``. A table that is not there is first published under
+    the usual schema.
     """
-    config = LoadConfig(f"carga_{uuid.uuid4().hex}", PERSONS.table, folder, output_folder(spark, output))
-    return by_section(run_load(spark, config).table.read())
+    config = LoadConfig(dataset, table, folder, output_folder(spark, output), schema or None, suffix)
+    changed = _delivered_schema(spark, config) or default_schema("person_table_revised")
+    if not PersonTable(spark, config.output_location, dataset, table).exists():
+        # Planning the new rows refuses a schema that the inputs cannot meet, before either version is written.
+        person_rows(delivered_census(spark, folder, suffix, None), changed)
+        run_load(spark, config, default_schema())
+    replaced = run_load(spark, config, changed).table
+    log.info("No longer needed: %s", replaced.expire())
+    return by_section(replaced.read())

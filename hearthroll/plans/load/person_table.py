@@ -1,120 +1,80 @@
-"""The nested person table: a row per person, with the household and its dwelling inside.
-
-Rows are joined and clustered while they are still narrow integer codes. The descriptions, which are
-several times larger, are put in after the last shuffle, on the way to the files.
-"""
+"""The published person table: its versions, and the name under which SQL users see the current one."""
 
 from __future__ import annotations
 
-from importlib import resources
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from hearthroll.functions.numbers import missing_to_unknown, sentinel_to_unknown
-from hearthroll.functions.records import Fields, Sections, named, record_of, sections_of, split_record, without
-from hearthroll.layout import DWELLINGS, HOUSEHOLDS, OLD_AGE, PERSONS, TERRITORY
-from hearthroll.operators.codebook import Codebook, description_of
-from hearthroll.plans.homes import with_home
-from hearthroll.session import output_folder
-from hearthroll.sinks.tables import StoredTable, clustered
+from hearthroll.operators.codebook import Codebook
+from hearthroll.plans.load.person_rows import CODES, HOUSED, MISSING, PART, PARTS, UNHOUSED
+from hearthroll.sinks import catalog
+from hearthroll.sinks.files import write_routes
+from hearthroll.sinks.versions import History, Version
 from hearthroll.sources.census import Census
 from hearthroll.sources.target_schema import TargetSchema
 
-CLUSTER_COLUMNS = ("sexo", "edad", "p23_est_civil")
-
-
-def default_schema() -> TargetSchema:
-    """The target schema that ships with the library."""
-    return TargetSchema.parse(resources.files(__package__).joinpath("person_table.json").read_text("utf-8"))
-
-
-def published_person(rows: DataFrame, codebook: Codebook) -> tuple[DataFrame, Fields]:
-    """A person's own fields as they are published: no codes of place, and -1 for a suppressed ``edad``."""
-    rows, person = codebook.described_fields(rows, PERSONS)
-    return rows, {**without(person, *TERRITORY), "edad": sentinel_to_unknown(person["edad"])}
-
-
-def published_dwelling(rows: DataFrame, codebook: Codebook, zero_is_missing: bool = True) -> tuple[DataFrame, Column]:
-    """The raw record ``vivienda`` as it is published: no codes of place, and -1 for an unknown ``cant_hog``."""
-    rows, dwelling = codebook.described_fields(rows, DWELLINGS, within=DWELLINGS.record)
-    counts = {
-        "cant_per": dwelling["cant_per"].cast("bigint"),
-        "cant_hog": missing_to_unknown(dwelling["cant_hog"], zero_is_missing),
-    }
-    return rows, record_of({**without(dwelling, *DWELLINGS.key, *TERRITORY), **counts}, null_with=DWELLINGS.record)
-
-
-def published_home(rows: DataFrame, codebook: Codebook, zero_is_missing: bool = True) -> tuple[DataFrame, Column]:
-    """The raw record ``hogar`` as it is published: no codes of place, and its dwelling inside."""
-    rows, household = codebook.described_fields(rows, HOUSEHOLDS, within=HOUSEHOLDS.record)
-    rows, dwelling = published_dwelling(rows, codebook, zero_is_missing)
-    numbers = {name: household[name].cast("bigint") for name in HOUSEHOLDS.numeric if name in household}
-    fields = {**without(household, *HOUSEHOLDS.key, *TERRITORY), **numbers, DWELLINGS.record: dwelling}
-    return rows, record_of(fields, null_with=HOUSEHOLDS.record)
-
+DICTIONARIES = "diccionarios"
+_ROWS = "personas"
+_PUBLISHED = (HOUSED, UNHOUSED)
 
-def describe_persons(rows: DataFrame, codebook: Codebook, zero_is_missing: bool = True) -> DataFrame:
-    """Turn raw persons with their raw household and dwelling into published rows, in one projection."""
-    rows, person = published_person(rows, codebook)
-    rows, household = published_home(rows, codebook, zero_is_missing)
-    return rows.select(*named({**person, HOUSEHOLDS.record: household}))
 
+def row_folders(parts: Sequence[str]) -> list[str]:
+    """Where parts of the rows lie within a version."""
+    return [f"{_ROWS}/{PART}={part}" for part in parts]
 
-def person_rows(census: Census, schema: TargetSchema | None = None, zero_is_missing: bool = True) -> DataFrame:
-    """The rows of the table, clustered and fitted to the target schema. Persons lacking an id are left out."""
-    persons = census.identified(PERSONS).select(*PERSONS.columns)
-    raw = with_home(census, persons, HOUSEHOLDS.values, DWELLINGS.values)
 
-    # The files are ordered by the published values, so these three are worked out ahead of the others.
-    sort_keys = census.codebook.codes.look_up(
-        raw, {"_sexo": description_of("sexo"), "_p23_est_civil": description_of("p23_est_civil")}
-    ).withColumn("_edad", sentinel_to_unknown(F.col("edad")))
-    ordered = clustered(sort_keys, [f"_{name}" for name in CLUSTER_COLUMNS], PERSONS.key).select(*raw.columns)
-    return (schema or default_schema()).conform(describe_persons(ordered, census.codebook, zero_is_missing))
+class PersonTable:
+    """The table ``dataset.name``, whose versions lie under ``<output>/<dataset>/<name>``.
 
-
-def table_location(output: str, dataset: str, table: str) -> str:
-    """Where the files of a person table lie. One without a dataset is not in the catalog."""
-    return "/".join(filter(None, (output, dataset, table)))
-
-
-def stored_person_table(census: Census, location: str) -> StoredTable:
-    """The nested person table at ``location``, loaded from the census first if it is not there."""
-    table = StoredTable(census.spark, location)
-    if not table.exists():
-        table.replace(person_rows(census))
-    return table
-
-
-def by_section(table: DataFrame, household_sections: Sections | None = None) -> DataFrame:
-    """Published person rows with ``hogar`` spread over columns of one topic each."""
-    return table.select(
-        *(name for name in table.columns if name != HOUSEHOLDS.record),
-        *split_record("hogar", "hogar", household_sections or sections_of(HOUSEHOLDS, located=True)),
-        *split_record("hogar.vivienda", "vivienda", sections_of(DWELLINGS, located=True)),
-    )
-
-
-def clustered_table_lookup(
-    spark: SparkSession,
-    folder: str,
-    output: str | None = None,
-    *,
-    dataset: str = "",
-    table: str = PERSONS.table,
-    sex: str = "Femenino",
-    marital_status: str = "En viudez",
-    min_age: int = OLD_AGE,
-) -> DataFrame:
-    """Widowed women aged 65 or more with their living conditions, read from the stored person table.
-
-    The filter is on the three cluster columns, so the read skips nearly all of the table. The table is
-    loaded first if it is not there.
+    A version has the rows and the side outputs of its load. It also keeps the schema, options and
+    dictionaries that it was loaded with, so that a correction treats its rows as the load did.
     """
-    location = table_location(output_folder(spark, output), dataset, table)
-    persons = stored_person_table(Census(spark, folder), location).read()
-    chosen = (F.col("sexo") == sex) & (F.col("edad") >= min_age) & (F.col("p23_est_civil") == marital_status)
-    return persons.where(chosen).select(
-        *PERSONS.key, "edad", "ubicacion.comuna", "hogar.tipologia_hogar", "hogar.vivienda.p6_fuente_agua"
-    )
+
+    def __init__(self, spark: SparkSession, output: str, dataset: str, name: str):
+        catalog.qualified_name(dataset, name)
+        self.spark, self.dataset, self.name = spark, dataset, name
+        self._home = f"{output.rstrip('/')}/{dataset}"
+        self.history = History(spark, f"{self._home}/{name}")
+
+    def exists(self) -> bool:
+        return any(self.history.versions())
+
+    def read(self, number: int | None = None) -> DataFrame:
+        """The published rows of a version, by default the current one. Later versions do not change the frame."""
+        return self.stored(self.history.version(number), _PUBLISHED).drop(CODES, MISSING)
+
+    def stored(self, version: Version, parts: Sequence[str]) -> DataFrame:
+        """Some parts of a version's rows, with the columns that are not published."""
+        return self.spark.read.parquet(*map(version.path, row_folders(parts)))
+
+    def codebook(self, version: Version) -> Codebook:
+        return Census(self.spark, version.path(DICTIONARIES)).codebook
+
+    def write(self, draft: Version, rows: DataFrame) -> int:
+        """Write the parts of the rows that a draft does not take over, and count what is in their files."""
+        own = [part for part, folder in zip(PARTS, row_folders(PARTS)) if draft.parts[folder] == draft.number]
+        return write_routes(rows, f"{draft.folder}/{_ROWS}", PART, own).count()
+
+    def publish(self, draft: Version, written: int, expected: int) -> None:
+        """Make a draft the current version, if no person has been lost or doubled in it."""
+        if written != expected:
+            raise RuntimeError(f"{expected} persons were accepted but {written} stored")
+        self.history.commit(draft)
+        self.announce()
+
+    def announce(self) -> None:
+        """Point the name in the catalog at the current version, creating the dataset if it is absent."""
+        version = self.history.version()
+        folders = [version.path(folder) for folder in row_folders(_PUBLISHED)]
+        catalog.create_dataset(self.spark, self.dataset, self._home)
+        catalog.publish(self.spark, self.dataset, self.name, folders, schema_of(version).columns.names)
+
+    def expire(self, keep: int = 1) -> list[str]:
+        """Withdraw the replaced and unfinished versions, and return the folders that nothing needs any more."""
+        self.announce()
+        return self.history.expire(keep)
+
+
+def schema_of(version: Version) -> TargetSchema:
+    return TargetSchema.parse(version.settings["schema"])

@@ -13,7 +13,7 @@ from hearthroll.layout import HOUSEHOLDS, PERSONS
 from hearthroll.operators.codebook import description_of
 from hearthroll.operators.counts import value_counts
 from hearthroll.plans.homes import with_home
-from hearthroll.plans.load.person_table import CLUSTER_COLUMNS
+from hearthroll.plans.load.person_rows import CLUSTER_COLUMNS
 from hearthroll.sources.census import Census
 
 HOUSEHOLD_FIELDS = ("p12_tenencia_viv", "tipologia_hogar")

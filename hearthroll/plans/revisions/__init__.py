@@ -1,8 +1,9 @@
 """Applying corrections and late deliveries to stored tables, and telling what they change."""
 
 from hearthroll.plans.revisions.comparisons import dictionary_edition_impact, household_delivery_diff
-from hearthroll.plans.revisions.nested import dwelling_revisions_refresh, late_household_backfill
+from hearthroll.plans.revisions.nested import dwelling_revisions_refresh, late_household_backfill, person_table_catch_up
 from hearthroll.plans.revisions.persons import person_revision_history, person_revisions_merge
+from hearthroll.plans.revisions.version_diff import person_table_version_diff
 
 __all__ = [
     "dictionary_edition_impact",
@@ -11,4 +12,6 @@ __all__ = [
     "late_household_backfill",
     "person_revision_history",
     "person_revisions_merge",
+    "person_table_catch_up",
+    "person_table_version_diff",
 ]

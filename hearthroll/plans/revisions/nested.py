@@ -1,4 +1,8 @@
-"""Carrying corrections into the stored nested person table, where each parent is repeated in all its persons.
+"""Carrying corrections into the published person table, where each parent is repeated in all its persons.
+
+The table keeps the winning delivery of every key, and the codes behind every row. A correction merges a
+feed into those winners, puts them into the codes and decodes again, so only codes are ever shuffled. Feeds
+may therefore come in any order, in parts or again, and the table ends up the same.
 
 Given the output folder, ``dataset`` and ``table`` of a load, these jobs correct that load's table and publish
 the new version. A table that is not there is loaded first.
@@ -6,123 +10,203 @@ the new version. A table that is not there is loaded first.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthroll.functions.records import part_of, sections_of, split_record
-from hearthroll.layout import DWELLINGS, HOUSEHOLDS, PERSONS, TERRITORY
+from hearthroll.functions.records import part_of
+from hearthroll.layout import DWELLINGS, HOUSEHOLDS, LEVELS, PERSONS, REVISION_STAMP, TERRITORY, Level, column_type
 from hearthroll.operators import bounds
-from hearthroll.operators.codebook import Codebook
-from hearthroll.operators.joins import salted_join
+from hearthroll.operators.joins import narrowed_to, salted_join
+from hearthroll.operators.picks import latest_per_key
+from hearthroll.operators.skew import find_hot_keys
 from hearthroll.plans.homes import unit_records
-from hearthroll.plans.ingest.household_files import newest_households
-from hearthroll.plans.load.person_table import (
-    CLUSTER_COLUMNS,
-    published_dwelling,
-    published_home,
-    stored_person_table,
-    table_location,
+from hearthroll.plans.ingest.household_files import LINE_STAMP, newest_households
+from hearthroll.plans.load.job import delivered_census, loaded_table
+from hearthroll.plans.load.person_rows import (
+    CODES,
+    HOUSED,
+    PARTS,
+    UNHOUSED,
+    by_section,
+    carried,
+    nested_codes,
+    stored_rows,
 )
+from hearthroll.plans.load.person_table import PersonTable, row_folders, schema_of
+from hearthroll.plans.load.rejects import QUARANTINE
 from hearthroll.plans.revisions.feed import winning_revisions
-from hearthroll.session import materialize, output_folder
-from hearthroll.sinks import catalog
-from hearthroll.sinks.tables import StoredTable, clustered
-from hearthroll.sources.census import DWELLING_REVISIONS, HOUSEHOLD_LINES, Census
+from hearthroll.session import materialize, run_together
+from hearthroll.sinks.catalog import OWN_DATASET
+from hearthroll.sinks.files import write_parquet
+from hearthroll.sources.census import DWELLING_REVISIONS, HOUSEHOLD_LINES, PERSON_REVISIONS
 from hearthroll.sources.delimited import parse_lines
 
-
-def refresh_dwellings(table: StoredTable, feed: DataFrame, codebook: Codebook) -> DataFrame:
-    """Put the winning revision of each dwelling into all its persons, and return those with ``id_revision``.
-
-    ``feed`` is the whole feed so far: the table does not record which revision a dwelling has.
-    """
-    revised = F.when(~F.col("borrada"), F.struct(*DWELLINGS.values)).alias("vivienda")
-    patches = materialize(winning_revisions(feed, DWELLINGS).select(*DWELLINGS.key, "id_revision", revised))
-
-    def apply(rows: DataFrame) -> DataFrame:
-        rows, dwelling = published_dwelling(rows, codebook)
-        refreshed = F.col("hogar").withField("vivienda", dwelling)
-        return rows.withColumn("hogar", F.when(F.isnull("id_revision"), F.col("hogar")).otherwise(refreshed))
-
-    _rewrite(table, patches, DWELLINGS.key, apply)
-    return _patched_rows(table, patches.drop("vivienda"), DWELLINGS.key)
+_FEEDS = {DWELLINGS: DWELLING_REVISIONS, HOUSEHOLDS: HOUSEHOLD_LINES, PERSONS: PERSON_REVISIONS}
+_STAMPS = {DWELLINGS: REVISION_STAMP, HOUSEHOLDS: LINE_STAMP, PERSONS: REVISION_STAMP}
+_WINNERS = {level: f"entregas/{level.table}" for level in LEVELS}
+
+
+class Correction:
+    """A correction of the current version of a table. ``folder`` has the feeds and the census that was loaded."""
+
+    def __init__(self, table: PersonTable, folder: str):
+        self.table, self.version = table, table.history.version()
+        self.settings, self.schema = self.version.settings, schema_of(self.version)
+        self.census = delivered_census(table.spark, folder, self.settings["suffix"], self.settings["operation_type"])
+
+    def delivered(self, level: Level) -> DataFrame:
+        """The winner of each key in a level's feed, with its stamp, ``borrada`` and its values."""
+        feed = self.census.table(_FEEDS[level])
+        if level is HOUSEHOLDS:
+            return newest_households(parse_lines(feed, HOUSEHOLDS)).withColumn("borrada", F.lit(False))
+        return winning_revisions(feed, level)
+
+    def apply_feeds(self, *levels: Level) -> None:
+        self.apply({level: self.delivered(level) for level in levels})
+
+    def apply(self, deliveries: Mapping[Level, DataFrame], parts: Sequence[str] = PARTS) -> None:
+        """Publish a version with these deliveries, unless none beats what the table has.
+
+        ``parts`` are the parts of the rows that the deliveries can touch. The others are taken over unread.
+        """
+        spark = self.table.spark
+        news = dict(zip(deliveries, run_together(spark, *(partial(self._news, *item) for item in deliveries.items()))))
+        news = {level: rows for level, rows in news.items() if not rows.isEmpty()}
+        if not news:
+            self.table.announce()
+            return
+        draft = self.table.history.draft([*row_folders(parts), *map(_WINNERS.get, news)], self.settings, self.version)
+        winners = {level: self._held(level) for level in LEVELS if _WINNERS[level] in self.version.parts}
+        for level, rows in news.items():
+            if level in winners:
+                rows = latest_per_key(winners[level].unionByName(rows), level.key, _STAMPS[level])
+            winners[level] = write_parquet(rows, draft.path(_WINNERS[level]))
+
+        # A new row gets its parents from the census, so the winners of the levels above it apply once more.
+        stored = self.table.stored(self.version, parts).select(f"{CODES}.*")
+        codes = persons = self._with_persons(stored, winners[PERSONS]) if PERSONS in news else stored
+        if HOUSEHOLDS in winners and news.keys() & {PERSONS, HOUSEHOLDS}:
+            codes = _patched(codes, self._homes(winners[HOUSEHOLDS]), HOUSEHOLDS, stored)
+        if DWELLINGS in winners:
+            codes = _patched(codes, self._records(DWELLINGS, winners[DWELLINGS]), DWELLINGS, stored)
+        codes = codes.withColumn("vivienda", F.when(F.isnotnull("hogar"), F.col("vivienda")))
+
+        codebook = self.table.codebook(self.version)
+        rows = stored_rows(codes, persons, codebook, self.schema, self.settings["zero_is_missing"])
+        self.table.publish(draft, *run_together(spark, partial(self.table.write, draft, rows), persons.count))
+
+    def _held(self, level: Level) -> DataFrame:
+        return self.table.spark.read.parquet(self.version.path(_WINNERS[level]))
+
+    def _news(self, level: Level, delivered: DataFrame) -> DataFrame:
+        """The deliveries that are later than what the table has for their keys."""
+        if _WINNERS[level] in self.version.parts:
+            stamp = F.struct(*_STAMPS[level])
+            held = delivered.join(self._held(level).select(*level.key, stamp.alias("held")), list(level.key), "left")
+            delivered = held.where(F.isnull("held") | (stamp > F.col("held"))).drop("held")
+        return materialize(delivered)
+
+    def _records(self, level: Level, winners: DataFrame) -> DataFrame:
+        """The key, id and record of each winner. The record is null if a load would not have the unit."""
+        exists = ~F.col("borrada")
+        if self.settings["operation_type"] is not None:
+            exists &= F.col("tipo_operativo") == self.settings["operation_type"]
+        unknown = {name: F.lit(None).cast(column_type(name)) for name in level.further}
+        record = F.when(exists, F.struct(*carried(self.schema, level))).alias(level.record)
+        return winners.withColumns(unknown).select(*level.key, _STAMPS[level][-1], record)
+
+    def _with_persons(self, stored: DataFrame, winners: DataFrame) -> DataFrame:
+        saved = self._records(PERSONS, winners).where("persona IS NOT NULL").select(*PERSONS.key, "persona.*")
+        untouched = _joined(stored, winners.select(*PERSONS.key), PERSONS, "left_anti", stored)
+        return untouched.unionByName(materialize(nested_codes(self.census, self.schema, saved)))
+
+    def _homes(self, winners: DataFrame) -> DataFrame:
+        dwellings = unit_records(self.census, DWELLINGS, carried(self.schema, DWELLINGS), wanted=winners)
+        return materialize(salted_join(self._records(HOUSEHOLDS, winners), dwellings, DWELLINGS.key))
+
+
+def _joined(codes: DataFrame, patches: DataFrame, level: Level, how: str, stored: DataFrame) -> DataFrame:
+    """Patches are broadcast if they fit. Otherwise the keys that are hot in the ``stored`` rows are salted."""
+    if bounds.fits_broadcast(patches):
+        return codes.join(F.broadcast(patches), list(level.key), how)
+    return salted_join(codes, patches, level.key, how, hot=find_hot_keys(stored, level.key))
 
 
-def backfill_households(table: StoredTable, lines: DataFrame, census: Census) -> DataFrame:
-    """Give persons stored without a household the newest one among the raw lines, with its dwelling.
+def _patched(codes: DataFrame, patches: DataFrame, level: Level, stored: DataFrame) -> DataFrame:
+    """The rows with the values of their key's patch in place of their own, where there is one."""
+    values = patches.drop(*level.key).columns
+    joined = _joined(codes, patches.select(*level.key, F.struct(*values).alias("patch")), level, "left", stored)
+    replaced = {name: F.expr(f"IF(patch IS NULL, {name}, patch.{name})") for name in values}
+    return joined.withColumns(replaced).select(*codes.columns)
 
-    Returns the persons filled by this call, with the ``id_linea`` used and its territory codes. A stored
-    household is never replaced, so a second call changes nothing and returns no row.
-    """
-    homeless = table.read().where(F.isnull("hogar")).select(*HOUSEHOLDS.key).distinct()
-    late = newest_households(parse_lines(lines, HOUSEHOLDS)).join(homeless, list(HOUSEHOLDS.key), "left_semi")
-    late = materialize(late.select(*HOUSEHOLDS.key, "id_linea", F.struct(*HOUSEHOLDS.values).alias("_late")))
-    patches = materialize(salted_join(late, unit_records(census, DWELLINGS, DWELLINGS.values, late), DWELLINGS.key))
 
-    def apply(rows: DataFrame) -> DataFrame:
-        arrived = rows.withColumnRenamed("hogar", "_stored").withColumnRenamed("_late", "hogar")
-        arrived, household = published_home(arrived, census.codebook)
-        return arrived.withColumn("hogar", F.coalesce("_stored", household))
+def _corrected(table: PersonTable, part: str, by: str, record: str, *also) -> DataFrame:
+    """The persons of one part who have a delivery's id in ``by``, with the sections of the record that it replaced."""
+    rows = by_section(table.stored(table.history.version(), [part]).where(F.isnotnull(f"{CODES}.{by}")))
+    ids = (f"{CODES}.{name}" for name in (*PERSONS.key, by))
+    return rows.select(*ids, *also, *(name for name in rows.columns if name.startswith(f"{record}_")), CODES)
 
-    _rewrite(table, patches, HOUSEHOLDS.key, apply)
-    codes = part_of("_late", TERRITORY).alias("hogar_claves")
-    return _patched_rows(table, patches.select(*HOUSEHOLDS.key, "id_linea", codes), HOUSEHOLDS.key)
 
+def person_table_catch_up(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    *,
+    dataset: str = OWN_DATASET,
+    table: str = PERSONS.table,
+    feeds: str = "viviendas,hogares,personas",
+) -> DataFrame:
+    """Bring the published person table up to date with the ``feeds``, and return it spread out by topic.
 
-def _rewrite(
-    table: StoredTable, patches: DataFrame, key: Sequence[str], apply: Callable[[DataFrame], DataFrame]
-) -> None:
-    """Write the table's next version: ``apply`` on every row, with the row's patch joined to it if it has one.
-
-    Patches are raw codes of fixed width. If they fit a broadcast, the table streams through without a
-    shuffle and keeps its clustering; otherwise it is joined by shuffle and clustered again.
+    It then equals a fresh load in which each winning delivery is its key's only row. A deletion removes
+    its key, but not that key's children. The load's error outputs and report stay as they were.
     """
-    if patches.isEmpty():
-        return
-    stored = table.read()
-    if bounds.fits_broadcast(patches):
-        joined = stored.join(F.broadcast(patches), list(key), "left")
-    else:
-        joined = clustered(salted_join(stored, patches, key), CLUSTER_COLUMNS, PERSONS.key)
-    table.replace(apply(joined).select(*stored.columns))
-
-
-def _patched_rows(table: StoredTable, patches: DataFrame, key: Sequence[str]) -> DataFrame:
-    housed = table.read().where(F.isnotnull("hogar")).select(*PERSONS.key, "hogar")
-    return salted_join(housed, patches, key, "inner")
+    levels = {level.table: level for level in LEVELS}
+    if unknown := set(feeds.split(",")) - levels.keys():
+        raise ValueError(f"The feeds are {', '.join(levels)}, not {', '.join(sorted(unknown))}")
+    stored = loaded_table(spark, folder, output, dataset, table)
+    Correction(stored, folder).apply_feeds(*map(levels.get, feeds.split(",")))
+    return by_section(stored.read())
 
 
 def dwelling_revisions_refresh(
-    spark: SparkSession, folder: str, output: str | None = None, *, dataset: str = "", table: str = PERSONS.table
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    *,
+    dataset: str = OWN_DATASET,
+    table: str = PERSONS.table,
 ) -> DataFrame:
-    """Carry the dwelling corrections into the stored person table, and return the persons touched.
+    """Carry the dwelling corrections into the person table, and return the persons of census households touched.
 
     A deleted dwelling becomes null in its persons.
     """
-    census = Census(spark, folder)
-    stored = stored_person_table(census, table_location(output_folder(spark, output), dataset, table))
-    touched = refresh_dwellings(stored, census.table(DWELLING_REVISIONS), census.codebook)
-    if dataset:
-        catalog.publish(stored, dataset, table)
-    dwelling = split_record("hogar.vivienda", "vivienda", sections_of(DWELLINGS, located=True))
-    return touched.select(*PERSONS.key, "id_revision", *dwelling)
+    stored = loaded_table(spark, folder, output, dataset, table)
+    Correction(stored, folder).apply_feeds(DWELLINGS)
+    return _corrected(stored, HOUSED, "id_revision", DWELLINGS.record).drop(CODES)
 
 
 def late_household_backfill(
-    spark: SparkSession, folder: str, output: str | None = None, *, dataset: str = "", table: str = PERSONS.table
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    *,
+    dataset: str = OWN_DATASET,
+    table: str = PERSONS.table,
 ) -> DataFrame:
-    """Attach households that arrived late to the stored persons who had none, and return those persons."""
-    census = Census(spark, folder)
-    stored = stored_person_table(census, table_location(output_folder(spark, output), dataset, table))
-    filled = backfill_households(stored, census.table(HOUSEHOLD_LINES), census)
-    if dataset:
-        catalog.publish(stored, dataset, table)
-    return filled.select(
-        *PERSONS.key,
-        "id_linea",
-        "hogar_claves",
-        *split_record("hogar", "hogar", sections_of(HOUSEHOLDS)),
-        F.isnotnull("hogar.vivienda").alias("tiene_vivienda"),
-    )
+    """Attach households that the census lacks, and that arrived late, to their persons; return those persons.
+
+    Only the files of the persons who were loaded without a household are written again.
+    """
+    stored = loaded_table(spark, folder, output, dataset, table)
+    correction = Correction(stored, folder)
+    lines = materialize(correction.delivered(HOUSEHOLDS))
+    known = narrowed_to(correction.census.identified(HOUSEHOLDS), lines, HOUSEHOLDS.key).select(*HOUSEHOLDS.key)
+    correction.apply({HOUSEHOLDS: lines.join(known.distinct(), known.columns, "left_anti")}, (UNHOUSED, QUARANTINE))
+
+    places = part_of(f"{CODES}.hogar", TERRITORY).alias("hogar_claves")
+    filled = _corrected(stored, UNHOUSED, "id_linea", HOUSEHOLDS.record, places)
+    return filled.withColumn("tiene_vivienda", F.isnotnull(f"{CODES}.vivienda")).drop(CODES, "hogar_ubicacion")

@@ -163,6 +163,14 @@ described_persons AS (
     SELECT * FROM person_texts
     WHERE place IS NOT NULL AND id_vivienda IS NOT NULL AND id_hogar IS NOT NULL AND id_persona IS NOT NULL
 ),
+revised_persons AS (
+    FROM described_persons ANTI JOIN person_winners USING (id_vivienda, id_hogar, id_persona)
+    UNION ALL FROM person_texts SEMI JOIN person_winners USING (id_revision) WHERE accion <> 'baja'
+),
+revised_dwellings AS (
+    FROM first_dwelling ANTI JOIN dwelling_winners USING (id_vivienda)
+    UNION ALL FROM dwelling_parts WHERE accion <> 'baja'
+),
 raw_dwelling_parts AS (
     SELECT id_vivienda, place, struct_pack(region, provincia, comuna) AS claves,
            struct_pack(tipo_operativo, p2_tipo_vivienda, p3a_estado_ocupacion, p3b_estado_ocupacion) AS general,

@@ -1,11 +1,16 @@
-"""Making a stored table known to SQL users under a dataset and a name."""
+"""Making stored rows known to SQL users under a dataset and a name."""
 
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
+
+from pyspark.sql import SparkSession
 
 from hearthroll import storage
-from hearthroll.sinks.tables import StoredTable
+
+# The dataset of tables whose caller names none, so that a trial never displaces a table in use.
+OWN_DATASET = "hearthroll"
 
 
 def qualified_name(dataset: str, table: str) -> str:
@@ -15,26 +20,25 @@ def qualified_name(dataset: str, table: str) -> str:
     return f"`{dataset}`.`{table}`"
 
 
-def publish(stored: StoredTable, dataset: str, table: str) -> None:
-    """Point ``dataset.table`` at the last full write of ``stored``, creating both names if absent.
+def create_dataset(spark: SparkSession, dataset: str, home: str) -> None:
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(dataset)} LOCATION {location(spark, home)}")
+
+
+def publish(spark: SparkSession, dataset: str, table: str, folders: Sequence[str], columns: Sequence[str]) -> None:
+    """Make ``dataset.table`` show the given columns of some Parquet folders.
 
-    Moving the location is a single catalog update, so a reader gets the old rows or the new ones.
+    The name is a view, so its rows and its columns change together, in a single update of the catalog.
     """
-    spark, name = stored.spark, qualified_name(dataset, table)
-    folder = storage.qualified(spark, stored.live_folders()[0])
-    schema = stored.read_folders([folder]).schema
-
-    home = storage.qualified(spark, stored.location).rpartition("/")[0]
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{dataset}` LOCATION {_quoted(home)}")
-    if not spark.catalog.tableExists(name):
-        spark.catalog.createTable(name, path=folder, source="parquet", schema=schema)
-        return
-    if spark.table(name).schema.simpleString() != schema.simpleString():
-        raise ValueError(f"{name} exists with other columns; drop it or load under another name")
-    spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(folder)}")
-    spark.catalog.refreshTable(name)
-
-
-def _quoted(text: str) -> str:
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    chosen = ", ".join(map(_identifier, columns))
+    parts = (f"SELECT {chosen} FROM parquet.{_identifier(storage.qualified(spark, folder))}" for folder in folders)
+    spark.sql(f"CREATE OR REPLACE VIEW {qualified_name(dataset, table)} AS {' UNION ALL '.join(parts)}")
+
+
+def location(spark: SparkSession, folder: str) -> str:
+    """A folder's full address as an SQL string."""
+    escaped = storage.qualified(spark, folder).replace("\\", "\\\\").replace("'", "\\'")
     return f"'{escaped}'"
+
+
+def _identifier(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"

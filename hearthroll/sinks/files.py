@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from hearthroll import storage
-from hearthroll.layout import UNIQUE_KEYS, Level
+from hearthroll.layout import Level
+from hearthroll.sources.census import Census
+from hearthroll.sources.unique_keys import mark_unique
 
 
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
@@ -19,10 +21,16 @@ def write_units(units: DataFrame, level: Level, folder: str) -> DataFrame:
     """Write one row per key of a level as a table of an input folder, marked as free of repeats."""
     path = f"{folder}/{level.table}.parquet"
     written = write_parquet(units, path)
-    storage.touch(units.sparkSession, f"{path}/{UNIQUE_KEYS}")
+    mark_unique(units.sparkSession, path)
     return written
 
 
+def write_dictionaries(census: Census, folder: str) -> None:
+    """Copy the dictionaries that a census has, so that tables written to ``folder`` can be decoded there."""
+    for name in census.dictionaries():
+        write_parquet(census.table(name), f"{folder}/{name}.parquet")
+
+
 def write_json_lines(rows: DataFrame, path: str) -> DataFrame:
     """One UTF-8 JSON object per row, with nulls spelt out so that every line has every field."""
     rows.write.mode("overwrite").json(path, encoding="UTF-8", ignoreNullFields=False)
@@ -39,5 +47,5 @@ def write_routes(rows: DataFrame, path: str, column: str, routes: Sequence[str])
     written = storage.subfolders(spark, path)
     for route in routes:
         if f"{column}={route}" not in written:
-            rows.drop(column).limit(0).write.parquet(f"{path}/{column}={route}")
+            spark.createDataFrame([], rows.drop(column).schema).limit(0).write.parquet(f"{path}/{column}={route}")
     return spark.read.schema(rows.schema).parquet(path)

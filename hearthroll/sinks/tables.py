@@ -1,4 +1,4 @@
-"""Parquet tables that a stopped job cannot leave half-written.
+"""Parquet tables that grow in batches and that a stopped job cannot leave half-written.
 
 Every write goes to a new numbered folder and counts only once Spark has put its ``_SUCCESS`` marker
 there. Nothing is ever changed or deleted, so a job can read a table while it writes the next version.
@@ -8,45 +8,69 @@ A table has one writer at a time.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthroll import storage
-from hearthroll.operators.groups import union_all
+from hearthroll.operators import bounds
 from hearthroll.operators.picks import latest_per_key
 
-_WRITE = re.compile(r"(?P<number>[0-9]{10})-(?P<kind>full|added)(?:-batch-[0-9]+)?\Z")
+# So many folders of one tier are merged into a folder of the next.
+FAN_IN = 8
+_NAME = re.compile(r"(\d{10})-(full|added|tier(\d+)-from(\d+))(?:-batch-(\d+))?", re.ASCII)
 
 
-def clustered(rows: DataFrame, columns: Sequence[str], tie_breakers: Sequence[str] = ()) -> DataFrame:
-    """Lay rows out in ranges of ``columns``, so that a filter on them can skip most of the files.
+class _Write(NamedTuple):
+    """A folder. It stands for the writes from number ``first`` on, and a full one for all before it."""
 
-    The tie-breakers, and last the input partition, let a frequent value span many tasks.
-    """
-    return rows.repartitionByRange(*columns, *tie_breakers, F.spark_partition_id()).sortWithinPartitions(*columns)
+    name: str
+    number: int
+    first: int
+    tier: int
+    batch: int | None
+
+    @classmethod
+    def parse(cls, name: str) -> _Write:
+        number, kind, tier, first, batch = _NAME.fullmatch(name).groups()
+        first = -1 if kind == "full" else int(first or number)
+        return cls(name, int(number), first, int(tier or 0), batch and int(batch))
 
 
 class StoredTable:
     """A table that is its last full write plus the rows added since.
 
-    A write may carry the number of a streaming ``batch``. It is skipped if that batch has been written
-    already, which makes a batch that is replayed after a stop take effect exactly once.
+    Added folders are merged in tiers, as the digits of a counter carry. So the number of live folders, and
+    of times that a row is rewritten, grows with the logarithm of the batches. ``merge`` orders or reduces
+    the rows of the folders being merged.
+
+    A write may carry the number of a streaming ``batch``. Those ascend, so a write is skipped if its number
+    has been reached already, which makes a batch that is replayed after a stop take effect exactly once.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, merge: Callable[[DataFrame], DataFrame] | None = None):
         self.spark = spark
         self.location = location.rstrip("/")
+        self._merge = merge or (lambda rows: rows.hint("rebalance"))
         self._schema = None
+        # Once this object has written it is the table's one writer, and need not list the folders again.
+        self._written: list[_Write] = []
 
     def exists(self) -> bool:
-        return any(map(self._finished, reversed(self._folders())))
+        return bool(self._live())
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> None:
-        self._write(rows, "full", batch)
+        if not self.has_batch(batch):
+            self._write(rows, "full", batch)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
+        if self.has_batch(batch):
+            return
+        while full_tier := self._full_tier():
+            merged = self._merge(self.read_folders(self._paths(full_tier)))
+            self._write(merged, f"tier{full_tier[0].tier + 1}-from{full_tier[0].first}", None)
         self._write(rows, "added", batch)
 
     def read(self) -> DataFrame:
@@ -56,63 +80,68 @@ class StoredTable:
             raise FileNotFoundError(f"{self.location} holds no finished write")
         return self.read_folders(folders)
 
-    def read_batch(self, batch: int) -> DataFrame:
-        """The rows that one streaming batch wrote."""
-        return self.read_folders([self._batch_folder(batch)])
+    def read_last(self) -> DataFrame:
+        """The rows of the last batch. A folder is merged only when the next one is appended."""
+        return self.read_folders(self.live_folders()[-1:])
 
     def read_folders(self, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
         return reader.parquet(*folders)
 
-    def has_batch(self, batch: int) -> bool:
-        return self._batch_folder(batch) is not None
+    def has_batch(self, batch: int | None) -> bool:
+        return batch is not None and any(write.batch is not None and write.batch >= batch for write in self._live())
 
     def live_folders(self) -> list[str]:
         """The folders that make up the table, oldest first. All others may be cleaned away."""
-        live = []
-        for folder in filter(self._finished, reversed(self._folders())):
-            live.append(folder)
-            if _WRITE.search(folder)["kind"] == "full":
-                break
-        return live[::-1]
+        return self._paths(self._live())
+
+    def _paths(self, writes: Sequence[_Write]) -> list[str]:
+        return [f"{self.location}/{write.name}" for write in writes]
+
+    def _full_tier(self) -> list[_Write]:
+        last = [write for write in self._live() if write.first >= 0][-FAN_IN:]
+        return last if len(last) == FAN_IN and last[0].tier == last[-1].tier else []
 
     def _write(self, rows: DataFrame, kind: str, batch: int | None) -> None:
-        if batch is not None and self.has_batch(batch):
-            return
-        folders = self._folders()
-        number = int(_WRITE.search(folders[-1])["number"]) + 1 if folders else 0
-        tag = "" if batch is None else f"-batch-{batch}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.location}/{number:010d}-{kind}{tag}")
+        live = self._live()
+        number = max((write.number for write in self._written or self._listed()), default=-1) + 1
+        batch = live[-1].batch if batch is None and live else batch
+        new = _Write.parse(f"{number:010d}-{kind}" + ("" if batch is None else f"-batch-{batch}"))
+        # A failed write leaves a folder behind, which only a fresh listing shows.
+        self._written = []
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(*self._paths([new]))
+        self._written = [*(write for write in live if write.number < new.first), new]
         self._schema = rows.schema
 
-    def _folders(self) -> list[str]:
-        names = storage.subfolders(self.spark, self.location)
-        return [f"{self.location}/{name}" for name in names if _WRITE.fullmatch(name)]
-
-    def _finished(self, folder: str) -> bool:
-        return storage.exists(self.spark, f"{folder}/_SUCCESS")
+    def _listed(self) -> list[_Write]:
+        return [_Write.parse(name) for name in storage.subfolders(self.spark, self.location) if _NAME.fullmatch(name)]
 
-    def _batch_folder(self, batch: int) -> str | None:
-        attempts = (folder for folder in self._folders() if folder.endswith(f"-batch-{batch}"))
-        return next(filter(self._finished, attempts), None)
+    def _live(self) -> list[_Write]:
+        if self._written:
+            return self._written
+        live: list[_Write] = []
+        for write in reversed(self._listed()):
+            superseded = live and (live[0].first < 0 or write.number >= live[0].first)
+            if not superseded and storage.exists(self.spark, f"{self.location}/{write.name}/_SUCCESS"):
+                live.insert(0, write)
+        return live
 
 
 class KeyedTable:
     """A stored table with one row per key: the one with the greatest ``stamp``.
 
     An upsert writes only the changes, and reading settles them against the stored rows. So its cost
-    follows the feed and not the table, and changes may come twice or in any order. After
-    ``max_pending`` upserts they are folded into a new full write, which keeps reading cheap.
+    follows the feed and not the table, and changes may come twice or in any order. Once they outgrow a
+    broadcast and ``fold_share`` of the table, they are folded into a new full write.
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, key: Sequence[str], stamp: Sequence[str], max_pending: int = 20
+        self, spark: SparkSession, location: str, key: Sequence[str], stamp: Sequence[str], fold_share: float = 0.1
     ):
-        self.store = StoredTable(spark, location)
         self.key = list(key)
         self.stamp = list(stamp)
-        self.max_pending = max_pending
+        self.fold_share = fold_share
+        self.store = StoredTable(spark, location, self._latest)
 
     def upsert(self, changes: DataFrame, batch: int | None = None) -> None:
         """Insert or replace by key. ``changes`` has the table's columns and one row per key."""
@@ -120,16 +149,34 @@ class KeyedTable:
             self.store.replace(changes, batch)
             return
         self.store.append(changes, batch)
-        if len(self.store.live_folders()) > self.max_pending:
-            self.store.replace(self.read())
+        if sides := self._stored_and_pending():
+            stored, pending = sides
+            if not bounds.fits_broadcast(pending) and pending.count() > self.fold_share * stored.count():
+                self.store.replace(self.read())
 
     def read(self) -> DataFrame:
+        """While the changes fit a broadcast the stored rows are not shuffled, and beyond that only once."""
+        sides = self._stored_and_pending()
+        if not sides:
+            return self.store.read()
+        stored, pending = sides
+        record = F.struct(*self.stamp, *stored.drop(*self.key, *self.stamp).columns)
+        old = stored.select(*self.key, record.alias("_old"))
+        new = self._latest(pending).select(*self.key, record.alias("_new"))
+        if bounds.fits_broadcast(pending):
+            known = stored.select(*self.key).join(F.broadcast(pending.select(*self.key)), self.key, "left_semi")
+            added = new.join(F.broadcast(known), self.key, "left_anti")
+            both = old.join(F.broadcast(new), self.key, "left").unionByName(added, allowMissingColumns=True)
+        else:
+            both = old.join(new, self.key, "full")
+        latest = both.withColumn("_latest", F.greatest("_old", "_new"))
+        return latest.select(*(name if name in self.key else f"_latest.{name}" for name in stored.columns))
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self.key, self.stamp)
+
+    def _stored_and_pending(self) -> tuple[DataFrame, DataFrame] | None:
         folders = self.store.live_folders()
         if len(folders) <= 1:
-            return self.store.read()
-        stored, changes = self.store.read_folders(folders[:1]), self.store.read_folders(folders[1:])
-        # Only the changed keys go through the aggregation; while they are few, Spark broadcasts them.
-        changed = changes.select(*self.key).distinct()
-        contested = union_all([changes, stored.join(changed, self.key, "left_semi")])
-        untouched = stored.join(changed, self.key, "left_anti")
-        return latest_per_key(contested, self.key, self.stamp).unionByName(untouched).select(*stored.columns)
+            return None
+        return self.store.read_folders(folders[:1]), self.store.read_folders(folders[1:])

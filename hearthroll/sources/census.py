@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from hearthroll import storage
 from hearthroll.functions.keys import has_ids
-from hearthroll.layout import DWELLINGS, LEVELS, PERSONS, UNIQUE_KEYS, Level, column_type, schema_of
+from hearthroll.layout import DWELLINGS, LEVELS, PERSONS, Level, column_type, schema_of
 from hearthroll.operators.codebook import Codebook
 from hearthroll.operators.joins import narrowed_to
 from hearthroll.operators.lookup import Dictionary
 from hearthroll.operators.picks import least_per_key
 from hearthroll.operators.skew import HotKeys, find_hot_keys
+from hearthroll.sources.unique_keys import is_marked_unique
+
+# The session setting that gives every job the suffix of its microdata files.
+SUFFIX_SETTING = "spark.hearthroll.suffix"
 
 CODES = "codigos_otros"
 TERRITORIES = "codigos_territoriales"
@@ -41,13 +46,25 @@ SCHEMAS = {
 CSV_SEPARATORS = {CODES: ";", TERRITORIES: ",", PLACES: ","}
 
 
+@contextmanager
+def microdata_suffix(spark: SparkSession, suffix: str) -> Iterator[None]:
+    """Have the jobs started inside read ``personas<suffix>.parquet`` and so on. An empty suffix changes nothing."""
+    before = spark.conf.get(SUFFIX_SETTING, "")
+    spark.conf.set(SUFFIX_SETTING, suffix or before)
+    try:
+        yield
+    finally:
+        spark.conf.set(SUFFIX_SETTING, before)
+
+
 class Census:
     """Reads the tables of one input folder by their declared columns.
 
     A table is the Parquet file or folder ``<name>.parquet``. For a dictionary, ``<name>.csv`` is read
     if there is one.
 
-    ``suffix`` follows the names of the three microdata files, as in ``personas_2012.parquet``.
+    ``suffix`` follows the names of the three microdata files, as in ``personas_2012.parquet``; it
+    defaults to the session's ``SUFFIX_SETTING``.
     ``keep`` is a condition on raw codes that all three are filtered by, in the scan. With ``verify``,
     they are checked for their main columns and cast to the declared types, at the price of reading a
     file footer each; without it they are trusted to be as declared. ``frames`` stand in for the files of
@@ -66,7 +83,7 @@ class Census:
     ):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        self._suffix = suffix
+        self.suffix = suffix or spark.conf.get(SUFFIX_SETTING, "")
         self._keep = keep
         self._verify = verify
         self._frames = frames or {}
@@ -83,6 +100,12 @@ class Census:
             return reader.csv(csv, sep=CSV_SEPARATORS[name], header=True, escape='"', mode="FAILFAST")
         return reader.parquet(f"{self.folder}/{name}.parquet")
 
+    def dictionaries(self) -> list[str]:
+        """The names of the dictionaries that are there."""
+        files = storage.files(self.spark, self.folder, "codigos_*")
+        present = {*self._frames, *(name.removesuffix(".csv").removesuffix(".parquet") for name in files)}
+        return [name for name in CSV_SEPARATORS if name in present]
+
     def rows(self, level: Level) -> DataFrame:
         """Every row of a level as delivered, with repeats and null ids."""
         if level not in self._rows:
@@ -109,7 +132,7 @@ class Census:
         rows, columns = self.identified(level), columns or level.values
         if wanted is not None:
             rows = narrowed_to(rows, wanted, level.key)
-        if level.table not in self._frames and storage.exists(self.spark, f"{self._path(level)}/{UNIQUE_KEYS}"):
+        if level.table not in self._frames and is_marked_unique(self.spark, self._path(level)):
             return rows.select(*level.key, *columns)
         return least_per_key(rows, level.key, columns)
 
@@ -130,7 +153,7 @@ class Census:
         return Dictionary(self.table(PLACES).selectExpr("'lugar'", "codigo", "territorio"))
 
     def _path(self, level: Level) -> str:
-        return f"{self.folder}/{level.table}{self._suffix}.parquet"
+        return f"{self.folder}/{level.table}{self.suffix}.parquet"
 
 
 def _as_declared(rows: DataFrame, level: Level, source: str) -> DataFrame:

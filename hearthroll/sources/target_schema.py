@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from hearthroll import storage
+
 _TYPES = {
     "INTEGER": T.LongType(),
     "STRING": T.StringType(),
@@ -30,28 +33,48 @@ class TargetSchema:
 
     columns: T.StructType
     required: tuple[str, ...]
+    text: str
 
     @classmethod
     def parse(cls, text: str) -> TargetSchema:
         document = json.loads(text)
         fields = document["fields"] if isinstance(document, dict) else document
         required = tuple(field["name"] for field in fields if field.get("mode") == "REQUIRED")
-        return cls(_struct(fields, modes=("NULLABLE", "REQUIRED")), required)
+        return cls(_struct(fields, modes=("NULLABLE", "REQUIRED")), required, text)
 
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> TargetSchema:
         """Read the JSON file from any store that Spark can reach."""
-        return cls.parse(spark.read.text(path, wholetext=True).first()["value"])
-
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """The rows with exactly the declared fields, in order and of the declared types.
+        return cls.parse(storage.read_text(spark, path))
 
-        A declared field that the rows lack is an error here; Spark alone would fill it with nulls.
+    @classmethod
+    def find(cls, spark: SparkSession, folder: str) -> TargetSchema | None:
+        """The schema delivered in a folder, as its one file whose name ends in ``schema.json``."""
+        names = sorted(storage.files(spark, folder, "*schema.json"))
+        if len(names) > 1:
+            raise ValueError(f"{folder} has several target schemas: {', '.join(names)}")
+        return cls.read(spark, f"{folder}/{names[0]}") if names else None
+
+    def declares(self, path: str) -> bool:
+        """Whether there is such a field, which may be nested, as in ``hogar.area``."""
+        return path in _paths(self.columns)
+
+    def conform(self, rows: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+        """The rows with the declared fields, in order and of the declared types, and after them those in ``also``.
+
+        A declared field that the rows lack is an error here; Spark alone would fill it with nulls. So is a
+        type that cannot hold the field's values, such as a number for a description.
         """
         present = set(_paths(rows.schema))
         if missing := [path for path in _paths(self.columns) if path not in present]:
             raise ValueError(f"The target schema declares fields that the rows lack: {', '.join(missing)}")
-        return rows if rows.schema.simpleString() == self.columns.simpleString() else rows.to(self.columns)
+        wanted = T.StructType([*self.columns, *(rows.schema[name] for name in also)])
+        if rows.schema.simpleString() == wanted.simpleString():
+            return rows
+        try:
+            return rows.to(wanted)
+        except AnalysisException as error:
+            raise ValueError(f"The rows do not fit the target schema: {error.getMessage()}") from None
 
 
 def _struct(fields: list[dict], modes: tuple[str, ...]) -> T.StructType:

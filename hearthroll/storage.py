@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -27,6 +29,29 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small UTF-8 file."""
+    file_system, path = _open(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Write a small UTF-8 file that is not there yet."""
+    file_system, path = _open(spark, location)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(text.encode())
+
+
+def files(spark: SparkSession, location: str, pattern: str) -> dict[str, int]:
+    """The sizes of the entries directly under ``location`` that match a glob pattern, by name."""
+    file_system, path = _open(spark, location)
+    if not file_system.exists(path):
+        return {}
+    entries = file_system.listStatus(path, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+    return {entry.getPath().getName(): entry.getLen() for entry in entries}
+
+
 def subfolders(spark: SparkSession, location: str) -> list[str]:
     """Sorted names of the folders directly under ``location``; none if it does not exist."""
     file_system, path = _open(spark, location)

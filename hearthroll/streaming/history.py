@@ -8,12 +8,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthroll.operators.clustering import clustered
 from hearthroll.sinks.tables import StoredTable
 
 
+def ordered_table(spark: SparkSession, location: str, column: str) -> StoredTable:
+    """A table whose merged folders are laid out in ranges of ``column``."""
+    return StoredTable(spark, location, lambda rows: clustered(rows, [column]))
+
+
 def stored_near(table: StoredTable, batch: DataFrame, column: str, margin: int = 0) -> DataFrame:
     """The stored rows whose integer ``column`` lies within ``margin`` of the batch's range."""
     first, last = batch.agg(F.min(column) - margin, F.max(column) + margin).first()

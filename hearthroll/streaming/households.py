@@ -10,13 +10,13 @@ from hearthroll.functions.records import sections_of, split_record
 from hearthroll.layout import DWELLINGS, HOUSEHOLDS
 from hearthroll.operators.joins import salted_join
 from hearthroll.operators.skew import find_hot_keys
-from hearthroll.plans.homes import unit_records
 from hearthroll.plans.ingest.household_files import LINE_STAMP, accepted_lines, newest_households, refused_lines
 from hearthroll.plans.load.rejects import QUARANTINE
 from hearthroll.session import output_folder, run_together
 from hearthroll.sinks.tables import KeyedTable, StoredTable
 from hearthroll.sources.census import HOUSEHOLD_LINES, Census
 from hearthroll.sources.delimited import parse_lines
+from hearthroll.streaming.lookup import UnitLookup
 from hearthroll.streaming.runner import Pace, read_feed, run_stream
 
 
@@ -30,12 +30,12 @@ def stream_household_upsert(
     census, output = Census(spark, folder), output_folder(spark, output)
     table = KeyedTable(spark, f"{output}/hogares_vigentes", HOUSEHOLDS.key, LINE_STAMP)
     quarantine = StoredTable(spark, f"{output}/{QUARANTINE}/hogares_vigentes")
+    dwellings = UnitLookup(census, DWELLINGS, DWELLINGS.values, f"{table.store.location}/consulta")
 
     def upsert(parsed: DataFrame, number: int) -> None:
         lines = accepted_lines(parsed)
-        dwellings = unit_records(census, DWELLINGS, DWELLINGS.values, wanted=lines)
         hot = find_hot_keys(lines, DWELLINGS.key)
-        table.upsert(salted_join(newest_households(parsed), dwellings, DWELLINGS.key, hot=hot), number)
+        table.upsert(salted_join(newest_households(parsed), dwellings.records(lines), DWELLINGS.key, hot=hot), number)
 
     def store(parsed: DataFrame, number: int) -> None:
         run_together(spark, partial(upsert, parsed, number), partial(quarantine.append, refused_lines(parsed), number))

@@ -9,6 +9,7 @@ from hearthroll.functions.numbers import floor_div
 from hearthroll.plans.revisions.feed import is_deletion
 from hearthroll.session import output_folder
 from hearthroll.sinks.tables import StoredTable
+from hearthroll.streaming.history import ordered_table, unseen
 from hearthroll.streaming.runner import MICROS_PER_SECOND, REVISION_KEY, Pace, read_both_feeds, run_stream
 
 _DAY = 24 * 3600 * MICROS_PER_SECOND
@@ -18,25 +19,32 @@ def stream_daily_intake(spark: SparkSession, folder: str, output: str | None = N
     """Revisions, deletions and lateness per feed, UTC day of issue and region, kept in a table; return the table.
 
     A revision is late if it arrives more than 24 hours after it was issued; it corrects the row of its own
-    day. The table has a row per feed, day and region, so each batch writes it whole. The stream's state
-    holds those rows and one small key per revision.
+    day. The stream has no state. Each batch logs the revisions that the log lacks and adds those to the
+    totals. Both writes carry the batch's number, so a stop between them counts nothing twice.
     """
     output = output_folder(spark, output)
-    revisions = read_both_feeds(spark, folder, pace, "emitida", "recibida", "accion", "region")
+    counted = ordered_table(spark, f"{output}/revisiones_contadas", "id_revision")
+    totals = StoredTable(spark, f"{output}/ingreso_diario")
+
+    def store(batch: DataFrame, number: int) -> None:
+        counted.append(unseen(batch, counted, REVISION_KEY, "id_revision"), number)
+        rows = counted.read_last().drop("id_revision")
+        days = (totals.read().unionByName(rows) if totals.exists() else rows).groupBy("fuente", "dia", "region").agg(
+            *(F.sum(name).alias(name) for name in ("revisiones", "bajas", "tardias")),
+            F.max("demora_maxima").alias("demora_maxima"),
+        )
+        totals.replace(days, number)
+
     issued = F.unix_micros("emitida")
     delay = F.unix_micros("recibida") - issued
-    day = F.date_from_unix_date(floor_div(issued, _DAY).cast("int"))
-    days = revisions.dropDuplicates(list(REVISION_KEY)).groupBy("fuente", day.alias("dia"), "region").agg(
-        F.count("*").alias("revisiones"),
-        F.count_if(is_deletion()).alias("bajas"),
-        F.count_if(delay > _DAY).alias("tardias"),
-        floor_div(F.max(delay), MICROS_PER_SECOND).alias("demora_maxima"),
+    revisions = read_both_feeds(spark, folder, pace, "emitida", "recibida", "accion", "region").select(
+        *REVISION_KEY,
+        F.date_from_unix_date(floor_div(issued, _DAY).cast("int")).alias("dia"),
+        "region",
+        F.lit(1).alias("revisiones"),
+        is_deletion().cast("int").alias("bajas"),
+        (delay > _DAY).cast("int").alias("tardias"),
+        floor_div(delay, MICROS_PER_SECOND).alias("demora_maxima"),
     )
-
-    table = StoredTable(spark, f"{output}/ingreso_diario")
-
-    def store(totals: DataFrame, number: int) -> None:
-        table.replace(totals.coalesce(1), number)
-
-    run_stream(days, store, table, pace, "complete")
-    return table.read()
+    run_stream(revisions, store, totals, pace)
+    return totals.read()

@@ -13,14 +13,14 @@ from hearthroll.layout import HOUSEHOLDS, PERSONS
 from hearthroll.operators.codebook import description_of
 from hearthroll.operators.joins import salted_join
 from hearthroll.operators.skew import find_hot_keys
-from hearthroll.plans.homes import unit_records
-from hearthroll.plans.load.person_table import published_person
+from hearthroll.plans.load.person_rows import published_person
 from hearthroll.plans.load.rejects import QUARANTINE
 from hearthroll.plans.revisions.feed import is_deletion
 from hearthroll.session import output_folder, run_together
 from hearthroll.sinks.tables import StoredTable
 from hearthroll.sources.census import PERSON_REVISIONS, Census
-from hearthroll.streaming.history import unseen
+from hearthroll.streaming.history import ordered_table, unseen
+from hearthroll.streaming.lookup import UnitLookup
 from hearthroll.streaming.runner import Pace, read_feed, run_stream
 
 
@@ -30,14 +30,15 @@ def stream_person_decode(spark: SparkSession, folder: str, output: str | None =
     Revisions with a null id go to a quarantine, and deletions are passed over.
     """
     census, output = Census(spark, folder), output_folder(spark, output)
-    table = StoredTable(spark, f"{output}/revisiones_decodificadas")
-    quarantine = StoredTable(spark, f"{output}/{QUARANTINE}/{PERSON_REVISIONS}")
+    table = ordered_table(spark, f"{output}/revisiones_decodificadas", "id_revision")
+    quarantine = ordered_table(spark, f"{output}/{QUARANTINE}/{PERSON_REVISIONS}", "id_revision")
+    households = UnitLookup(census, HOUSEHOLDS, ["tipologia_hogar"], f"{table.location}/consulta")
     identified = has_ids(PERSONS.key)
 
     def append(batch: DataFrame, number: int) -> None:
         saved = batch.where(identified & ~is_deletion()).select("id_revision", "emitida", *PERSONS.columns)
-        households = unit_records(census, HOUSEHOLDS, ["tipologia_hogar"], wanted=saved)
-        housed = salted_join(_new(saved, table), households, HOUSEHOLDS.key, hot=find_hot_keys(saved, HOUSEHOLDS.key))
+        hot = find_hot_keys(saved, HOUSEHOLDS.key)
+        housed = salted_join(_new(saved, table), households.records(saved), HOUSEHOLDS.key, hot=hot)
         table.append(_decoded(housed, census), number)
 
     def reject(batch: DataFrame, number: int) -> None:

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from hearthroll.functions.keys import has_ids
 from hearthroll.layout import PERSONS, REVISION_STAMP
 from hearthroll.operators.joins import narrowed_to
-from hearthroll.plans.homes import unit_records
+from hearthroll.operators.picks import latest_per_key
 from hearthroll.plans.revisions.feed import winning_revisions
 from hearthroll.session import output_folder
 from hearthroll.sinks.tables import StoredTable
 from hearthroll.sources.census import PERSON_REVISIONS, Census
+from hearthroll.streaming.lookup import UnitLookup
 from hearthroll.streaming.runner import Pace, read_feed, run_stream
 
 _COUNTS = ("inicial", "entradas", "salidas")
@@ -24,19 +25,20 @@ def stream_commune_population(
     """Each commune's persons at the census and now, and how many came and left, kept in a table; return the table.
 
     The census is counted once. Each batch then logs the persons that it moves and adds their effect to the
-    counts. Both writes carry the batch's number, so a stop between them applies nothing twice.
+    counts. Both writes carry the batch's number, so a stop between them applies nothing twice. As the log's
+    folders are merged, only each person's last move stays.
     """
     census, output = Census(spark, folder), output_folder(spark, output)
     counts = StoredTable(spark, f"{output}/poblacion_comunal")
-    moves = StoredTable(spark, f"{output}/traslados")
+    moves = StoredTable(spark, f"{output}/traslados", lambda rows: latest_per_key(rows, PERSONS.key, ["stamp"]))
+    residents = UnitLookup(census, PERSONS, ["comuna"], f"{counts.location}/consulta")
     if not counts.exists():
-        residents = census.units(PERSONS, "comuna")
-        counts.replace(_totals(residents.selectExpr("comuna", "1 AS inicial", "0 AS entradas", "0 AS salidas")))
+        counts.replace(_totals(residents.units.selectExpr("comuna", "1 AS inicial", "0 AS entradas", "0 AS salidas")))
 
     def store(batch: DataFrame, number: int) -> None:
         if not moves.has_batch(number):
-            moves.append(_moves(batch, moves, census), number)
-        counts.replace(_totals(counts.read().drop("actual").unionByName(_effects(moves.read_batch(number)))), number)
+            moves.append(_moves(batch, moves, residents), number)
+        counts.replace(_totals(counts.read().drop("actual").unionByName(_effects(moves.read_last()))), number)
 
     feed = read_feed(spark, folder, PERSON_REVISIONS, pace).where(has_ids(PERSONS.key))
     revisions = feed.select(*PERSONS.key, *REVISION_STAMP, "accion", "comuna")
@@ -44,7 +46,7 @@ def stream_commune_population(
     return counts.read()
 
 
-def _moves(batch: DataFrame, log: StoredTable, census: Census) -> DataFrame:
+def _moves(batch: DataFrame, log: StoredTable, residents: UnitLookup) -> DataFrame:
     """The batch's revisions that beat all earlier ones, each with three places of its person.
 
     ``origin`` is where the census had them, ``before`` where they were until now and ``after`` where they
@@ -54,7 +56,7 @@ def _moves(batch: DataFrame, log: StoredTable, census: Census) -> DataFrame:
     newest = winning_revisions(batch, PERSONS, ["comuna"]).select(
         *key, F.struct(*REVISION_STAMP).alias("stamp"), F.when(~F.col("borrada"), F.struct("comuna")).alias("after")
     )
-    origins = unit_records(census, PERSONS, ["comuna"], wanted=batch).withColumnRenamed(PERSONS.record, "origin")
+    origins = residents.records(batch).withColumnRenamed(PERSONS.record, "origin")
     moves = newest.join(origins, key, "left")
     if not log.exists():
         return moves.withColumn("before", F.col("origin"))

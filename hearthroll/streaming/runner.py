@@ -53,9 +53,7 @@ def read_both_feeds(spark: SparkSession, folder: str, pace: Pace, *columns: str)
     return persons.unionByName(dwellings)
 
 
-def run_stream(
-    stream: DataFrame, store: Callable[[DataFrame, int], None], table: StoredTable, pace: Pace, mode: str = "append"
-) -> None:
+def run_stream(stream: DataFrame, store: Callable[[DataFrame, int], None], table: StoredTable, pace: Pace) -> None:
     """Hand each batch and its number, from 1, to ``store``, which writes ``table``.
 
     The stream's progress is kept in the table's folder. After a stop the last batch is handed over again,
@@ -66,15 +64,14 @@ def run_stream(
     def handle(batch: DataFrame, number: int) -> None:
         batch.persist()
         try:
-            # Computing the whole batch commits the stream's state even if store has nothing left to do,
-            # and tells the optimiser its size.
+            # Computing the whole batch tells the optimiser its size.
             batch.count()
             store(batch, number + 1)
         finally:
             batch.unpersist()
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{table.location}/avance")
+    writer = stream.writeStream.option("checkpointLocation", f"{table.location}/avance")
     query = writer.trigger(**trigger).foreachBatch(handle).start()
     try:
         query.awaitTermination()

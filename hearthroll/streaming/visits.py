@@ -14,7 +14,7 @@ from hearthroll.layout import DWELLINGS
 from hearthroll.operators.joins import salted_join
 from hearthroll.session import output_folder
 from hearthroll.sinks.tables import StoredTable
-from hearthroll.streaming.history import stored_near, unseen
+from hearthroll.streaming.history import ordered_table, stored_near, unseen
 from hearthroll.streaming.runner import MICROS_PER_SECOND, REVISION_KEY, Pace, read_both_feeds, run_stream
 
 VISIT_MICROS = 3600 * MICROS_PER_SECOND
@@ -26,7 +26,7 @@ def stream_visit_match(spark: SparkSession, folder: str, output: str | None = No
     ``segundos`` is how long after the dwelling's revision the person's was issued.
     """
     output = output_folder(spark, output)
-    seen = StoredTable(spark, f"{output}/revisiones_vistas")
+    seen = ordered_table(spark, f"{output}/revisiones_vistas", "issued")
     matches = StoredTable(spark, f"{output}/visitas")
 
     def store(batch: DataFrame, number: int) -> None:

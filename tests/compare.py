@@ -6,12 +6,16 @@ import json
 import math
 from collections import Counter
 from collections.abc import Callable
+from itertools import pairwise
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from hearthroll.plans.load.person_rows import CLUSTER_COLUMNS, HOUSED, UNHOUSED
+from hearthroll.plans.load.person_table import PersonTable, row_folders
 from hearthroll.registry import stated_in_sql
 
 
@@ -38,6 +42,16 @@ def assert_as_stated(job: Callable, result: DataFrame, folder: str | Path) -> No
     assert_same_rows(result.toArrow(), query(folder, stated_in_sql(job)))
 
 
+def assert_clustered(table: PersonTable) -> None:
+    """Each part of the table has several files, through which the cluster columns only ascend."""
+    for part in row_folders([HOUSED, UNHOUSED]):
+        files = sorted(Path(table.history.version().path(part)).glob("*.parquet"))
+        rows = [row for file in files for row in pq.ParquetFile(file).read(list(CLUSTER_COLUMNS)).to_pylist()]
+        keys = [[(value is not None, value) for value in row.values()] for row in rows]
+        assert len(files) > 1
+        assert all(earlier <= later for earlier, later in pairwise(keys))
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Equal names, types and rows in any order. Doubles may differ by rounding."""
     assert _type_name(pa.struct(actual.schema)) == _type_name(pa.struct(expected.schema))

@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from hearthroll.operators import bounds, iteration, lookup, skew
+from hearthroll.operators import bounds, clustering, iteration, lookup, skew
 from hearthroll.session import local_session
 from tests.inputs import awkward_tables, write_tables
 
@@ -25,14 +25,20 @@ def spark(tmp_path_factory):
     return session
 
 
+def _sample(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the sample tables {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def small() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _sample("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -67,6 +73,15 @@ def as_if_large(as_if_skewed, never_broadcast):
     """Take the paths that a large input takes: hot keys are split and no table is broadcast."""
 
 
+@pytest.fixture
+def many_files(spark, monkeypatch):
+    """Have even a small table written as several files."""
+    monkeypatch.setattr(clustering, "MIN_RANGE_ROWS", 1)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 @pytest.fixture(params=["in memory", "by joins"])
 def either_way(request, monkeypatch):
     """Run a test twice: with small tables fetched, and as if they were too large for that."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import shutil
 
 import pytest
 
@@ -41,6 +42,21 @@ def test_a_dictionary_file_becomes_a_table(spark, small, tmp_path):
     assert tuples(spark.read.parquet(f"{tmp_path}/codigos_otros.parquet")) == [("sexo", "1", "Varón")]
 
 
+def test_a_delivery_with_a_suffix_is_loaded_reported_on_and_expired(spark, small, tmp_path, capsys):
+    for name in ("viviendas", "hogares", "personas", "codigos_otros", "codigos_territoriales"):
+        shutil.copy(f"{small}/{name}.parquet", tmp_path / f"{name}{'' if '_' in name else '_2024'}.parquet")
+    folders = ["--input", str(tmp_path), "--output", f"{tmp_path}/out", "--suffix", "_2024"]
+    main(["run", "age_sex_pyramid", *folders])
+    for _ in range(2):
+        main(["run", "census_table_load", *folders, "--set", "dataset=entrega", "--set", "table=gente"])
+    result = spark.read.parquet(f"{tmp_path}/out/resultados/census_table_load")
+    assert spark.table("entrega.gente").count() == result.count()
+
+    capsys.readouterr()
+    main(["expire", "--output", f"{tmp_path}/out", "--dataset", "entrega", "--table", "gente"])
+    assert capsys.readouterr().out.splitlines() == [f"{tmp_path}/out/entrega/gente/0000000001"]
+
+
 def test_run_passes_options_and_writes_the_result(spark, small, tmp_path):
     main(["run", "hot_join_keys", "--input", small, "--output", str(tmp_path), "--set", "top=2"])
     assert spark.read.parquet(f"{tmp_path}/resultados/hot_join_keys").count() == 4

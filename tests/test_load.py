@@ -4,19 +4,21 @@ from __future__ import annotations
 
 import json
 from dataclasses import replace
-from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from hearthroll.operators import clustering
+from hearthroll.plans import load, revisions
 from hearthroll.plans.load import job
-from hearthroll.plans.load.job import LoadConfig, run_load
-from hearthroll.plans.load.person_table import CLUSTER_COLUMNS, default_schema, person_rows, stored_person_table
+from hearthroll.plans.load.job import LoadConfig, loaded_table, run_load
+from hearthroll.plans.load.person_rows import default_schema, person_rows
+from hearthroll.plans.load.person_table import PersonTable
 from hearthroll.sources.census import Census
-from tests.compare import json_lines, tuples
-from tests.inputs import table_of
+from tests.compare import assert_clustered, json_lines, tuples
+from tests.inputs import START, table_of, write_tables
 
 CITY, VILLAGE = (13, 131, 13127), (11, 112, 11202)
 MICRODATA = {
@@ -76,6 +78,10 @@ def config(tmp_path_factory) -> LoadConfig:
     folder = tmp_path_factory.mktemp("delivery")
     for name, rows in MICRODATA.items():
         pq.write_table(table_of(name, rows), folder / f"{name}_2024.parquet")
+    revision = (1, START, START, "guardar", 1, *CITY, 2, 1, 1, 1, 1, 1, 1, 1, 0, 1)
+    pq.write_table(table_of("viviendas_revisiones", [revision]), folder / "viviendas_revisiones.parquet")
+    line = (1, "tarde.csv", START, "1;901" + ";NA" * 12)
+    pq.write_table(table_of("hogares_lineas", [line]), folder / "hogares_lineas.parquet")
     (folder / "codigos_otros.csv").write_text(CODES, "utf-8")
     (folder / "codigos_territoriales.csv").write_text(TERRITORIES, "utf-8", newline="\r\n")
     return LoadConfig("censo", "personas", str(folder), str(tmp_path_factory.mktemp("loaded")), suffix="_2024")
@@ -147,8 +153,8 @@ def test_the_report_accounts_for_every_row(report):
     assert [(key["clave"], key["filas"]) for key in report.hot_keys if key["puesto"] == 1] == [("1|1", 2), ("3", 4)]
 
 
-def test_childless_parents_and_rejects_are_written_out(spark, config, report):
-    output = Path(config.output_location)
+def test_childless_parents_and_rejects_are_written_out(spark, report):
+    output = Path(report.version.folder)
     (vacant,) = json_lines(output / "errores/viviendas_sin_hogar")
     assert vacant.keys() == {"id_vivienda", "viviendas", "hogares"}
     assert (vacant["id_vivienda"], vacant["viviendas"][0]["cant_hog"], vacant["hogares"]) == (902, 0, [])
@@ -161,23 +167,66 @@ def test_childless_parents_and_rejects_are_written_out(spark, config, report):
     assert tuples(rejected.select("id_hogar", "comuna", "faltan")) == [(2, 13127, ["id_persona"])]
 
 
-def test_a_stopped_run_leaves_the_table_alone_and_a_rerun_replaces_it(spark, config, tmp_path, monkeypatch):
-    whole = replace(config, dataset="recarga", output_location=str(tmp_path))
-    street = replace(whole, operation_type=1)
-    run_load(spark, whole)
+def stop(*arguments):
+    raise InterruptedError
+
+
+def write_one_row(table, draft, rows, write=PersonTable.write):
+    return write(table, draft, rows.limit(1))
 
-    def stop(*arguments):
-        raise InterruptedError
 
-    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(job, "write_rejects", stop)
+@pytest.mark.parametrize("fault", [(job, "write_rejects", stop), (PersonTable, "write", write_one_row)])
+def test_no_reader_sees_a_stopped_or_miscounted_run(spark, config, tmp_path, monkeypatch, fault):
+    whole = replace(config, dataset="recarga", output_location=str(tmp_path))
+    street = replace(whole, operation_type=1)
+    table = run_load(spark, whole).table
+    with monkeypatch.context() as patched, pytest.raises((InterruptedError, RuntimeError)):
+        patched.setattr(*fault)
         run_load(spark, street)
     assert spark.table("recarga.personas").count() == 6
 
+    places = (spark, config.input_location, str(tmp_path))
+    found = load.clustered_table_lookup(*places, dataset="recarga", sex="Mujer", marital_status="6", min_age=0)
+    assert found.count() == 1
+    assert revisions.dwelling_revisions_refresh(*places, dataset="recarga").count() == 1
+    assert revisions.late_household_backfill(*places, dataset="recarga").count() == 2
+    assert spark.table("recarga.personas").count() == 6
+    counters = json_lines(Path(table.history.version().path("informe"), "contadores"))
+    assert {"contador": "persons_written", "valor": 6} in counters
+
     run_load(spark, street)
     assert tuples(spark.table("recarga.personas").select("id_vivienda")) == [(901,), (901,)]
 
 
+def test_a_correction_follows_the_options_and_the_required_fields_of_its_load(spark, config, tmp_path):
+    *fields, household = json.loads(default_schema().text)
+    (tmp_path / "schema.json").write_text(json.dumps([*fields, {**household, "mode": "REQUIRED"}]))
+    options = dict(output_location=str(tmp_path), schema_path=f"{tmp_path}/schema.json", zero_is_missing=False)
+    table = run_load(spark, replace(config, dataset="estricto", **options), side_outputs=False).table
+    assert table.read().count() == 4
+
+    places = (spark, config.input_location, str(tmp_path))
+    revisions.person_table_catch_up(*places, dataset="estricto", feeds="hogares,viviendas")
+    assert table.read().count() == 6
+    assert table.read().where("id_vivienda = 1").first().hogar.vivienda.cant_hog == 0
+
+
+def test_a_delivered_schema_replaces_the_table_and_older_versions_expire(spark, tmp_path):
+    folder, output = write_tables(tmp_path / "input", **MICRODATA), str(tmp_path / "output")
+    table = loaded_table(spark, folder, output, "cambio", "personas")
+    (tmp_path / "output/cambio/personas/0000000002/unfinished").mkdir(parents=True)
+    fields = [{"name": "id_vivienda", "type": "STRING"}, {"name": "edad", "type": "INTEGER", "mode": "REQUIRED"}]
+    Path(folder, "new_schema.json").write_text(json.dumps(fields))
+
+    load.person_table_schema_change(spark, folder, output, dataset="cambio")
+    assert tuples(spark.table("cambio.personas")) == [("1", 58), ("3", -1)]
+    rejected = table.stored(table.history.version(), ["cuarentena"]).select("id_vivienda", "faltan")
+    assert tuples(rejected) == [(dwelling, ["edad"]) for dwelling in ("3", "900", "901", "901")]
+    assert [Path(unneeded).name for unneeded in table.expire()] == ["0000000001", "0000000002"]
+    with pytest.raises(FileNotFoundError, match="no published version 1"):
+        table.read(1)
+
+
 def test_zero_households_can_be_kept(spark, config):
     rows = person_rows(Census(spark, config.input_location, suffix="_2024"), zero_is_missing=False)
     assert rows.where("id_vivienda = 3").first().hogar.vivienda.cant_hog == 0
@@ -187,7 +236,7 @@ def test_zero_households_can_be_kept(spark, config):
     ("field", "message"),
     [
         ({"name": "estatura", "type": "INTEGER"}, "rows lack: estatura"),
-        ({"name": "sexo", "type": "STRING", "mode": "REQUIRED"}, "Only the ids"),
+        ({"name": "sexo", "type": "INTEGER"}, "do not fit"),
     ],
 )
 def test_a_schema_that_does_not_fit_fails_before_any_write(spark, config, tmp_path, field, message):
@@ -215,15 +264,9 @@ def test_frames_can_stand_in_for_files(spark, config, persons):
     assert rows.where("id_vivienda = 1").first().asDict(True) == persons[1, 1]
 
 
-def test_the_files_cover_separate_ranges_of_the_cluster_columns(spark, small, tmp_path):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        stored_person_table(Census(spark, small), str(tmp_path))
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-
-    files = sorted(tmp_path.rglob("*.parquet"))
-    rows = [row for file in files for row in pq.read_table(file, columns=list(CLUSTER_COLUMNS)).to_pylist()]
-    keys = [[(value is not None, value) for value in row.values()] for row in rows]
-    assert len(files) > 1
-    assert all(earlier <= later for earlier, later in pairwise(keys))
+@pytest.mark.parametrize("counted_values", [clustering.MAX_COUNTED_VALUES, 0])
+def test_the_files_cover_separate_ranges_of_the_cluster_columns(
+    spark, small, tmp_path, many_files, monkeypatch, counted_values
+):
+    monkeypatch.setattr(clustering, "MAX_COUNTED_VALUES", counted_values)
+    assert_clustered(loaded_table(spark, small, str(tmp_path), "ordenado", "personas"))

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import re
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
 from hearthroll.layout import PERSONS
 from hearthroll.plans import hierarchy, ingest, load, reports
-from hearthroll.plans.load.person_table import person_rows
+from hearthroll.plans.load.person_rows import person_rows
+from hearthroll.sinks.tables import KeyedTable
 from hearthroll.sources.census import Census
+from hearthroll.streaming.lookup import UnitLookup
 from tests.compare import assert_as_stated
 
 
@@ -34,6 +37,30 @@ def test_the_load_scans_each_level_once_and_shuffles_codes_rather_than_texts(spa
     assert not re.search("Python|Cartesian|NestedLoop", plan)
     assert plan.index("ubicacion") > plan.rindex(") Exchange")
     assert "cod_caenes" not in plan
+    assert "rangepartitioning" not in plan
+
+
+def test_member_lists_are_built_once(spark, small, plan_of):
+    assert plan_of(hierarchy.roster_members_decoded(spark, small)).count("partial_collect_list") == 1
+
+
+def test_a_keyed_table_with_many_changes_is_read_by_one_join(spark, tmp_path, plan_of):
+    keyed = KeyedTable(spark, str(tmp_path), ["id"], ["stamp"])
+    for stamp, rows in enumerate((100, 5)):
+        keyed.upsert(spark.range(rows).withColumn("stamp", F.lit(stamp)))
+    found = operators(plan_of(keyed.read()))
+    assert (found.count("Scan"), found.count("Exchange"), found.count("SortMergeJoin")) == (2, 2, 1)
+
+
+def test_a_batch_does_not_shuffle_the_census_even_in_a_later_session(spark, small, tmp_path, plan_of):
+    census = Census(spark, small)
+    UnitLookup(census, PERSONS, ["comuna"], str(tmp_path))
+    for table in spark.catalog.listTables("hearthroll", "personas_*"):
+        spark.sql(f"DROP TABLE hearthroll.{table.name}")
+    batch = census.identified(PERSONS).where("id_persona = 2")
+    found = UnitLookup(Census(spark, "nowhere"), PERSONS, ["comuna"], str(tmp_path)).records(batch)
+    assert operators(plan_of(found)).count("Exchange") == 1
+    assert found.count() == batch.select(*PERSONS.key).distinct().count()
 
 
 @pytest.mark.parametrize("job", [hierarchy.dwellings_decoded, hierarchy.persons_decoded_wide])
@@ -55,6 +82,13 @@ def test_a_deduplicated_census_saves_a_shuffle_and_gives_the_same_result(spark,
     assert_as_stated(reports.overcrowding_by_tenure, reports.overcrowding_by_tenure(spark, str(tmp_path)), awkward)
 
 
+def test_a_deduplicated_census_can_be_loaded_even_after_a_file_is_added(spark, awkward, tmp_path):
+    ingest.census_deduplication(spark, awkward, str(tmp_path))
+    households = tmp_path / "hogares.parquet"
+    shutil.copy(next(households.glob("*.parquet")), households / "again.parquet")
+    assert load.census_table_load(spark, str(tmp_path)).count() == Census(spark, awkward).units(PERSONS).count()
+
+
 @pytest.mark.parametrize("job", [hierarchy.household_rosters, hierarchy.dwelling_household_cogroup])
 def test_lists_take_one_shuffle(spark, small, plan_of, job):
     assert operators(plan_of(job(spark, small))).count("Exchange") == 1

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from hearthroll.layout import DWELLINGS, HOUSEHOLDS, PERSONS
 from hearthroll.plans import revisions
-from hearthroll.plans.load.person_table import person_rows
+from hearthroll.plans.load.job import loaded_table
+from hearthroll.plans.load.person_rows import by_section, person_rows
+from hearthroll.plans.load.person_table import PersonTable
+from hearthroll.plans.revisions.feed import winning_revisions
+from hearthroll.plans.revisions.nested import Correction
 from hearthroll.plans.revisions.persons import merge_revisions, revisable_persons
-from hearthroll.sinks.tables import StoredTable
+from hearthroll.plans.revisions.version_diff import compare_versions
 from hearthroll.sources.census import PERSON_REVISIONS, Census
-from tests.compare import assert_as_stated, tuples
+from tests.compare import assert_as_stated, assert_clustered, tuples
 from tests.inputs import START, write_tables
 
 # Dwelling 3 was lost, and so were the households of dwellings 4 and 5.
@@ -45,6 +50,54 @@ def test_a_backfilled_table_equals_a_load_with_the_late_household(spark, tmp_pat
     completed = write_tables(tmp_path / "completed", **{**CENSUS, "hogares": [*CENSUS["hogares"], (1, 4, 2)]})
 
     expected = tuples(person_rows(Census(spark, completed)))
-    for filled in (1, 0):
-        assert revisions.late_household_backfill(spark, folder, str(tmp_path)).count() == filled
-        assert tuples(StoredTable(spark, f"{tmp_path}/personas").read()) == expected
+    table = PersonTable(spark, str(tmp_path), "hearthroll", "personas")
+    for _ in range(2):
+        filled = revisions.late_household_backfill(spark, folder, str(tmp_path))
+        assert tuples(filled.select("id_vivienda", "id_linea", "tiene_vivienda")) == [(4, 4, True)]
+        assert tuples(table.read()) == expected
+        parts = table.history.version().parts
+        assert (parts["personas/parte=con_hogar"], parts["personas/parte=sin_hogar"]) == (1, 2)
+
+
+def test_either_order_of_corrections_gives_the_same_clustered_table(spark, small, tmp_path, many_files):
+    jobs, results = [revisions.dwelling_revisions_refresh, revisions.late_household_backfill], []
+    for dataset, order in (("uno", jobs), ("otro", jobs[::-1])):
+        table = PersonTable(spark, str(tmp_path), dataset, "personas")
+        for job in order:
+            assert_as_stated(job, job(spark, small, str(tmp_path), dataset=dataset), small)
+            assert_clustered(table)
+        results.append(tuples(table.read()))
+    assert results[0] == results[1]
+
+
+def test_feeds_applied_singly_in_parts_and_again_equal_a_fresh_load(spark, awkward, tmp_path):
+    table = loaded_table(spark, awkward, str(tmp_path), "por_partes", "personas")
+    some = Census(spark, awkward).table(PERSON_REVISIONS).where("id_revision % 2 = 0")
+    Correction(table, awkward).apply_feeds(DWELLINGS)
+    Correction(table, awkward).apply({PERSONS: winning_revisions(some, PERSONS)})
+    Correction(table, awkward).apply_feeds(HOUSEHOLDS)
+    Correction(table, awkward).apply_feeds(PERSONS)
+    Correction(table, awkward).apply({PERSONS: winning_revisions(some, PERSONS)})
+    assert table.history.version().number == 5
+    assert_as_stated(revisions.person_table_catch_up, by_section(table.read()), awkward)
+
+    changes = revisions.person_table_version_diff(spark, awkward, str(tmp_path), dataset="por_partes", after=2)
+    assert {name.split(".")[1] for row in changes.collect() for name in row.campos} == {"vivienda"}
+
+
+def test_versions_differ_as_multisets_and_fields_as_sets(spark):
+    def version(*rows):
+        schema = "id_vivienda long, id_hogar long, id_persona long, a string, b string, hogar struct<c string>"
+        return spark.createDataFrame([(1, 1, *row) for row in rows], schema)
+
+    same, doubled = (1, "x", None, None), (2, "x", "y", None)
+    old = version(same, doubled, (3, "x", None, None), (4, "x", "y", ("z",)), (5, "", "", None))
+    new = version(same, doubled, doubled, (3, None, "x", None), (4, "x", "y", None), (6, "", "", None))
+    assert [row[2:] for row in tuples(compare_versions(old, new))] == [
+        (2, "changed", 1, 2, []),
+        (3, "changed", 1, 1, ["a", "b"]),
+        (4, "changed", 1, 1, ["hogar.c"]),
+        (5, "removed", 1, 0, []),
+        (6, "added", 0, 1, []),
+    ]
+    assert tuples(compare_versions(old, old.drop("hogar")).select("id_persona", "campos")) == [(4, ["hogar.c"])]

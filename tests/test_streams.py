@@ -19,19 +19,24 @@ FEEDS = (PERSON_REVISIONS, DWELLING_REVISIONS, HOUSEHOLD_LINES)
 DELIVERIES = 3
 
 
-def deliver(folder: Path, tables: dict, number: int) -> None:
+def prepare(folder: Path, tables: dict) -> None:
+    """Write the census, and an empty folder for each feed."""
+    for table in tables.keys() - FEEDS:
+        pq.write_table(table_of(table, tables[table]), folder / f"{table}.parquet")
+    for feed in FEEDS:
+        (folder / f"{feed}.parquet").mkdir()
+
+
+def deliver(folder: Path, tables: dict, number: int, of: int = DELIVERIES) -> None:
     """Add one file to each feed. The rows are in random order, so every file has late ones and copies."""
     for name in FEEDS:
-        pq.write_table(table_of(name, tables[name][number::DELIVERIES]), folder / f"{name}.parquet/{number}.parquet")
+        pq.write_table(table_of(name, tables[name][number::of]), folder / f"{name}.parquet/{number}.parquet")
 
 
 @pytest.mark.parametrize("name", streaming.__all__)
 def test_a_stream_resumes_after_a_stop_in_mid_batch(spark, tmp_path, monkeypatch, name):
     job, tables = getattr(streaming, name), awkward_tables(seed=2)
-    for table in tables.keys() - FEEDS:
-        pq.write_table(table_of(table, tables[table]), tmp_path / f"{table}.parquet")
-    for feed in FEEDS:
-        (tmp_path / f"{feed}.parquet").mkdir()
+    prepare(tmp_path, tables)
     arguments = (spark, str(tmp_path), str(tmp_path / "output"), Pace(files_per_batch=1))
     assert job(*arguments).isEmpty() == (job is not streaming.stream_commune_population)
 
@@ -55,6 +60,20 @@ def test_a_stream_resumes_after_a_stop_in_mid_batch(spark, tmp_path, monkeypatch
     assert_as_stated(job, job(*arguments), tmp_path)
 
 
+@pytest.mark.parametrize("name", streaming.__all__)
+def test_many_batches_with_late_rows_leave_few_live_folders_and_no_state(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr("hearthroll.sinks.tables.FAN_IN", 2)
+    job, tables, output = getattr(streaming, name), awkward_tables(seed=3), tmp_path / "output"
+    prepare(tmp_path, tables)
+    for number in range(6):
+        deliver(tmp_path, tables, number, of=6)
+    assert_as_stated(job, job(spark, str(tmp_path), str(output), Pace(files_per_batch=1)), tmp_path)
+
+    stored = {str(folder.parent) for folder in output.rglob("*-batch-6")}
+    assert stored and all(len(StoredTable(spark, location).live_folders()) <= 4 for location in stored)
+    assert not list(output.rglob("state"))
+
+
 def test_streams_quarantine_what_they_cannot_use(spark, tmp_path):
     revision = dict(id_revision=1, emitida=START, recibida=START, accion="guardar", id_vivienda=5, nota="sin hogar")
     folder = write_tables(

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from hearthroll.sinks import catalog
+from hearthroll.sinks import catalog, tables
 from hearthroll.sinks.tables import KeyedTable, StoredTable
+from hearthroll.sinks.versions import History
 from tests.compare import tuples
 
 
@@ -35,24 +38,44 @@ def test_a_replayed_batch_takes_effect_once(spark, table):
     for batch in (1, 11, 1):
         table.append(spark.range(batch, batch + 1), batch)
     assert tuples(table.read()) == [(1,), (11,)]
-    assert tuples(table.read_batch(1)) == [(1,)]
-
-
-def test_upserts_may_come_twice_and_in_any_order(spark, tmp_path):
-    keyed = KeyedTable(spark, str(tmp_path), ["k"], ["stamp"], max_pending=2)
+    assert tuples(table.read_last()) == [(11,)]
+
+
+def test_many_batches_leave_few_live_folders(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "FAN_IN", 3)
+    for batch in range(1, 31):
+        writer = table if batch < 20 else StoredTable(spark, table.location)
+        for _ in range(2):
+            writer.append(spark.range(batch, batch + 1, numPartitions=1), batch)
+        assert len(writer.live_folders()) <= 7
+    assert tuples(StoredTable(spark, table.location).read()) == [(batch,) for batch in range(1, 31)]
+
+
+@pytest.mark.parametrize(
+    ("scale", "fold_share", "folders"), [(None, 0.1, 6), ("as_if_large", 0.1, 1), ("as_if_large", 9, 6)]
+)
+def test_upserts_may_come_twice_and_in_any_order(spark, tmp_path, request, scale, fold_share, folders):
+    if scale:
+        request.getfixturevalue(scale)
+    keyed = KeyedTable(spark, str(tmp_path), ["k"], ["stamp"], fold_share)
     for changes in ("(1, 5, 'first'), (2, 5, 'kept')", "(1, 9, 'last')", "(1, 7, 'late'), (3, 1, 'new')") * 2:
         keyed.upsert(spark.sql(f"VALUES {changes} AS t(k, stamp, value)"))
-        assert len(keyed.store.live_folders()) <= 2
+    assert len(keyed.store.live_folders()) == folders
     assert tuples(keyed.read()) == [(1, 9, "last"), (2, 5, "kept"), (3, 1, "new")]
 
 
-def test_a_published_table_is_not_displaced_by_one_with_other_columns(spark, table):
-    table.replace(spark.range(2))
-    catalog.publish(table, "publicado", "numeros")
-    table.replace(spark.range(2).toDF("other"))
-    with pytest.raises(ValueError, match="other columns"):
-        catalog.publish(table, "publicado", "numeros")
-    assert tuples(spark.table("publicado.numeros")) == [(0,), (1,)]
+def test_expiry_spares_the_parts_that_a_remaining_version_has_taken_over(spark, tmp_path):
+    history, base = History(spark, str(tmp_path)), None
+    for parts in (["rows/a", "rows/b", "report"], ["rows/b"], ["rows/b"]):
+        base = history.draft(parts, {}, base)
+        for part in parts:
+            Path(base.path(part)).mkdir(parents=True)
+        history.commit(base)
+    Path(history.draft(["rows/b"], {}, base).path("rows/b")).mkdir(parents=True)
+
+    assert history.expire(keep=2) == [f"{tmp_path}/0000000001/rows/b"]
+    assert history.expire() == [f"{tmp_path}/0000000001/rows/b", f"{tmp_path}/0000000002"]
+    assert list(history.versions()) == [base]
 
 
 def test_names_cannot_carry_sql():
