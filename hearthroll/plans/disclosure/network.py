@@ -46,10 +46,13 @@ class Network:
         stored_cells = table.agg(F.sum("cells")).first()[0] or 0
         self._fits_broadcast = stored_cells <= bounds.BROADCAST_ROWS
 
-    def draw(self, rows: DataFrame, dependencies: Dependencies, key: Sequence[str], seed: int) -> DataFrame:
+    def draw(
+        self, rows: DataFrame, dependencies: Dependencies, key: Sequence[str], seed: int, **quantiles: Column
+    ) -> DataFrame:
         """Add the columns. A row's draws depend only on its key and the seed, so retries agree.
 
-        A column is null where nothing was learnt about it.
+        A column is null where nothing was learnt about it. For a column named in ``quantiles``, that number
+        takes the place of chance. If it covers [0, 1) evenly, each value gets very nearly its share of the rows.
         """
         for columns in _layers(dependencies):
             joined, choices, values = rows, [], []
@@ -57,7 +60,7 @@ class Network:
                 wide, fine = _contexts(column, dependencies[column])
                 joined = self._with_node(joined, F.expr(wide), f"_{column}")
                 odds = F.expr(f"coalesce(_{column}.finer[{fine}], _{column}.wider)")
-                luck = uniform(*key, F.xxhash64(F.lit(column), F.lit(seed)))
+                luck = quantiles.get(column, uniform(*key, F.xxhash64(F.lit(column), F.lit(seed))))
                 choices += [odds.alias(f"_{column}"), luck.alias(f"_{column}_luck")]
                 passed = f"size(filter(_{column}.shares, share -> share <= _{column}_luck))"
                 values.append(f"get(_{column}.values, {passed}) AS {column}")

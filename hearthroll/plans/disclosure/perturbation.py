@@ -18,20 +18,25 @@ from hearthroll.sinks.files import write_parquet
 from hearthroll.sources.census import Census
 
 MAX_NOISE = 3
-# Each bit of a cell's key is one toss of a coin.
-_KEYS = 1 << 2 * MAX_NOISE
+# No count between 0 and this is ever shown.
+LEAST_SHOWN = 3
+# Each low bit of a cell's key is one toss of a coin, and its remainder by ``LEAST_SHOWN`` rounds a small count.
+_KEYS = LEAST_SHOWN << 2 * MAX_NOISE
 
 
 def perturbed_counts(persons: DataFrame, by: Sequence[Column | str], secret: str) -> DataFrame:
     """Count persons by the given columns, each count off by up to ``MAX_NOISE`` and right on average.
 
-    The noise is binomial, and narrower for the smallest cells so that no count turns negative. A cell that
-    comes out as 0 is left out, as the empty ones are.
+    The noise is binomial, and narrower for the smallest cells. A count that would be under ``LEAST_SHOWN``
+    becomes that or 0, with the odds that keep its mean. A cell of 0 is left out, as the empty ones are.
     """
-    record_key = F.pmod(F.xxhash64(F.lit(secret), *PERSONS.key), _KEYS)
-    reach = F.least(F.count("*"), F.lit(MAX_NOISE))
-    heads = F.bit_count(F.sum(record_key) % F.pow(2, 2 * reach).cast("bigint"))
-    return persons.groupBy(*by).agg((F.count("*") + heads - reach).alias("personas")).where(F.col("personas") > 0)
+    if not secret:
+        raise ValueError("Without a secret, anyone who has the ids can take the noise off")
+    count, key = F.count("*"), F.sum(F.pmod(F.xxhash64(F.lit(secret), *PERSONS.key), _KEYS))
+    reach = F.when(count <= LEAST_SHOWN, count).otherwise(F.least(count - LEAST_SHOWN, F.lit(MAX_NOISE)))
+    noisy = count + F.bit_count(key % F.pow(2, 2 * reach).cast("bigint")) - reach
+    shown = F.when(noisy >= LEAST_SHOWN, noisy).when(key % LEAST_SHOWN < noisy, LEAST_SHOWN)
+    return persons.groupBy(*by).agg(shown.alias("personas")).where("personas IS NOT NULL")
 
 
 def cell_key_perturbation(
@@ -39,9 +44,11 @@ def cell_key_perturbation(
 ) -> DataFrame:
     """Publish persons by commune, sex and five-year age group, with noise in every count and no cell withheld.
 
-    For a real release pass a ``secret``, and the same one for every table: whoever has it and the ids can
-    take the noise off.
+    A release to a named ``output`` needs a ``secret``, and the same one for every table: whoever has it and
+    the ids can take the noise off. A trial run without either derives one from all the confidential answers.
     """
     persons = Census(spark, folder).identified(PERSONS)
+    if not secret and not output:
+        secret = str(persons.agg(F.sum(F.xxhash64(*PERSONS.columns).cast("decimal(38,0)"))).first()[0])
     table = perturbed_counts(persons, ["comuna", "sexo", age_group(5).alias("tramo")], secret)
     return write_parquet(table, f"{output_folder(spark, output)}/tabla_perturbada")

@@ -3,33 +3,34 @@
 Each level is learnt given the level above. The release is drawn from the learnt distributions alone, under
 new ids, so no row of it stands for a real unit. Rare values and small groups are left out of what is
 learnt. That is a threshold rule, not differential privacy.
+
+Sizes are learnt in classes that meet the same threshold. A parent too large for any class, such as a
+catch-all household, is no real home: its children are modelled apart, each by its own commune, and are
+released under parents that have nothing but ids and counts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthroll.functions.numbers import age_group, floor_div
-from hearthroll.layout import DWELLINGS, HEAD, HOUSEHOLDS, LEVELS, PERSONS
+from hearthroll.layout import DWELLINGS, HEAD, HOUSEHOLDS, LEVELS, PERSONS, Level
 from hearthroll.operators.groups import union_all
 from hearthroll.operators.joins import salted_join
-from hearthroll.plans.disclosure.network import Network, count_cells
+from hearthroll.plans.disclosure.network import Dependencies, Network, count_cells
+from hearthroll.plans.disclosure.sizes import Sizes
 from hearthroll.session import materialize, output_folder, run_together
 from hearthroll.sinks.files import write_units
 from hearthroll.sources.census import Census
 from hearthroll.storage import require_apart
 
 MIN_SUPPORT = 10
-# A size above this would point to one institution. All such sizes are replaced by their mean, which keeps
-# the number of persons, up to the largest size that is released.
-TOP_CODED_SIZE, LARGEST_SIZE = 20, 10_000
 
 OF_DWELLINGS = {
-    "comuna": (),
-    "tipo_operativo": ("comuna",),
     "p3b_estado_ocupacion": ("tipo_operativo", "region"),
     "p3a_estado_ocupacion": ("p3b_estado_ocupacion",),
     "cant_hog": ("p3b_estado_ocupacion", "tipo_operativo"),
@@ -65,10 +66,12 @@ OF_PERSONS = {
     "p37_alfabet": ("edad",),
     "depend_econ_deficit_hab": ("edad", "sexo"),
 }
-_FROM_DWELLING = ("region", "comuna", "tipo_operativo", "p6_fuente_agua", "indice_hacinamiento")
-_FROM_HOUSEHOLD = ("region", "tipo_operativo", "tipologia_hogar", "head_age", "head_sex", "head_origin")
+_FROM_DWELLING = ("comuna", "tipo_operativo", "p6_fuente_agua", "indice_hacinamiento")
+_FROM_HOUSEHOLD = ("comuna", "tipo_operativo", "tipologia_hogar", "head_age", "head_sex", "head_origin")
 # A member's place in the household list: first, second, third or later.
 _SEAT = "least(id_persona, 4) AS seat"
+# What the children of an outsized parent have for themselves, and other children take from their parent.
+_OWN = ("comuna", "tipo_operativo")
 
 
 def synthetic_microdata_release(
@@ -80,72 +83,120 @@ def synthetic_microdata_release(
     """
     census, output = Census(spark, folder), output_folder(spark, output)
     require_apart(spark, folder, output)
-    real_dwellings, real_households, real_persons = _training_rows(census)
-    cells = union_all([
-        count_cells(real_dwellings, OF_DWELLINGS),
-        count_cells(real_households, OF_HOUSEHOLDS),
-        count_cells(real_persons, OF_PERSONS),
-    ])
-    network, dwelling_count, large_size = run_together(
-        spark, partial(Network, cells, min_support), real_dwellings.count, partial(_mean_large_size, real_households)
-    )
-
-    commune, *answers = OF_DWELLINGS.items()
-    sites = network.draw(spark.range(1, dwelling_count + 1).toDF(*DWELLINGS.key), dict([commune]), DWELLINGS.key, seed)
-    dwellings = materialize(network.draw(_placed(sites), dict(answers), DWELLINGS.key, seed))
-    households = network.draw(_children(dwellings, "cant_hog", "id_hogar"), OF_HOUSEHOLDS, HOUSEHOLDS.key, seed)
-    size = F.when(F.col("members") > TOP_CODED_SIZE, large_size).otherwise(F.col("members"))
-    households = materialize(households.withColumn("members", size))
-    seats = _children(households, "members", "id_persona").selectExpr("*", _SEAT)
+    network, of_dwellings, of_households = _learn(census, min_support)
+
+    # The last dwellings hold the outsized households, and those before them the children of outsized dwellings.
+    ordinary = max(0, of_dwellings.parents - of_households.outsized)
+    sites = _drawn_places(network, DWELLINGS, spark.range(ordinary).selectExpr("id", "id + 1 AS id_vivienda"), ordinary)
+    # Whatever decides how many persons a commune gets is drawn evenly instead of by chance.
+    site, home = F.col("id_vivienda") + seed, F.col("id_vivienda") * F.col("id_hogar") + seed
+    even = dict(p3b_estado_ocupacion=_evenly(site, 2), cant_hog=_evenly(site, 3), indice_hacinamiento=_evenly(site, 7))
+    dwellings = network.draw(sites, OF_DWELLINGS, DWELLINGS.key, seed, **even)
+    dwellings = materialize(dwellings.withColumn("cant_hog", of_dwellings.drawn(F.col("cant_hog"), _evenly(site, 11))))
+
+    apart = _drawn_apart(spark, network, HOUSEHOLDS, of_dwellings, ordinary)
+    households = union_all([_children(dwellings, "cant_hog", "id_hogar"), *apart])
+    households = network.draw(households, OF_HOUSEHOLDS, HOUSEHOLDS.key, seed, members=_evenly(home, 13))
+    households = materialize(households.withColumn("members", of_households.drawn(F.col("members"), _evenly(home, 19))))
+
+    apart = _drawn_apart(spark, network, PERSONS, of_households, ordinary + of_dwellings.outsized)
+    seats = union_all([_children(households, "members", "id_persona"), *apart]).selectExpr("*", _SEAT)
     persons = network.draw(seats, OF_PERSONS, PERSONS.key, seed)
 
-    residents = households.groupBy(*DWELLINGS.key).agg(F.sum("members").cast("int").alias("cant_per"))
-    dwellings = dwellings.join(residents, list(DWELLINGS.key), "left").fillna({"cant_per": 0})
+    holders = (rows.groupBy(*HOUSEHOLDS.key).agg(F.count("*").alias("members")) for rows in apart)
+    households = union_all([households, *holders])
+    counts = households.groupBy(*DWELLINGS.key).agg(F.count("*").alias("cant_hog"), F.sum("members").alias("cant_per"))
+    dwellings = dwellings.drop("cant_hog").join(counts, list(DWELLINGS.key), "full")
+    dwellings = dwellings.withColumns({name: F.zeroifnull(name).try_cast("int") for name in ("cant_hog", "cant_per")})
     releases = zip(LEVELS, (dwellings, households, persons))
     writes = (partial(write_units, rows.select(*level.columns), level, output) for level, rows in releases)
     return run_together(spark, *writes)[-1]
 
 
-def _training_rows(census: Census) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The real units whose parents exist, each with what it is given and with its true number of children."""
-    dwellings, households, persons = run_together(
-        census.spark,
-        partial(materialize, _placed(census.units(DWELLINGS)).drop("cant_hog")),
-        partial(materialize, census.units(HOUSEHOLDS, *HOUSEHOLDS.questions)),
-        partial(materialize, census.units(PERSONS, *PERSONS.questions)),
+def _learn(census: Census, min_support: int) -> tuple[Network, Sizes, Sizes]:
+    """The network and the sizes of dwellings and households, from the real units whose parents exist."""
+    households, persons = run_together(
+        census.spark, *(partial(materialize, _own_rows(census, level)) for level in (HOUSEHOLDS, PERSONS))
     )
+    counts = households.groupBy(*DWELLINGS.key).agg(F.count("*").alias("households"))
+    dwellings = _placed(census.units(DWELLINGS)).join(counts, list(DWELLINGS.key), "left")
+    dwellings = materialize(dwellings.fillna({"households": 0}))
+    of_dwellings = Sizes.learn(dwellings, "households", min_support)
+
     head_number = F.when(F.col("parentesco") == HEAD, F.col("id_persona"))
     members = persons.groupBy(*HOUSEHOLDS.key).agg(
-        F.count("*").alias("size"),
+        F.count("*").alias("persons"),
         F.min_by(age_group(5), head_number).alias("head_age"),
         F.min_by("sexo", head_number).alias("head_sex"),
         F.min_by("p25_lug_nacimiento_rec", head_number).alias("head_origin"),
     )
-    sized = households.join(members, list(HOUSEHOLDS.key), "left").withColumn(
-        "members", F.least(F.coalesce("size", F.lit(0)), F.lit(TOP_CODED_SIZE + 1))
-    )
-    given = dwellings.select(*DWELLINGS.key, *_FROM_DWELLING)
-    housed = materialize(salted_join(sized, given, DWELLINGS.key, "inner", hot=census.hot_keys(HOUSEHOLDS, DWELLINGS)))
-
-    counts = housed.groupBy(*DWELLINGS.key).agg(F.least(F.count("*"), F.lit(TOP_CODED_SIZE)).alias("cant_hog"))
-    given = housed.select(*HOUSEHOLDS.key, *_FROM_HOUSEHOLD)
-    seated = salted_join(persons, given, HOUSEHOLDS.key, "inner", hot=census.hot_keys(PERSONS, HOUSEHOLDS))
-    return (
-        dwellings.join(counts, list(DWELLINGS.key), "left").fillna({"cant_hog": 0}),
-        housed,
-        seated.selectExpr("*", _SEAT),
-    )
+    households = households.join(members, list(HOUSEHOLDS.key), "left").fillna({"persons": 0})
+    given = dwellings.select(*DWELLINGS.key, "households", *_FROM_DWELLING)
+    households = salted_join(households, given, DWELLINGS.key, "inner", hot=census.hot_keys(HOUSEHOLDS, DWELLINGS))
+    in_large_dwelling = F.col("households") > of_dwellings.limit
+    households = materialize(_set_apart(households, HOUSEHOLDS, in_large_dwelling, _FROM_DWELLING))
+    of_households = Sizes.learn(households, "persons", min_support)
+
+    given = households.select(*HOUSEHOLDS.key, "persons", *_FROM_HOUSEHOLD)
+    persons = salted_join(persons, given, HOUSEHOLDS.key, "inner", hot=census.hot_keys(PERSONS, HOUSEHOLDS))
+    in_large_household = F.col("persons") > of_households.limit
+    persons = _set_apart(persons, PERSONS, in_large_household, _FROM_HOUSEHOLD).selectExpr("*", _SEAT)
+
+    dwellings = dwellings.where(~in_large_dwelling).withColumn("cant_hog", of_dwellings.class_of(F.col("households")))
+    ordinary = households.where(~in_large_household).withColumn("members", of_households.class_of(F.col("persons")))
+    cells = union_all([
+        count_cells(dwellings.withColumnsRenamed(dict(zip(_OWN, _places(DWELLINGS)))), _places(DWELLINGS)),
+        count_cells(households.where(in_large_dwelling), _places(HOUSEHOLDS)),
+        count_cells(persons.where(in_large_household), _places(PERSONS)),
+        count_cells(dwellings, OF_DWELLINGS),
+        count_cells(ordinary, OF_HOUSEHOLDS),
+        count_cells(persons, OF_PERSONS),
+    ])
+    return Network(cells, min_support), of_dwellings, of_households
+
+
+def _places(level: Level) -> Dependencies:
+    """The columns ``_OWN`` of a level's units that do not take them from a parent, under names of their own."""
+    commune, operation = (f"{level.record}_{name}" for name in _OWN)
+    return {commune: (), operation: (commune,)}
+
+
+def _own_rows(census: Census, level: Level) -> DataFrame:
+    return census.units(level, *_OWN, *level.questions).withColumnsRenamed(dict(zip(_OWN, _places(level))))
+
+
+def _set_apart(children: DataFrame, level: Level, apart: Column, given: Sequence[str]) -> DataFrame:
+    """Where ``apart`` holds, replace what a child is ``given`` by its parent with its own place, and else null."""
+    own = dict(zip(_OWN, map(F.col, _places(level))))
+    return _placed(children.withColumns({name: F.when(~apart, F.col(name)).otherwise(own.get(name)) for name in given}))
+
+
+def _evenly(number: Column, prime: int) -> Column:
+    """Quantiles that fill [0, 1) evenly within any stretch of numbers, and independently for different primes."""
+    return F.pmod(number * prime**0.5, 1)
+
+
+def _drawn_places(network: Network, level: Level, rows: DataFrame, count: int) -> DataFrame:
+    """Place rows whose ``id`` runs from 0 to ``count``, so that every commune gets its exact share."""
+    quantiles = (F.col("id") + 0.5) / max(count, 1), _evenly(F.col("id"), 5)
+    rows = network.draw(rows, _places(level), level.key, seed=0, **dict(zip(_places(level), quantiles)))
+    return _placed(rows.withColumnsRenamed(dict(zip(_places(level), _OWN)))).drop("id")
 
 
-def _mean_large_size(households: DataFrame) -> int:
-    mean = households.where(F.col("size") > TOP_CODED_SIZE).agg(F.avg("size")).first()[0]
-    return min(round(mean or TOP_CODED_SIZE), LARGEST_SIZE)
+def _drawn_apart(spark: SparkSession, network: Network, level: Level, sizes: Sizes, after: int) -> list[DataFrame]:
+    """The children of the outsized parents, if any, shared evenly among as many dwellings with ids past ``after``."""
+    if not sizes.outsized:
+        return []
+    ids = dict.fromkeys(level.key, F.lit(1).cast("bigint"))
+    ids |= {"id_vivienda": after + 1 + F.col("id") % sizes.outsized}
+    ids |= {level.key[-1]: floor_div(F.col("id"), sizes.outsized) + 1}
+    return [_drawn_places(network, level, spark.range(sizes.apart).withColumns(ids), sizes.apart)]
 
 
-def _placed(dwellings: DataFrame) -> DataFrame:
-    """Dwellings in the province and region that their commune's code starts with."""
+def _placed(units: DataFrame) -> DataFrame:
+    """Units in the province and region that their commune's code starts with."""
     commune = F.col("comuna")
-    return dwellings.withColumns(
+    return units.withColumns(
         {"provincia": floor_div(commune, 100).cast("int"), "region": floor_div(commune, 1000).cast("int")}
     )
 

@@ -12,10 +12,13 @@ import pytest
 
 from hearthroll.layout import LEVELS, SMALL_COUNT, SUPPRESSED
 from hearthroll.plans import disclosure
+from hearthroll.plans.disclosure.anonymity import TRAITS
 from hearthroll.plans.disclosure.network import Network, count_cells
-from hearthroll.plans.disclosure.perturbation import MAX_NOISE, perturbed_counts
+from hearthroll.plans.disclosure.perturbation import LEAST_SHOWN, MAX_NOISE, perturbed_counts
+from hearthroll.plans.disclosure.sizes import Sizes
 from hearthroll.plans.disclosure.suppression import TOTAL, protected_table
-from tests.compare import assert_same_rows, query, tuples
+from tests.compare import assert_same_rows, json_lines, query, tuples
+from tests.inputs import write_tables
 
 UNITS = "(SELECT DISTINCT ON ({key}) * FROM {table} WHERE COLUMNS('^id_') IS NOT NULL ORDER BY ALL NULLS FIRST)"
 DWELLINGS, HOUSEHOLDS, PERSONS = (UNITS.format(key=", ".join(level.key), table=level.table) for level in LEVELS)
@@ -93,14 +96,94 @@ def test_noise_is_small_unbiased_and_the_same_for_the_same_persons(spark):
 
     assert true.min() < MAX_NOISE and noise.abs().max() == MAX_NOISE
     assert noise.mean() == pytest.approx(0, abs=0.05)
+    assert min(count for _, count in published) == LEAST_SHOWN
     assert tuples(perturbed_counts(persons, ["cell", "id_hogar"], secret="first").drop("id_hogar")) == published
     assert tuples(perturbed_counts(persons, ["cell"], secret="second")) != published
 
 
-def test_the_perturbed_table_stays_near_the_census(spark, awkward):
-    counts = [row[-1] for row in tuples(disclosure.cell_key_perturbation(spark, awkward))]
-    persons = scalar(awkward, "SELECT count(*) FROM personas WHERE COLUMNS('^id_') IS NOT NULL")
-    assert min(counts) > 0 and sum(counts) == pytest.approx(persons, rel=0.05)
+@pytest.mark.parametrize("size", [1, 2])
+def test_the_smallest_cells_never_show_as_such_and_stay_unbiased(spark, size):
+    ids = (f"id div {size} AS id_vivienda", "1L AS id_hogar", "id AS id_persona")
+    persons = spark.range(20_000 * size).selectExpr(*ids)
+    counts = perturbed_counts(persons, ["id_vivienda"], secret="first").toPandas().personas
+    assert counts.min() == LEAST_SHOWN and counts.sum() / 20_000 == pytest.approx(size, abs=0.04)
+
+
+def test_a_named_release_needs_a_secret(spark, awkward, tmp_path):
+    with pytest.raises(ValueError, match="Without a secret"):
+        disclosure.cell_key_perturbation(spark, awkward, str(tmp_path))
+    assert not list(tmp_path.iterdir())
+
+
+def test_the_anonymous_release_has_no_ids_and_no_rare_combination(spark, small, tmp_path):
+    settled = disclosure.k_anonymous_person_release(spark, small, str(tmp_path)).where("nivel IS NOT NULL")
+    released = spark.read.parquet(f"{tmp_path}/personas_anonimas")
+    assert released.columns == list(LEVELS[-1].values)
+    assert tuples(released.select(*TRAITS)) == tuples(settled.select(*TRAITS))
+    assert min(row[-1] for row in released.groupBy(*TRAITS).count().collect()) == SMALL_COUNT
+
+
+def assert_swapped_fully(swaps: list) -> None:
+    """The pairs are proper, and no two dwellings that are left could still form one."""
+    by_id = {row.id_vivienda: row for row in swaps}
+    for row in swaps:
+        other = by_id.get(row.pareja)
+        assert row.destino == (other or row).origen
+        if other:
+            assert (other.pareja, other[1:3]) == (row.id_vivienda, row[1:3])
+            assert (row.riesgo or other.riesgo) and row.eligible and row.origen.comuna != other.origen.comuna
+    left = [row for row in swaps if row.eligible and row.pareja is None]
+    assert not any(a.riesgo and a[1:3] == b[1:3] and a.origen.comuna != b.origen.comuna for a in left for b in left)
+
+
+@pytest.mark.parametrize("inputs", [("small",), ("awkward", "as_if_large")])
+def test_swaps_are_maximal_and_the_release_moves_whole_dwellings(spark, request, tmp_path, inputs):
+    folder, *_ = map(request.getfixturevalue, inputs)
+    swaps = disclosure.targeted_record_swapping(spark, folder, str(tmp_path))
+    expected = query(folder, f"""
+        WITH d AS {DWELLINGS}, h AS {HOUSEHOLDS}, p AS {PERSONS}, singular AS (
+            SELECT id_vivienda FROM p JOIN d USING (id_vivienda)
+            QUALIFY count(*) OVER (PARTITION BY d.comuna, sexo, edad, p23_est_civil, p27_nacionalidad) = 1
+        )
+        SELECT id_vivienda, (SELECT count(*) FROM h WHERE h.id_vivienda = d.id_vivienda) AS n_hogares,
+               (SELECT count(*) FROM p WHERE p.id_vivienda = d.id_vivienda) AS n_personas,
+               eligible AND id_vivienda IN (FROM singular) AS riesgo, eligible
+        FROM (
+            SELECT *, coalesce(tipo_operativo = 2 AND comuna IS NOT NULL AND id_vivienda IN (SELECT id_vivienda FROM p),
+                               false) AS eligible
+            FROM d
+        ) d
+    """)
+    assert_same_rows(swaps.select(swaps.columns[:4]).toArrow(), expected.drop_columns("eligible"))
+    assert_swapped_fully(swaps.join(spark.createDataFrame(expected.select([0, 4])), "id_vivienda").collect())
+
+    places = {row.id_vivienda: row.destino.asDict() for row in swaps.where("pareja IS NOT NULL").collect()}
+    assert places
+    for level, units in zip(LEVELS, (DWELLINGS, HOUSEHOLDS, PERSONS)):
+        real = query(folder, f"FROM {units}")
+        moved = [row | places.get(row["id_vivienda"], {}) for row in real.to_pylist()]
+        assert_same_rows(query(tmp_path, f"FROM {level.table}"), pa.Table.from_pylist(moved, real.schema))
+    (report,) = json_lines(tmp_path / "informe/sin_pareja")
+    assert report["sin_pareja"] == swaps.where("riesgo AND pareja IS NULL").count()
+
+
+def test_risky_dwellings_of_a_dominant_commune_take_safe_partners(spark, tmp_path):
+    # Six unique persons in commune 1, one in commune 2, and three alike in commune 3.
+    homes = [*((1, age) for age in range(6)), (2, 0), (3, 50), (3, 50), (3, 50)]
+    folder = write_tables(
+        tmp_path,
+        viviendas=[(number, 1, 1, commune, 2) for number, (commune, _) in enumerate(homes)],
+        personas=[dict(id_vivienda=at, id_hogar=1, id_persona=1, edad=age) for at, (_, age) in enumerate(homes)],
+    )
+    swaps = disclosure.targeted_record_swapping(spark, folder).selectExpr("*", "true AS eligible").collect()
+    assert_swapped_fully(swaps)
+    assert [row.origen.comuna for row in swaps if row.pareja is None] == [1, 1]
+
+
+def test_the_perturbed_table_stays_near_the_census(spark, small):
+    counts = [row[-1] for row in tuples(disclosure.cell_key_perturbation(spark, small))]
+    persons = scalar(small, "SELECT count(*) FROM personas WHERE COLUMNS('^id_') IS NOT NULL")
+    assert min(counts) == LEAST_SHOWN and sum(counts) == pytest.approx(persons, rel=0.05)
 
 
 @pytest.mark.parametrize("scale", [None, "as_if_large"])
@@ -137,7 +220,8 @@ def synthetic(spark, medium, tmp_path_factory):
         "SELECT id_vivienda, id_hogar, id_persona FROM personas GROUP BY ALL HAVING count(*) > 1",
         "FROM viviendas v WHERE cant_per <> (SELECT count(*) FROM personas p WHERE p.id_vivienda = v.id_vivienda)",
         "FROM viviendas v WHERE cant_hog <> (SELECT count(*) FROM hogares h WHERE h.id_vivienda = v.id_vivienda)",
-        "FROM personas p JOIN viviendas v USING (id_vivienda) WHERE p.comuna IS DISTINCT FROM v.comuna",
+        "FROM personas p JOIN viviendas v USING (id_vivienda) WHERE p.comuna IS DISTINCT FROM v.comuna "
+        "AND cant_per < (SELECT max(cant_per) FROM viviendas)",
     ],
 )
 def test_the_synthetic_levels_fit_together(synthetic, faults):
@@ -165,6 +249,43 @@ def test_the_synthetic_census_resembles_the_real_one(medium, synthetic, figure,
     assert scalar(synthetic, f"SELECT {figure}") == pytest.approx(scalar(medium, f"SELECT {figure}"), abs=tolerance)
 
 
+def test_synthetic_communes_have_about_their_real_population(medium, synthetic):
+    counts = f"SELECT comuna, count(*) AS n FROM {PERSONS} GROUP BY ALL"
+    real, invented = (query(folder, counts).to_pandas().set_index("comuna").n for folder in (medium, synthetic))
+    errors = (invented / real - 1)[real >= 200].abs()
+    assert errors.median() < 0.08 and (errors > 0.25).mean() < 0.08
+    assert invented.sum() == pytest.approx(real.sum(), rel=0.03)
+
+
+def test_large_synthetic_households_are_spread_like_the_real_ones(medium, synthetic):
+    sizes = f"SELECT count(*) AS n FROM {PERSONS} GROUP BY id_vivienda, id_hogar HAVING n > 10 ORDER BY n"
+    (*real, real_pool), (*invented, pool) = (query(folder, sizes)["n"].to_pylist() for folder in (medium, synthetic))
+    assert pool == pytest.approx(real_pool, rel=0.15)
+    assert len(set(invented)) > len(invented) / 3
+    assert np.percentile(invented, [25, 50, 75]) == pytest.approx(np.percentile(real, [25, 50, 75]), rel=0.35)
+
+
+def test_size_classes_hide_single_parents_and_lose_no_child(spark):
+    sizes = [1] * 50 + [2] * 30 + [3] * 4 + [4] * 7 + list(range(30, 42)) + [5_000, 9_000]
+    learnt = Sizes.learn(spark.createDataFrame([(size,) for size in sizes], "n long"), "n", min_support=10)
+    assert learnt.means == pytest.approx({1: 1, 2: 2, 3: 40 / 11, 30: 35.5})
+    assert (learnt.parents, learnt.outsized, learnt.apart) == (103, 2, 14_000)
+
+
+def test_no_household_or_person_of_an_outsized_parent_is_lost(spark, tmp_path):
+    homes = [*((dwelling, 1) for dwelling in range(2, 42)), *((1, number) for number in range(300))]
+    residents = [*((*home, 1) for home in homes), *((2, 1, number) for number in range(2, 15_000))]
+    folder = write_tables(
+        tmp_path / "input",
+        viviendas=[(dwelling, 1, 11, 1101, 2) for dwelling in range(1, 42)],
+        hogares=[(number, dwelling, 2, 21, 2101, 2) for dwelling, number in homes],
+        personas=[(*ids, 3, 31, 3101 + ids[2] % 2, 3) for ids in residents],
+    )
+    persons = disclosure.synthetic_microdata_release(spark, folder, str(tmp_path))
+    assert tuples(persons.groupBy("comuna").count()) == [(1101, 39), (2101, 300), (3101, 7_499), (3102, 7_500)]
+    assert [scalar(tmp_path, f"SELECT count(*) FROM {name}") for name in ("viviendas", "hogares")] == [41, 340]
+
+
 def test_a_synthetic_id_tells_nothing_about_the_real_person(medium, synthetic):
     traits = "SELECT id_vivienda, id_hogar, id_persona, comuna, sexo, edad FROM personas"
     real, invented = (query(folder, traits).to_pandas() for folder in (medium, synthetic))

@@ -117,4 +117,39 @@ def test_households_match_whatever_the_order_of_their_members(spark, tmp_path):
         for number, member in enumerate(members)
     ]
     alike = quality.households_counted_twice(spark, write_tables(tmp_path, personas=persons + persons[:1]))
-    assert tuples(alike) == [(1, 1, 3, 2, (1, 1)), (2, 1, 3, 2, (1, 1))]
+    assert tuples(alike) == [(1, 1, 3, 2, (1, 1)), (2, 1, 3, 2, (1, 1)), (5, 1, 1, 2, (5, 1)), (6, 1, 1, 2, (5, 1))]
+
+
+def test_the_wealth_index_of_a_few_households_worked_by_hand(spark, tmp_path):
+    # Phone and computer go together, and nothing else varies. Household 5 has no dwelling and 6 no persons.
+    owners, members = {1: 2, 2: 2, 3: 1, 4: 1, 5: 1, 6: 1}, {1: 6, 2: 2, 3: 1, 4: 1, 5: 1}
+    folder = write_tables(
+        tmp_path,
+        viviendas=[(dwelling,) for dwelling in (1, 2, 3, 4, 6)],
+        hogares=[(1, dwelling, 1, 11, 1101, 2, None, None, None, code, code) for dwelling, code in owners.items()],
+        personas=[(dwelling, 1, number) for dwelling, count in members.items() for number in (0, *range(count))],
+    )
+    scored = tuples(estimation.household_wealth_index(spark, folder).drop("id_hogar", "comuna"))
+    poor, rich = pytest.approx(-(2**0.5)), pytest.approx(2**0.5)
+    assert scored == [(1, 6, poor, 3), (2, 2, poor, 3), (3, 1, rich, 5), (4, 1, rich, 5)]
+
+
+def test_the_wealth_index_is_the_first_principal_component(spark, small):
+    least = "(SELECT DISTINCT ON ({}) * FROM {} ORDER BY ALL NULLS FIRST)".format
+    rows = query(small, f"""
+        SELECT miembros, COLUMNS('p15|p6_|p10_|p4a_') = 1, p8_serv_hig BETWEEN 1 AND 3,
+               IF(p5_num_dormitorios BETWEEN 1 AND 6, p5_num_dormitorios, 0) / miembros
+        FROM {least("id_vivienda, id_hogar", "hogares")} h JOIN {least("id_vivienda", "viviendas")} USING (id_vivienda)
+        JOIN (SELECT id_vivienda, id_hogar, count(DISTINCT id_persona) AS miembros FROM personas GROUP BY ALL)
+            USING (id_vivienda, id_hogar)
+        WHERE h.tipo_operativo = 2 AND miembros > 0 ORDER BY id_vivienda, id_hogar
+    """)
+    members, *indicators = (column.cast("double").fill_null(0).to_numpy() for column in rows.columns)
+    standard = np.transpose([(values - values.mean()) / values.std() for values in indicators])
+    loadings = np.linalg.svd(standard, full_matrices=False).Vh[0]
+    expected = (standard @ loadings * np.sign(loadings.sum())).round(10)
+    below = [members[expected < own].sum() + members[expected == own].sum() / 2 for own in expected]
+
+    scored = estimation.household_wealth_index(spark, small).sort("id_vivienda", "id_hogar").toPandas()
+    assert scored.indice.to_numpy() == pytest.approx(expected, abs=1e-8)
+    assert scored.quintil.tolist() == [1 + 5 * own // members.sum() for own in below]
