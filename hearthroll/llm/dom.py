@@ -37,12 +37,15 @@ _IMPLIED_ENDS = {
 }
 # Words in a class, id or role that name something other than the article.
 _FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement adverts alert alertdialog banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog footer header login masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies reply search share sidebar signup social "
-    "sponsor sponsored subscribe toolbar".split()
+    "ad ads advert advertisement advertising adverts alert alertdialog aside banner breadcrumb breadcrumbs comment "
+    "comments complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion foot footer gdpr "
+    "header legal login masthead menu modal nav navbar navigation newsletter notice pagination popup promo recommended "
+    "related replies reply responses search share side sidebar signup social sponsor sponsored subscribe teaser "
+    "toolbar topbar trending widget".split()
 )
 _NAME = re.compile(r"[A-Z]?[a-z]+")
+# Classes such as has-sidebar and tag-social tell something about an element, not what it is.
+_ATTRIBUTIVE = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S+")
 _SERIAL = re.compile(r"\d{3,}")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -60,7 +63,7 @@ class Element:
         self.distinct: list[Element] = []
         self.shape: Shape = (label, ())
         self.twin, self.number, self.size, self.repeats = self, 0, 1, 1
-        self.chars, self.has_headline, self.excluded = 0, tag in ("h1", "main"), False
+        self.chars, self.has_headline, self.has_main, self.excluded = 0, tag == "h1", tag == "main", False
 
     def container(self) -> tuple[Element, int]:
         """The element that would be the article if this one were part of it, and how often that part repeats."""
@@ -91,6 +94,16 @@ class Page(NamedTuple):
     def shape(self) -> Shape:
         return self.elements[0].shape
 
+    @property
+    def layout(self) -> str:
+        """The labels that lead to the headline. They tell a host's templates apart, whatever else comes and goes."""
+        element = next((block.element for block in self.blocks if block.element.tag == "h1"), None)
+        labels = []
+        while element:
+            labels.append(element.label)
+            element = element.parent
+        return " ".join(labels)
+
 
 def parse(html: str) -> Page:
     """Read any HTML, however broken. References are decoded, and white space in a block becomes one space."""
@@ -123,6 +136,7 @@ def _summarise(element: Element) -> None:
     for child in element.children:
         element.chars += child.chars
         element.has_headline |= child.has_headline
+        element.has_main |= child.has_main or child.tag == "article" and child.has_headline
         if child.label not in ("div", "td"):
             child.repeats = labels[child.label]
         if child.tag in _PROSE or child.repeats > 1:
@@ -136,8 +150,11 @@ def _summarise(element: Element) -> None:
 
 
 def _is_furniture(element: Element, page_chars: int) -> bool:
-    """A name such as ``has-sidebar``, or a form, does not count if it wraps the headline and much of the page."""
-    return element.tag in _FURNITURE or element.suspect and not (element.has_headline and 3 * element.chars > page_chars)
+    """A name, a form or a menu left open does not count if it wraps the article and much of the page's text."""
+    large = 3 * element.chars >= page_chars
+    if element.tag in _FURNITURE:
+        return not (large and element.has_main)
+    return element.suspect and not (large and (element.has_main or element.has_headline))
 
 
 def _is_headline(block: Block) -> bool:
@@ -191,7 +208,7 @@ class _Reader(HTMLParser):
         values, label, suspect = {name: value or "" for name, value in attrs}, tag, tag == "form"
         if names := " ".join(values[name] for name in ("class", "id", "role") if values.get(name, "").strip()):
             label = f"{tag}.{_SERIAL.sub('', names.split()[0])}"
-            suspect |= not _FURNITURE_NAMES.isdisjoint(name.lower() for name in _NAME.findall(names))
+            suspect |= not _FURNITURE_NAMES.isdisjoint(map(str.lower, _NAME.findall(_ATTRIBUTIVE.sub("", names))))
         hidden |= tag in _UNSEEN or "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
         if is_block:
             element = Element(tag, label, element, suspect)

@@ -1,9 +1,9 @@
 """Main text of web pages by wrapper induction.
 
-The pages of a host are aligned with its commonest tree, which gives corresponding nodes a common slot.
-Counts over all its pages then tell the template, which is the text that a slot nearly always has, from the
-content: the slot under which the most text varies. Pages are only ever compared with that one tree and
-meet in partial aggregates, so a host may have any number of them.
+The pages of one host and layout are aligned with their commonest tree, which gives corresponding nodes a
+common slot. Counts over all these pages then tell the template, which is the text that a slot nearly always
+has, from the content: the slot under which the most text varies. Pages are only ever compared with that one
+tree and meet in partial aggregates, so a host may have any number of them.
 """
 
 from __future__ import annotations
@@ -31,52 +31,59 @@ from hearthroll.session import materialize
 HEADLINE_WEIGHT = 3
 # Outside paragraphs and headlines, a block with less than this share of unlinked text is part of a menu.
 MIN_UNLINKED_SHARE = 0.2
+# A rarer layout gets no wrapper, and its pages are judged on their own. This bounds the wrappers of a host.
+MIN_LAYOUT_SHARE = 0.02
 
+_SITE = ["host", "layout"]
 _BLOCK = pa.struct({"node": pa.int32(), "container": pa.int32(), "wording": pa.int64(), "mass": pa.int64()})
-_OUTLINES = pa.schema({"host": pa.string(), "content": pa.int64(), "shape": pa.string(), "blocks": pa.list_(_BLOCK)})
+_OUTLINES = pa.schema(
+    {"host": pa.string(), "layout": pa.int64(), "text": pa.int64(), "shape": pa.string(), "blocks": pa.list_(_BLOCK)}
+)
 
 
 def induce_wrappers(pages: DataFrame, *, min_share: float = 0.7, min_pages: int = 3) -> DataFrame:
-    """A wrapper for each host of ``url``, learnt from the ``html`` of all its pages.
+    """Each ``host`` of ``url`` with its ``wrappers``, one for each layout, learnt from the ``html`` of all its pages.
 
-    It has the ``host``, its ``reference`` tree, the slot of the ``content`` and the ``template``: keys of
-    the texts that fill the same slot on at least ``min_pages`` pages and ``min_share`` of all. That share
-    bounds the template by the length of an average page. Pages with equal text count once, so an article
-    does not become template by being copied. Ties go to the greater tree and slot.
+    A wrapper has its ``layout``, the ``reference`` tree, the slot of the ``content`` and the ``template``:
+    keys of the texts that fill the same slot on at least ``min_pages`` pages and ``min_share`` of all. That
+    share bounds the template by the length of an average page. Pages with equal text count once, so an
+    article does not become template by being copied. Ties go to the greater tree and slot.
     """
     hosted = spread(pages.select(_host().alias("host"), text_of("html").alias("text")).where("host IS NOT NULL"))
     outlines = hosted.mapInArrow(_outlines, from_arrow_schema(_OUTLINES)).where(F.size("blocks") > 0)
-    outlines = materialize(least_per_key(outlines, ["host", "content"]))
-    references = outlines.groupBy("host", "shape").count().groupBy("host").agg(
+    outlines = materialize(least_per_key(outlines, [*_SITE, "text"]))
+    references = outlines.groupBy(*_SITE, "shape").count().groupBy(*_SITE).agg(
         F.max(F.struct("count", "shape"))["shape"].alias("reference"), F.sum("count").alias("pages")
     )
-    references = materialize(references)
-
-    aligned = salted_join(outlines, references, ["host"], "inner").select(
-        "host", "pages", "blocks", F.arrow_udf(_slots, "array<long>")("reference", "shape").alias("slots")
-    )
-    blocks = aligned.select("host", "pages", "slots", F.inline("blocks")).selectExpr(
-        "host", "pages", "slots[container] AS content", "slots[node] ^ wording AS filling", "mass"
+    common = F.col("pages") >= F.greatest(F.lit(2), MIN_LAYOUT_SHARE * F.col("count"))
+    references = salted_join(materialize(references), outlines.groupBy("host").count(), ["host"], "inner")
+    references = materialize(references.where(common).drop("count"))
+
+    aligned = salted_join(outlines, references, _SITE, "inner")
+    aligned = aligned.withColumn("slots", F.arrow_udf(_slots, "array<long>")("reference", "shape"))
+    blocks = aligned.select(*_SITE, "pages", "slots", F.inline("blocks")).selectExpr(
+        *_SITE, "pages", "slots[container] AS content", "slots[node] ^ wording AS filling", "mass"
     )
-    fillings = blocks.groupBy("host", "pages", "content", "filling").agg(
+    fillings = blocks.groupBy(*_SITE, "pages", "content", "filling").agg(
         F.count("*").alias("seen"), F.max("mass").alias("mass")
     )
     constant = F.col("seen") >= F.greatest(F.lit(min_pages), min_share * F.col("pages"))
-    containers = fillings.groupBy("host", "content").agg(
+    containers = fillings.groupBy(*_SITE, "content").agg(
         F.sum(F.when(~constant, F.col("mass"))).alias("varying"),
         F.collect_list(F.when(constant, F.col("filling"))).alias("template"),
     )
-    wrappers = containers.groupBy("host").agg(
+    wrappers = containers.groupBy(*_SITE).agg(
         F.max(F.struct("varying", "content"))["content"].alias("content"),
         F.flatten(F.collect_list(F.when(F.size("template") > 0, F.col("template")))).alias("template"),
     )
-    return materialize(wrappers.join(references.select("host", "reference"), "host"))
+    wrapper = F.struct("layout", "reference", "content", "template")
+    return materialize(wrappers.join(references, _SITE).groupBy("host").agg(F.collect_list(wrapper).alias("wrappers")))
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
     """``page_id``, ``url`` and the article in each ``html`` as ``text``, with its code points as ``n_chars``.
 
-    The article is the blocks of the host's content slot that are not template, and the headline before
+    The article is the blocks of its wrapper's content slot that are not template, and the headline before
     them, joined by line breaks. ``wrappers`` default to those of these very pages; stored ones serve
     later pages of the same hosts. They are broadcast if their measured size allows it, and otherwise
     joined with hot hosts salted.
@@ -88,8 +95,8 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     """
     wrappers = induce_wrappers(pages) if wrappers is None else wrappers
     rows = spread(pages.select("page_id", "url", _host().alias("host"), text_of("html").alias("text")))
-    size = wrappers.agg(F.expr("sum(octet_length(host) + octet_length(reference) + 8 * size(template) + 64)")).first()
-    if (size[0] or 0) <= bounds.BROADCAST_BYTES:
+    size = F.expr("sum(octet_length(host) + octet_length(reference) + 8 * size(template) + 128)")
+    if (wrappers.select("host", F.inline("wrappers")).agg(size).first()[0] or 0) <= bounds.BROADCAST_BYTES:
         rows = rows.join(F.broadcast(wrappers), "host", "left")
     else:
         rows = salted_join(rows, wrappers, ["host"])
@@ -126,7 +133,8 @@ def _outlines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in page.blocks:
                 (container, mass), wording = _vote(block), key_of(block.text)
                 blocks[block.element.number, wording] = (block.element.number, container.number, wording, mass)
-            rows.append((key_of(*(wording for _, wording in blocks)), json.dumps(page.shape), list(blocks.values())))
+            text = key_of(*(wording for _, wording in blocks))
+            rows.append((key_of(page.layout), text, json.dumps(page.shape), list(blocks.values())))
         yield pa.record_batch([batch["host"], *zip(*rows)], _OUTLINES)
 
 
@@ -134,13 +142,12 @@ def _articles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     aligned = _aligner()
     for batch in by_bytes(batches):
         texts = []
-        for row in batch.select(["text", "reference", "content", "template"]).to_pylist():
-            page = parse(row["text"])
-            blocks, containers = page.blocks, []
-            if row["reference"] is not None:
-                slot, template = aligned(row["reference"], json.dumps(page.shape)), set(row["template"])
+        for page, wrappers in zip(map(parse, batch["text"].tolist()), batch["wrappers"]):
+            blocks, containers, layout = page.blocks, [], key_of(page.layout)
+            for wrapper in (wrapper for wrapper in wrappers.as_py() or () if wrapper["layout"] == layout):
+                slot, template = aligned(wrapper["reference"], json.dumps(page.shape)), set(wrapper["template"])
                 blocks = [block for block in blocks if slot[block.element.number] ^ key_of(block.text) not in template]
-                containers = [element for element in page.elements if slot[element.number] == row["content"]]
+                containers = [element for element in page.elements if slot[element.number] == wrapper["content"]]
             texts.append("\n".join(_article(page, blocks, containers or _fullest(blocks))))
         yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 

@@ -63,6 +63,12 @@ def test_articles_of_all_layouts(spark):
     assert tuples(extract_main_text(pages)) == expected
 
 
+def test_one_host_with_several_layouts(spark):
+    pages, expected = site(spark, LAYOUTS, range(1, 13))
+    found = extract_main_text(pages.withColumn("url", F.lit("https://user@ONE.example:8080/?x")))
+    assert tuples(found.select("page_id", "text")) == [(number, text) for number, _, text, _ in expected]
+
+
 def test_a_hot_host_without_a_broadcast(spark, as_if_large):
     pages, expected = site(spark, ["obscure"], range(1, 100))
     assert tuples(extract_main_text(pages)) == expected
@@ -105,6 +111,7 @@ def test_odd_rows_and_no_rows(spark):
         ("<p>a <span class=ad>x<span>y</span></span><button>z</button>b</p></div></b>", ["a b"]),
         ("<div hidden><p>x</div><div style='display: none'>y</div><noscript><p>z</noscript>a<!-- c -->", ["a"]),
         ("<form><div class=has-sidebar><h1>a</h1><p>b</div></form><![odd]>", ["a", "b"]),
+        ("<div class='post tag-social'>a</div><div id=leftSidebar>b</div><nav><main>c", ["a", "c"]),
     ],
 )
 def test_blocks_of_loose_markup(source, blocks):
