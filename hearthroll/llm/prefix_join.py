@@ -3,7 +3,7 @@
 1. Shingles are ordered from rare to common, by counts over the whole corpus. Two similar documents must
    share a shingle of their prefixes in that order. Most documents have only unique ones there and drop out.
 2. Documents with the same prefix and size collapse into a group, and equal sets into one member of it.
-3. Groups that share a prefix shingle are seated in a common cell. No pair is ever written out.
+3. Groups that share a prefix shingle are seated in a common cell. No candidate pair is written out.
 4. Within a cell, pairs of groups are filtered by prefix, size and position. Only the pairs that pass are
    expanded into members, and members that are not connected yet are verified on their whole sets.
 
@@ -14,6 +14,7 @@ meet every block, so no connection is lost.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from fractions import Fraction
 from functools import partial
 
@@ -35,6 +36,10 @@ MIN_SIMILARITY = 0.75
 BLOCK_MEMBERS = 256
 BLOCK_SHINGLES = 1 << 18
 
+# Two independent hashes, of the prefix and of all shingles, tell a set.
+_SET = ("group", "checksum")
+_LINKS = pa.schema({"a": pa.int64(), "b": pa.int64(), "similarity": pa.float64()})
+
 
 def near_duplicate_classes(
     documents: DataFrame, *, min_similarity: float = MIN_SIMILARITY, shingle_words: int = SHINGLE_WORDS
@@ -48,25 +53,25 @@ def near_duplicate_classes(
     A null or blank text has no shingles and is linked with nothing. Texts of any length are compared
     whole. Rows without an id are left out, and rows under one id count once, with their least text.
     """
-    if not 0 < min_similarity <= 1:
-        raise ValueError("min_similarity must be above 0 and at most 1")
-    threshold = Fraction(min_similarity).limit_denominator(10_000)
-    documents = identified(documents, "text")
-    schema = "doc_id long, n_shingles long, checksum long, typicality double, prefix array<long>"
-    profiles = share_keys(documents, partial(_shingles, shingle_words), partial(_profiles, threshold), schema)
-    profiles = materialize(profiles.withColumn("group", F.xxhash64("n_shingles", "prefix")))
-
-    same_set = profiles.where(F.size("prefix") > 0).groupBy("group", "checksum", "n_shingles", "typicality", "prefix")
-    members = materialize(same_set.agg(F.min("doc_id").alias("doc_id")))
-    seats = _seats(members, threshold)
-    texts = narrowed_to(documents, seats, ["doc_id"]).select("doc_id", text_of().alias("text"))
-    seated = seats.join(members.select("doc_id", "group", "prefix"), "doc_id").join(texts, "doc_id")
-    roots = least_reachable(_links(materialize(seated), threshold, shingle_words))
-
-    classes = members.join(roots, F.col("doc_id") == F.col("node"), "left")
-    classes = classes.select("group", "checksum", F.coalesce("root", "doc_id").alias("root"))
-    placed = profiles.join(classes, ["group", "checksum"], "left")
-    return placed.select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))
+    join = _Join(documents, min_similarity, shingle_words)
+    roots = least_reachable(join.spanning_links())
+    classes = join.members.join(roots, F.col("doc_id") == F.col("node"), "left")
+    return join.per_document(classes.withColumn("component_id", F.coalesce("root", "doc_id")), "component_id")
+
+
+def similar_pairs(
+    documents: DataFrame, *, min_similarity: float = MIN_SIMILARITY, shingle_words: int = SHINGLE_WORDS
+) -> tuple[DataFrame, DataFrame]:
+    """The links behind ``near_duplicate_classes``, on the same terms, and the documents that each end stands for.
+
+    Documents with equal sets are represented by their least id. The first frame has every linked pair of
+    representatives ``a`` < ``b`` with its ``similarity``. The second has ``doc_id``, ``n_shingles`` and the
+    ``representative``. Different texts that are all alike have a square of links, so where the classes are
+    enough, ask for those.
+    """
+    join = _Join(documents, min_similarity, shingle_words)
+    membership = join.per_document(join.members.withColumn("representative", F.col("doc_id")), "representative")
+    return join.all_links(), membership
 
 
 def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
@@ -143,36 +148,73 @@ def _seats(members: DataFrame, threshold: Fraction) -> DataFrame:
     return materialize(seats.select("doc_id", "n_shingles", "cell", "blocks", "hub"))
 
 
-def _links(seated: DataFrame, threshold: Fraction, shingle_words: int) -> DataFrame:
-    """Links ``a``, ``b`` that connect just what all similar pairs connect."""
+def _own(count: str) -> Column:
+    """The one of a cell's blocks that a member belongs to."""
+    return F.pmod(F.xxhash64("doc_id", "cell"), F.col(count))
+
+
+def _every(count: str) -> Column:
+    return F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
 
-    def connected(rows: DataFrame, *tile: str) -> DataFrame:
+
+class _Join:
+    """The stored steps of a join: all documents' profiles, the distinct sets that may link, and their cells."""
+
+    def __init__(self, documents: DataFrame, min_similarity: float, shingle_words: int):
+        if not 0 < min_similarity <= 1:
+            raise ValueError("min_similarity must be above 0 and at most 1")
+        threshold = Fraction(min_similarity).limit_denominator(10_000)
+        self._block = partial(_Block, threshold=threshold, shingle_words=shingle_words)
+        documents = identified(documents, "text")
+        schema = "doc_id long, n_shingles long, checksum long, typicality double, prefix array<long>"
+        profiles = share_keys(documents, partial(_shingles, shingle_words), partial(_profiles, threshold), schema)
+        self._profiles = materialize(profiles.withColumn("group", F.xxhash64("n_shingles", "prefix")))
+
+        sets = self._profiles.where(F.size("prefix") > 0).groupBy(*_SET, "n_shingles", "typicality", "prefix")
+        self.members = materialize(sets.agg(F.min("doc_id").alias("doc_id")))
+        seats = _seats(self.members, threshold)
+        texts = narrowed_to(documents, seats, ["doc_id"]).select("doc_id", text_of().alias("text"))
+        seats = seats.join(self.members.select("doc_id", "group", "prefix"), "doc_id")
+        self._seated = materialize(seats.join(texts, "doc_id"))
+
+    def per_document(self, members: DataFrame, column: str) -> DataFrame:
+        """Every document with an id that its set has among the members, or else with its own."""
+        placed = self._profiles.join(members.select(*_SET, column), list(_SET), "left")
+        return placed.select("doc_id", "n_shingles", F.coalesce(column, "doc_id").alias(column))
+
+    def _in_tiles(self, rows: DataFrame, tile: list, work: Callable[[_Block], pa.Table], schema: str) -> DataFrame:
+        block = self._block
+        return rows.groupBy("cell", *tile).applyInArrow(lambda members: work(block(members)), schema)
+
+    def all_links(self) -> DataFrame:
+        """Every block of a cell meets itself and each other block once."""
+        rows = self._seated.withColumn("other", F.explode(_every("blocks")))
+        own, other = _own("blocks"), F.col("other")
+        rows = rows.withColumns({"low": F.least(own, other), "high": F.greatest(own, other), "asks": own <= other})
+        return self._in_tiles(rows, ["low", "high"], _Block.links, "a long, b long, similarity double").distinct()
+
+    def spanning_links(self) -> DataFrame:
+        """Links ``a``, ``b`` that connect just what all links connect."""
         schema = "cell long, doc_id long, root long, settled boolean"
-        return rows.groupBy(*tile).applyInArrow(lambda block: _Block(block, threshold, shingle_words).connect(), schema)
-
-    def own(count: str) -> Column:
-        return F.pmod(F.xxhash64("doc_id", "cell"), F.col(count))
-
-    def every(count: str) -> Column:
-        return F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
-
-    blocks = F.when(F.col("doc_id") == F.col("hub"), every("blocks")).otherwise(F.array(own("blocks")))
-    asking = {"root": F.col("doc_id"), "asks": F.lit(True)}
-    within = materialize(connected(seated.withColumns(asking).withColumn("block", F.explode(blocks)), "cell", "block"))
-    links = within.selectExpr("doc_id AS a", "root AS b")
-    apart = within.where("NOT settled").select("cell", "doc_id", "settled")
-    if apart.count() == 0:
-        return links
-
-    split = seated.where("blocks > 1").join(apart, ["cell", "doc_id"], "left").fillna({"settled": True})
-    waves = materialize(split.where("NOT settled").groupBy("cell").agg(_blocks_needed().alias("waves")))
-    split = split.join(waves, "cell").withColumns(
-        {"root": F.when(F.col("settled"), F.col("hub")).otherwise(F.col("doc_id")), "asks": F.lit(False)}
-    )
-    askers = split.where("NOT settled").withColumns({**asking, "wave": own("waves")})
-    askers = askers.withColumn("block", F.explode(every("blocks")))
-    asked = split.withColumn("block", own("blocks")).withColumn("wave", F.explode(every("waves")))
-    return links.union(connected(askers.unionByName(asked), "cell", "wave", "block").select("doc_id", "root"))
+        asking = {"root": F.col("doc_id"), "asks": F.lit(True)}
+        blocks = F.when(F.col("doc_id") == F.col("hub"), _every("blocks")).otherwise(F.array(_own("blocks")))
+        rows = self._seated.withColumns(asking).withColumn("block", F.explode(blocks))
+        within = materialize(self._in_tiles(rows, ["block"], _Block.connect, schema))
+        links = within.selectExpr("doc_id AS a", "root AS b")
+        apart = within.where("NOT settled").select("cell", "doc_id", "settled")
+        if apart.count() == 0:
+            return links
+
+        split = self._seated.where("blocks > 1").join(apart, ["cell", "doc_id"], "left").fillna({"settled": True})
+        waves = materialize(split.where("NOT settled").groupBy("cell").agg(_blocks_needed().alias("waves")))
+        split = split.join(waves, "cell").withColumns(
+            {"root": F.when(F.col("settled"), F.col("hub")).otherwise(F.col("doc_id")), "asks": F.lit(False)}
+        )
+        askers = split.where("NOT settled").withColumns({**asking, "wave": _own("waves")})
+        askers = askers.withColumn("block", F.explode(_every("blocks")))
+        asked = split.withColumn("block", _own("blocks")).withColumn("wave", F.explode(_every("waves")))
+        across = self._in_tiles(askers.unionByName(asked), ["wave", "block"], _Block.connect, schema)
+        return links.union(across.select("doc_id", "root"))
 
 
 class _Block:
@@ -180,7 +222,7 @@ class _Block:
 
     def __init__(self, rows: pa.Table, threshold: Fraction, shingle_words: int):
         self.rows, self.threshold = rows, threshold
-        self.sizes = rows["n_shingles"].to_numpy()
+        self.ids, self.sizes, self.asks = (rows[name].to_numpy() for name in ("doc_id", "n_shingles", "asks"))
         self.offsets = offsets_of(self.sizes)
         _, shingles = Words(rows["text"].combine_chunks(), LOWER_CASE).shingle_sets(shingle_words)
         self.shingles = np.unique(shingles, return_inverse=True)[1]
@@ -193,6 +235,7 @@ class _Block:
         group, place = unfold(lengths)
         # The shingles of a set from each place of its prefix on.
         self.remaining = (_least_overlap(self.group_sizes, threshold) - 1 + lengths)[group] - place
+        self.partners: dict[int, np.ndarray] = {}
 
     def _partner_groups(self, group: int) -> np.ndarray:
         """Which groups have enough shingles left, after the first that their prefix shares with this one's."""
@@ -201,26 +244,38 @@ class _Block:
         most = np.maximum.reduceat(np.minimum(mine[self.keys], self.remaining), self.prefix_offsets[:-1])
         return _similar(most, self.group_sizes[group] + self.group_sizes, self.threshold)
 
-    def _verified(self, member: int, others: np.ndarray) -> np.ndarray:
+    def _linked(self, member: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Those of ``others`` whose group passes the filters and whose set is similar, and their overlaps."""
+        group = self.group[member]
+        if group not in self.partners:
+            self.partners[group] = self._partner_groups(group)
+        others = others[self.partners[group][self.group[others]]]
         mine, sizes = np.zeros(len(self.shingles), bool), self.sizes[others]
         mine[self.shingles[self.offsets[member] : self.offsets[member + 1]]] = True
         overlap = sums(mine[self.shingles[ranges(self.offsets[others], sizes)]], offsets_of(sizes))
-        return others[_similar(overlap, self.sizes[member] + sizes, self.threshold)]
+        similar = _similar(overlap, self.sizes[member] + sizes, self.threshold)
+        return others[similar], overlap[similar]
+
+    def links(self) -> pa.Table:
+        """The links between those who ask and the others or, if all ask, among them."""
+        found = []
+        for member in np.flatnonzero(self.asks):
+            others = np.arange(member) if self.asks.all() else np.flatnonzero(~self.asks)
+            linked, overlap = self._linked(member, others)
+            ends = self.ids[member], self.ids[linked]
+            similarity = overlap / (self.sizes[member] + self.sizes[linked] - overlap)
+            found.append(pa.record_batch([np.minimum(*ends), np.maximum(*ends), similarity], _LINKS))
+        return pa.Table.from_batches(found, _LINKS)
 
     def connect(self) -> pa.Table:
         """Each member's ``root``, and whether it is ``settled``: with the hub, or seen beside the whole cell."""
-        root, asks = self.rows["root"].to_numpy().copy(), self.rows["asks"].to_numpy()
-        is_hub = self.rows["doc_id"].to_numpy() == self.rows["hub"].to_numpy()
-        waiting, partners = np.ones(len(root), bool), {}
+        root, is_hub = self.rows["root"].to_numpy().copy(), self.ids == self.rows["hub"].to_numpy()
+        waiting = np.ones(len(root), bool)
         # The hub goes first, as it leaves the fewest members to compare.
-        for member in (*np.flatnonzero(asks & is_hub), *np.flatnonzero(asks & ~is_hub)):
-            waiting[member], group = False, self.group[member]
-            others = np.flatnonzero(waiting & (root != root[member]))
-            if len(others):
-                if group not in partners:
-                    partners[group] = self._partner_groups(group)
-                linked = self._verified(member, others[partners[group][self.group[others]]])
-                joined = np.isin(root, root[[member, *linked]])
+        for member in (*np.flatnonzero(self.asks & is_hub), *np.flatnonzero(self.asks & ~is_hub)):
+            waiting[member] = False
+            if len(others := np.flatnonzero(waiting & (root != root[member]))):
+                joined = np.isin(root, root[[member, *self._linked(member, others)[0]]])
                 root[joined] = root[joined].min()
         settled = np.isin(root, root[is_hub]) | (self.rows["blocks"].to_numpy() == 1)
-        return pa.table({"cell": self.rows["cell"], "doc_id": self.rows["doc_id"], "root": root, "settled": settled})
+        return pa.table({"cell": self.rows["cell"], "doc_id": self.ids, "root": root, "settled": settled})

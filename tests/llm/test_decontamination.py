@@ -40,7 +40,8 @@ def test_the_search_finds_what_brute_force_finds(spark, block_bytes):
 
 def test_case_and_punctuation_hide_nothing_and_a_tie_counts(spark):
     texts = ['Q: "What is the\ncapital, of old Ruritania now?"', "what is the capital of old ruritania", "what is the"]
-    found = find_contamination(documents(spark, texts), items_of(spark, [(7, "what is the capital of old Ruritania now")]))
+    items = items_of(spark, [(7, "what is the capital of old Ruritania now")])
+    found = find_contamination(documents(spark, texts), items)
     assert tuples(found.select("doc_id", "containment")) == [(0, 1.0), (1, 0.75)]
 
 

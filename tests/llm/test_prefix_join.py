@@ -10,14 +10,18 @@ import pytest
 
 from hearthroll.llm import prefix_join
 from hearthroll.llm.components import least_reachable
-from hearthroll.llm.prefix_join import drop_near_duplicates, near_duplicate_classes
+from hearthroll.llm.prefix_join import drop_near_duplicates, near_duplicate_classes, similar_pairs
 from tests.compare import tuples
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, split
 
 
-def brute_force(texts: list[str | None], threshold: Fraction) -> list[tuple[int, int, int]]:
+def shingle_sets(texts: list[str | None]) -> list[set]:
     words = [split((text or "").encode().lower().decode()) for text in texts]
-    sets = [{tuple(own[at : at + 5]) for at in range(max(len(own) - 4, bool(own)))} for own in words]
+    return [{tuple(own[at : at + 5]) for at in range(max(len(own) - 4, bool(own)))} for own in words]
+
+
+def brute_force(texts: list[str | None], threshold: Fraction) -> list[tuple[int, int, int]]:
+    sets = shingle_sets(texts)
     roots = list(range(len(texts)))
     for a, b in combinations(range(len(texts)), 2):
         if sets[a] and len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b]):
@@ -50,6 +54,17 @@ def test_cells_cut_into_small_blocks_lose_no_link(spark, small_chunks, as_if_lar
     assert tuples(near_duplicate_classes(documents(spark, families()))) == brute_force(families(), Fraction(3, 4))
 
 
+def test_pairs_of_representatives_are_all_links_between_different_sets(spark, monkeypatch):
+    monkeypatch.setattr(prefix_join, "BLOCK_MEMBERS", 16)
+    sets = shingle_sets(families())
+    first = [sets.index(own) if own else number for number, own in enumerate(sets)]
+    distinct = combinations(sorted({number for number in first if sets[number]}), 2)
+    expected = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in distinct]
+    pairs, membership = similar_pairs(documents(spark, families()))
+    assert tuples(pairs) == [pair for pair in expected if pair[2] >= 0.75]
+    assert tuples(membership.drop("n_shingles")) == list(enumerate(first))
+
+
 def test_a_tie_at_the_threshold_links(spark):
     first, second = prose(1, 44), prose(2, 44)
     found = near_duplicate_classes(documents(spark, [first, first[:34], second, second[:33]]))

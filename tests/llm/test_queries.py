@@ -26,7 +26,8 @@ def test_languages_of_held_out_documents(spark, medium):
 
 
 def test_quality_of_held_out_documents(spark, medium):
-    rows = queries.quality_scores(spark, medium).where("held_out").join(queries.table(spark, medium, "labels"), "doc_id")
+    labels = queries.table(spark, medium, "labels")
+    rows = queries.quality_scores(spark, medium).where("held_out").join(labels, "doc_id")
     assert rows.agg(F.avg((F.col("quality") == F.col("predicted")).cast("int"))).first()[0] >= 0.97
 
 
@@ -48,7 +49,7 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
 
     stages = [spark.read.parquet(str(path)) for path in sorted((tmp_path / "out").iterdir())[:-1]]
     assert all(stage.dtypes == docs.dtypes for stage in stages)
-    assert [sorted(by_id(stage).keys() ^ set(range(60))) for stage in stages] == [[80, 81, 82], [81, 82], [81, 82], [81]]
+    assert [by_id(stage).keys() ^ range(60) for stage in stages] == [{80, 81, 82}, {81, 82}, {81, 82}, {81}]
     cut = by_id(stages[2])[81]
     assert (cut.text, cut.n_chars) == (" ".join(prose(200, 120)), len(cut.text))
     assert sum(len(row.text.split()) for row in mixed.collect()) == pytest.approx(1.5 * (60 * 200 + 120), abs=300)
