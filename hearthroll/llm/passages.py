@@ -86,12 +86,18 @@ def drop_repeated_passages(documents: DataFrame, **options) -> DataFrame:
 
 def _seeds(min_words: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Short seeds survive edits. Long ones find a passage whose phrases each came first in some other document."""
-    words, long = Words(texts, LOWER_CASE), 2 * min_words // 3
-    both = (words.winnowed(SEED_WORDS, SEED_WINDOW), words.winnowed(long, min_words - long + 1))
-    first, hashes = map(np.concatenate, zip(*both))
-    order = np.argsort(first, kind="stable")
-    text = words.text[first[order]]
-    return text, first[order] - words.bounds[text], hashes[order]
+    words, long, found = Words(texts, LOWER_CASE), 2 * min_words // 3, []
+    for size, window in ((SEED_WORDS, SEED_WINDOW), (long, min_words - long + 1)):
+        first, hashes = words.winnowed(size, window)
+        text = words.text[first]
+        place = first - words.bounds[text]
+        # A stutter has the same seed at every step. Two in the length of a passage, and the last, cover it as well.
+        kept = np.zeros(len(first), bool)
+        kept[runs(text, hashes, place // (min_words // 2))[:-1]] = kept[runs(text, hashes)[1:] - 1] = True
+        found.append((text[kept], place[kept], hashes[kept]))
+    text, place, hashes = map(np.concatenate, zip(*found))
+    order = np.argsort(words.bounds[text] + place, kind="stable")
+    return text[order], place[order], hashes[order]
 
 
 def _matches(min_words: int, shared: Shared) -> np.ndarray:
