@@ -18,6 +18,19 @@ from hearthroll.llm.rule_fit import RuleEnsemble
 from hearthroll.llm.token_counts import count_tokens, tokenizer_file
 from hearthroll.llm.wrappers import extract_main_text
 
+__all__ = [
+    "benchmark_leaks",
+    "languages",
+    "license_scan",
+    "near_duplicates",
+    "page_texts",
+    "quality_scores",
+    "repeated_passages",
+    "repetition_rules",
+    "source_mix",
+    "token_counts",
+]
+
 TOKENIZER = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 512
 LANGUAGE_PIECES = "byte_bpe_multi_50k.tiktoken"

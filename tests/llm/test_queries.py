@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from hearthroll.llm import queries
+from hearthroll.llm.__main__ import main
 from hearthroll.registry import stated_in_sql
 from tests.compare import assert_same_rows, query, tuples
 from tests.llm.corpus import by_id, documents, edited, prose
@@ -31,6 +32,14 @@ def test_quality_of_held_out_documents(spark, medium):
     assert rows.agg(F.avg((F.col("quality") == F.col("predicted")).cast("int"))).first()[0] >= 0.97
 
 
+@pytest.mark.parametrize("name", sorted(set(queries.__all__) - {"benchmark_leaks", "near_duplicates"}))
+def test_the_command_line_writes_a_row_for_every_input_row(spark, small, tmp_path, name):
+    main([name, "--input", small, "--output", f"{tmp_path}/result"])
+    source = queries.table(spark, small, "pages" if name == "page_texts" else "documents")
+    result = spark.read.parquet(f"{tmp_path}/result")
+    assert tuples(result.select(result[0])) == tuples(source.select(source[0]))
+
+
 def write_inputs(spark, folder: Path, docs, labels=(), items=()) -> str:
     docs.write.parquet(str(folder / "documents.parquet"))
     spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(str(folder / "labels.parquet"))
