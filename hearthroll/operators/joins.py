@@ -81,7 +81,7 @@ def narrowed_to(table: DataFrame, wanted: DataFrame, key: Sequence[str]) -> Data
     A few wanted keys are broadcast and filter the scan. With too many to broadcast, the table is
     returned whole and the later join does the filtering.
     """
-    keys = wanted.select(*key)
-    if not bounds.fits_broadcast(keys):
-        return table
-    return table.join(F.broadcast(keys), list(key), "left_semi").select(*table.columns)
+    for keys in (wanted.select(*key), wanted.select(*key).distinct()):
+        if bounds.fits_broadcast(keys):
+            return table.join(F.broadcast(keys), list(key), "left_semi").select(*table.columns)
+    return table

@@ -71,8 +71,11 @@ class Dictionary:
 
     @cached_property
     def _inline(self) -> dict[str, dict[str, str | None]] | None:
-        fetched = bounds.collect_if_small(self.entries.coalesce(1), INLINE_ENTRIES)
-        if fetched is None or sum(len(text or "") for entry in fetched for text in entry) > INLINE_CHARACTERS:
+        characters = F.zeroifnull(F.sum(F.length(F.concat_ws("", *self.entries.columns))))
+        fits = (F.count("*") <= INLINE_ENTRIES) & (characters <= INLINE_CHARACTERS)
+        head = self.entries.coalesce(1).limit(INLINE_ENTRIES + 1)
+        [[fetched]] = head.agg(F.when(fits, F.collect_list(F.struct("*")))).collect()
+        if fetched is None:
             return None
         fields = defaultdict(dict)
         for field, code, text in sorted(fetched, key=lambda entry: (entry.texto is not None, entry.texto)):
