@@ -85,10 +85,16 @@ def drop_repeated_passages(documents: DataFrame, **options) -> DataFrame:
 
 
 def _seeds(min_words: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Short seeds survive edits. Long ones find a passage whose phrases each came first in some other document."""
+    """Short seeds survive edits. Long ones find a passage whose phrases each came first in some other document.
+
+    Every exact passage holds a seed of two thirds of its length. Each such seed also begins one of the full
+    length, whose first occurrence is certain to be a source.
+    """
     words, long, found = Words(texts, LOWER_CASE), 2 * min_words // 3, []
-    for size, window in ((SEED_WORDS, SEED_WINDOW), (long, min_words - long + 1)):
-        first, hashes = words.winnowed(size, window)
+    starts, long_hashes = words.winnowed(long, min_words - long + 1)
+    whole = starts[words.room[starts] >= min_words]
+    families = (words.winnowed(SEED_WORDS, SEED_WINDOW), (starts, long_hashes), (whole, words.grams(whole, min_words)))
+    for first, hashes in families:
         text = words.text[first]
         place = first - words.bounds[text]
         # A stutter has the same seed at every step. Two in the length of a passage, and the last, cover it as well.

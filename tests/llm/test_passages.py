@@ -81,6 +81,13 @@ def test_a_passage_whose_phrases_all_came_earlier_elsewhere(spark):
     assert [rows[number].n_removed_words for number in range(6)] == [0, 0, 0, 0, 0, 60]
 
 
+def test_a_passage_whose_first_holder_has_too_little_of_it(spark):
+    passage = prose(1, 52)
+    texts = [passage[:49], passage[3:], passage, passage, ["spam"] * 45, ["spam"] * 60, ["spam"] * 400]
+    rows = by_id(cut_repeated_passages(documents(spark, texts)))
+    assert [rows[number].n_removed_words for number in range(7)] == [0, 0, 0, 52, 0, 0, 400]
+
+
 def test_spans_white_space_and_repeats_within_a_document(spark):
     passage = " ".join(prose(1, 50))
     texts = [f"{passage} x {passage}", f"Él 🙂 {passage.upper()}\n\nfin ", f"a\n{passage} b", f" {passage}\n"]
