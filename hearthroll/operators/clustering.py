@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,7 @@ from hearthroll.operators import bounds
 # A range has at least this many rows, unless there are fewer in all.
 MIN_RANGE_ROWS = 20_000
 MAX_COUNTED_VALUES = 100_000
+RANK = "_rank"
 
 
 def clustered(rows: DataFrame, columns: Sequence[str], tie_breakers: Sequence[str] = ()) -> DataFrame:
@@ -25,19 +26,21 @@ def clustered(rows: DataFrame, columns: Sequence[str], tie_breakers: Sequence[st
     return rows.repartitionByRange(*columns, *tie_breakers, F.spark_partition_id()).sortWithinPartitions(*columns)
 
 
-def in_counted_ranges(rows: DataFrame, counts: DataFrame, tie_breakers: Sequence[str]) -> DataFrame:
-    """Rows in equal ranges of some columns, unsorted, for rows that are too costly to compute twice.
+def in_counted_ranges(
+    rows: DataFrame, counts: DataFrame, with_rank: Callable[[DataFrame], DataFrame], tie_breakers: Sequence[str]
+) -> DataFrame:
+    """Rows in equal ranges of a new column ``RANK``, unsorted, for rows that are too costly to compute twice.
 
-    ``counts`` has those columns and the ``count`` of every combination that ``rows`` has, from a cheaper
-    source. The counts give each combination its stretch of the table, and each row takes a place in that
-    stretch by a hash. With too many combinations to broadcast, the bounds are sampled after all.
+    ``counts`` has some of their columns and the ``count`` of every combination of those, from a cheaper
+    source. ``with_rank`` adds the value that such a combination sorts by. The counts give each its stretch
+    of the table, and a row takes a place in its stretch by a hash. With too many combinations to
+    broadcast, the bounds are sampled after all.
     """
     spark, columns = rows.sparkSession, counts.drop("count").columns
-    stretches = bounds.arrow_if_small(counts.groupBy(*columns).agg(F.sum("count").alias("count")), MAX_COUNTED_VALUES)
+    stretches = bounds.arrow_if_small(with_rank(counts).orderBy(RANK).select(*counts.columns), MAX_COUNTED_VALUES)
     if stretches is None:
-        return rows.repartitionByRange(*columns, *tie_breakers, F.spark_partition_id())
+        return with_rank(rows).repartitionByRange(RANK, *tie_breakers, F.spark_partition_id())
 
-    stretches = stretches.sort_by([(name, "ascending") for name in columns], null_placement="at_start")
     sizes = stretches["count"].to_numpy()
     total = max(int(sizes.sum()), 1)
     ranges = max(1, min(total // MIN_RANGE_ROWS, int(spark.conf.get("spark.sql.shuffle.partitions"))))
@@ -45,6 +48,7 @@ def in_counted_ranges(rows: DataFrame, counts: DataFrame, tie_breakers: Sequence
 
     same = [F.col(name).eqNullSafe(F.col("_stretch")[name]) for name in columns]
     placed = rows.join(F.broadcast(stretches.select(F.struct("*").alias("_stretch"))), same, "left")
-    place = F.col("_stretch.start") + F.pmod(F.xxhash64(F.spark_partition_id(), *tie_breakers), "_stretch.count")
-    placed = placed.withColumn("_range", F.floor(place / math.ceil(total / ranges)).cast("int")).drop("_stretch")
-    return placed.repartitionById(ranges, "_range").drop("_range")
+    start = F.col("_stretch.start")
+    place = start + F.pmod(F.xxhash64(F.spark_partition_id(), *tie_breakers), "_stretch.count")
+    placed = placed.withColumns({RANK: start, "_range": F.floor(place / math.ceil(total / ranges)).cast("int")})
+    return placed.drop("_stretch").repartitionById(ranges, "_range").drop("_range")

@@ -6,6 +6,7 @@ several times larger, are put in after the last shuffle, on the way to the files
 
 from __future__ import annotations
 
+from functools import partial
 from importlib import resources
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +17,7 @@ from hearthroll.functions.keys import names_where
 from hearthroll.functions.numbers import missing_to_unknown, sentinel_to_unknown
 from hearthroll.functions.records import Fields, Sections, named, record_of, split_record, without
 from hearthroll.layout import DWELLINGS, HOUSEHOLDS, LOCATION, PERSONS, TERRITORY, Level
-from hearthroll.operators.clustering import in_counted_ranges
+from hearthroll.operators.clustering import RANK, in_counted_ranges
 from hearthroll.operators.codebook import Codebook, description_of
 from hearthroll.operators.groups import first_route
 from hearthroll.plans.homes import with_home
@@ -32,7 +33,6 @@ PARTS = (HOUSED, UNHOUSED, QUARANTINE)
 CODES, MISSING = "codigos", "faltan"
 
 _PATHS = {PERSONS: "", HOUSEHOLDS: "hogar.", DWELLINGS: "hogar.vivienda."}
-_SORT_KEYS = tuple(f"_{name}" for name in CLUSTER_COLUMNS)
 
 
 def default_schema(name: str = "person_table") -> TargetSchema:
@@ -100,25 +100,26 @@ def stored_rows(
     ``persons`` are the same persons without any join. The ranges of the clustering are counted on those,
     so the joins behind ``codes`` run once.
     """
-    counts = _with_sort_keys(persons.groupBy(*CLUSTER_COLUMNS).count(), codebook).select(*_SORT_KEYS, "count")
-    rows = in_counted_ranges(_with_sort_keys(codes, codebook), counts, PERSONS.key)
+    counts = persons.groupBy(*CLUSTER_COLUMNS).count()
+    rows = in_counted_ranges(codes, counts, partial(_with_rank, codebook=codebook), PERSONS.key)
 
     missing = F.array().cast("array<string>")
     if required := [name for name in schema.required if name not in PERSONS.key]:
         rows, person = published_person(rows, codebook)
         missing = names_where({name: F.isnull(person.get(name, HOUSEHOLDS.record)) for name in required})
     part = first_route({QUARANTINE: F.size(MISSING) > 0, HOUSED: F.col("censado")}, otherwise=UNHOUSED)
-    rows = rows.select(*codes.columns, *_SORT_KEYS, missing.alias(MISSING)).withColumn(PART, part)
+    rows = rows.select(*codes.columns, RANK, missing.alias(MISSING)).withColumn(PART, part)
 
     also = {CODES: F.struct(*codes.columns), MISSING: F.col(MISSING), PART: F.col(PART)}
-    described = describe_persons(rows.sortWithinPartitions(PART, *_SORT_KEYS), codebook, zero_is_missing, **also)
+    described = describe_persons(rows.sortWithinPartitions(PART, RANK), codebook, zero_is_missing, **also)
     return schema.conform(described, list(also))
 
 
-def _with_sort_keys(rows: DataFrame, codebook: Codebook) -> DataFrame:
+def _with_rank(rows: DataFrame, codebook: Codebook) -> DataFrame:
     """The files are ordered by the published values, so these three are worked out ahead of the others."""
     texts = {"_sexo": description_of("sexo"), "_p23_est_civil": description_of("p23_est_civil")}
-    return codebook.codes.look_up(rows, texts).withColumn("_edad", sentinel_to_unknown(F.col("edad")))
+    rank = F.struct("_sexo", sentinel_to_unknown(F.col("edad")), "_p23_est_civil")
+    return codebook.codes.look_up(rows, texts).select(*rows.columns, rank.alias(RANK))
 
 
 def person_rows(census: Census, schema: TargetSchema | None = None, zero_is_missing: bool = True) -> DataFrame:
