@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-import sys
+import inspect
 from collections.abc import Callable
 from importlib import resources
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -21,7 +22,7 @@ def stated_in_sql(job: Callable[..., DataFrame]) -> str | None:
     It is the file named after the job, beside its code, with the definitions in ``plans/shared.sql``
     ahead of it. The tests compare the two; no job runs it.
     """
-    own = resources.files(sys.modules[job.__module__].__package__).joinpath(f"{job.__name__}.sql")
+    own = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
     if not own.is_file():
         return None
     shared = resources.files("hearthroll.plans").joinpath("shared.sql").read_text("utf-8")
