@@ -35,6 +35,7 @@ MIN_SIMILARITY = 0.75
 # A block holds about this many members, or fewer if they have more shingles than this between them.
 BLOCK_MEMBERS = 256
 BLOCK_SHINGLES = 1 << 18
+_COPIES_PER_ROW = 1_024
 
 # Two independent hashes, of the prefix and of all shingles, tell a set.
 _SET = ("group", "checksum")
@@ -153,8 +154,16 @@ def _own(count: str) -> Column:
     return F.pmod(F.xxhash64("doc_id", "cell"), F.col(count))
 
 
-def _every(count: str) -> Column:
-    return F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
+def _every(count: str, step: int = 1) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(count) - 1, F.lit(step)))
+
+
+def _in_every_block(few: DataFrame) -> DataFrame:
+    """Some members once for each ``block`` of their cell. Many tasks share the copying, however few they are."""
+    partitions = int(few.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    stretches = few.withColumn("first", _every("blocks", _COPIES_PER_ROW)).repartition(partitions, "doc_id", "first")
+    last = F.least(F.col("first") + _COPIES_PER_ROW, "blocks") - 1
+    return stretches.withColumn("block", F.explode(F.sequence("first", last))).drop("first")
 
 
 class _Join:
@@ -188,7 +197,7 @@ class _Join:
 
     def all_links(self) -> DataFrame:
         """Every block of a cell meets itself and each other block once."""
-        rows = self._seated.withColumn("other", F.explode(_every("blocks")))
+        rows = self._seated.withColumn("other", _every("blocks"))
         own, other = _own("blocks"), F.col("other")
         rows = rows.withColumns({"low": F.least(own, other), "high": F.greatest(own, other), "asks": own <= other})
         return self._in_tiles(rows, ["low", "high"], _Block.links, "a long, b long, similarity double").distinct()
@@ -197,8 +206,8 @@ class _Join:
         """Links ``a``, ``b`` that connect just what all links connect."""
         schema = "cell long, doc_id long, root long, settled boolean"
         asking = {"root": F.col("doc_id"), "asks": F.lit(True)}
-        blocks = F.when(F.col("doc_id") == F.col("hub"), _every("blocks")).otherwise(F.array(_own("blocks")))
-        rows = self._seated.withColumns(asking).withColumn("block", F.explode(blocks))
+        rows, roaming = self._seated.withColumns(asking), F.expr("doc_id = hub AND blocks > 1")
+        rows = rows.where(~roaming).withColumn("block", _own("blocks")).union(_in_every_block(rows.where(roaming)))
         within = materialize(self._in_tiles(rows, ["block"], _Block.connect, schema))
         links = within.selectExpr("doc_id AS a", "root AS b")
         apart = within.where("NOT settled").select("cell", "doc_id", "settled")
@@ -210,9 +219,8 @@ class _Join:
         split = split.join(waves, "cell").withColumns(
             {"root": F.when(F.col("settled"), F.col("hub")).otherwise(F.col("doc_id")), "asks": F.lit(False)}
         )
-        askers = split.where("NOT settled").withColumns({**asking, "wave": _own("waves")})
-        askers = askers.withColumn("block", F.explode(_every("blocks")))
-        asked = split.withColumn("block", _own("blocks")).withColumn("wave", F.explode(_every("waves")))
+        askers = _in_every_block(split.where("NOT settled").withColumns({**asking, "wave": _own("waves")}))
+        asked = split.withColumn("block", _own("blocks")).withColumn("wave", _every("waves"))
         across = self._in_tiles(askers.unionByName(asked), ["wave", "block"], _Block.connect, schema)
         return links.union(across.select("doc_id", "root"))
 

@@ -51,6 +51,7 @@ def test_classes_equal_brute_force(spark, small_chunks, threshold):
 
 def test_cells_cut_into_small_blocks_lose_no_link(spark, small_chunks, as_if_large, monkeypatch):
     monkeypatch.setattr(prefix_join, "BLOCK_MEMBERS", 8)
+    monkeypatch.setattr(prefix_join, "_COPIES_PER_ROW", 3)
     assert tuples(near_duplicate_classes(documents(spark, families()))) == brute_force(families(), Fraction(3, 4))
 
 
