@@ -6,13 +6,15 @@ however often it holds that key, and then hands the answer to all its occurrence
 of all documents share costs its bucket one record per chunk, and no task ever holds those documents.
 
 The records between a chunk and a bucket travel as one binary value, laid out so that the shuffle's
-compression drops the bytes that they have in common.
+compression drops the bytes that they have in common. A very large corpus has too many buckets for that,
+and too many chunks for the bucket of a hot key. Its chunks then ask relays, each of which serves some
+chunks and some buckets and asks those once on behalf of all. The answers are the same either way.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -29,15 +31,26 @@ from hearthroll.llm.words import scramble
 CHUNK_BYTES = 4 << 20
 # The stored input whose keys make one bucket.
 BUCKET_BYTES = 1 << 20
+MAX_DIRECT_BUCKETS = 1 << 17
 # Keys are hashes cut to this width. Two may coincide by chance, so a shared key is a lead and not a proof.
 KEY_BITS = 48
 
-_OCCURRENCE = np.dtype([("key", "u8"), ("doc", "i8"), ("place", "u4")])
-_COUNTED = np.dtype([*_OCCURRENCE.descr, ("count", "u4")])
-_ANSWER = np.dtype([*_COUNTED.descr, ("first_doc", "i8"), ("first_place", "u4")])
-_PACKET = "bucket long, chunk long, kind long, records binary"
-_QUESTIONS, _ANSWERS, _REPEATS, _DOCUMENTS = range(4)
-_LAYOUTS = {_QUESTIONS: _COUNTED, _ANSWERS: _ANSWER, _REPEATS: _OCCURRENCE, _DOCUMENTS: _COUNTED}
+_PACKET = "bucket long, asker long, kind long, records binary"
+_KEY = [("key", "u8"), ("doc", "i8"), ("place", "u4"), ("count", "u4")]
+_RELAYED = [*_KEY, ("chunk", "i8")]
+_FIRST = [("first_doc", "i8"), ("first_place", "u4")]
+
+
+class _Leg(NamedTuple):
+    """The kinds of packets of one sort of asker. Its ``repeats`` pass through unopened, to meet the answers."""
+
+    questions: int
+    repeats: int
+    answers: int
+
+
+_OF_CHUNKS, _OF_RELAYS, _DOCUMENTS = _Leg(0, 1, 2), _Leg(3, 4, 5), 6
+_LAYOUTS = [np.dtype(fields) for fields in (_KEY, _KEY, _KEY + _FIRST, _RELAYED, _RELAYED, _RELAYED + _FIRST, _KEY)]
 
 # Gives the text, place and 64-bit hash of every key in a batch of texts, in order of text and place.
 KeysOf = Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]]
@@ -61,78 +74,114 @@ def share_keys(
     """The rows that ``digest`` makes of each chunk. ``documents`` has ``text`` and a unique ``doc_id``."""
     partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(4 * partitions, math.ceil(stored_bytes(documents) / BUCKET_BYTES))
+    relayed = math.isqrt(buckets) if buckets > MAX_DIRECT_BUCKETS else 1
     # Sorted, a partition is cut into the same chunks when a lost task is run again.
     rows = spread(documents.select("doc_id", text_of().alias("text"))).sortWithinPartitions("doc_id")
-    asked = rows.mapInArrow(partial(_ask, keys_of, buckets, CHUNK_BYTES), _PACKET)
-    answered = asked.groupBy("bucket").applyInArrow(_answer, _PACKET)
-    return answered.groupBy("chunk").applyInArrow(lambda packets: digest(_gather(packets)), schema)
+    packets = rows.mapInArrow(partial(_ask, keys_of, CHUNK_BYTES, buckets, relayed), _PACKET)
+    if relayed > 1:
+        packets = packets.groupBy("bucket").applyInArrow(lambda own: _relay(own, buckets), _PACKET)
+        packets = packets.groupBy("bucket").applyInArrow(lambda own: _answer(own, _OF_RELAYS), _PACKET)
+        packets = packets.groupBy("asker").applyInArrow(_hand_back, _PACKET)
+    else:
+        packets = packets.groupBy("bucket").applyInArrow(lambda own: _answer(own, _OF_CHUNKS), _PACKET)
+
+    def digested(own: pa.Table) -> pa.Table:
+        return digest(Shared(_opened(own, _DOCUMENTS)[0], _answered(own, _OF_CHUNKS)))
+
+    return packets.groupBy("asker").applyInArrow(digested, schema)
 
 
 def _ask(
-    keys_of: KeysOf, buckets: int, chunk_bytes: int, batches: Iterable[pa.RecordBatch]
+    keys_of: KeysOf, chunk_bytes: int, buckets: int, relayed: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """A chunk goes by its first id."""
     for chunk in by_bytes(batches, chunk_bytes):
-        yield from _questions(*_read(chunk, keys_of), buckets)
-
-
-def _read(chunk: pa.RecordBatch, keys_of: KeysOf) -> tuple[np.ndarray, np.ndarray]:
-    """A chunk's documents, and their occurrences in order of key, id and place."""
-    documents, occurrences = [], []
-    for batch in by_bytes([chunk]):
-        ids = batch["doc_id"].to_numpy()
-        text, place, hashes = keys_of(batch["text"])
-        offsets = np.searchsorted(text, np.arange(len(ids) + 1))
-        documents.append(_records(_COUNTED, sums(hashes, offsets), ids, 0, np.diff(offsets)))
-        occurrences.append(_records(_OCCURRENCE, hashes >> (64 - KEY_BITS), ids[text], place))
-    occurrences = np.concatenate(occurrences)
-    return np.concatenate(documents), occurrences.take(np.argsort(occurrences["key"], kind="stable"))
-
-
-def _questions(documents: np.ndarray, occurrences: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
-    # What needs no answer passes through one bucket unopened, to meet the answers afterwards.
-    chunk, through = documents["doc"][0], int(scramble(documents["doc"])[0]) % buckets
-    offsets = runs(occurrences["key"])
-    yield _packets(_DOCUMENTS, documents, through, chunk)
-    yield _packets(_REPEATS, np.delete(occurrences, offsets[:-1]), through, chunk)
-    questions = _records(_COUNTED, *_fields(occurrences, offsets[:-1], *_OCCURRENCE.names), np.diff(offsets))
-    yield _packets(_QUESTIONS, questions, (questions["key"] >> (KEY_BITS - 32)) * buckets >> 32, chunk)
-
-
-def _answer(packets: pa.Table) -> pa.Table:
-    questions, chunk = _opened(packets, _QUESTIONS)
+        documents, occurrences, asker = [], [], chunk["doc_id"][0].as_py()
+        for batch in by_bytes([chunk]):
+            ids = batch["doc_id"].to_numpy()
+            text, place, hashes = keys_of(batch["text"])
+            offsets = np.searchsorted(text, np.arange(len(ids) + 1))
+            documents.append(_records(_DOCUMENTS, sums(hashes, offsets), ids, 0, np.diff(offsets)))
+            occurrences.append(_records(_OF_CHUNKS.questions, hashes >> (64 - KEY_BITS), ids[text], place, 1))
+        occurrences = np.concatenate(occurrences)
+        yield _packets(_DOCUMENTS, np.concatenate(documents), _lot(asker) % buckets, asker)
+        order = np.argsort(occurrences["key"], kind="stable")
+        yield from _questions(_OF_CHUNKS, occurrences, order, asker, buckets, relayed)
+
+
+def _lot(asker: int) -> int:
+    return int(scramble(np.array([asker]))[0])
+
+
+def _questions(
+    leg: _Leg, records: np.ndarray, order: np.ndarray, asker: int, buckets: int, relayed: int = 1
+) -> Iterator[pa.RecordBatch]:
+    """Ask with the first record of each key in ``order``. Every ``relayed`` buckets have as many relays."""
+    offsets = runs(records["key"][order])
+    yield _packets(leg.repeats, records.take(np.delete(order, offsets[:-1])), _lot(asker) % buckets, asker)
+    questions = records.take(order[offsets[:-1]])
+    questions["count"] = _counts(records, order, offsets)
+    bucket = (questions["key"] >> (KEY_BITS - 32)) * buckets >> 32
+    yield _packets(leg.questions, questions, bucket // relayed * relayed + _lot(asker) % relayed, asker)
+
+
+def _counts(records: np.ndarray, order: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    return sums(records["count"][order].astype(np.int64), offsets).clip(max=np.iinfo(np.uint32).max)
+
+
+def _relay(packets: pa.Table, buckets: int) -> pa.Table:
+    asked, chunk = _opened(packets, _OF_CHUNKS.questions)
+    asked = _records(_OF_RELAYS.questions, *(asked[name] for name in asked.dtype.names), chunk)
+    order = np.lexsort((asked["doc"], asked["key"]))
+    onward = _questions(_OF_RELAYS, asked, order, packets["bucket"][0].as_py(), buckets)
+    return _in_place_of(packets, [_OF_CHUNKS.questions], *onward)
+
+
+def _answer(packets: pa.Table, leg: _Leg) -> pa.Table:
+    questions, asker = _opened(packets, leg.questions)
     order = np.argsort(questions["key"])
     offsets = runs(questions["key"][order])
-    counts = sums(questions["count"][order].astype(np.int64), offsets).clip(max=np.iinfo(np.uint32).max)
+    counts = _counts(questions, order, offsets)
     order = order[np.repeat(counts > 1, np.diff(offsets))]
     askers, counts = np.diff(offsets)[counts > 1], counts[counts > 1]
     order = order[np.lexsort((questions["doc"][order], questions["key"][order]))]
 
     back = np.argsort(order)
     asked, key = order[back], np.repeat(np.arange(len(askers)), askers)[back]
-    first = _fields(questions, order[offsets_of(askers)[key]], "doc", "place")
-    answers = _records(_ANSWER, *_fields(questions, asked, *_OCCURRENCE.names), counts[key], *first)
-    passing = packets.filter(pc.not_equal(packets["kind"], _QUESTIONS))
-    return pa.concat_tables([passing, pa.table(_packets(_ANSWERS, answers, 0, chunk[asked])).cast(packets.schema)])
+    first = order[offsets_of(askers)[key]]
+    own = (questions[name][asked] for name in questions.dtype.names)
+    answers = _records(leg.answers, *own, questions["doc"][first], questions["place"][first])
+    answers["count"] = counts[key]
+    return _in_place_of(packets, [leg.questions], _packets(leg.answers, answers, 0, asker[asked]))
 
 
-def _gather(packets: pa.Table) -> Shared:
-    documents, repeats, answers = (_opened(packets, kind)[0] for kind in (_DOCUMENTS, _REPEATS, _ANSWERS))
+def _answered(packets: pa.Table, leg: _Leg) -> np.ndarray:
+    """An asker's answers, and its repeats each with the answer for its key."""
+    repeats, answers = (_opened(packets, kind)[0] for kind in (leg.repeats, leg.answers))
     order = np.argsort(answers["key"])
-    answer = order[np.searchsorted(answers["key"][order], repeats["key"])]
-    repeated = np.concatenate([answers, answers.take(answer)])
-    repeated[list(_OCCURRENCE.names)][len(answers) :] = repeats
-    return Shared(documents, repeated)
+    repeated = answers.take(order[np.searchsorted(answers["key"][order], repeats["key"])])
+    for name in set(repeats.dtype.names) - {"count"}:
+        repeated[name] = repeats[name]
+    return np.concatenate([answers, repeated])
 
 
-def _records(layout: np.dtype, *fields: np.ndarray | int) -> np.ndarray:
-    records = np.empty(len(fields[0]), layout)
-    for name, values in zip(layout.names, fields, strict=True):
-        records[name] = values
-    return records
+def _hand_back(packets: pa.Table) -> pa.Table:
+    answers = _answered(packets, _OF_RELAYS)
+    answers = answers.take(np.argsort(answers["chunk"], kind="stable"))
+    plain = _records(_OF_CHUNKS.answers, *(answers[name] for name in _LAYOUTS[_OF_CHUNKS.answers].names))
+    return _in_place_of(packets, _OF_RELAYS, _packets(_OF_CHUNKS.answers, plain, 0, answers["chunk"]))
+
 
+def _in_place_of(packets: pa.Table, kinds: Sequence[int], *new: pa.RecordBatch) -> pa.Table:
+    others = packets.filter(~np.isin(packets["kind"].to_numpy(), kinds))
+    return pa.concat_tables([others, pa.Table.from_batches(new).cast(packets.schema)])
 
-def _fields(records: np.ndarray, chosen: np.ndarray, *names: str) -> Iterator[np.ndarray]:
-    return (records[name][chosen] for name in names)
+
+def _records(kind: int, *fields: np.ndarray | int) -> np.ndarray:
+    records = np.empty(len(fields[0]), _LAYOUTS[kind])
+    for name, values in zip(records.dtype.names, fields, strict=True):
+        records[name] = values
+    return records
 
 
 def _planes(sizes: np.ndarray, width: int) -> Iterator[np.ndarray]:
@@ -143,28 +192,28 @@ def _planes(sizes: np.ndarray, width: int) -> Iterator[np.ndarray]:
         at += step
 
 
-def _packets(kind: int, records: np.ndarray, bucket: np.ndarray | int, chunk: np.ndarray | int) -> pa.RecordBatch:
-    """A row for each run of records that have the same bucket and chunk."""
-    bucket, chunk = (np.broadcast_to(address, len(records)) for address in (bucket, chunk))
-    offsets, width = runs(bucket, chunk), records.itemsize
+def _packets(kind: int, records: np.ndarray, bucket: np.ndarray | int, asker: np.ndarray | int) -> pa.RecordBatch:
+    """A row for each run of records that have the same bucket and asker."""
+    bucket, asker = (np.broadcast_to(address, len(records)) for address in (bucket, asker))
+    offsets, width = runs(bucket, asker), records.itemsize
     data = np.empty(records.nbytes, np.uint8)
     for byte, at in enumerate(_planes(np.diff(offsets), width)):
         data[at] = records.view(np.uint8)[byte::width]
     buffers = [None, pa.py_buffer(offsets * width), pa.py_buffer(data)]
     return pa.record_batch({
         "bucket": bucket[offsets[:-1]].astype(np.int64),
-        "chunk": chunk[offsets[:-1]],
+        "asker": asker[offsets[:-1]],
         "kind": np.full(len(offsets) - 1, kind),
         "records": pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary()),
     })
 
 
 def _opened(packets: pa.Table, kind: int) -> tuple[np.ndarray, np.ndarray]:
-    """The records in the packets of one kind, and the chunk of each."""
+    """The records in the packets of one kind, and the asker of each."""
     packets, width = packets.filter(pc.equal(packets["kind"], kind)), _LAYOUTS[kind].itemsize
     sizes = pc.binary_length(packets["records"]).to_numpy().astype(np.int64) // width
     data = np.frombuffer(packets["records"].combine_chunks().buffers()[2] or b"", np.uint8)
     records = np.empty(sizes.sum(), _LAYOUTS[kind])
     for byte, at in enumerate(_planes(sizes, width)):
         records.view(np.uint8)[byte::width] = data[at]
-    return records, np.repeat(packets["chunk"].to_numpy(), sizes)
+    return records, np.repeat(packets["asker"].to_numpy(), sizes)

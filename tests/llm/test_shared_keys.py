@@ -8,15 +8,17 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from hearthroll.llm import frames
+from hearthroll.llm import frames, shared_keys
 from hearthroll.llm.shared_keys import share_keys
 from hearthroll.llm.words import Words
 from tests.compare import tuples
 from tests.llm.corpus import documents, prose
 
 
-@pytest.mark.parametrize("partitions", [1, 5])
-def test_every_repeated_word_learns_its_count_and_first_place(spark, small_chunks, partitions):
+@pytest.mark.parametrize(("partitions", "by_relays"), [(1, False), (5, False), (3, True)])
+def test_every_repeated_word_learns_its_count_and_first_place(spark, small_chunks, monkeypatch, partitions, by_relays):
+    if by_relays:
+        monkeypatch.setattr(shared_keys, "MAX_DIRECT_BUCKETS", 0)
     texts = [["hot", *prose(number, number % 40, vocabulary=2_000)] for number in range(300)]
     fields = ("doc", "place", "count", "first_doc", "first_place")
 
