@@ -8,7 +8,7 @@ sum. Pieces do not cross words, so both work on distinct words and weigh them by
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthroll.llm.arrays import sums
+from hearthroll.llm.arrays import share, sums
 from hearthroll.llm.frames import by_bytes, measured, record, spread, text_of
 from hearthroll.llm.lattice import Lattice, Vocabulary
 from hearthroll.llm.words import WITHOUT_PUNCTUATION, Words
@@ -69,8 +69,9 @@ def train_language_model(documents: DataFrame, vocabulary: Vocabulary, *, iterat
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id``, the likeliest language of each whole ``text`` as ``lang_pred``, and its probability as ``score``.
+    """``doc_id``, the likeliest language of each whole ``text`` as ``lang_pred``, and a ``score`` up to 1.
 
+    The score is that language's mean probability given each single word, so a mixed text scores low.
     All languages are taken as equally likely beforehand, and a tie goes to the first in order. Case and
     ASCII punctuation are ignored. A text that is null, empty or without a letter is ``und`` with score 0,
     as is every text if the model has learnt nothing. Every row gives one row, also if it is repeated or
@@ -109,15 +110,26 @@ def _expected_counts(model: LanguageModel, batches: Iterable[pa.RecordBatch]) ->
         yield pa.record_batch({"piece": used, "language": np.full(len(used), language), "count": counts[used]})
 
 
+def _by_columns(matrix: np.ndarray, compute: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """Work on a few languages at a time, so that the memory needed does not follow their number."""
+    blocks = np.hsplit(matrix, range(_LANGUAGES_AT_ONCE, matrix.shape[1], _LANGUAGES_AT_ONCE))
+    return np.hstack([compute(np.ascontiguousarray(block, float)) for block in blocks])
+
+
 def _identify(model: LanguageModel, texts: pa.Array) -> pa.Array:
     if not model.languages:
         return record(lang_pred=[UNDETERMINED] * len(texts), score=np.zeros(len(texts)))
     spellings, numbers, offsets = _distinct_words(texts)
     lattice = Lattice(model.vocabulary, spellings)
-    blocks = np.hsplit(model.probabilities, range(_LANGUAGES_AT_ONCE, len(model.languages), _LANGUAGES_AT_ONCE))
-    by_word = (lattice.log_likelihoods(np.ascontiguousarray(block, float)) for block in blocks)
-    likelihoods = np.hstack([sums(words.take(numbers, 0), offsets) for words in by_word])
-    score = 1 / np.exp(likelihoods - likelihoods.max(axis=1, keepdims=True)).sum(axis=1)
+
+    def per_text(by_word: np.ndarray) -> np.ndarray:
+        return _by_columns(by_word, lambda block: sums(block.take(numbers, 0), offsets))
+
+    by_word = _by_columns(model.probabilities, lambda block: lattice.log_likelihoods(block).astype(np.float32))
+    likeliest = per_text(by_word).argmax(axis=1)
+    np.exp(by_word - by_word.max(axis=1, keepdims=True), out=by_word)
+    by_word /= by_word.sum(axis=1, keepdims=True)
+    score = share(per_text(by_word)[np.arange(len(texts)), likeliest], np.diff(offsets))
     lettered = pc.match_substring_regex(texts, r"\pL")
-    best = pa.array(model.languages).take(likelihoods.argmax(axis=1))
+    best = pa.array(model.languages).take(likeliest)
     return record(lang_pred=pc.if_else(lettered, best, UNDETERMINED), score=pc.if_else(lettered, score, 0.0))

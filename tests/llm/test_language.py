@@ -11,7 +11,7 @@ import pytest
 from hearthroll.llm.language import identify_languages, train_language_model
 from hearthroll.llm.lattice import Lattice, Vocabulary
 from hearthroll.llm.token_counts import tokenizer_file
-from tests.llm.corpus import by_id
+from tests.llm.corpus import by_id, documents
 
 # The syllables of made-up languages. The first two have the same letters in another order.
 SYLLABLES = {
@@ -70,6 +70,12 @@ def test_unseen_texts_are_identified_even_in_upper_case(corpus, model):
     assert model.probabilities.sum(axis=0, dtype=float) == pytest.approx(1, abs=1e-3)
 
 
+def test_a_mixed_text_gets_its_main_language_with_a_low_score(spark, corpus, model):
+    texts = [row.text for row in corpus.where("doc_id IN (202, 207, 212, 200)").collect()]
+    mixed = identify_languages(documents(spark, [texts]), model).first()
+    assert mixed[1:] == ("cc", pytest.approx(0.75, abs=0.02))
+
+
 def test_odd_rows(odd, model):
     result = identify_languages(odd, model)
     rows = by_id(result)
