@@ -141,9 +141,9 @@ def _summarise(element: Element) -> None:
             child.repeats = labels[child.label]
         if child.tag in _PROSE or child.repeats > 1:
             child.twin = first.setdefault(child.shape, child)
-        elif shapes[child.shape] > 2:
-            # Bare boxes of one shape may be a page's columns. Only without other structure are they paragraphs.
-            child.repeats = 1 if child.children else shapes[child.shape]
+        elif child.shape == ("div", ()) and shapes[child.shape] > 2:
+            # Bare boxes and cells may be a page's columns. Only a row of boxes with plain text counts as paragraphs.
+            child.repeats = shapes[child.shape]
     element.distinct = [child for child in element.children if child.twin is child]
     element.shape = (element.label, tuple(child.shape for child in element.distinct))
     element.size += sum(child.size for child in element.distinct)

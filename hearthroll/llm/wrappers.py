@@ -160,7 +160,8 @@ def _fullest(blocks: list[Block]) -> list[Element]:
 
 
 def _article(page: Page, blocks: list[Block], containers: list[Element]) -> Iterator[str]:
-    inside = set(containers)
+    # A part that most pages of a layout have once, such as a section, may repeat on this one.
+    inside = {element.container()[0] for element in containers}
     for element in page.elements:
         if element.parent in inside:
             inside.add(element)

@@ -69,6 +69,13 @@ def test_one_host_with_several_layouts(spark):
     assert tuples(found.select("page_id", "text")) == [(number, text) for number, _, text, _ in expected]
 
 
+def test_a_page_with_more_sections_than_its_host_usually_has(spark):
+    sections = [f"<section><p>{' '.join(prose(number, 50))}</section>" for number in range(6)]
+    sections.append("<section><p>one</section><section><h2>two</h2><p>three</section>")
+    rows = [(at, "http://a.example", f"<div class=k1>{own}</div><div>Offer {at}") for at, own in enumerate(sections)]
+    assert extract_main_text(spark.createDataFrame(rows, SCHEMA)).where("page_id = 6").first().text == "one\ntwo\nthree"
+
+
 def test_a_hot_host_without_a_broadcast(spark, as_if_large):
     pages, expected = site(spark, ["obscure"], range(1, 100))
     assert tuples(extract_main_text(pages)) == expected
