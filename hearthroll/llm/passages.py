@@ -28,9 +28,9 @@ from hearthroll.operators.joins import narrowed_to
 from hearthroll.session import materialize
 
 MIN_WORDS = 50
-# With a window below their length, short seeds overlap, and any 14 shared words hold one.
-SEED_WORDS = 8
-SEED_WINDOW = 7
+# With a window below their length, short seeds overlap, and any 10 shared words hold one.
+SEED_WORDS = 6
+SEED_WINDOW = 5
 
 _CHAIN = pa.list_(pa.list_(pa.int32()))
 _REQUEST = pa.struct({"doc_id": pa.int64(), "low": pa.int32(), "high": pa.int32(), "chain": _CHAIN})

@@ -67,6 +67,12 @@ def test_edited_copies_of_a_hot_passage_are_found(spark, small_chunks, as_if_lar
         assert all(found.source_id == 0 and 0.9 < found.identity < 1 for found in row.passages)
 
 
+def test_most_short_passages_are_found_with_an_edit_every_seventh_word(spark):
+    originals = [prose(number, 80) for number in range(200)]
+    copies = [edited(original, number, 12) for number, original in enumerate(originals)]
+    assert cut_repeated_passages(documents(spark, originals + copies)).where("n_removed_words > 0").count() >= 170
+
+
 def test_a_chain_leads_over_an_inserted_sentence_but_not_over_swapped_halves(spark):
     first, second = prose(1, 40), prose(2, 40)
     texts = [first + second, first + prose(3, 15) + second, second + first, first + prose(4, 60) + second]
