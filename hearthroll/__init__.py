@@ -1,3 +1,3 @@
 """Census microdata on Spark: decode, nest, correct, check and publish dwellings, households and persons."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -75,13 +75,13 @@ def person_table_version_diff(
 ) -> DataFrame:
     """The persons and fields that differ between two published versions of the person table, which stay as they are.
 
-    ``after`` defaults to the current version and ``before`` to the one before that. Without an ``output``
-    both are published first in scratch space: the load, and the load with both feeds of revisions.
+    ``after`` defaults to the current version and ``before`` to the one before that. If there is no table
+    yet, two versions are published first: the load, and the load with both feeds of revisions.
     """
-    if output:
-        stored = PersonTable(spark, output, dataset, table)
-    else:
-        stored = loaded_table(spark, folder, None, dataset, table)
+    output = output_folder(spark, output)
+    stored = PersonTable(spark, output, dataset, table)
+    if not stored.exists():
+        loaded_table(spark, folder, output, dataset, table)
         Correction(stored, folder).apply_feeds(PERSONS, DWELLINGS)
     after = stored.history.version(after or None).number
     before = before or next((old.number for old in stored.history.versions() if old.number < after), after)
