@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from hearthroll.llm.arrays import balanced, offsets_of, sums
+from hearthroll.llm.arrays import balanced
 from hearthroll.llm.frames import measured, spread
 
-PIECE_CHARS = 8_192
-BATCH_BYTES = 64 << 10
-# No token spans a single space between two word characters; the space belongs to the word after it.
-_SAFE_BOUNDARY = re.compile(r"(?<=\w) (?=\w)")
+BATCH_BYTES = 16 << 10
+# The pieces whose lengths a task remembers. Python needs some ten times as much memory for them.
+MEMORY_BYTES = 6 << 20
+# No token spans a single space between two words; the space belongs to the word after it.
+_SAFE_BOUNDARY = re.compile(r" (?<=[\w,.;:!?] )(?=\w)")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -29,25 +30,23 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def count_tokens(
-    documents: DataFrame, tokenizer: str | Path, *, piece_chars: int = PIECE_CHARS, batch_bytes: int = BATCH_BYTES
-) -> DataFrame:
+def count_tokens(documents: DataFrame, tokenizer: str | Path, *, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """``doc_id``, ``n_bytes`` (UTF-8) and ``n_tokens`` of each ``text``, without begin, end or padding tokens.
 
     ``tokenizer`` is a ``.json`` file for the tokenizers library or a ``.model`` file for SentencePiece, of
     a tokenizer that splits at spaces. It is read here and sent along with the tasks. A special token's
     string inside a text counts as that library counts it by default.
 
-    A long text is cut about every ``piece_chars`` characters, where the cut cannot change the count; a
-    stretch without such a place stays whole. The pieces are encoded in batches of about ``batch_bytes``,
-    which bounds the encoder's memory however uneven the texts are. Neither setting affects the result.
+    Texts are cut wherever that cannot change the count; a stretch without such a place stays whole. The
+    pieces that a task has not just seen are encoded in batches of about ``batch_bytes``, which bounds the
+    encoder's memory however long and uneven the texts are.
 
     Every row gives one row, also if it is repeated or its id is null. A null or empty text has zeros.
     """
     path = Path(tokenizer)
     if path.suffix not in (".json", ".model"):
         raise ValueError(f"Expected a .json or .model tokenizer file, not {path.name}")
-    counter = _Counter(path.read_bytes(), path.suffix == ".model", piece_chars, batch_bytes)
+    counter = _Counter(path.read_bytes(), path.suffix == ".model", batch_bytes, MEMORY_BYTES)
     return spread(documents.select("doc_id", "text")).select(
         "doc_id",
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
@@ -58,9 +57,11 @@ def count_tokens(
 class _Counter:
     """A tokenizer as the content of its file, which each task loads once."""
 
-    def __init__(self, content: bytes, sentence_piece: bool, piece_chars: int, batch_bytes: int):
+    def __init__(self, content: bytes, sentence_piece: bool, batch_bytes: int, memory_bytes: int):
         self.content, self.sentence_piece = content, sentence_piece
-        self.piece_chars, self.batch_bytes = piece_chars, batch_bytes
+        self.batch_bytes, self.memory_bytes = batch_bytes, memory_bytes
+        self._known: dict[str, int] = {}
+        self._known_bytes = 0
 
     @cached_property
     def _encode(self) -> Callable[[list[str]], list]:
@@ -73,18 +74,18 @@ class _Counter:
         tokenizer.no_padding()
         return lambda pieces: tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
 
-    def _pieces(self, text: str) -> Iterator[str]:
-        start = 0
-        while boundary := _SAFE_BOUNDARY.search(text, start + self.piece_chars):
-            yield text[start : boundary.start()]
-            # SentencePiece puts a space before every input by itself.
-            start = boundary.end() if self.sentence_piece else boundary.start()
-        yield text[start:]
+    def _lengths(self, pieces: list[str]) -> Iterator[int]:
+        for start, end in balanced(np.array([len(piece.encode()) for piece in pieces], int), self.batch_bytes):
+            yield from map(len, self._encode(pieces[start:end]))
 
     def count(self, texts: pa.Array) -> pa.Array:
-        cut = [list(self._pieces(text)) for text in texts.to_pylist()]
-        pieces = [piece for own in cut for piece in own]
-        lengths = np.zeros(len(pieces), np.int64)
-        for start, end in balanced(np.array([len(piece.encode()) for piece in pieces]), self.batch_bytes):
-            lengths[start:end] = [len(tokens) for tokens in self._encode(pieces[start:end])]
-        return pa.array(sums(lengths, offsets_of(np.array([len(own) for own in cut]))))
+        if self._known_bytes > self.memory_bytes:
+            self._known, self._known_bytes = {}, 0
+        cut = [_SAFE_BOUNDARY.split(text) for text in texts.to_pylist()]
+        openings = self._lengths([pieces.pop(0) for pieces in cut])
+        new = list(set().union(*cut).difference(self._known))
+        # The later pieces get their space back. SentencePiece puts one before every input by itself.
+        self._known.update(zip(new, self._lengths(new if self.sentence_piece else [f" {piece}" for piece in new])))
+        self._known_bytes += sum(map(len, new))
+        totals = (opening + sum(map(self._known.get, pieces)) for opening, pieces in zip(openings, cut))
+        return pa.array(totals, pa.int64())

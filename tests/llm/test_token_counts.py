@@ -9,9 +9,12 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from hearthroll.llm.token_counts import count_tokens, tokenizer_file
-from tests.llm.corpus import ODD_TEXTS, by_id, documents
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
-PARTS = ["the", "It", "'s", " ", " ", " ", "  ", "\n", "12", "é", "日本", "🙂", "<|endoftext|>", "<s>", "▁", " ", "_"]
+PARTS = [
+    "the", "It", "'s", " ", " ", " ", "  ", "\n", "12", "é", "日本", "🙂", "<|endoftext|>", "<s>", "▁", " ", "_",
+    ",", ". ", "!",
+]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"])
@@ -23,7 +26,7 @@ def test_cuts_and_batches_change_no_count(spark, name):
         encoded = Tokenizer.from_file(str(path)).encode_batch(whole, add_special_tokens=False)
     else:
         encoded = SentencePieceProcessor(model_file=str(path)).encode(whole)
-    rows = count_tokens(documents(spark, texts), path, piece_chars=3, batch_bytes=200).sort("doc_id").collect()
+    rows = count_tokens(documents(spark, texts), path, batch_bytes=200).sort("doc_id").collect()
     assert [row[1:] for row in rows] == [(len(text.encode()), len(tokens)) for text, tokens in zip(whole, encoded)]
 
 
@@ -36,6 +39,13 @@ def test_odd_rows_and_no_rows(odd, nothing):
     assert count_tokens(nothing, path).collect() == []
 
 
+def test_a_task_that_forgets_its_pieces_counts_the_same(spark, monkeypatch):
+    rows, path = documents(spark, [prose(1, 100_000)] * 4).coalesce(1), tokenizer_file("byte_bpe_50k.json")
+    expected = count_tokens(rows, path).collect()
+    monkeypatch.setattr("hearthroll.llm.token_counts.MEMORY_BYTES", 0)
+    assert count_tokens(rows, path).collect() == expected
+
+
 def test_another_kind_of_file_is_refused(nothing):
     with pytest.raises(ValueError, match="tokenizer file"):
         count_tokens(nothing, tokenizer_file("byte_bpe_50k.tiktoken"))
