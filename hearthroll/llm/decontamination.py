@@ -5,11 +5,16 @@ So, as in LSH Ensemble (Zhu et al., 2016), the items are partitioned by size and
 containment threshold into a Jaccard threshold of its own. A partition reads documents through overlapping
 windows of twice its items' size, which keeps that threshold high however long a document is. Candidates
 are verified by exact containment in the whole document.
+
+Wording that many items share, such as an instruction, is left out of their signatures, or a document with
+it would be a candidate for them all. The few items that have too little else, or that only repeat
+themselves, resemble no window. They are looked up exactly, by their rarest shingles.
 """
 
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 from functools import reduce
 
 import numpy as np
@@ -27,6 +32,10 @@ MIN_CONTAINMENT = 0.75
 BLOCK_BYTES = 8 << 20
 _ITEM_BYTES = 256
 _SHINGLES_AT_ONCE = 1 << 20
+# A shingle that more items of a block have is stock wording.
+STOCK_ITEMS = 32
+# A lower Jaccard threshold would take hundreds of MinHashes.
+MIN_JACCARD = 0.05
 
 
 def find_contamination(
@@ -89,16 +98,17 @@ class _SizePartition:
 
     def __init__(self, index: _ItemIndex, members: np.ndarray, reach: int, miss_rate: float):
         self.members, self.reach = members, reach
-        sizes = index.sizes[members]
-        shared = math.ceil(index.min_containment * sizes.min())
-        least_jaccard = shared / (2 * reach + sizes.min() - shared)
-        self.multipliers = _multipliers(math.ceil(math.log(miss_rate) / math.log1p(-least_jaccard)))
-        shingles, starts = index.shingles[ranges(index.offsets[members], sizes)], offsets_of(sizes)[:-1]
+        self.least_needed = index.needed[members].min()
+        self.multipliers = _multipliers(math.ceil(math.log(miss_rate) / math.log1p(-index.jaccard[members].min())))
+        places = ranges(index.offsets[members], index.sizes[members])
+        shingles = index.shingles[places[index.holders[places] <= STOCK_ITEMS]]
+        starts = offsets_of((index.sizes - index.stock)[members])[:-1]
         self.bands = [HashIndex(np.minimum.reduceat(shingles * factor, starts)) for factor in self.multipliers]
 
     def candidates(self, shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The texts with a window that shares a MinHash with an item, as ``text << 32 | item``."""
-        strides = -(-np.diff(offsets) // self.reach)
+        # A text too short for any of the items gets no window, so padding stays in proportion to the texts.
+        strides = np.where(np.diff(offsets) < self.least_needed, 0, -(-np.diff(offsets) // self.reach))
         text, stride = unfold(strides)
         places = offsets[text] + self.reach * stride + np.arange(self.reach)[:, None]
         grid = shingles[np.minimum(places, offsets[text + 1] - 1)]
@@ -111,20 +121,51 @@ class _SizePartition:
         return found
 
 
+class _RarestShingles:
+    """One shingle more of each item than a text may lack, so a text that contains the item has one of them."""
+
+    def __init__(self, index: _ItemIndex, members: np.ndarray):
+        sizes, lengths = index.sizes[members], (index.sizes - index.needed + 1)[members]
+        places = ranges(index.offsets[members], sizes)
+        places = places[np.lexsort((index.holders[places], np.repeat(members, sizes)))]
+        self.index = HashIndex(index.shingles[places[ranges(offsets_of(sizes)[:-1], lengths)]])
+        self.items = np.repeat(members, lengths)
+
+    def candidates(self, shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The texts with such a shingle of an item, as ``text << 32 | item``."""
+        place, entry = self.index.find(shingles)
+        return (np.searchsorted(offsets, place, "right") - 1) << 32 | self.items[entry]
+
+
 class _ItemIndex:
-    """One block of items: their shingle sets, and their signatures partitioned by powers of two."""
+    """One block of items: their shingle sets, and their signatures partitioned by powers of two.
+
+    ``holders`` counts the items that have each shingle. An item has ``stock`` shingles of stock wording. A text
+    contains it with ``needed`` shingles, and a window with those has at least ``jaccard`` with its signed ones.
+    """
 
     def __init__(self, items: pa.Table, shingle_words: int, min_containment: float, miss_rate: float):
-        self.ids, self.shingle_words, self.min_containment = items["item_id"].to_numpy(), shingle_words, min_containment
+        self.ids, self.shingle_words = items["item_id"].to_numpy(), shingle_words
         words = Words(items["text"].combine_chunks(), WITHOUT_PUNCTUATION)
         item, self.shingles = words.shingle_sets(shingle_words)
         self.sizes = np.bincount(item, minlength=items.num_rows)
         self.offsets = offsets_of(self.sizes)
-        usable = np.flatnonzero(words.counts >= shingle_words)
-        reaches = 2 ** np.ceil(np.log2(words.counts[usable] - shingle_words + 1)).astype(int)
+        _, distinct, holders = np.unique(self.shingles, return_inverse=True, return_counts=True)
+        self.holders = holders[distinct].astype(np.int32)
+        self.stock = sums(self.holders > STOCK_ITEMS, self.offsets)
+        threshold = Fraction(min_containment).limit_denominator(1_000_000)
+        self.needed = np.maximum(1, -(-self.sizes * threshold.numerator // threshold.denominator))
+
+        reaches = 2 ** np.ceil(np.log2(np.maximum(1, words.counts - shingle_words + 1))).astype(int)
+        self.jaccard = (self.needed - self.stock) / (2 * reaches + self.sizes - self.needed)
+        usable = words.counts >= shingle_words
+        signed = usable & (self.jaccard >= MIN_JACCARD)
         self.partitions = [
-            _SizePartition(self, usable[reaches == reach], reach, miss_rate) for reach in np.unique(reaches).tolist()
+            _SizePartition(self, np.flatnonzero(signed & (reaches == reach)), reach, miss_rate)
+            for reach in np.unique(reaches[signed]).tolist()
         ]
+        if len(others := np.flatnonzero(usable & ~signed)):
+            self.partitions.append(_RarestShingles(self, others))
 
     def search(self, texts: pa.Array) -> pa.Array:
         """For each text, the list of the items that it contains."""
@@ -137,7 +178,7 @@ class _ItemIndex:
         for start, end in zip(groups, groups[1:]):
             own = shingles[offsets[text[start]] : offsets[text[start] + 1]]
             shared[start:end] = self._shared(np.sort(own), item[start:end])
-        held = shared / self.sizes[item] >= self.min_containment
+        held = shared >= self.needed[item]
         matches = record(item_id=self.ids[item[held]], n_shingles=self.sizes[item[held]], n_shared=shared[held])
         return pa.ListArray.from_arrays(np.searchsorted(text[held], np.arange(len(texts) + 1)), matches)
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
+import pyarrow as pa
 import pytest
 
-from hearthroll.llm.decontamination import decontaminate, find_contamination
+from hearthroll.llm.decontamination import _ItemIndex, decontaminate, find_contamination
 from tests.compare import tuples
 from tests.llm.corpus import documents, edited, prose
 
@@ -17,6 +20,16 @@ def shingles(words: list[str]) -> set:
     return set(zip(*(words[at:] for at in range(5))))
 
 
+def brute_force(texts: list[list[str]], items: list[list[str]]) -> list[tuple[int, int, int, int]]:
+    wanted = list(map(shingles, items))
+    return [
+        (doc_id, item_id, len(item), len(item & own))
+        for doc_id, own in enumerate(map(shingles, texts))
+        for item_id, item in enumerate(wanted)
+        if 4 * len(item & own) >= 3 * len(item)
+    ]
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 20, 12_000])
 def test_the_search_finds_what_brute_force_finds(spark, block_bytes):
     items = [prose(number, size) for number, size in enumerate([5, 6, 9, 14, 20, 21, 37, 68, 69, 300] * 3)]
@@ -25,19 +38,37 @@ def test_the_search_finds_what_brute_force_finds(spark, block_bytes):
         filler, half = prose(2_000 + number, 4_000), len(item) // 2
         texts += [item, filler[: 37 * number] + item + filler[37 * number :], item[:half] + filler + item[half:]]
         texts += [filler[:50] + edited(item, number, edits) for edits in (1, 3, 12)]
-    wanted = list(map(shingles, items))
-    expected = [
-        (doc_id, item_id, len(item), len(item & own))
-        for doc_id, own in enumerate(map(shingles, texts))
-        for item_id, item in enumerate(wanted)
-        if 4 * len(item & own) >= 3 * len(item)
-    ]
+    expected = brute_force(texts, items)
     benchmark = items_of(spark, list(enumerate(map(" ".join, items))))
     found = find_contamination(documents(spark, texts), benchmark, block_bytes=block_bytes)
     assert tuples(found.drop("containment")) == expected
     assert any(size > shared for *_, size, shared in expected)
 
 
+def test_items_with_a_common_instruction_and_items_that_repeat_themselves(spark):
+    instruction = prose(1, 60)
+    items = [instruction[:shared] + prose(100 * shared + number, 16) for shared in (8, 14, 60) for number in range(40)]
+    items += [["0"] * 3_000, [*prose(2, 6), *["0", "1"] * 500, *prose(3, 6)], prose(4, 3_000)]
+    texts = [instruction, ["0"] * 4, ["0", "1"] * 50]
+    for number, item in enumerate(items):
+        texts += [prose(10_000 + number, 90) + edited(item, number, edits) + prose(5, 90) for edits in (0, 1, 4)]
+    found = find_contamination(documents(spark, texts), items_of(spark, list(enumerate(map(" ".join, items)))))
+    assert tuples(found.drop("containment")) == brute_force(texts, items)
+
+
+def test_neither_a_long_item_nor_a_common_instruction_multiplies_the_memory_for_short_texts():
+    instruction = " ".join(prose(1, 12))
+    asked = [f"{instruction} {' '.join(prose(number + 2, 20))}" for number in range(4_000)]
+    items = [" ".join(prose(0, 50_000)), *asked[:2_000]]
+    index = _ItemIndex(pa.table({"item_id": range(len(items)), "text": items}), 5, 0.75, 1e-4)
+    tracemalloc.start()
+    found = index.search(pa.array(asked[1_999:]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.flatten().field("item_id").tolist() == [2_000]
+    assert peak < 20 << 20
+
+
 def test_case_and_punctuation_hide_nothing_and_a_tie_counts(spark):
     texts = ['Q: "What is the\ncapital, of old Ruritania now?"', "what is the capital of old ruritania", "what is the"]
     items = items_of(spark, [(7, "what is the capital of old Ruritania now")])
