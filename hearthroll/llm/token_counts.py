@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import cached_property
 from pathlib import Path
 
@@ -23,6 +23,10 @@ BATCH_BYTES = 16 << 10
 MEMORY_BYTES = 6 << 20
 # No token spans a single space between two words; the space belongs to the word after it.
 _SAFE_BOUNDARY = re.compile(r" (?<=[\w,.;:!?] )(?=\w)")
+# Lists and Chinese have few spaces. No token runs from a letter or digit into white space or one of these stops.
+_WORD_END = re.compile(r"[^\W_](?=[\s,.;:!?、。，])")
+# What follows a word's end is encoded behind this word, as some tokenizers treat the start of an input specially.
+_ANCHOR = "a"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -74,9 +78,25 @@ class _Counter:
         tokenizer.no_padding()
         return lambda pieces: tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
 
-    def _lengths(self, pieces: list[str]) -> Iterator[int]:
-        for start, end in balanced(np.array([len(piece.encode()) for piece in pieces], int), self.batch_bytes):
-            yield from map(len, self._encode(pieces[start:end]))
+    def _lengths(self, pieces: list[str]) -> list[int]:
+        sizes = np.array([len(piece.encode()) for piece in pieces], int)
+        lengths, short = np.zeros_like(sizes), np.flatnonzero(sizes <= self.batch_bytes)
+        for start, end in balanced(sizes[short], self.batch_bytes):
+            batch = short[start:end].tolist()
+            lengths[batch] = list(map(len, self._encode([pieces[at] for at in batch])))
+        for at in np.flatnonzero(sizes > self.batch_bytes):
+            lengths[at] = self._long_length(pieces[at])
+        return lengths.tolist()
+
+    def _long_length(self, piece: str) -> int:
+        """The tokens of a piece that exceeds a batch, from stretches that end with a word."""
+        total, start = 0, 0
+        while start < len(piece):
+            word_end = _WORD_END.search(piece, start + self.batch_bytes // 4)
+            end, lead = word_end.end() if word_end else len(piece), _ANCHOR if start else ""
+            alone, followed = self._encode([lead, lead + piece[start:end]])
+            total, start = total + len(followed) - len(alone), end
+        return total
 
     def count(self, texts: pa.Array) -> pa.Array:
         if self._known_bytes > self.memory_bytes:

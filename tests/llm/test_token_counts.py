@@ -4,20 +4,22 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from hearthroll.llm.token_counts import count_tokens, tokenizer_file
+from hearthroll.llm.token_counts import _Counter, count_tokens, tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
 PARTS = [
     "the", "It", "'s", " ", " ", " ", "  ", "\n", "12", "é", "日本", "🙂", "<|endoftext|>", "<s>", "▁", " ", "_",
     ",", ". ", "!",
 ]
+TOKENIZERS = ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"]
 
 
-@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"])
+@pytest.mark.parametrize("name", TOKENIZERS)
 def test_cuts_and_batches_change_no_count(spark, name):
     chance, path = random.Random(0), tokenizer_file(name)
     texts = [*ODD_TEXTS, *("".join(chance.choices(PARTS, k=chance.randrange(400))) for _ in range(150))]
@@ -30,6 +32,17 @@ def test_cuts_and_batches_change_no_count(spark, name):
     assert [row[1:] for row in rows] == [(len(text.encode()), len(tokens)) for text, tokens in zip(whole, encoded)]
 
 
+@pytest.mark.parametrize("name", TOKENIZERS)
+def test_a_long_text_without_single_spaces_reaches_the_encoder_in_short_stretches(name):
+    parts = [part for part in PARTS if " " not in part] + ["  ", "\r\n", "\t", ".", "?", ":", ";", "。", "、", "，", "ー"]
+    texts = ["\n".join(prose(1, 3_000)), *("".join(random.Random(seed).choices(parts, k=5_000)) for seed in range(10))]
+    counter = _Counter(tokenizer_file(name).read_bytes(), name.endswith(".model"), 200, 1 << 20)
+    encode, seen = counter._encode, []
+    counter._encode = lambda pieces: seen.extend(pieces) or encode(pieces)
+    assert counter.count(pa.array(texts)).tolist() == list(map(len, encode(texts)))
+    assert max(map(len, seen)) < 1_000
+
+
 def test_odd_rows_and_no_rows(odd, nothing):
     path = tokenizer_file("byte_bpe_50k.json")
     result = count_tokens(odd, path)
