@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -75,6 +76,11 @@ def align_in_band(template: Sequence[int], text: Sequence[int], low: int, high:
     return Alignment(*best)
 
 
+def _most_matched(template: Sequence[int], text: Sequence[int]) -> int:
+    """The words that both have, in any order. No alignment matches more, and this is far cheaper to find."""
+    return (Counter(template) & Counter(text)).total()
+
+
 class _TemplateIndex:
     """The templates' words, and an inverted index of their winnowed fingerprints."""
 
@@ -125,7 +131,9 @@ class _TemplateIndex:
                 continue
             # Hits that follow each other closely make one long band, which is searched a part at a time.
             stop = min(end, start + 4 * (len(wording) + slack))
-            found = align_in_band(wording, text[start:stop].tolist(), low - start, min(high, stop) - start)
+            part, found = text[start:stop].tolist(), Alignment(0, 0, 0, 0)
+            if _most_matched(wording, part) / len(wording) >= needed:
+                found = align_in_band(wording, part, low - start, min(high, stop) - start)
             found = found._replace(start=start + found.start, end=start + found.end)
             coverage = found.matched / len(wording)
             if coverage >= needed and (slack or found.end - found.start == len(wording)):

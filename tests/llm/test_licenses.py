@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from hearthroll.llm.license_templates import common_templates
-from hearthroll.llm.licenses import align_in_band, scan_licenses
+from hearthroll.llm.licenses import _TemplateIndex, align_in_band, scan_licenses
 from tests.llm.corpus import by_id, documents, edited, prose
 
 
@@ -53,6 +54,13 @@ def test_names_must_be_exact_and_each_mention_counts(spark):
     assert (rows[0].licenses, rows[1].licenses, len(rows[2].matches)) == (["LicenseRef-GPL"], [], 300)
 
 
+def test_a_fragment_repeated_over_and_over_is_never_aligned(monkeypatch):
+    monkeypatch.setattr("hearthroll.llm.licenses.align_in_band", lambda *_: pytest.fail("aligned in vain"))
+    wording = prose(1, 200)
+    index = _TemplateIndex([("Own", " ".join(wording))], 0.8)
+    assert index.scan(pa.array([" ".join(wording[:12] * 2_000)])).tolist() == [[]]
+
+
 def test_odd_rows_and_no_rows(spark, odd, nothing):
     assert [row.matches for row in scan_licenses(odd).collect()] == [[]] * odd.count()
     long = documents(spark, [[*prose(1, 200_000), "Released under the MIT License."]])
