@@ -9,10 +9,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from hearthroll.llm.arrays import balanced
 from hearthroll.operators import bounds
-from hearthroll.operators.picks import least_per_key
+from hearthroll.session import materialize
 
 # The text that a task works on at once. Its arrays take some tens of times as much.
 SLICE_BYTES = 1 << 20
@@ -82,12 +83,21 @@ def identified(documents: DataFrame, *columns: str) -> DataFrame:
     """``doc_id`` and ``columns`` with one row per id, for the operators that refer to documents by id.
 
     Rows without an id are left out. Of several rows under one id the least is taken, comparing the
-    columns in order with nulls first. Only the ids are shuffled unless one repeats.
+    columns in order with nulls first, and those that hold a map by their JSON. Only the ids and the rows of
+    repeated ids are shuffled, unless those ids are too many to broadcast.
     """
     rows = documents.select(F.col("doc_id").cast("long"), *columns).where("doc_id IS NOT NULL")
-    if rows.groupBy("doc_id").count().where("count > 1").count() == 0:
+    repeated = rows.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if repeated.count() == 0:
         return rows
-    return least_per_key(rows, ["doc_id"])
+    repeated = sized(materialize(repeated))
+    least = F.min_by(F.struct(*columns), F.struct(*(_comparable(rows.schema[name]) for name in columns)))
+    picked = rows.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(least.alias("least"))
+    return rows.join(repeated, "doc_id", "left_anti").union(materialize(picked.select("doc_id", "least.*")))
+
+
+def _comparable(field: StructField) -> Column:
+    return F.to_json(field.name) if "map<" in field.dataType.simpleString() else F.col(field.name)
 
 
 def sized(narrow: DataFrame) -> DataFrame:

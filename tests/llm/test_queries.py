@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from pathlib import Path
-
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -13,7 +11,7 @@ from hearthroll.llm import queries
 from hearthroll.llm.__main__ import main
 from hearthroll.registry import stated_in_sql
 from tests.compare import assert_same_rows, query, tuples
-from tests.llm.corpus import by_id, documents, edited, prose
+from tests.llm.corpus import by_id, documents, edited, prose, write_inputs
 
 
 @pytest.mark.parametrize("job", [queries.near_duplicates, queries.benchmark_leaks])
@@ -40,13 +38,6 @@ def test_the_command_line_writes_a_row_for_every_input_row(spark, small, tmp_pat
     assert tuples(result.select(result[0])) == tuples(source.select(source[0]))
 
 
-def write_inputs(spark, folder: Path, docs, labels=(), items=()) -> str:
-    docs.write.parquet(str(folder / "documents.parquet"))
-    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(str(folder / "labels.parquet"))
-    spark.createDataFrame(items, "item_id long, text string").write.parquet(str(folder / "benchmark.parquet"))
-    return str(folder)
-
-
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     clean, item = [prose(number, 200) for number in range(60)], prose(99, 20)
     # Spoilt on purpose, for the classifier to learn from.
