@@ -48,6 +48,8 @@ _NAME = re.compile(r"[A-Z]?[a-z]+")
 _ATTRIBUTIVE = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S+")
 _SERIAL = re.compile(r"\d{3,}")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_TAG_START = re.compile(r"<[A-Za-z/!?]")
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 # An element's label and the shapes of its children, in which a repeated child appears once.
 Shape = tuple[str, tuple["Shape", ...]]
@@ -108,8 +110,7 @@ class Page(NamedTuple):
 def parse(html: str) -> Page:
     """Read any HTML, however broken. References are decoded, and white space in a block becomes one space."""
     reader = _Reader()
-    # The parser refuses marked sections that it does not know. To a browser they are comments.
-    reader.feed(html.replace("<![", "<! ["))
+    reader.feed(_as_a_browser_reads(html))
     reader.close()
     reader.end_block()
     elements = reader.elements
@@ -128,6 +129,17 @@ def parse(html: str) -> Page:
     return Page(elements, [block for block in reader.blocks if not block.element.excluded or _is_headline(block)])
 
 
+def _as_a_browser_reads(html: str) -> str:
+    """Mend what the parser would refuse, or rescan from every bracket.
+
+    A tag that the end of the page cuts off goes, an unknown marked section is a comment, and the number
+    in a character reference is cut to a length that still tells whether it is beyond Unicode.
+    """
+    if unfinished := _TAG_START.search(html, html.rfind(">") + 1):
+        html = html[: unfinished.start()]
+    return _LONG_REFERENCE.sub(r"&#\1", html.replace("<![", "<! ["))
+
+
 def _summarise(element: Element) -> None:
     """Take over what the children hold, and find those that repeat: paragraphs, list items, sections."""
     shapes = Counter(child.shape for child in element.children)

@@ -11,6 +11,9 @@ from hearthroll.llm.dom import Shape
 # Longer rows of siblings are aligned a stretch at a time, which keeps the work linear in the page.
 _SIBLINGS_AT_ONCE = 64
 
+# The places of two matched siblings, and the matching of their subtrees.
+_Pair = tuple[int, int, tuple[int, dict]]
+
 
 def key_of(*parts: object) -> int:
     """A hash that fits a signed 64-bit column."""
@@ -23,16 +26,30 @@ def matching(reference: Shape, shape: Shape) -> tuple[int, dict]:
     if reference[0] != shape[0]:
         return 0, {}
     total, partners = 1, {}
-    for start in range(0, min(len(reference[1]), len(shape[1])), _SIBLINGS_AT_ONCE):
-        stretch = slice(start, start + _SIBLINGS_AT_ONCE)
-        for theirs, ours, (size, below) in _aligned(reference[1][stretch], shape[1][stretch]):
-            total += size
-            partners[start + ours] = (start + theirs, below)
+    for theirs, ours, (size, below) in _aligned_in_stretches(reference[1], shape[1]):
+        total += size
+        partners[ours] = (theirs, below)
     return total, partners
 
 
-def _aligned(theirs: Sequence[Shape], ours: Sequence[Shape]) -> Iterator[tuple[int, int, tuple[int, dict]]]:
-    """The heaviest common subsequence of two rows of subtrees. Of equally good partners the earlier are taken."""
+def _aligned_in_stretches(theirs: Sequence[Shape], ours: Sequence[Shape]) -> Iterator[_Pair]:
+    """Each stretch begins behind the last pair. Where it has none, the row with more siblings left catches up."""
+    row, column = 0, 0
+    while row < len(theirs) and column < len(ours):
+        pairs = list(_aligned(theirs[row : row + _SIBLINGS_AT_ONCE], ours[column : column + _SIBLINGS_AT_ONCE]))
+        yield from ((row + their, column + our, below) for their, our, below in pairs)
+        their_rest, our_rest = len(theirs) - row, len(ours) - column
+        if max(their_rest, our_rest) <= _SIBLINGS_AT_ONCE:
+            return
+        if pairs:
+            row, column = row + pairs[0][0] + 1, column + pairs[0][1] + 1
+        else:
+            step = min(abs(their_rest - our_rest), _SIBLINGS_AT_ONCE) or _SIBLINGS_AT_ONCE
+            row, column = row + step * (their_rest >= our_rest), column + step * (our_rest >= their_rest)
+
+
+def _aligned(theirs: Sequence[Shape], ours: Sequence[Shape]) -> Iterator[_Pair]:
+    """The heaviest common subsequence of two rows of subtrees, last pair first. A tie goes to earlier partners."""
     pairs = [[matching(their, our) for our in ours] for their in theirs]
     best = [[0] * (len(ours) + 1) for _ in range(len(theirs) + 1)]
     for row, weights in enumerate(pairs):

@@ -119,6 +119,9 @@ def test_odd_rows_and_no_rows(spark):
         ("<div hidden><p>x</div><div style='display: none'>y</div><noscript><p>z</noscript>a<!-- c -->", ["a"]),
         ("<form><div class=has-sidebar><h1>a</h1><p>b</div></form><![odd]>", ["a", "b"]),
         ("<div class='post tag-social'>a</div><div id=leftSidebar>b</div><nav><main>c", ["a", "c"]),
+        ("<p>1 < 2 <a href='/cut", ["1 < 2"]),
+        pytest.param("<p>a" + " <b" * 100_000, ["a"], id="tags without an end"),
+        pytest.param(f"<p>&#{'9' * 5_000};&#{'0' * 5_000}65;", ["\ufffdA"], id="endless references"),
     ],
 )
 def test_blocks_of_loose_markup(source, blocks):
@@ -140,3 +143,10 @@ def test_matching_keeps_order_and_parents():
     shape = tree("r", tree("b"), tree("a", tree("y"), tree("x"), tree("z")))
     assert matching(reference, shape) == (4, {1: (1, {0: (0, {}), 2: (1, {})})})
     assert slots(reference, shape)[2] == slots(reference, reference)[3]
+
+
+@pytest.mark.parametrize(("at", "inserted"), [(0, 3), (0, 70), (100, 200), (299, 64)])
+def test_a_long_row_of_siblings_stays_aligned_past_an_insertion(at, inserted):
+    row = [(f"div.c{number}", ()) for number in range(300)]
+    longer = row[:at] + [("div.new", ())] * inserted + row[at:]
+    assert matching(("body", row), ("body", longer))[0] == matching(("body", longer), ("body", row))[0] == 301
