@@ -75,6 +75,18 @@ def similar_pairs(
     return join.all_links(), membership
 
 
+def count_links(pairs: DataFrame, membership: DataFrame) -> DataFrame:
+    """The ``membership`` of ``similar_pairs`` with ``n_links``, the number of other documents that each is linked to.
+
+    Copies are counted and never paired: each end of a link adds the size of its set to the other end.
+    """
+    sizes = materialize(membership.groupBy("representative").agg(F.count("*").alias("documents")))
+    ends = pairs.selectExpr("stack(2, a, b, b, a) AS (other, representative)").join(sizes, "representative")
+    partners = sizes.selectExpr("representative", "documents - 1 AS documents").union(ends.select("other", "documents"))
+    links = materialize(partners.groupBy("representative").agg(F.sum("documents").alias("n_links")))
+    return membership.join(links, "representative").select(*membership.columns, "n_links")
+
+
 def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
     """The document with the least id of each class of ``near_duplicate_classes``, with all its columns."""
     rows = identified(documents.select("doc_id", "text", F.struct("*").alias("document")), "text", "document")

@@ -10,7 +10,7 @@ import pytest
 
 from hearthroll.llm import prefix_join
 from hearthroll.llm.components import least_reachable
-from hearthroll.llm.prefix_join import drop_near_duplicates, near_duplicate_classes, similar_pairs
+from hearthroll.llm.prefix_join import count_links, drop_near_duplicates, near_duplicate_classes, similar_pairs
 from tests.compare import tuples
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, split
 
@@ -64,6 +64,8 @@ def test_pairs_of_representatives_are_all_links_between_different_sets(spark, mo
     pairs, membership = similar_pairs(documents(spark, families()))
     assert tuples(pairs) == [pair for pair in expected if pair[2] >= 0.75]
     assert tuples(membership.drop("n_shingles")) == list(enumerate(first))
+    links = [sum(4 * len(own & other) >= 3 * len(own | other) for other in sets) - 1 if own else 0 for own in sets]
+    assert tuples(count_links(pairs, membership).select("doc_id", "n_links")) == list(enumerate(links))
 
 
 def test_a_tie_at_the_threshold_links(spark):
