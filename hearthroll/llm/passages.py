@@ -43,7 +43,12 @@ _FINDINGS = pa.schema({"n_words": pa.int64(), "n_removed_words": pa.int64(), "pa
 
 
 def cut_repeated_passages(
-    documents: DataFrame, *, min_words: int = MIN_WORDS, min_identity: float = 0.8, carry: Sequence[str] = ()
+    documents: DataFrame,
+    *,
+    min_words: int = MIN_WORDS,
+    min_identity: float = 0.8,
+    exhaustive: bool = False,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Each ``text`` without the passages that a document with a smaller ``doc_id`` has too.
 
@@ -51,6 +56,10 @@ def cut_repeated_passages(
     alignment. White space and the case of A-Z are ignored. The first occurrence stays, and so do repeats
     within a single document.
 
+    A seed leads only to its first holder. So a passage of little over ``min_words`` can stay if earlier
+    documents have pieces of it that are each a little too short. ``exhaustive`` finds those too, by making
+    every run of ``min_words`` words a seed, which takes nearly three times as many seeds.
+
     The result has ``doc_id``, the new ``text``, the columns in ``carry``, ``n_words`` (before the cut),
     ``n_removed_words`` and the ``passages``: each with its ``source_id``, the code points ``start:end``
     of the old text, ``n_words`` and ``identity``. Passages from different sources may overlap.
@@ -62,9 +71,8 @@ def cut_repeated_passages(
     if min_words < 3 * SEED_WORDS or not 0.5 < min_identity < 1:
         raise ValueError(f"min_words must be at least {3 * SEED_WORDS}, and min_identity between 0.5 and 1")
     documents = identified(documents, "text", *carry)
-    requests = materialize(
-        share_keys(documents, partial(_seeds, min_words), partial(_requests, min_words), from_arrow_schema(_REQUESTS))
-    )
+    seeds = partial(_seeds, min_words, exhaustive)
+    requests = materialize(share_keys(documents, seeds, partial(_requests, min_words), from_arrow_schema(_REQUESTS)))
     sources = documents.select(F.col("doc_id").alias("source_id"), text_of().alias("text"))
     excerpts = requests.join(narrowed_to(sources, requests, ["source_id"]), "source_id")
     excerpts = excerpts.mapInArrow(_excerpts, from_arrow_schema(_EXCERPTS))
@@ -84,7 +92,7 @@ def drop_repeated_passages(documents: DataFrame, **options) -> DataFrame:
     return cut.where("n_removed_words = 0 OR n_removed_words < n_words").select(*columns)
 
 
-def _seeds(min_words: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _seeds(min_words: int, exhaustive: bool, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Short seeds survive edits. Long ones find a passage whose phrases each came first in some other document.
 
     Every exact passage holds a seed of two thirds of its length. Each such seed also begins one of the full
@@ -92,7 +100,7 @@ def _seeds(min_words: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.
     """
     words, long, found = Words(texts, LOWER_CASE), 2 * min_words // 3, []
     starts, long_hashes = words.winnowed(long, min_words - long + 1)
-    whole = starts[words.room[starts] >= min_words]
+    whole = np.flatnonzero(words.room >= min_words) if exhaustive else starts[words.room[starts] >= min_words]
     families = (words.winnowed(SEED_WORDS, SEED_WINDOW), (starts, long_hashes), (whole, words.grams(whole, min_words)))
     for first, hashes in families:
         text = words.text[first]

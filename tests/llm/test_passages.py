@@ -94,6 +94,17 @@ def test_a_passage_whose_first_holder_has_too_little_of_it(spark):
     assert [rows[number].n_removed_words for number in range(7)] == [0, 0, 0, 52, 0, 0, 400]
 
 
+def test_an_exhaustive_search_is_not_misled_by_earlier_pieces_of_a_passage(spark):
+    texts = []
+    for number in range(40):
+        passage = prose(number, 50 + number % 20)
+        for piece in (passage[:45], passage[-45:], passage, passage):
+            texts.append(prose(1_000 + len(texts), 20) + piece + prose(2_000 + len(texts), 20))
+    found = cut_repeated_passages(documents(spark, texts), exhaustive=True).where("n_removed_words > 0")
+    expected = [(4 * number + 3, 50 + number % 20) for number in range(40)]
+    assert tuples(found.select("doc_id", "n_removed_words")) == expected
+
+
 def test_spans_white_space_and_repeats_within_a_document(spark):
     passage = " ".join(prose(1, 50))
     texts = [f"{passage} x {passage}", f"Él 🙂 {passage.upper()}\n\nfin ", f"a\n{passage} b", f" {passage}\n"]
