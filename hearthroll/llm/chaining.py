@@ -110,6 +110,23 @@ def align(words: Sequence[int], source: Sequence[int], chain: Sequence[Match], m
     return passages
 
 
+def exact_runs(words: Sequence[int], source: Sequence[int], chain: Sequence[Match]) -> Iterator[Passage]:
+    """The whole run of equal words around each match of a chain. Runs on different diagonals may overlap."""
+    reached: dict[int, int] = {}
+    for start, source_start, _ in chain:
+        end, shift = start, source_start - start
+        if start < reached.get(shift, 0):
+            continue
+        low, high = max(0, -shift), min(len(words), len(source) - shift)
+        while end < high and words[end] == source[end + shift]:
+            end += 1
+        if end > start:
+            while start > low and words[start - 1] == source[start - 1 + shift]:
+                start -= 1
+            reached[shift] = end
+            yield Passage(start, end, start + shift, end + shift, end - start, 0)
+
+
 def _joined(first: Passage, second: Passage, min_identity: float) -> Passage | None:
     skipped, source_skipped = second.start - first.end, second.source_start - first.source_end
     gap = max(skipped, source_skipped, skipped - source_skipped)

@@ -1,7 +1,7 @@
 """Substring deduplication: cutting out passages that an earlier document has, exactly or with edits.
 
-1. Seeds are winnowed word n-grams. A join matches each with its first occurrence in the corpus, so a
-   passage in a million documents makes a million matches and not their pairs.
+1. Seeds are winnowed word n-grams and every run of a passage's least length. A join matches each with its first
+   occurrence in the corpus, so a passage in a million documents makes a million matches and not their pairs.
 2. The matches between a document and a source are chained in order, with costs for the gaps.
 3. The source sends the words around each chain, which is aligned there into passages and cut out.
 """
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from hearthroll.llm.arrays import offsets_of, runs
-from hearthroll.llm.chaining import Match, Passage, align, chains
+from hearthroll.llm.chaining import Match, Passage, align, chains, exact_runs
 from hearthroll.llm.frames import by_bytes, identified, text_of
 from hearthroll.llm.shared_keys import Shared, share_keys
 from hearthroll.llm.words import LOWER_CASE, Words
@@ -47,7 +48,7 @@ def cut_repeated_passages(
     *,
     min_words: int = MIN_WORDS,
     min_identity: float = 0.8,
-    exhaustive: bool = False,
+    exhaustive: bool = True,
     carry: Sequence[str] = (),
 ) -> DataFrame:
     """Each ``text`` without the passages that a document with a smaller ``doc_id`` has too.
@@ -56,9 +57,9 @@ def cut_repeated_passages(
     alignment. White space and the case of A-Z are ignored. The first occurrence stays, and so do repeats
     within a single document.
 
-    A seed leads only to its first holder. So a passage of little over ``min_words`` can stay if earlier
-    documents have pieces of it that are each a little too short. ``exhaustive`` finds those too, by making
-    every run of ``min_words`` words a seed, which takes nearly three times as many seeds.
+    Every run of ``min_words`` words is a seed, so an exact passage goes whatever pieces of it came earlier.
+    Without ``exhaustive`` there are about a third as many seeds, but a passage of little over ``min_words``
+    can stay if earlier documents have pieces of it that are each a little too short.
 
     The result has ``doc_id``, the new ``text``, the columns in ``carry``, ``n_words`` (before the cut),
     ``n_removed_words`` and the ``passages``: each with its ``source_id``, the code points ``start:end``
@@ -188,13 +189,17 @@ def _cut(min_words: int, min_identity: float, batches: Iterable[pa.RecordBatch])
 def _passages(
     words: list[int], excerpts: list[dict], min_words: int, min_identity: float
 ) -> tuple[np.ndarray, list[tuple[Passage, int]]]:
-    """Which words go, and the passages that add any to them, with their sources. Long chains are tried first."""
+    """Which words go, and the passages that add any to them, with their sources. Long chains are tried first.
+
+    An alignment passes over the matches that begin inside it, so their exact runs are taken afterwards.
+    """
     gone, found = np.zeros(len(words), bool), []
-    for excerpt in sorted(excerpts, key=lambda e: (e["chain"][0][0] - _end(e["chain"]), e["source_id"], e["chain"])):
+    excerpts = sorted(excerpts, key=lambda e: (e["chain"][0][0] - _end(e["chain"]), e["source_id"], e["chain"]))
+    for search, excerpt in product((partial(align, min_identity=min_identity), exact_runs), excerpts):
         chain = excerpt["chain"]
         if gone[max(0, chain[0][0] - min_words) : _end(chain) + min_words].all():
             continue
-        for passage in align(words, np.frombuffer(excerpt["words"], np.uint32).tolist(), chain, min_identity):
+        for passage in search(words, np.frombuffer(excerpt["words"], np.uint32).tolist(), chain):
             if passage.matched >= min_words and not gone[passage.start : passage.end].all():
                 gone[passage.start : passage.end] = True
                 found.append((passage, excerpt["source_id"]))

@@ -6,10 +6,12 @@ import random
 
 import pytest
 
+import corpus_pipeline
+from hearthroll.llm import queries
 from hearthroll.llm.chaining import GAP_COST, Match, align, chains
 from hearthroll.llm.passages import cut_repeated_passages, drop_repeated_passages
 from tests.compare import tuples
-from tests.llm.corpus import by_id, documents, edited, prose, split
+from tests.llm.corpus import by_id, documents, edited, prose, split, write_inputs
 
 
 def gap(before: Match, after: Match) -> int | None:
@@ -105,6 +107,26 @@ def test_an_exhaustive_search_is_not_misled_by_earlier_pieces_of_a_passage(spark
     assert tuples(found.select("doc_id", "n_removed_words")) == expected
 
 
+def test_the_query_and_the_pipeline_cut_a_passage_whose_pieces_came_earlier(spark, tmp_path):
+    texts, expected = [], []
+    for number in range(40):
+        passage = prose(number, 50 + number % 20)
+        for at, piece in enumerate((passage[:45], passage[-45:], passage, passage)):
+            before, after = prose(1_000 + len(texts), 20), prose(2_000 + len(texts), 20)
+            expected.append((len(texts), " ".join(before + piece * (at < 3) + after)))
+            texts.append(before + piece + after)
+    docs = documents(spark, texts)
+    folder = write_inputs(spark, tmp_path, docs)
+    assert tuples(queries.repeated_passages(spark, folder).select("doc_id", "text")) == expected
+    assert tuples(corpus_pipeline.remove_repeated_passages(spark, docs, folder).select("doc_id", "text")) == expected
+
+
+def test_an_exact_passage_that_begins_inside_a_shorter_match_with_the_same_source(spark):
+    phrase, passage = prose(1, 20), prose(2, 50)
+    texts = [phrase + passage[:4] + prose(3, 30) + passage, phrase + passage]
+    assert by_id(cut_repeated_passages(documents(spark, texts)))[1].text == " ".join(phrase)
+
+
 def test_spans_white_space_and_repeats_within_a_document(spark):
     passage = " ".join(prose(1, 50))
     texts = [f"{passage} x {passage}", f"Él 🙂 {passage.upper()}\n\nfin ", f"a\n{passage} b", f" {passage}\n"]
