@@ -12,6 +12,7 @@ import json
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -20,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StringType, StructType
 
 from hearthroll.llm.dom import Block, Element, Page, parse
-from hearthroll.llm.frames import by_bytes, spread, text_of
+from hearthroll.llm.frames import by_bytes, measured, record, spread, text_of
 from hearthroll.llm.tree_matching import key_of, slots
 from hearthroll.operators import bounds
 from hearthroll.operators.joins import salted_join
@@ -31,8 +32,8 @@ from hearthroll.session import materialize
 HEADLINE_WEIGHT = 3
 # Outside paragraphs and headlines, a block with less than this share of unlinked text is part of a menu.
 MIN_UNLINKED_SHARE = 0.2
-# A rarer layout gets no wrapper, and its pages are judged on their own. This bounds the wrappers of a host.
-MIN_LAYOUT_SHARE = 0.02
+# It takes two different pages of a layout to see what varies. A single page is judged on its own.
+MIN_LAYOUT_PAGES = 2
 
 _SITE = ["host", "layout"]
 _BLOCK = pa.struct({"node": pa.int32(), "container": pa.int32(), "wording": pa.int64(), "mass": pa.int64()})
@@ -41,10 +42,30 @@ _OUTLINES = pa.schema(
 )
 
 
+class _Line(NamedTuple):
+    """A block, with its element and the container that it speaks for as places among the page's elements."""
+
+    element: int
+    container: int
+    mass: int
+    tag: str
+    text: str
+    unlinked: int
+
+
+class _FlatPage(NamedTuple):
+    """A parsed page on its way to its wrapper: each element's node in the shape, parent and container."""
+
+    nodes: list[int]
+    parents: list[int | None]
+    containers: list[int]
+    lines: list[_Line]
+
+
 def induce_wrappers(pages: DataFrame, *, min_share: float = 0.7, min_pages: int = 3) -> DataFrame:
-    """Each ``host`` of ``url`` with its ``wrappers``, one for each layout, learnt from the ``html`` of all its pages.
+    """A wrapper for each ``host`` of ``url`` and ``layout`` with two different pages, learnt from all their ``html``.
 
-    A wrapper has its ``layout``, the ``reference`` tree, the slot of the ``content`` and the ``template``:
+    A wrapper has the ``reference`` tree, the slot of the ``content`` and the ``template``:
     keys of the texts that fill the same slot on at least ``min_pages`` pages and ``min_share`` of all. That
     share bounds the template by the length of an average page. Pages with equal text count once, so an
     article does not become template by being copied. Ties go to the greater tree and slot.
@@ -55,9 +76,7 @@ def induce_wrappers(pages: DataFrame, *, min_share: float = 0.7, min_pages: int
     references = outlines.groupBy(*_SITE, "shape").count().groupBy(*_SITE).agg(
         F.max(F.struct("count", "shape"))["shape"].alias("reference"), F.sum("count").alias("pages")
     )
-    common = F.col("pages") >= F.greatest(F.lit(2), MIN_LAYOUT_SHARE * F.col("count"))
-    references = salted_join(materialize(references), outlines.groupBy("host").count(), ["host"], "inner")
-    references = materialize(references.where(common).drop("count"))
+    references = materialize(references.where(F.col("pages") >= MIN_LAYOUT_PAGES))
 
     aligned = salted_join(outlines, references, _SITE, "inner")
     aligned = aligned.withColumn("slots", F.arrow_udf(_slots, "array<long>")("reference", "shape"))
@@ -76,8 +95,7 @@ def induce_wrappers(pages: DataFrame, *, min_share: float = 0.7, min_pages: int
         F.max(F.struct("varying", "content"))["content"].alias("content"),
         F.flatten(F.collect_list(F.when(F.size("template") > 0, F.col("template")))).alias("template"),
     )
-    wrapper = F.struct("layout", "reference", "content", "template")
-    return materialize(wrappers.join(references, _SITE).groupBy("host").agg(F.collect_list(wrapper).alias("wrappers")))
+    return materialize(wrappers.join(references.drop("pages"), _SITE))
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -86,7 +104,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     The article is the blocks of its wrapper's content slot that are not template, and the headline before
     them, joined by line breaks. ``wrappers`` default to those of these very pages; stored ones serve
     later pages of the same hosts. They are broadcast if their measured size allows it, and otherwise
-    joined with hot hosts salted.
+    joined with hot layouts salted. A page meets only its own wrapper, so a host may have any number.
 
     A page with a null or hostless url, an unknown host or another layout is judged on its own: its
     article is the element with the most unlinked text, the first on a tie. Null or empty html gives an
@@ -95,11 +113,14 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     """
     wrappers = induce_wrappers(pages) if wrappers is None else wrappers
     rows = spread(pages.select("page_id", "url", _host().alias("host"), text_of("html").alias("text")))
+    rows = rows.withColumn("page", measured(_flattened, "struct<layout long, shape string, text string>"))
+    rows = rows.select("page_id", "url", "host", "page.*")
     size = F.expr("sum(octet_length(host) + octet_length(reference) + 8 * size(template) + 128)")
-    if (wrappers.select("host", F.inline("wrappers")).agg(size).first()[0] or 0) <= bounds.BROADCAST_BYTES:
-        rows = rows.join(F.broadcast(wrappers), "host", "left")
+    if (wrappers.agg(size).first()[0] or 0) <= bounds.BROADCAST_BYTES:
+        rows = rows.join(F.broadcast(wrappers), _SITE, "left")
     else:
-        rows = salted_join(rows, wrappers, ["host"])
+        # Stored, the pages are not parsed again in the search for hot layouts.
+        rows = salted_join(materialize(rows), wrappers, _SITE)
     schema = StructType([rows.schema["page_id"], rows.schema["url"]]).add("text", StringType())
     return rows.mapInArrow(_articles, schema).withColumn("n_chars", F.length("text").cast("long"))
 
@@ -138,36 +159,56 @@ def _outlines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch["host"], *zip(*rows)], _OUTLINES)
 
 
+def _flattened(sources: pa.Array) -> pa.Array:
+    """Each page's layout, its shape and, as ``text``, its ``_FlatPage`` in JSON."""
+    layouts, shapes, texts = [], [], []
+    for page in map(parse, sources.tolist()):
+        places, flat = {element: place for place, element in enumerate(page.elements)}, _FlatPage([], [], [], [])
+        for element in page.elements:
+            flat.nodes.append(element.number)
+            flat.parents.append(places.get(element.parent))
+            flat.containers.append(places[element.container()[0]])
+        for block in page.blocks:
+            (element, text, unlinked), (container, mass) = block, _vote(block)
+            flat.lines.append(_Line(places[element], places[container], mass, element.tag, text, unlinked))
+        layouts.append(key_of(page.layout))
+        shapes.append(json.dumps(page.shape))
+        texts.append(json.dumps(flat, ensure_ascii=False, separators=(",", ":")))
+    return record(layout=layouts, shape=shapes, text=texts)
+
+
 def _articles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     aligned = _aligner()
     for batch in by_bytes(batches):
         texts = []
-        for page, wrappers in zip(map(parse, batch["text"].tolist()), batch["wrappers"]):
-            blocks, containers, layout = page.blocks, [], key_of(page.layout)
-            for wrapper in (wrapper for wrapper in wrappers.as_py() or () if wrapper["layout"] == layout):
-                slot, template = aligned(wrapper["reference"], json.dumps(page.shape)), set(wrapper["template"])
-                blocks = [block for block in blocks if slot[block.element.number] ^ key_of(block.text) not in template]
-                containers = [element for element in page.elements if slot[element.number] == wrapper["content"]]
-            texts.append("\n".join(_article(page, blocks, containers or _fullest(blocks))))
+        for row in batch.drop_columns(["page_id", "url", *_SITE]).to_pylist():
+            *tree, lines = json.loads(row["text"])
+            page, containers = _FlatPage(*tree, list(map(_Line._make, lines))), []
+            if row["reference"] is not None:
+                of_node, template = aligned(row["reference"], row["shape"]), set(row["template"])
+                slot = [of_node[node] for node in page.nodes]
+                page.lines[:] = [line for line in page.lines if slot[line.element] ^ key_of(line.text) not in template]
+                containers = [element for element, own in enumerate(slot) if own == row["content"]]
+            texts.append("\n".join(_article(page, containers or _fullest(page.lines))))
         yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
 
-def _fullest(blocks: list[Block]) -> list[Element]:
-    votes: Counter[Element] = Counter()
-    for container, mass in map(_vote, blocks):
-        votes[container] += mass
+def _fullest(lines: list[_Line]) -> list[int]:
+    votes: Counter[int] = Counter()
+    for line in lines:
+        votes[line.container] += line.mass
     return [container for container, _ in votes.most_common(1)]
 
 
-def _article(page: Page, blocks: list[Block], containers: list[Element]) -> Iterator[str]:
+def _article(page: _FlatPage, containers: list[int]) -> Iterator[str]:
     # A part that most pages of a layout have once, such as a section, may repeat on this one.
-    inside = {element.container()[0] for element in containers}
-    for element in page.elements:
-        if element.parent in inside:
+    inside, lines = {page.containers[element] for element in containers}, page.lines
+    for element, parent in enumerate(page.parents):
+        if parent in inside:
             inside.add(element)
-    own = [number for number, block in enumerate(blocks) if block.element in inside]
-    if own and all(blocks[number].element.tag != "h1" for number in own):
-        yield from [block.text for block in blocks[: own[0]] if block.element.tag == "h1"][-1:]
-    for element, text, unlinked in (blocks[number] for number in own):
-        if element.tag in ("p", "h1", "h2", "h3") or unlinked >= MIN_UNLINKED_SHARE * len(text):
-            yield text
+    own = [number for number, line in enumerate(lines) if line.element in inside]
+    if own and all(lines[number].tag != "h1" for number in own):
+        yield from [line.text for line in lines[: own[0]] if line.tag == "h1"][-1:]
+    for line in (lines[number] for number in own):
+        if line.tag in ("p", "h1", "h2", "h3") or line.unlinked >= MIN_UNLINKED_SHARE * len(line.text):
+            yield line.text

@@ -69,6 +69,13 @@ def test_one_host_with_several_layouts(spark):
     assert tuples(found.select("page_id", "text")) == [(number, text) for number, _, text, _ in expected]
 
 
+def test_every_layout_gets_a_wrapper_however_small_its_share_of_the_host(spark):
+    made = [page("obscure", number) for number in range(1, 181)]
+    rows = [(at, "http://a.example", source.replace("k3", f"v{at // 3}")) for at, (source, _) in enumerate(made)]
+    found = extract_main_text(spark.createDataFrame(rows, SCHEMA))
+    assert tuples(found.select("page_id", "text")) == [(at, text) for at, (_, text) in enumerate(made)]
+
+
 def test_a_page_with_more_sections_than_its_host_usually_has(spark):
     sections = [f"<section><p>{' '.join(prose(number, 50))}</section>" for number in range(6)]
     sections.append("<section><p>one</section><section><h2>two</h2><p>three</section>")
