@@ -2,8 +2,8 @@
 
 The pages of one host and layout are aligned with their commonest tree, which gives corresponding nodes a
 common slot. Counts over all these pages then tell the template, which is the text that a slot nearly always
-has, from the content: the slot under which the most text varies. Pages are only ever compared with that one
-tree and meet in partial aggregates, so a host may have any number of them.
+has, from the content: the slot under which the most text varies, and its siblings whose prose varies too.
+Pages are only ever compared with that one tree and meet in partial aggregates, so a host may have any number.
 """
 
 from __future__ import annotations
@@ -32,11 +32,22 @@ from hearthroll.session import materialize
 HEADLINE_WEIGHT = 3
 # Outside paragraphs and headlines, a block with less than this share of unlinked text is part of a menu.
 MIN_UNLINKED_SHARE = 0.2
+# A block with this many unlinked characters is prose, as opposed to a label, a date or a slogan.
+MIN_PROSE_CHARS = 40
 # It takes two different pages of a layout to see what varies. A single page is judged on its own.
 MIN_LAYOUT_PAGES = 2
 
 _SITE = ["host", "layout"]
-_BLOCK = pa.struct({"node": pa.int32(), "container": pa.int32(), "wording": pa.int64(), "mass": pa.int64()})
+_BLOCK = pa.struct({
+    "node": pa.int32(),
+    "container": pa.int32(),
+    "parent": pa.int32(),
+    "wording": pa.int64(),
+    "mass": pa.int64(),
+    "chars": pa.int64(),
+    "prose": pa.int64(),
+    "opens": pa.bool_(),
+})
 _OUTLINES = pa.schema(
     {"host": pa.string(), "layout": pa.int64(), "text": pa.int64(), "shape": pa.string(), "blocks": pa.list_(_BLOCK)}
 )
@@ -65,7 +76,7 @@ class _FlatPage(NamedTuple):
 def induce_wrappers(pages: DataFrame, *, min_share: float = 0.7, min_pages: int = 3) -> DataFrame:
     """A wrapper for each ``host`` of ``url`` and ``layout`` with two different pages, learnt from all their ``html``.
 
-    A wrapper has the ``reference`` tree, the slot of the ``content`` and the ``template``:
+    A wrapper has the ``reference`` tree, the slots of the ``content`` and the ``template``:
     keys of the texts that fill the same slot on at least ``min_pages`` pages and ``min_share`` of all. That
     share bounds the template by the length of an average page. Pages with equal text count once, so an
     article does not become template by being copied. Ties go to the greater tree and slot.
@@ -80,28 +91,41 @@ def induce_wrappers(pages: DataFrame, *, min_share: float = 0.7, min_pages: int
 
     aligned = salted_join(outlines, references, _SITE, "inner")
     aligned = aligned.withColumn("slots", F.arrow_udf(_slots, "array<long>")("reference", "shape"))
-    blocks = aligned.select(*_SITE, "pages", "slots", F.inline("blocks")).selectExpr(
-        *_SITE, "pages", "slots[container] AS content", "slots[node] ^ wording AS filling", "mass"
-    )
-    fillings = blocks.groupBy(*_SITE, "pages", "content", "filling").agg(
-        F.count("*").alias("seen"), F.max("mass").alias("mass")
+    blocks = aligned.select(*_SITE, "pages", "slots", F.inline("blocks")).withColumns({
+        "content": F.expr("slots[container]"),
+        "parent": F.expr("slots[parent]"),
+        "filling": F.expr("slots[node] ^ wording"),
+    })
+    fillings = blocks.groupBy(*_SITE, "pages", "parent", "content", "filling").agg(
+        F.count("*").alias("seen"),
+        F.count_if("opens").alias("opened"),
+        *(F.max(name).alias(name) for name in ("mass", "chars", "prose")),
     )
     constant = F.col("seen") >= F.greatest(F.lit(min_pages), min_share * F.col("pages"))
-    containers = fillings.groupBy(*_SITE, "content").agg(
+    containers = fillings.groupBy(*_SITE, "parent", "content").agg(
         F.sum(F.when(~constant, F.col("mass"))).alias("varying"),
         F.collect_list(F.when(constant, F.col("filling"))).alias("template"),
+        F.sum("opened").alias("pages"),
+        F.sum(F.when(~constant, F.col("prose"))).alias("prose"),
+        F.sum(F.when(~constant, F.col("chars") * F.col("seen"))).alias("chars"),
     )
-    wrappers = containers.groupBy(*_SITE).agg(
-        F.max(F.struct("varying", "content"))["content"].alias("content"),
-        F.flatten(F.collect_list(F.when(F.size("template") > 0, F.col("template")))).alias("template"),
+    # Each wording counts once as prose but every time as text, so adverts that take turns are no part of an article.
+    is_part = (2 * F.col("prose") > F.col("chars")) & (F.col("pages") >= MIN_LAYOUT_PAGES)
+    template = F.flatten(F.collect_list(F.when(F.size("template") > 0, F.col("template")))).alias("template")
+    siblings = containers.groupBy(*_SITE, "parent").agg(
+        F.max(F.struct("varying", "content")).alias("fullest"),
+        F.array_sort(F.collect_list(F.when(is_part, F.col("content")))).alias("parts"),
+        template,
     )
+    content = F.max_by(F.array_union(F.array("fullest.content"), "parts"), "fullest")
+    wrappers = siblings.groupBy(*_SITE).agg(content.alias("content"), template)
     return materialize(wrappers.join(references.drop("pages"), _SITE))
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
     """``page_id``, ``url`` and the article in each ``html`` as ``text``, with its code points as ``n_chars``.
 
-    The article is the blocks of its wrapper's content slot that are not template, and the headline before
+    The article is the blocks of its wrapper's content slots that are not template, and the headline before
     them, joined by line breaks. ``wrappers`` default to those of these very pages; stored ones serve
     later pages of the same hosts. They are broadcast if their measured size allows it, and otherwise
     joined with hot layouts salted. A page meets only its own wrapper, so a host may have any number.
@@ -115,7 +139,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     rows = spread(pages.select("page_id", "url", _host().alias("host"), text_of("html").alias("text")))
     rows = rows.withColumn("page", measured(_flattened, "struct<layout long, shape string, text string>"))
     rows = rows.select("page_id", "url", "host", "page.*")
-    size = F.expr("sum(octet_length(host) + octet_length(reference) + 8 * size(template) + 128)")
+    size = F.expr("sum(octet_length(host) + octet_length(reference) + 8 * (size(template) + size(content)) + 128)")
     if (wrappers.agg(size).first()[0] or 0) <= bounds.BROADCAST_BYTES:
         rows = rows.join(F.broadcast(wrappers), _SITE, "left")
     else:
@@ -145,15 +169,29 @@ def _vote(block: Block) -> tuple[Element, int]:
     return container, block.unlinked * (HEADLINE_WEIGHT if titled else 1) // repeats
 
 
+def _prose(block: Block, container: Element) -> int:
+    """A block's characters of running text. Entries of a row of boxes, such as comments or teasers, have none."""
+    if block.unlinked < MIN_PROSE_CHARS:
+        return 0
+    part = block.element
+    while container not in (part, part.parent):
+        part = part.parent
+    return block.unlinked if part.tag == "section" or block.element.container()[1] == 1 else 0
+
+
 def _outlines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pages without their text: just the tree, and where which hashed blocks lie in it."""
     for batch in by_bytes(batches):
         rows = []
         for page in map(parse, batch["text"].tolist()):
-            blocks = {}
+            blocks, openings = {}, {}
             for block in page.blocks:
-                (container, mass), wording = _vote(block), key_of(block.text)
-                blocks[block.element.number, wording] = (block.element.number, container.number, wording, mass)
+                (container, mass), node, wording = _vote(block), block.element.number, key_of(block.text)
+                # An article element declares its own bounds, so it counts as having no siblings.
+                parent = container.parent.number if container.parent and not container.article else None
+                opens = openings.setdefault(container.number, (node, wording)) == (node, wording)
+                sizes = (mass, len(block.text), _prose(block, container))
+                blocks[node, wording] = (node, container.number, parent, wording, *sizes, opens)
             text = key_of(*(wording for _, wording in blocks))
             rows.append((key_of(page.layout), text, json.dumps(page.shape), list(blocks.values())))
         yield pa.record_batch([batch["host"], *zip(*rows)], _OUTLINES)
@@ -186,9 +224,9 @@ def _articles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             page, containers = _FlatPage(*tree, list(map(_Line._make, lines))), []
             if row["reference"] is not None:
                 of_node, template = aligned(row["reference"], row["shape"]), set(row["template"])
-                slot = [of_node[node] for node in page.nodes]
+                slot, content = [of_node[node] for node in page.nodes], set(row["content"])
                 page.lines[:] = [line for line in page.lines if slot[line.element] ^ key_of(line.text) not in template]
-                containers = [element for element, own in enumerate(slot) if own == row["content"]]
+                containers = [element for element, own in enumerate(slot) if own in content]
             texts.append("\n".join(_article(page, containers or _fullest(page.lines))))
         yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 

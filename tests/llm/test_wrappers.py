@@ -83,6 +83,20 @@ def test_a_page_with_more_sections_than_its_host_usually_has(spark):
     assert extract_main_text(spark.createDataFrame(rows, SCHEMA)).where("page_id = 6").first().text == "one\ntwo\nthree"
 
 
+def test_an_article_split_over_sibling_containers_is_kept_whole(spark):
+    templates = [
+        "<div class=k1><h1>{title}</h1><div class=lead><p>{lead}</div><div class=body><p>{body}</div></div>",
+        "<div><p>{notice}</div><div><h1>{title}</h1><p>{lead}</div><div><p>{advert}</div><div><p>{body}</div>",
+    ]
+    rows, expected = [], []
+    for number in range(1, 17):
+        parts = dict(title=f"Title {number}", lead=" ".join(prose(number, 12)), body=" ".join(prose(100 + number, 90)))
+        source = templates[number % 2].format(notice=NOTICE, advert=" ".join(prose(200 + number % 3, 15)), **parts)
+        rows.append((number, f"http://{number % 2}.example", source))
+        expected.append((number, "\n".join(parts.values())))
+    assert tuples(extract_main_text(spark.createDataFrame(rows, SCHEMA)).select("page_id", "text")) == expected
+
+
 def test_a_hot_host_without_a_broadcast(spark, as_if_large):
     pages, expected = site(spark, ["obscure"], range(1, 100))
     assert tuples(extract_main_text(pages)) == expected
