@@ -59,6 +59,32 @@ _MOZILLA = (
     "not distributed with this file, You can obtain one at"
 )
 
+# The disclaimers that complete those grants. A grant is also quoted without its disclaimer.
+_MIT_DISCLAIMER = (
+    'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO '
+    "THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE "
+    "AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF "
+    "CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER "
+    "DEALINGS IN THE SOFTWARE."
+)
+_BSD_DISCLAIMER = (
+    'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED '
+    "WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A "
+    "PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY "
+    "DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, "
+    "PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER "
+    "CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR "
+    "OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH "
+    "DAMAGE."
+)
+_ISC_DISCLAIMER = (
+    'THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING '
+    "ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, "
+    "DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR "
+    "PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION "
+    "WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."
+)
+
 
 def common_templates() -> list[tuple[str, str]]:
     """Pairs of a license and one of its wordings."""
@@ -66,16 +92,20 @@ def common_templates() -> list[tuple[str, str]]:
         ("MIT", "the MIT License"),
         ("MIT", "SPDX-License-Identifier: MIT"),
         ("MIT", _MIT),
+        ("MIT", f"{_MIT} {_MIT_DISCLAIMER}"),
         ("Apache-2.0", "Apache License, Version 2.0"),
         ("Apache-2.0", "Apache License 2.0"),
         ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
         ("Apache-2.0", _APACHE),
         ("BSD-2-Clause", "BSD 2-Clause"),
         ("BSD-2-Clause", _BSD),
+        ("BSD-2-Clause", f"{_BSD} {_BSD_DISCLAIMER}"),
         ("BSD-3-Clause", "BSD 3-Clause"),
         ("BSD-3-Clause", f"{_BSD} {_BSD_THIRD_CLAUSE}"),
+        ("BSD-3-Clause", f"{_BSD} {_BSD_THIRD_CLAUSE} {_BSD_DISCLAIMER}"),
         ("ISC", "the ISC License"),
         ("ISC", _ISC),
+        ("ISC", f"{_ISC} {_ISC_DISCLAIMER}"),
         ("MPL-2.0", "Mozilla Public License, Version 2.0"),
         ("MPL-2.0", _MOZILLA),
         ("CC0-1.0", "CC0 1.0"),

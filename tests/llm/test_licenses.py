@@ -39,6 +39,24 @@ def test_every_template_is_recognised_with_its_exact_span(spark):
         assert texts[number][match.start : match.end] == wording.upper().rstrip(".")
 
 
+@pytest.mark.parametrize(
+    ("name", "ending"),
+    [
+        ("MIT", "OTHER DEALINGS IN THE SOFTWARE"),
+        ("BSD-2-Clause", "POSSIBILITY OF SUCH DAMAGE"),
+        ("BSD-3-Clause", "POSSIBILITY OF SUCH DAMAGE"),
+        ("ISC", "PERFORMANCE OF THIS SOFTWARE"),
+    ],
+)
+def test_span_and_coverage_of_a_whole_license_include_its_disclaimer(name, ending):
+    whole = max((wording for own, wording in common_templates() if own == name), key=len)
+    text = f"Before.\n{whole.replace('IN NO EVENT', 'IN NO CASE')}\nAfter."
+    [[match]] = _TemplateIndex(common_templates(), 0.8).scan(pa.array([text])).tolist()
+    assert (match["license"], match["start"]) == (name, 8)
+    assert text[: match["end"]].endswith(ending)
+    assert 0.98 < match["coverage"] < 1
+
+
 def test_an_edited_text_has_less_coverage_and_a_fragment_is_no_match(spark):
     wording = prose(1, 100)
     changed = [*wording[:20], "other", *wording[21:50], *prose(2, 10), *wording[50:80], *wording[84:]]
