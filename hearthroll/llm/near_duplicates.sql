@@ -20,5 +20,6 @@ WITH RECURSIVE words AS (
     UNION
     SELECT doc_id, b FROM reached JOIN links ON other = a
 )
-SELECT doc_id, len(shingles) AS n_shingles, component_id
+SELECT doc_id, len(shingles) AS n_shingles, component_id, coalesce(n_links, 0) AS n_links
 FROM sets JOIN (SELECT doc_id, min(other) AS component_id FROM reached GROUP BY doc_id) USING (doc_id)
+LEFT JOIN (SELECT a AS doc_id, count(*) AS n_links FROM links GROUP BY a) USING (doc_id)

@@ -14,7 +14,7 @@ meet every block, so no connection is lost.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from functools import partial
 
@@ -55,9 +55,23 @@ def near_duplicate_classes(
     whole. Rows without an id are left out, and rows under one id count once, with their least text.
     """
     join = _Join(documents, min_similarity, shingle_words)
-    roots = least_reachable(join.spanning_links())
-    classes = join.members.join(roots, F.col("doc_id") == F.col("node"), "left")
-    return join.per_document(classes.withColumn("component_id", F.coalesce("root", "doc_id")), "component_id")
+    return join.per_document(join.classes(join.spanning_links()), "component_id")
+
+
+def classes_with_link_counts(
+    documents: DataFrame, *, min_similarity: float = MIN_SIMILARITY, shingle_words: int = SHINGLE_WORDS
+) -> DataFrame:
+    """``near_duplicate_classes`` with ``n_links``, the number of other documents that each is linked to.
+
+    Links are counted where they are found and never written out, and exact copies are not paired. Yet every
+    link between different texts is verified, which is a square of work in a family of near copies.
+    """
+    join = _Join(documents, min_similarity, shingle_words)
+    tallies = materialize(join.tallies())
+    counts = materialize(tallies.groupBy("doc_id").agg(F.sum("n_links").alias("n_links")))
+    members = join.classes(tallies.selectExpr("doc_id AS a", "root AS b")).join(counts, "doc_id", "left")
+    members = members.withColumn("n_links", F.expr("coalesce(n_links, 0) + copies - 1"))
+    return join.per_document(materialize(members), "component_id", "n_links").fillna({"n_links": 0})
 
 
 def similar_pairs(
@@ -178,6 +192,12 @@ def _in_every_block(few: DataFrame) -> DataFrame:
     return stretches.withColumn("block", F.explode(F.sequence("first", last))).drop("first")
 
 
+def _in_pairs_of_blocks(seated: DataFrame) -> DataFrame:
+    """Members in the tiles ``low``, ``high``, where every block of a cell meets itself and each other block once."""
+    rows, own, other = seated.withColumn("other", _every("blocks")), _own("blocks"), F.col("other")
+    return rows.withColumns({"low": F.least(own, other), "high": F.greatest(own, other), "asks": own <= other})
+
+
 class _Join:
     """The stored steps of a join: all documents' profiles, the distinct sets that may link, and their cells."""
 
@@ -192,28 +212,38 @@ class _Join:
         self._profiles = materialize(profiles.withColumn("group", F.xxhash64("n_shingles", "prefix")))
 
         sets = self._profiles.where(F.size("prefix") > 0).groupBy(*_SET, "n_shingles", "typicality", "prefix")
-        self.members = materialize(sets.agg(F.min("doc_id").alias("doc_id")))
+        self.members = materialize(sets.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
         seats = _seats(self.members, threshold)
         texts = narrowed_to(documents, seats, ["doc_id"]).select("doc_id", text_of().alias("text"))
-        seats = seats.join(self.members.select("doc_id", "group", "prefix"), "doc_id")
+        seats = seats.join(self.members.select("doc_id", "group", "prefix", "copies"), "doc_id")
         self._seated = materialize(seats.join(texts, "doc_id"))
 
-    def per_document(self, members: DataFrame, column: str) -> DataFrame:
-        """Every document with an id that its set has among the members, or else with its own."""
-        placed = self._profiles.join(members.select(*_SET, column), list(_SET), "left")
-        return placed.select("doc_id", "n_shingles", F.coalesce(column, "doc_id").alias(column))
+    def classes(self, links: DataFrame) -> DataFrame:
+        """The members with the least id that ``links`` lead them to, as ``component_id``."""
+        classes = self.members.join(least_reachable(links), F.col("doc_id") == F.col("node"), "left")
+        return classes.withColumn("component_id", F.coalesce("root", "doc_id"))
+
+    def per_document(self, members: DataFrame, column: str, *others: str) -> DataFrame:
+        """Every document with an id that its set has among the members, or else with its own, and any ``others``."""
+        placed = self._profiles.join(members.select(*_SET, column, *others), list(_SET), "left")
+        return placed.select("doc_id", "n_shingles", F.coalesce(column, "doc_id").alias(column), *others)
 
     def _in_tiles(self, rows: DataFrame, tile: list, work: Callable[[_Block], pa.Table], schema: str) -> DataFrame:
         block = self._block
         return rows.groupBy("cell", *tile).applyInArrow(lambda members: work(block(members)), schema)
 
     def all_links(self) -> DataFrame:
-        """Every block of a cell meets itself and each other block once."""
-        rows = self._seated.withColumn("other", _every("blocks"))
-        own, other = _own("blocks"), F.col("other")
-        rows = rows.withColumns({"low": F.least(own, other), "high": F.greatest(own, other), "asks": own <= other})
+        rows = _in_pairs_of_blocks(self._seated)
         return self._in_tiles(rows, ["low", "high"], _Block.links, "a long, b long, similarity double").distinct()
 
+    def tallies(self) -> DataFrame:
+        """Rows of a member, a ``root`` that it is connected to, and a part of its ``n_links`` with other sets."""
+        cells = self._seated.groupBy("doc_id").agg(F.collect_list("cell").alias("cells")).where(F.size("cells") > 1)
+        rows = self._seated.join(materialize(cells), "doc_id", "left")
+        rows = rows.withColumn("earlier", F.filter("cells", lambda cell: cell < F.col("cell"))).drop("cells")
+        schema = "doc_id long, root long, n_links long"
+        return self._in_tiles(_in_pairs_of_blocks(rows), ["low", "high"], _Block.tally, schema)
+
     def spanning_links(self) -> DataFrame:
         """Links ``a``, ``b`` that connect just what all links connect."""
         schema = "cell long, doc_id long, root long, settled boolean"
@@ -276,12 +306,31 @@ class _Block:
         similar = _similar(overlap, self.sizes[member] + sizes, self.threshold)
         return others[similar], overlap[similar]
 
+    def _pairs(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Each member that asks, with its links and their overlaps: in the other block, or in its own if alone."""
+        alone = self.rows["low"][0] == self.rows["high"][0]
+        for member in np.flatnonzero(self.asks):
+            yield member, *self._linked(member, np.arange(member) if alone else np.flatnonzero(~self.asks))
+
+    def tally(self) -> pa.Table:
+        """Each linked member's ``root`` and the documents behind its links. A pair counts in its least common cell."""
+        copies, earlier = self.rows["copies"].to_numpy(), self.rows["earlier"].combine_chunks()
+        holder, cell = earlier.value_parent_indices().to_numpy(), earlier.flatten().to_numpy()
+        root, counts = self.ids.copy(), np.zeros(len(self.ids), np.int64)
+        for member, linked, _ in self._pairs():
+            if len(own := cell[holder == member]):
+                linked = np.setdiff1d(linked, holder[np.isin(cell, own)])
+            counts[member] += copies[linked].sum()
+            counts[linked] += copies[member]
+            if (root[linked] != root[member]).any():
+                joined = np.isin(root, root[np.append(linked, member)])
+                root[joined] = root[joined].min()
+        return pa.table({"doc_id": self.ids, "root": root, "n_links": counts}).filter(counts > 0)
+
     def links(self) -> pa.Table:
-        """The links between those who ask and the others or, if all ask, among them."""
+        """The links between the two blocks of a tile, or within its only one."""
         found = []
-        for member in np.flatnonzero(self.asks):
-            others = np.arange(member) if self.asks.all() else np.flatnonzero(~self.asks)
-            linked, overlap = self._linked(member, others)
+        for member, linked, overlap in self._pairs():
             ends = self.ids[member], self.ids[linked]
             similarity = overlap / (self.sizes[member] + self.sizes[linked] - overlap)
             found.append(pa.record_batch([np.minimum(*ends), np.maximum(*ends), similarity], _LINKS))

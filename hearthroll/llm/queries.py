@@ -11,7 +11,7 @@ from hearthroll.llm.lattice import Vocabulary
 from hearthroll.llm.licenses import scan_licenses
 from hearthroll.llm.mixing import plan_mix
 from hearthroll.llm.passages import cut_repeated_passages
-from hearthroll.llm.prefix_join import near_duplicate_classes
+from hearthroll.llm.prefix_join import classes_with_link_counts
 from hearthroll.llm.quality import MIN_SCORE, score_quality, train_quality_model
 from hearthroll.llm.repetition import apply_repetition_rules
 from hearthroll.llm.rule_fit import RuleEnsemble
@@ -57,8 +57,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's class of near copies."""
-    return near_duplicate_classes(table(spark, folder, "documents"))
+    """Each document's class of near copies, and its number of links."""
+    return classes_with_link_counts(table(spark, folder, "documents"))
 
 
 def token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:

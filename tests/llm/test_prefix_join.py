@@ -8,11 +8,11 @@ from itertools import combinations
 
 import pytest
 
-from hearthroll.llm import prefix_join
+from hearthroll.llm import prefix_join, queries
 from hearthroll.llm.components import least_reachable
 from hearthroll.llm.prefix_join import count_links, drop_near_duplicates, near_duplicate_classes, similar_pairs
 from tests.compare import tuples
-from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, split
+from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, split, write_inputs
 
 
 def shingle_sets(texts: list[str | None]) -> list[set]:
@@ -68,6 +68,14 @@ def test_pairs_of_representatives_are_all_links_between_different_sets(spark, mo
     assert tuples(count_links(pairs, membership).select("doc_id", "n_links")) == list(enumerate(links))
 
 
+def test_the_query_counts_every_link_once(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(prefix_join, "BLOCK_MEMBERS", 4)
+    sets = shingle_sets(families())
+    links = [sum(4 * len(own & other) >= 3 * len(own | other) for other in sets) - 1 if own else 0 for own in sets]
+    found = queries.near_duplicates(spark, write_inputs(spark, tmp_path, documents(spark, families())))
+    assert tuples(found) == [(*row, count) for row, count in zip(brute_force(families(), Fraction(3, 4)), links)]
+
+
 def test_a_tie_at_the_threshold_links(spark):
     first, second = prose(1, 44), prose(2, 44)
     found = near_duplicate_classes(documents(spark, [first, first[:34], second, second[:33]]))
