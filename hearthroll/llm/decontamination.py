@@ -55,7 +55,8 @@ def find_contamination(
     probability of about ``miss_rate``, and a fuller one with much less.
 
     The items are indexed in blocks of about ``block_bytes``. Each block goes to the executors and costs
-    one scan of the documents, which are never shuffled.
+    one scan of the documents, which are never shuffled. Its matches are stored before the next block is
+    fetched, so only one index is in use at a time.
 
     Null and empty texts match nothing, nor do items without an id or with fewer words than a shingle,
     which are no evidence of a leak. Repeated items count once. Repeated documents each give their rows,
@@ -72,7 +73,9 @@ def find_contamination(
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).distinct().toArrow()
         index = _ItemIndex(own, shingle_words, min_containment, miss_rate)
         found = measured(index.search, "array<struct<item_id long, n_shingles long, n_shared long>>")
-        return rows.select("doc_id", found.alias("found")).select("doc_id", F.inline("found"))
+        pairs = rows.select("doc_id", found.alias("found")).select("doc_id", F.inline("found"))
+        # A plan holds on to its index until its rows are stored.
+        return materialize(pairs) if blocks > 1 else pairs
 
     found = reduce(DataFrame.union, map(matches, range(blocks)))
     return found.withColumn("containment", F.col("n_shared") / F.col("n_shingles"))

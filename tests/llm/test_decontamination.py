@@ -7,7 +7,9 @@ import tracemalloc
 import pyarrow as pa
 import pytest
 
+from hearthroll.llm import decontamination
 from hearthroll.llm.decontamination import _ItemIndex, decontaminate, find_contamination
+from hearthroll.session import materialize
 from tests.compare import tuples
 from tests.llm.corpus import documents, edited, prose
 
@@ -45,6 +47,17 @@ def test_the_search_finds_what_brute_force_finds(spark, block_bytes):
     assert any(size > shared for *_, size, shared in expected)
 
 
+def test_a_block_is_searched_before_the_next_is_indexed(spark, monkeypatch):
+    steps = []
+    monkeypatch.setattr(decontamination, "materialize", lambda rows: steps.append("stored") or materialize(rows))
+    measured = decontamination.measured
+    monkeypatch.setattr(decontamination, "measured", lambda *given: steps.append("indexed") or measured(*given))
+    texts = [" ".join(prose(number, 20)) for number in range(6)]
+    found = find_contamination(documents(spark, texts), items_of(spark, list(enumerate(texts))), block_bytes=1_000)
+    assert steps == ["indexed", "stored"] * 3
+    assert tuples(found) == [(number, number, 16, 16, 1.0) for number in range(6)]
+
+
 def test_items_with_a_common_instruction_and_items_that_repeat_themselves(spark):
     instruction = prose(1, 60)
     items = [instruction[:shared] + prose(100 * shared + number, 16) for shared in (8, 14, 60) for number in range(40)]
