@@ -7,7 +7,7 @@ import random
 import pytest
 
 import corpus_pipeline
-from hearthroll.llm import queries
+from hearthroll.llm import passages, queries
 from hearthroll.llm.chaining import GAP_COST, Match, align, chains
 from hearthroll.llm.passages import cut_repeated_passages, drop_repeated_passages
 from tests.compare import tuples
@@ -146,3 +146,14 @@ def test_odd_rows_and_no_rows(odd, nothing):
     expected = odd.where("doc_id IS NOT NULL AND text IS DISTINCT FROM 'second of two'").distinct()
     assert tuples(drop_repeated_passages(odd)) == tuples(expected)
     assert cut_repeated_passages(nothing).collect() == []
+
+
+def test_a_source_sends_a_document_one_excerpt_however_many_chains_they_have(spark, monkeypatch):
+    stored, materialize = [], passages.materialize
+    monkeypatch.setattr(passages, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
+    # Made up for the test: texts that repeat one pair of words, and two passages far apart in their source.
+    stutter, first, second = ["tick", "tock"] * 200, prose(1, 60), prose(2, 60)
+    texts = [stutter + first + prose(3, 500) + second, *([stutter] * 5), [*second, "gap", *first]]
+    rows = by_id(cut_repeated_passages(documents(spark, texts)))
+    assert [rows[number].n_removed_words for number in range(7)] == [0, 400, 400, 400, 400, 400, 120]
+    assert tuples(stored[0].selectExpr("explode(requests.doc_id)", "source_id")) == [(doc, 0) for doc in range(1, 7)]
