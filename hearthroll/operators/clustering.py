@@ -7,17 +7,25 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthroll.operators import bounds
 
 # A range has at least this many rows, unless there are fewer in all.
 MIN_RANGE_ROWS = 20_000
+# And at most about this many, whatever the number of shuffle partitions, so that a task sorts it in memory.
+MAX_RANGE_ROWS = 1_000_000
 MAX_COUNTED_VALUES = 100_000
 RANK = "_rank"
 
 
+def range_count(spark: SparkSession, rows: int) -> int:
+    """How many ranges so many rows are cut into."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(rows // MIN_RANGE_ROWS, partitions), math.ceil(rows / MAX_RANGE_ROWS))
+
+
 def clustered(rows: DataFrame, columns: Sequence[str], tie_breakers: Sequence[str] = ()) -> DataFrame:
     """Rows in sorted ranges of ``columns``, whose bounds Spark samples. That computes ``rows`` a second time.
 
@@ -43,7 +51,7 @@ def in_counted_ranges(
 
     sizes = stretches["count"].to_numpy()
     total = max(int(sizes.sum()), 1)
-    ranges = max(1, min(total // MIN_RANGE_ROWS, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    ranges = range_count(spark, total)
     stretches = spark.createDataFrame(stretches.append_column("start", pa.array(np.cumsum(sizes) - sizes)))
 
     same = [F.col(name).eqNullSafe(F.col("_stretch")[name]) for name in columns]

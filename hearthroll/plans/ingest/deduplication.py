@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from hearthroll.functions.keys import has_ids
 from hearthroll.layout import LEVELS, Level
-from hearthroll.operators.clustering import clustered
+from hearthroll.operators.clustering import range_count
 from hearthroll.operators.groups import union_all
 from hearthroll.operators.picks import least_per_key
+from hearthroll.operators.skew import find_hot_keys
 from hearthroll.session import output_folder, run_together
 from hearthroll.sinks.files import write_dictionaries, write_units
 from hearthroll.sources.census import Census
@@ -34,10 +35,23 @@ def census_deduplication(spark: SparkSession, folder: str, output: str | None =
     return union_all(run_together(spark, *(partial(_deduplicate, census, level, output) for level in LEVELS)))
 
 
+def _ordered_units(census: Census, level: Level) -> DataFrame:
+    """The least row of each key, in sorted ranges of the key.
+
+    The rows are cut into ranges of bounded size before anything is sorted, and the least are picked within
+    those. Only a key with enough rows to overfill its range is reduced ahead of that one shuffle.
+    """
+    rows = census.identified(level)
+    ranges = range_count(census.spark, census.rows(level).count())
+    if hot := find_hot_keys(rows, level.key):
+        rows = rows.where(~hot.is_hot()).unionByName(least_per_key(rows.where(hot.is_hot()), level.key))
+    least = least_per_key(rows.repartitionByRange(ranges, *level.key), level.key)
+    return least.select(*rows.columns).sortWithinPartitions(*level.key)
+
+
 def _deduplicate(census: Census, level: Level, output: str) -> DataFrame:
     rows = census.rows(level)
-    least = least_per_key(census.identified(level), level.key).select(*rows.columns)
-    units = F.lit(write_units(clustered(least, level.key), level, output).count()).cast("bigint")
+    units = F.lit(write_units(_ordered_units(census, level), level, output).count()).cast("bigint")
     return rows.agg(
         F.lit(level.table).alias("tabla"),
         F.count("*").alias("filas"),

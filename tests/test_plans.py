@@ -5,16 +5,19 @@ from __future__ import annotations
 import re
 import shutil
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from hearthroll.layout import PERSONS
+from hearthroll.operators import clustering
 from hearthroll.plans import hierarchy, ingest, load, reports
 from hearthroll.plans.load.person_rows import person_rows
 from hearthroll.sinks.tables import KeyedTable
 from hearthroll.sources.census import Census
 from hearthroll.streaming.lookup import UnitLookup
 from tests.compare import assert_as_stated
+from tests.inputs import write_tables
 
 
 @pytest.fixture
@@ -89,6 +92,16 @@ def test_a_deduplicated_census_can_be_loaded_even_after_a_file_is_added(spark, a
     assert load.census_table_load(spark, str(tmp_path)).count() == Census(spark, awkward).units(PERSONS).count()
 
 
+def test_deduplication_sorts_ranges_of_bounded_size_even_with_a_hot_key(spark, tmp_path, as_if_skewed, monkeypatch):
+    monkeypatch.setattr(clustering, "MAX_RANGE_ROWS", 200, raising=False)
+    persons = [(dwelling, 1, 1, 5) for dwelling in range(2_000)] + [(7, 1, 1, 2 + copy % 9) for copy in range(1_000)]
+    ingest.census_deduplication(spark, write_tables(tmp_path / "input", personas=persons), str(tmp_path / "output"))
+    files = [pq.read_table(file) for file in sorted((tmp_path / "output" / "personas.parquet").glob("*.parquet"))]
+    kept = [(row["id_vivienda"], row["region"]) for file in files for row in file.to_pylist()]
+    assert kept == [(dwelling, 2 if dwelling == 7 else 5) for dwelling in range(2_000)]
+    assert max(map(len, files)) <= 200
+
+
 @pytest.mark.parametrize("job", [hierarchy.household_rosters, hierarchy.dwelling_household_cogroup])
 def test_lists_take_one_shuffle(spark, small, plan_of, job):
     assert operators(plan_of(job(spark, small))).count("Exchange") == 1
