@@ -14,6 +14,8 @@ from hearthroll.operators.skew import HotKeys, find_hot_keys
 
 _SALT = "_salt"
 _SALTABLE = ("inner", "left", "left_semi", "left_anti")
+# A Bloom filter is a table of 64-bit words: the keys that one is meant for, and what it takes in a broadcast.
+_KEYS_PER_WORD, _WORD_BYTES = 4, 40
 
 
 def salted_join(
@@ -85,3 +87,20 @@ def narrowed_to(table: DataFrame, wanted: DataFrame, key: Sequence[str]) -> Data
         if bounds.fits_broadcast(keys):
             return table.join(F.broadcast(keys), list(key), "left_semi").select(*table.columns)
     return table
+
+
+def split_by_keys(table: DataFrame, wanted: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``table`` that may have one of the ``wanted`` keys, and those that have none, without a shuffle.
+
+    The keys are broadcast as a Bloom filter of bounded size. The more there are, the more rows come into
+    the first part by chance, so a join must still tell them apart.
+    """
+    words = max(1, min(wanted.count() // _KEYS_PER_WORD, bounds.BROADCAST_BYTES // _WORD_BYTES))
+    types = dict(table.dtypes)
+    hashed = f"xxhash64({', '.join(f'try_cast({name} AS {types[name]})' for name in key)})"
+    word = F.expr(f"pmod(shiftright({hashed}, 18), {words})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {at}) & 63))" for at in (0, 6, 12)))
+    bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    probed = table.join(F.broadcast(bloom), word == F.col("_word"), "left")
+    found = F.coalesce("_bits", F.lit(0)).bitwiseAND(bits) == bits
+    return probed.where(found).select(*table.columns), probed.where(~found).select(*table.columns)

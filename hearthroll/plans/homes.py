@@ -1,7 +1,7 @@
 """Attaching dwellings to households, and both to persons, in raw codes.
 
 Where several parent rows share a key the least one is taken, so a child is never multiplied. Only the
-columns asked for are read and shuffled.
+columns asked for are read and shuffled. Where a packing stands for the columns, its words stand for the record.
 """
 
 from __future__ import annotations
@@ -12,17 +12,22 @@ from pyspark.sql import DataFrame
 
 from hearthroll.layout import DWELLINGS, HOUSEHOLDS, PERSONS, Level
 from hearthroll.operators.joins import as_record, salted_join
+from hearthroll.operators.packing import Packing
 from hearthroll.sources.census import Census
 
+Columns = Sequence[str] | Packing
 
-def unit_records(census: Census, level: Level, columns: Sequence[str], wanted: DataFrame | None = None) -> DataFrame:
+
+def unit_records(census: Census, level: Level, columns: Columns, wanted: DataFrame | None = None) -> DataFrame:
     """A level's units, each with the given columns in its record ``vivienda``, ``hogar`` or ``persona``."""
+    if isinstance(columns, Packing):
+        return census.packed_units(level, columns, wanted)
     units = census.units(level, *(name for name in columns if name not in level.key), wanted=wanted)
     return as_record(units, level.key, level.record, columns)
 
 
 def with_dwelling(
-    census: Census, households: DataFrame, columns: Sequence[str], how: str = "left", wanted: DataFrame | None = None
+    census: Census, households: DataFrame, columns: Columns, how: str = "left", wanted: DataFrame | None = None
 ) -> DataFrame:
     """Rows that stem from the households, each with the record ``vivienda``, null if there is none."""
     dwellings = unit_records(census, DWELLINGS, columns, wanted)
@@ -32,8 +37,8 @@ def with_dwelling(
 def with_home(
     census: Census,
     persons: DataFrame,
-    household_columns: Sequence[str],
-    dwelling_columns: Sequence[str] = (),
+    household_columns: Columns,
+    dwelling_columns: Columns = (),
     how: str = "left",
     wanted: DataFrame | None = None,
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hearthroll.layout import LEVELS, PERSONS
 from hearthroll.plans.load.leftovers import write_dwelling_errors, write_household_errors
 from hearthroll.plans.load.monitoring import heaviest_keys, join_tallies, stage_counters
-from hearthroll.plans.load.person_rows import PARTS, by_section, default_schema, nested_codes, person_rows, stored_rows
+from hearthroll.plans.load.person_rows import PARTS, by_section, default_schema, loaded_rows, person_rows
 from hearthroll.plans.load.person_table import DICTIONARIES, PersonTable, row_folders
 from hearthroll.plans.load.rejects import QUARANTINE, write_rejects
 from hearthroll.session import output_folder, run_together
@@ -75,7 +75,7 @@ def run_load(
     census = delivered_census(spark, config.input_location, config.suffix, config.operation_type)
     persons = census.identified(PERSONS)
     # Planned before anything is written, so that a wrong input or schema fails with the outputs untouched.
-    rows = stored_rows(nested_codes(census, schema), persons, census.codebook, schema, config.zero_is_missing)
+    rows = loaded_rows(census, schema, config.zero_is_missing)
 
     settings = {
         "schema": schema.text,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hearthroll.functions.records import sections_of, split_list, split_record
 from hearthroll.layout import DWELLINGS, HOUSEHOLDS, PERSONS, Level
-from hearthroll.operators.joins import salted_join
+from hearthroll.operators.joins import salted_join, split_by_keys
 from hearthroll.operators.lists import group_rows
 from hearthroll.plans.homes import with_dwelling
 from hearthroll.plans.load.monitoring import KeyTally
@@ -37,7 +37,7 @@ def write_household_errors(census: Census, tally: KeyTally, output: str) -> Data
 
 def _rows_under(census: Census, level: Level, keys: DataFrame) -> DataFrame:
     """A level's rows with the given keys. ``_raw`` keeps their codes, which order the rows of a key."""
-    parents = census.identified(level).select(*level.columns)
+    parents, _ = split_by_keys(census.identified(level).select(*level.columns), keys, level.key)
     rows = salted_join(parents, keys, level.key, "left_semi", hot=census.hot_keys(level, level))
     return rows.withColumn("_raw", F.struct(*level.values))
 

@@ -1,11 +1,12 @@
 """The rows of the nested person table: one per person, with the household and its dwelling inside.
 
-Rows are joined and clustered while they are still narrow integer codes. The descriptions, which are
-several times larger, are put in after the last shuffle, on the way to the files.
+Rows are joined and clustered as codes, packed into about one bigint for each level. The descriptions, which
+are many times larger, are put in after the last shuffle and sort, on the way to the files.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 from importlib import resources
 
@@ -15,13 +16,15 @@ from pyspark.sql.types import StructType
 
 from hearthroll.functions.keys import names_where
 from hearthroll.functions.numbers import missing_to_unknown, sentinel_to_unknown
-from hearthroll.functions.records import Fields, Sections, named, record_of, split_record, without
-from hearthroll.layout import DWELLINGS, HOUSEHOLDS, LOCATION, PERSONS, TERRITORY, Level
+from hearthroll.functions.records import Fields, Sections, compiled_apart, named, record_of, split_record, without
+from hearthroll.layout import DWELLINGS, HOUSEHOLDS, LEVELS, LOCATION, PERSONS, TERRITORY, Level
 from hearthroll.operators.clustering import RANK, in_counted_ranges
 from hearthroll.operators.codebook import Codebook, description_of
 from hearthroll.operators.groups import first_route
+from hearthroll.operators.packing import Packing
 from hearthroll.plans.homes import with_home
 from hearthroll.plans.load.rejects import QUARANTINE
+from hearthroll.session import run_together
 from hearthroll.sources.census import Census
 from hearthroll.sources.target_schema import TargetSchema
 
@@ -32,7 +35,11 @@ PARTS = (HOUSED, UNHOUSED, QUARANTINE)
 # Beside its published columns, a stored row has the codes that it was made of and the required fields that it lacks.
 CODES, MISSING = "codigos", "faltan"
 
+Packings = Mapping[Level, Packing]
+
 _PATHS = {PERSONS: "", HOUSEHOLDS: "hogar.", DWELLINGS: "hogar.vivienda."}
+_PARENTS = (HOUSEHOLDS, DWELLINGS)
+_ORIGIN = ("censado", "id_linea", "id_revision")
 
 
 def default_schema(name: str = "person_table") -> TargetSchema:
@@ -77,42 +84,94 @@ def carried(schema: TargetSchema, level: Level) -> tuple[str, ...]:
     return (*level.values, *(name for name in level.further if schema.declares(_PATHS[level] + name)))
 
 
-def nested_codes(census: Census, schema: TargetSchema, persons: DataFrame | None = None) -> DataFrame:
-    """The census's persons who have their ids, or the few ``persons`` given, with their homes, all in codes.
+def packings_of(schema: TargetSchema, units: Mapping[Level, DataFrame]) -> Packings:
+    """A packing for each level, measured on ``units``, which have all values that the table's rows can take."""
+
+    def measured(level: Level) -> Packing:
+        needed, present = carried(schema, level), units[level].columns
+        if absent := [name for name in needed if name not in present]:
+            raise ValueError(f"The target schema declares fields that {level.table} lacks: {', '.join(absent)}")
+        if level is not PERSONS:
+            # The columns in between have a say in which row of a parent is the least.
+            values = [name for name in (*level.values, *level.further) if name in present]
+            needed = values[: values.index(needed[-1]) + 1]
+        return Packing(units[level].select(*needed), level.record)
+
+    return dict(zip(LEVELS, run_together(units[PERSONS].sparkSession, *(partial(measured, own) for own in LEVELS))))
+
+
+def nested_codes(census: Census, packings: Packings, persons: DataFrame | None = None) -> DataFrame:
+    """The census's persons who have their ids, or the few packed ``persons`` given, with their homes, all packed.
 
     ``censado`` tells whether the census has the household. ``id_linea`` and ``id_revision`` are null until
     a correction replaces the household or the dwelling.
     """
-    for level in _PATHS:
-        if absent := [name for name in carried(schema, level) if name not in census.rows(level).columns]:
-            raise ValueError(f"The target schema declares fields that {level.table} lacks: {', '.join(absent)}")
-    rows = (census.identified(PERSONS) if persons is None else persons).select(*PERSONS.key, *carried(schema, PERSONS))
-    rows = with_home(census, rows, carried(schema, HOUSEHOLDS), carried(schema, DWELLINGS), wanted=persons)
+    rows = persons
+    if rows is None:
+        rows = census.identified(PERSONS)
+        rows = rows.select(*PERSONS.key, *named(packings[PERSONS].packed(rows.columns)))
+    rows = with_home(census, rows, packings[HOUSEHOLDS], packings[DWELLINGS], wanted=persons)
     uncorrected = ("bigint(NULL) AS id_linea", "bigint(NULL) AS id_revision")
-    return rows.selectExpr("*", "hogar IS NOT NULL AS censado", *uncorrected)
+    return rows.selectExpr("*", f"{packings[HOUSEHOLDS].words[0]} IS NOT NULL AS censado", *uncorrected)
+
+
+def packed_codes(codes: DataFrame, packings: Packings, schema: TargetSchema) -> DataFrame:
+    """The codes of stored rows in the form of ``nested_codes``."""
+    words = dict(packings[PERSONS].packed(carried(schema, PERSONS)))
+    for level in _PARENTS:
+        words |= packings[level].packed(carried(schema, level), within=level.record)
+    return codes.select(*PERSONS.key, *(compiled_apart(word).alias(name) for name, word in words.items()), *_ORIGIN)
+
+
+def _unpacked_codes(packings: Packings, schema: TargetSchema) -> Fields:
+    """The codes as they are stored: a person's own, the records ``hogar`` and ``vivienda``, and their origin."""
+    codes = {name: F.col(name) for name in PERSONS.key} | packings[PERSONS].unpacked(carried(schema, PERSONS))
+    for level in _PARENTS:
+        record = record_of(packings[level].unpacked(carried(schema, level)), null_with=packings[level].words[0])
+        codes[level.record] = compiled_apart(record)
+    return codes | {name: F.col(name) for name in _ORIGIN}
+
+
+def with_cluster_columns(rows: DataFrame, packings: Packings) -> DataFrame:
+    """Packed persons with the ``CLUSTER_COLUMNS`` beside their words."""
+    return rows.withColumns(packings[PERSONS].unpacked(CLUSTER_COLUMNS))
 
 
 def stored_rows(
-    codes: DataFrame, persons: DataFrame, codebook: Codebook, schema: TargetSchema, zero_is_missing: bool
+    codes: DataFrame,
+    packings: Packings,
+    persons: DataFrame,
+    codebook: Codebook,
+    schema: TargetSchema,
+    zero_is_missing: bool,
 ) -> DataFrame:
     """Nested codes as they are stored: clustered within each part, decoded and fitted to the target schema.
 
-    ``persons`` are the same persons without any join. The ranges of the clustering are counted on those,
-    so the joins behind ``codes`` run once.
+    ``persons`` are the same persons without any join, with the ``CLUSTER_COLUMNS``. The ranges of the
+    clustering are counted on those, so the joins behind ``codes`` run once.
     """
-    counts = persons.groupBy(*CLUSTER_COLUMNS).count()
-    rows = in_counted_ranges(codes, counts, partial(_with_rank, codebook=codebook), PERSONS.key)
+    counts, unpacked = persons.groupBy(*CLUSTER_COLUMNS).count(), _unpacked_codes(packings, schema)
+    with_rank = partial(_with_rank, codebook=codebook)
+    rows = in_counted_ranges(with_cluster_columns(codes, packings), counts, with_rank, PERSONS.key)
 
     missing = F.array().cast("array<string>")
     if required := [name for name in schema.required if name not in PERSONS.key]:
-        rows, person = published_person(rows, codebook)
+        rows, person = published_person(rows.withColumns(unpacked), codebook)
         missing = names_where({name: F.isnull(person.get(name, HOUSEHOLDS.record)) for name in required})
     part = first_route({QUARANTINE: F.size(MISSING) > 0, HOUSED: F.col("censado")}, otherwise=UNHOUSED)
     rows = rows.select(*codes.columns, RANK, missing.alias(MISSING)).withColumn(PART, part)
 
-    also = {CODES: F.struct(*codes.columns), MISSING: F.col(MISSING), PART: F.col(PART)}
-    described = describe_persons(rows.sortWithinPartitions(PART, RANK), codebook, zero_is_missing, **also)
-    return schema.conform(described, list(also))
+    # The first word begins with the territory. In its order, the many columns of place take little room in the files.
+    rows = rows.sortWithinPartitions(PART, RANK, packings[PERSONS].words[0]).select(*named(unpacked), MISSING, PART)
+    also = {CODES: F.struct(*unpacked), MISSING: F.col(MISSING), PART: F.col(PART)}
+    return schema.conform(describe_persons(rows, codebook, zero_is_missing, **also), list(also))
+
+
+def loaded_rows(census: Census, schema: TargetSchema, zero_is_missing: bool) -> DataFrame:
+    """The rows that a load of the census stores."""
+    packings = packings_of(schema, {level: census.identified(level) for level in LEVELS})
+    codes, persons = nested_codes(census, packings), census.identified(PERSONS)
+    return stored_rows(codes, packings, persons, census.codebook, schema, zero_is_missing)
 
 
 def _with_rank(rows: DataFrame, codebook: Codebook) -> DataFrame:
@@ -124,9 +183,8 @@ def _with_rank(rows: DataFrame, codebook: Codebook) -> DataFrame:
 
 def person_rows(census: Census, schema: TargetSchema | None = None, zero_is_missing: bool = True) -> DataFrame:
     """The rows that a load would publish, without writing them. Persons lacking a required field are left out."""
-    schema, persons = schema or default_schema(), census.identified(PERSONS)
-    rows = stored_rows(nested_codes(census, schema), persons, census.codebook, schema, zero_is_missing)
-    return rows.where(F.size(MISSING) == 0).select(*schema.columns.names)
+    schema = schema or default_schema()
+    return loaded_rows(census, schema, zero_is_missing).where(F.size(MISSING) == 0).select(*schema.columns.names)
 
 
 def by_section(table: DataFrame, household_sections: Sections | None = None) -> DataFrame:

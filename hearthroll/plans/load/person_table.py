@@ -54,7 +54,7 @@ class PersonTable:
     def write(self, draft: Version, rows: DataFrame) -> int:
         """Write the parts of the rows that a draft does not take over, and count what is in their files."""
         own = [part for part, folder in zip(PARTS, row_folders(PARTS)) if draft.parts[folder] == draft.number]
-        return write_routes(rows, f"{draft.folder}/{_ROWS}", PART, own).count()
+        return write_routes(rows, f"{draft.folder}/{_ROWS}", PART, own, compression="zstd").count()
 
     def publish(self, draft: Version, written: int, expected: int) -> None:
         """Make a draft the current version, if no person has been lost or doubled in it."""

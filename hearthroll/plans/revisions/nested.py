@@ -16,9 +16,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthroll.functions.records import part_of
-from hearthroll.layout import DWELLINGS, HOUSEHOLDS, LEVELS, PERSONS, REVISION_STAMP, TERRITORY, Level, column_type
+from hearthroll.functions.records import named, part_of
+from hearthroll.layout import DWELLINGS, HOUSEHOLDS, LEVELS, PERSONS, REVISION_STAMP, TERRITORY, Level
 from hearthroll.operators import bounds
+from hearthroll.operators.groups import union_all
 from hearthroll.operators.joins import narrowed_to, salted_join
 from hearthroll.operators.picks import latest_per_key
 from hearthroll.operators.skew import find_hot_keys
@@ -26,14 +27,18 @@ from hearthroll.plans.homes import unit_records
 from hearthroll.plans.ingest.household_files import LINE_STAMP, newest_households
 from hearthroll.plans.load.job import delivered_census, loaded_table
 from hearthroll.plans.load.person_rows import (
+    CLUSTER_COLUMNS,
     CODES,
     HOUSED,
     PARTS,
     UNHOUSED,
+    Packings,
     by_section,
-    carried,
     nested_codes,
+    packed_codes,
+    packings_of,
     stored_rows,
+    with_cluster_columns,
 )
 from hearthroll.plans.load.person_table import PersonTable, row_folders, schema_of
 from hearthroll.plans.load.rejects import QUARANTINE
@@ -85,19 +90,54 @@ class Correction:
                 rows = latest_per_key(winners[level].unionByName(rows), level.key, _STAMPS[level])
             winners[level] = write_parquet(rows, draft.path(_WINNERS[level]))
 
-        # A new row gets its parents from the census, so the winners of the levels above it apply once more.
         stored = self.table.stored(self.version, parts).select(f"{CODES}.*")
-        codes = persons = self._with_persons(stored, winners[PERSONS]) if PERSONS in news else stored
-        if HOUSEHOLDS in winners and news.keys() & {PERSONS, HOUSEHOLDS}:
-            codes = _patched(codes, self._homes(winners[HOUSEHOLDS]), HOUSEHOLDS, stored)
-        if DWELLINGS in winners:
-            codes = _patched(codes, self._records(DWELLINGS, winners[DWELLINGS]), DWELLINGS, stored)
-        codes = codes.withColumn("vivienda", F.when(F.isnotnull("hogar"), F.col("vivienda")))
+        # A new row gets its parents from the census, so the winners of the levels above it apply once more.
+        lowest = max(map(LEVELS.index, news))
+        winners = {level: winners[level] for level in LEVELS[lowest::-1] if level in winners}
+        packings = self._packings(stored, winners)
+        codes, persons = self._with_winners(stored, winners, packings)
 
         codebook = self.table.codebook(self.version)
-        rows = stored_rows(codes, persons, codebook, self.schema, self.settings["zero_is_missing"])
+        rows = stored_rows(codes, packings, persons, codebook, self.schema, self.settings["zero_is_missing"])
         self.table.publish(draft, *run_together(spark, partial(self.table.write, draft, rows), persons.count))
 
+    def _packings(self, stored: DataFrame, winners: Mapping[Level, DataFrame]) -> Packings:
+        """Packings for the stored values, the delivered ones, and those of the parents that the census may add."""
+        units = {level: [stored if level is PERSONS else stored.select(f"{level.record}.*")] for level in LEVELS}
+        for level, rows in winners.items():
+            units[level].append(rows.select(*level.values))
+        for level in LEVELS[: max(map(LEVELS.index, winners))]:
+            units[level].append(self.census.identified(level))
+        return packings_of(self.schema, {level: union_all(frames) for level, frames in units.items()})
+
+    def _with_winners(
+        self, stored: DataFrame, winners: Mapping[Level, DataFrame], packings: Packings
+    ) -> tuple[DataFrame, DataFrame]:
+        """The packed codes with the winners put in, the lowest level first, and their persons' cluster columns."""
+        packed = partial(packed_codes, packings=packings, schema=self.schema)
+        persons, touched, rest = stored.select(*PERSONS.key, *CLUSTER_COLUMNS), [], [stored]
+        for level, rows in winners.items():
+            if rest:
+                reached, *rest = rest
+                touched.append(packed(reached))
+            codes, records = union_all(touched), self._records(level, rows, packings)
+            if level is PERSONS:
+                saved = records.where(F.isnotnull(packings[level].words[0])).drop(*_STAMPS[level])
+                saved, keys = materialize(nested_codes(self.census, packings, saved)), rows.select(*level.key)
+                touched = [_joined(codes, keys, level, "left_anti", stored), saved]
+                kept = [_joined(reached.select(*persons.columns), keys, level, "left_anti", stored), *rest]
+                kept.append(with_cluster_columns(saved, packings))
+                persons = union_all([own.select(*CLUSTER_COLUMNS) for own in kept])
+                continue
+            if level is HOUSEHOLDS:
+                dwellings = unit_records(self.census, DWELLINGS, packings[DWELLINGS], wanted=rows)
+                records = materialize(salted_join(records, dwellings, DWELLINGS.key))
+            touched = [_patched(codes, records, level, stored)]
+
+        housed = F.isnotnull(packings[HOUSEHOLDS].words[0])
+        codes = union_all([*touched, *map(packed, rest)])
+        return codes.withColumns({word: F.when(housed, F.col(word)) for word in packings[DWELLINGS].words}), persons
+
     def _held(self, level: Level) -> DataFrame:
         return self.table.spark.read.parquet(self.version.path(_WINNERS[level]))
 
@@ -109,23 +149,13 @@ class Correction:
             delivered = held.where(F.isnull("held") | (stamp > F.col("held"))).drop("held")
         return materialize(delivered)
 
-    def _records(self, level: Level, winners: DataFrame) -> DataFrame:
-        """The key, id and record of each winner. The record is null if a load would not have the unit."""
+    def _records(self, level: Level, winners: DataFrame, packings: Packings) -> DataFrame:
+        """The key, id and words of each winner. The words are null if a load would not have the unit."""
         exists = ~F.col("borrada")
         if self.settings["operation_type"] is not None:
             exists &= F.col("tipo_operativo") == self.settings["operation_type"]
-        unknown = {name: F.lit(None).cast(column_type(name)) for name in level.further}
-        record = F.when(exists, F.struct(*carried(self.schema, level))).alias(level.record)
-        return winners.withColumns(unknown).select(*level.key, _STAMPS[level][-1], record)
-
-    def _with_persons(self, stored: DataFrame, winners: DataFrame) -> DataFrame:
-        saved = self._records(PERSONS, winners).where("persona IS NOT NULL").select(*PERSONS.key, "persona.*")
-        untouched = _joined(stored, winners.select(*PERSONS.key), PERSONS, "left_anti", stored)
-        return untouched.unionByName(materialize(nested_codes(self.census, self.schema, saved)))
-
-    def _homes(self, winners: DataFrame) -> DataFrame:
-        dwellings = unit_records(self.census, DWELLINGS, carried(self.schema, DWELLINGS), wanted=winners)
-        return materialize(salted_join(self._records(HOUSEHOLDS, winners), dwellings, DWELLINGS.key))
+        words = {name: F.when(exists, word) for name, word in packings[level].packed(level.values).items()}
+        return winners.select(*level.key, _STAMPS[level][-1], *named(words))
 
 
 def _joined(codes: DataFrame, patches: DataFrame, level: Level, how: str, stored: DataFrame) -> DataFrame:

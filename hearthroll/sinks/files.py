@@ -37,13 +37,13 @@ def write_json_lines(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).json(path, mode="FAILFAST")
 
 
-def write_routes(rows: DataFrame, path: str, column: str, routes: Sequence[str]) -> DataFrame:
-    """Write each row to ``<path>/<column>=<route>`` in one pass.
+def write_routes(rows: DataFrame, path: str, column: str, routes: Sequence[str], **options: str) -> DataFrame:
+    """Write each row to ``<path>/<column>=<route>`` in one pass, with the given options of the Parquet writer.
 
     A route without rows gets an empty output, so its readers find neither stale rows nor a missing folder.
     """
     spark = rows.sparkSession
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(column).parquet(path)
+    rows.write.mode("overwrite").options(partitionOverwriteMode="static", **options).partitionBy(column).parquet(path)
     written = storage.subfolders(spark, path)
     for route in routes:
         if f"{column}={route}" not in written:

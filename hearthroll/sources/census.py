@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import cached_property
 
@@ -10,10 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from hearthroll import storage
 from hearthroll.functions.keys import has_ids
+from hearthroll.functions.records import named
 from hearthroll.layout import DWELLINGS, LEVELS, PERSONS, Level, column_type, schema_of
 from hearthroll.operators.codebook import Codebook
-from hearthroll.operators.joins import narrowed_to
+from hearthroll.operators.joins import narrowed_to, split_by_keys
 from hearthroll.operators.lookup import Dictionary
+from hearthroll.operators.packing import Packing
 from hearthroll.operators.picks import least_per_key
 from hearthroll.operators.skew import HotKeys, find_hot_keys
 from hearthroll.sources.unique_keys import is_marked_unique
@@ -132,6 +134,16 @@ class Census:
         rows, columns = self.identified(level), columns or level.values
         if wanted is not None:
             rows = narrowed_to(rows, wanted, level.key)
+        return self._one_per_key(level, rows, columns)
+
+    def packed_units(self, level: Level, packing: Packing, wanted: DataFrame | None = None) -> DataFrame:
+        """Like ``units``, in the words of a packing of the level's first so many values."""
+        rows = self.identified(level)
+        if wanted is not None:
+            rows, _ = split_by_keys(rows, wanted, level.key)
+        return self._one_per_key(level, rows.select(*level.key, *named(packing.packed(rows.columns))), packing.words)
+
+    def _one_per_key(self, level: Level, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         if level.table not in self._frames and is_marked_unique(self.spark, self._path(level)):
             return rows.select(*level.key, *columns)
         return least_per_key(rows, level.key, columns)
