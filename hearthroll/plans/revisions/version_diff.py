@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hearthroll.layout import DWELLINGS, PERSONS
-from hearthroll.operators import bounds
-from hearthroll.operators.joins import salted_join
+from hearthroll.operators.joins import split_by_keys
 from hearthroll.plans.load.job import loaded_table
 from hearthroll.plans.load.person_table import PersonTable
 from hearthroll.plans.revisions.nested import Correction
@@ -22,17 +21,18 @@ def compare_versions(old: DataFrame, new: DataFrame) -> DataFrame:
     """The persons whose rows differ as multisets, how, and in ``campos`` the fields whose sets of values differ.
 
     A field of an absent record is null, and so is one that only the other version's schema has. All persons
-    are compared by their number of rows and a sum of row hashes, so only those who differ are shuffled whole.
+    are compared by their number of rows and a sum of row hashes, and only those who differ by a hash of each field.
     """
     key = list(PERSONS.key)
     leaves = sorted({*_leaves(old.schema), *_leaves(new.schema)} - set(key))
+    hashes = [f"leaf_{number}" for number in range(len(leaves))]
 
     def side(rows: DataFrame, is_new: bool) -> DataFrame:
         own = set(_leaves(rows.schema))
-        values = ", ".join(f"string({leaf if leaf in own else 'NULL'})" for leaf in leaves)
         # The hash skips nulls, so it is also told where they are.
-        marked = ", ".join(f"{leaf} IS NULL, string({leaf})" if leaf in own else "true" for leaf in leaves)
-        return rows.selectExpr(*key, f"{is_new} AS new", f"array({values}) AS values", f"xxhash64({marked}) AS hash")
+        marked = [f"{leaf} IS NULL, string({leaf})" if leaf in own else "true" for leaf in leaves]
+        values = (f"xxhash64({value}) AS {name}" for value, name in zip(marked, hashes))
+        return rows.selectExpr(*key, f"{is_new} AS new", *values, f"xxhash64({', '.join(marked)}) AS hash")
 
     rows = side(old, False).unionByName(side(new, True))
     persons = rows.groupBy(*key).agg(
@@ -43,16 +43,34 @@ def compare_versions(old: DataFrame, new: DataFrame) -> DataFrame:
     change = F.expr("CASE WHEN n_antes = 0 THEN 'added' WHEN n_ahora = 0 THEN 'removed' ELSE 'changed' END AS cambio")
     persons = materialize(persons.where("differs OR n_antes != n_ahora").select(*key, change, "n_antes", "n_ahora"))
 
-    changed = persons.where("cambio = 'changed'").select(*key)
-    if bounds.fits_broadcast(changed):
-        rows = rows.join(F.broadcast(changed), key, "left_semi")
-    else:
-        rows = salted_join(rows, changed, key, "left_semi")
-    values = rows.select(*key, "new", "values").distinct().repartition(*key)
-    values = values.select(*key, "new", F.posexplode("values").alias("leaf", "value"))
+    # A changed dwelling stands for all its persons, so its filter stays sharp where theirs is crowded.
+    changed = persons.where("cambio = 'changed'")
+    for level in (DWELLINGS, PERSONS):
+        rows, _ = split_by_keys(rows, changed, level.key)
+    rows = materialize(rows.drop("hash")).select(*key, "new", F.array(*hashes).alias("values"))
+
+    single = F.expr("n_antes = 1 AND n_ahora = 1")
+    repeated, _ = split_by_keys(rows, changed.where(~single), key)
+    found = persons.join(_unequal_values(rows, key), key, "left").join(_unequal_sets(repeated, key), key, "left")
+    numbers = F.when(single, F.col("unequal_values")).when(F.col("cambio") == "changed", F.col("unequal_sets"))
+    fields = F.transform(numbers, lambda number: F.lit(leaves)[number])
+    return found.select(*persons.columns, F.coalesce(fields, F.array()).alias("campos"))
+
+
+def _unequal_values(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The numbers of the fields that differ. They hold for the persons who have one row in each version."""
+    pairs = rows.groupBy(*key).agg(
+        F.expr("min(values) FILTER (WHERE NOT new) AS before"), F.expr("min(values) FILTER (WHERE new) AS after")
+    )
+    unequal = "filter(sequence(0, size(before) - 1), leaf -> before[leaf] != after[leaf]) AS unequal_values"
+    return pairs.where("before IS NOT NULL AND after IS NOT NULL").selectExpr(*key, unequal)
+
+
+def _unequal_sets(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The numbers of the fields whose sets of values differ, for persons with any number of rows."""
+    values = rows.distinct().repartition(*key).select(*key, "new", F.posexplode("values").alias("leaf", "value"))
     sides = values.groupBy(*key, "leaf", "value").agg(F.expr("min(new) = max(new) AS one_sided")).where("one_sided")
-    fields = sides.groupBy(*key).agg(F.sort_array(F.collect_set(F.lit(leaves)[F.col("leaf")])).alias("campos"))
-    return persons.join(fields, key, "left").withColumn("campos", F.coalesce("campos", F.array()))
+    return sides.groupBy(*key).agg(F.sort_array(F.collect_set("leaf")).alias("unequal_sets"))
 
 
 def _leaves(record: StructType, prefix: str = "") -> Iterator[str]:

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from hearthroll.layout import DWELLINGS, HOUSEHOLDS, PERSONS
+from hearthroll.operators import bounds
 from hearthroll.plans import revisions
 from hearthroll.plans.load.job import loaded_table
 from hearthroll.plans.load.person_rows import by_section, person_rows
 from hearthroll.plans.load.person_table import PersonTable
+from hearthroll.plans.revisions import version_diff
 from hearthroll.plans.revisions.feed import winning_revisions
 from hearthroll.plans.revisions.nested import Correction
 from hearthroll.plans.revisions.persons import merge_revisions, revisable_persons
@@ -101,3 +103,15 @@ def test_versions_differ_as_multisets_and_fields_as_sets(spark):
         (6, "added", 0, 1, []),
     ]
     assert tuples(compare_versions(old, old.drop("hogar")).select("id_persona", "campos")) == [(4, ["hogar.c"])]
+
+
+def test_only_repeated_persons_are_compared_value_by_value(spark, monkeypatch):
+    compared, unequal_sets = [], version_diff._unequal_sets
+    monkeypatch.setattr(bounds, "BROADCAST_ROWS", -1)
+    monkeypatch.setattr(version_diff, "_unequal_sets", lambda *own: compared.append(own[0]) or unequal_sets(*own))
+    old = spark.range(2_000).selectExpr("id AS id_vivienda", "1L AS id_hogar", "1L AS id_persona", "'x' AS a", "1 AS b")
+    new = old.selectExpr(*PERSONS.key, "IF(id_vivienda % 2 = 0, NULL, a) AS a", "b")
+    new = new.union(old.where("id_vivienda = 1").selectExpr(*PERSONS.key, "a", "2 AS b"))
+    found = {row.id_vivienda: row.campos for row in compare_versions(old, new).collect()}
+    assert found == {1: ["b"]} | {dwelling: ["a"] for dwelling in range(0, 2_000, 2)}
+    assert compared[0].count() < 20
