@@ -20,7 +20,7 @@ from hearthroll.functions.records import named, part_of
 from hearthroll.layout import DWELLINGS, HOUSEHOLDS, LEVELS, PERSONS, REVISION_STAMP, TERRITORY, Level
 from hearthroll.operators import bounds
 from hearthroll.operators.groups import union_all
-from hearthroll.operators.joins import narrowed_to, salted_join
+from hearthroll.operators.joins import narrowed_to, salted_join, split_by_keys
 from hearthroll.operators.picks import latest_per_key
 from hearthroll.operators.skew import find_hot_keys
 from hearthroll.plans.homes import unit_records
@@ -113,12 +113,16 @@ class Correction:
     def _with_winners(
         self, stored: DataFrame, winners: Mapping[Level, DataFrame], packings: Packings
     ) -> tuple[DataFrame, DataFrame]:
-        """The packed codes with the winners put in, the lowest level first, and their persons' cluster columns."""
+        """The packed codes with the winners put in, the lowest level first, and their persons' cluster columns.
+
+        Where winners are too many to broadcast, a row stays out of the shuffles until it may have one of their keys.
+        """
         packed = partial(packed_codes, packings=packings, schema=self.schema)
         persons, touched, rest = stored.select(*PERSONS.key, *CLUSTER_COLUMNS), [], [stored]
+        shuffled = not all(map(bounds.fits_broadcast, winners.values()))
         for level, rows in winners.items():
             if rest:
-                reached, *rest = rest
+                reached, *rest = split_by_keys(rest[0], rows, level.key) if shuffled else rest
                 touched.append(packed(reached))
             codes, records = union_all(touched), self._records(level, rows, packings)
             if level is PERSONS:

@@ -8,7 +8,7 @@ from hearthroll.plans import revisions
 from hearthroll.plans.load.job import loaded_table
 from hearthroll.plans.load.person_rows import by_section, person_rows
 from hearthroll.plans.load.person_table import PersonTable
-from hearthroll.plans.revisions import version_diff
+from hearthroll.plans.revisions import nested, version_diff
 from hearthroll.plans.revisions.feed import winning_revisions
 from hearthroll.plans.revisions.nested import Correction
 from hearthroll.plans.revisions.persons import merge_revisions, revisable_persons
@@ -115,3 +115,22 @@ def test_only_repeated_persons_are_compared_value_by_value(spark, monkeypatch):
     found = {row.id_vivienda: row.campos for row in compare_versions(old, new).collect()}
     assert found == {1: ["b"]} | {dwelling: ["a"] for dwelling in range(0, 2_000, 2)}
     assert compared[0].count() < 20
+
+
+def test_feeds_too_large_to_broadcast_are_joined_only_to_the_rows_they_may_touch(spark, tmp_path, monkeypatch):
+    joined, salted_join, dwellings = [], nested.salted_join, range(1, 501)
+    monkeypatch.setattr(bounds, "BROADCAST_ROWS", -1)
+    monkeypatch.setattr(nested, "salted_join", lambda *own, **hot: joined.append(own[0]) or salted_join(*own, **hot))
+    folder = write_tables(
+        tmp_path / "input",
+        viviendas=[(dwelling, 1) for dwelling in dwellings],
+        hogares=[(1, dwelling) for dwelling in dwellings],
+        personas=[(dwelling, 1, 1) for dwelling in dwellings],
+        codigos_territoriales=CENSUS["codigos_territoriales"],
+        viviendas_revisiones=[(1, START, START, "guardar", 1, 2), (2, START, START, "baja", 2)],
+        hogares_lineas=[(dwelling, "tarde.csv", START, f"1;{dwelling};2" + ";NA" * 11) for dwelling in (1, 3)],
+        personas_revisiones=[(1, START, START, "guardar", 1, 1, 2, 2), (2, START, START, "baja", 4, 1, 1)],
+    )
+    table = revisions.person_table_catch_up(spark, folder, str(tmp_path), dataset="grande")
+    assert_as_stated(revisions.person_table_catch_up, table, folder)
+    assert max(rows.count() for rows in joined) < 20
