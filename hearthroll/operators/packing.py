@@ -1,4 +1,4 @@
-"""Coded columns packed into a few bigints, for as long as they are shuffled and sorted.
+"""Coded columns packed into a few bigints, which are cheap to shuffle, sort and write.
 
 Spark gives each column of a row eight bytes, while a code needs a few bits. A column is packed as the
 place of its value among those that occur, or at its full width if they are too many to list.
@@ -6,7 +6,7 @@ place of its value among those that occur, or at its full width if they are too
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -45,29 +45,37 @@ class _Code(NamedTuple):
 class Packing:
     """How some columns lie in the columns ``words``, which sort as they do, nulls first.
 
-    It is measured on ``rows``, which must have every value that is to be packed. A column that is no int
-    is a word of its own. The first word is a number, and is null only where the whole record is absent.
+    ``types`` has the columns in order, and ``listed`` the ascending values of each int column, or None if they
+    are too many. A column that is no int is a word of its own. The first word is a number, and is null only
+    where the whole record is absent.
     """
 
-    def __init__(self, rows: DataFrame, name: str):
-        self._types = dict(rows.dtypes)
-        ints = [column for column, kind in self._types.items() if kind == "int"]
-        small = f"collect_set(IF(abs(bigint({{0}})) >= {_LISTED_BELOW}, {_LISTED_BELOW}, {{0}}))"
-        found = dict(zip(ints, rows.selectExpr(*map(small.format, ints)).first()))
-
+    def __init__(self, name: str, types: Mapping[str, str], listed: Mapping[str, list[int] | None]):
+        self._types, self._listed = types, listed
+        self.settings = {"name": name, "types": types, "listed": listed}
         layout: list[list[_Code] | str] = [[]]
-        for column in self._types:
-            if column not in found:
+        for column in types:
+            if column not in listed:
                 layout.append(column)
                 continue
-            values = sorted(found[column]) or [0]
-            code = _Code(column, values if len(values) <= MAX_LISTED and values[-1] < _LISTED_BELOW else None)
+            code = _Code(column, listed[column])
             if isinstance(layout[-1], str) or sum(own.bits for own in layout[-1]) + code.bits > _WORD_BITS:
                 layout.append([])
             layout[-1].append(code)
         self._layout = {f"_{name}{number}": content for number, content in enumerate(layout)}
         self.words = list(self._layout)
 
+    @classmethod
+    def measured(cls, rows: DataFrame, name: str, earlier: Sequence[Packing] = ()) -> Packing:
+        """A packing of the columns of ``rows``. It holds their values and those of the ``earlier`` packings only."""
+        types = dict(rows.dtypes)
+        ints, listed = [column for column, kind in types.items() if kind == "int"], {}
+        small = f"collect_set(IF(abs(bigint({{0}})) >= {_LISTED_BELOW}, {_LISTED_BELOW}, {{0}}))"
+        for column, found in zip(ints, rows.selectExpr(*map(small.format, ints)).first()):
+            values = set(found).union(*(old._listed.get(column, [0]) or [_LISTED_BELOW] for old in earlier)) or {0}
+            listed[column] = sorted(values) if len(values) <= MAX_LISTED and _LISTED_BELOW not in values else None
+        return cls(name, types, listed)
+
     def packed(self, columns: Sequence[str], within: str | None = None) -> Fields:
         """The words, made of ``columns`` or of those fields of the record ``within``. Any others count as null."""
         sources = {column: f"CAST(NULL AS {kind})" for column, kind in self._types.items()}
@@ -82,15 +90,15 @@ class Packing:
             words[word] = F.expr(f"IF({within} IS NULL, NULL, {value})" if within else value)
         return words
 
-    def unpacked(self, columns: Sequence[str]) -> Fields:
-        """Some of the original columns, made of the words."""
+    def unpacked(self, columns: Sequence[str], prefix: str = "") -> Fields:
+        """Some of the original columns, made of the words. ``prefix`` leads to those if they are nested."""
         values = {}
         for word, content in self._layout.items():
             if isinstance(content, str):
-                values[content] = word
+                values[content] = prefix + word
             else:
                 for code, at in _shifts(content):
-                    values[code.name] = code.value(f"(shiftright({word}, {at}) & {(1 << code.bits) - 1}L)")
+                    values[code.name] = code.value(f"(shiftright({prefix}{word}, {at}) & {(1 << code.bits) - 1}L)")
         return {column: F.expr(values[column]) for column in columns}
 
 

@@ -6,7 +6,8 @@ are many times larger, are put in after the last shuffle and sort, on the way to
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import json
+from collections.abc import Mapping, Sequence
 from functools import partial
 from importlib import resources
 
@@ -34,6 +35,8 @@ PART, HOUSED, UNHOUSED = "parte", "con_hogar", "sin_hogar"
 PARTS = (HOUSED, UNHOUSED, QUARANTINE)
 # Beside its published columns, a stored row has the codes that it was made of and the required fields that it lacks.
 CODES, MISSING = "codigos", "faltan"
+# The codes are stored packed. This entry in their column's metadata, which every file has, tells how.
+_PACKINGS = "packings"
 
 Packings = Mapping[Level, Packing]
 
@@ -84,8 +87,8 @@ def carried(schema: TargetSchema, level: Level) -> tuple[str, ...]:
     return (*level.values, *(name for name in level.further if schema.declares(_PATHS[level] + name)))
 
 
-def packings_of(schema: TargetSchema, units: Mapping[Level, DataFrame]) -> Packings:
-    """A packing for each level, measured on ``units``, which have all values that the table's rows can take."""
+def packings_of(schema: TargetSchema, units: Mapping[Level, DataFrame], earlier: Sequence[Packings] = ()) -> Packings:
+    """A packing for each level. ``units`` and the ``earlier`` packings have all values that the rows can take."""
 
     def measured(level: Level) -> Packing:
         needed, present = carried(schema, level), units[level].columns
@@ -95,7 +98,7 @@ def packings_of(schema: TargetSchema, units: Mapping[Level, DataFrame]) -> Packi
             # The columns in between have a say in which row of a parent is the least.
             values = [name for name in (*level.values, *level.further) if name in present]
             needed = values[: values.index(needed[-1]) + 1]
-        return Packing(units[level].select(*needed), level.record)
+        return Packing.measured(units[level].select(*needed), level.record, [old[level] for old in earlier])
 
     return dict(zip(LEVELS, run_together(units[PERSONS].sparkSession, *(partial(measured, own) for own in LEVELS))))
 
@@ -123,13 +126,26 @@ def packed_codes(codes: DataFrame, packings: Packings, schema: TargetSchema) ->
     return codes.select(*PERSONS.key, *(compiled_apart(word).alias(name) for name, word in words.items()), *_ORIGIN)
 
 
-def _unpacked_codes(packings: Packings, schema: TargetSchema) -> Fields:
-    """The codes as they are stored: a person's own, the records ``hogar`` and ``vivienda``, and their origin."""
-    codes = {name: F.col(name) for name in PERSONS.key} | packings[PERSONS].unpacked(carried(schema, PERSONS))
+def _unpacked_codes(packings: Packings, schema: TargetSchema, prefix: str = "") -> Fields:
+    """The codes in plain form: a person's own, the records ``hogar`` and ``vivienda``, and their origin."""
+    fields = {level: packings[level].unpacked(carried(schema, level), prefix) for level in LEVELS}
+    codes = {name: F.col(prefix + name) for name in PERSONS.key} | fields[PERSONS]
     for level in _PARENTS:
-        record = record_of(packings[level].unpacked(carried(schema, level)), null_with=packings[level].words[0])
-        codes[level.record] = compiled_apart(record)
-    return codes | {name: F.col(name) for name in _ORIGIN}
+        codes[level.record] = compiled_apart(record_of(fields[level], null_with=prefix + packings[level].words[0]))
+    return codes | {name: F.col(prefix + name) for name in _ORIGIN}
+
+
+def stored_packings(rows: DataFrame) -> Packings | None:
+    """How the codes of rows that were written together are packed. None if they were written in plain form."""
+    text = rows.schema[CODES].metadata.get(_PACKINGS)
+    return text and {level: Packing(**settings) for level, settings in zip(LEVELS, json.loads(text))}
+
+
+def with_plain_codes(rows: DataFrame, schema: TargetSchema) -> DataFrame:
+    """Rows that were written together, with their codes unpacked."""
+    if packings := stored_packings(rows):
+        return rows.withColumn(CODES, F.struct(*named(_unpacked_codes(packings, schema, f"{CODES}."))))
+    return rows
 
 
 def with_cluster_columns(rows: DataFrame, packings: Packings) -> DataFrame:
@@ -162,9 +178,11 @@ def stored_rows(
     rows = rows.select(*codes.columns, RANK, missing.alias(MISSING)).withColumn(PART, part)
 
     # The first word begins with the territory. In its order, the many columns of place take little room in the files.
-    rows = rows.sortWithinPartitions(PART, RANK, packings[PERSONS].words[0]).select(*named(unpacked), MISSING, PART)
-    also = {CODES: F.struct(*unpacked), MISSING: F.col(MISSING), PART: F.col(PART)}
-    return schema.conform(describe_persons(rows, codebook, zero_is_missing, **also), list(also))
+    rows = rows.sortWithinPartitions(PART, RANK, packings[PERSONS].words[0])
+    rows = rows.select(*named(unpacked), F.struct(*codes.columns).alias(CODES), MISSING, PART)
+    also = {name: F.col(name) for name in (CODES, MISSING, PART)}
+    rows = schema.conform(describe_persons(rows, codebook, zero_is_missing, **also), list(also))
+    return rows.withMetadata(CODES, {_PACKINGS: json.dumps([packings[level].settings for level in LEVELS])})
 
 
 def loaded_rows(census: Census, schema: TargetSchema, zero_is_missing: bool) -> DataFrame:

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthroll.operators.codebook import Codebook
-from hearthroll.plans.load.person_rows import CODES, HOUSED, MISSING, PART, PARTS, UNHOUSED
+from hearthroll.operators.groups import union_all
+from hearthroll.plans.load.person_rows import CODES, HOUSED, MISSING, PART, PARTS, UNHOUSED, with_plain_codes
 from hearthroll.sinks import catalog
 from hearthroll.sinks.files import write_routes
 from hearthroll.sinks.versions import History, Version
@@ -42,11 +43,16 @@ class PersonTable:
 
     def read(self, number: int | None = None) -> DataFrame:
         """The published rows of a version, by default the current one. Later versions do not change the frame."""
-        return self.stored(self.history.version(number), _PUBLISHED).drop(CODES, MISSING)
+        folders = map(self.history.version(number).path, row_folders(_PUBLISHED))
+        return self.spark.read.parquet(*folders).drop(CODES, MISSING)
 
     def stored(self, version: Version, parts: Sequence[str]) -> DataFrame:
         """Some parts of a version's rows, with the columns that are not published."""
-        return self.spark.read.parquet(*map(version.path, row_folders(parts)))
+        return union_all([with_plain_codes(rows, schema_of(version)) for rows in self.as_written(version, parts)])
+
+    def as_written(self, version: Version, parts: Sequence[str]) -> list[DataFrame]:
+        """Each of some parts as its files have it. Parts that different versions wrote are packed differently."""
+        return [self.spark.read.parquet(version.path(folder)) for folder in row_folders(parts)]
 
     def codebook(self, version: Version) -> Codebook:
         return Census(self.spark, version.path(DICTIONARIES)).codebook

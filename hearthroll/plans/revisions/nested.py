@@ -37,6 +37,7 @@ from hearthroll.plans.load.person_rows import (
     nested_codes,
     packed_codes,
     packings_of,
+    stored_packings,
     stored_rows,
     with_cluster_columns,
 )
@@ -94,21 +95,24 @@ class Correction:
         # A new row gets its parents from the census, so the winners of the levels above it apply once more.
         lowest = max(map(LEVELS.index, news))
         winners = {level: winners[level] for level in LEVELS[lowest::-1] if level in winners}
-        packings = self._packings(stored, winners)
+        packings = self._packings(stored, parts, winners)
         codes, persons = self._with_winners(stored, winners, packings)
 
         codebook = self.table.codebook(self.version)
         rows = stored_rows(codes, packings, persons, codebook, self.schema, self.settings["zero_is_missing"])
         self.table.publish(draft, *run_together(spark, partial(self.table.write, draft, rows), persons.count))
 
-    def _packings(self, stored: DataFrame, winners: Mapping[Level, DataFrame]) -> Packings:
+    def _packings(self, stored: DataFrame, parts: Sequence[str], winners: Mapping[Level, DataFrame]) -> Packings:
         """Packings for the stored values, the delivered ones, and those of the parents that the census may add."""
+        earlier = list(filter(None, map(stored_packings, self.table.as_written(self.version, parts))))
+        if len(earlier) == len(parts):
+            stored = stored.where(F.lit(False))
         units = {level: [stored if level is PERSONS else stored.select(f"{level.record}.*")] for level in LEVELS}
         for level, rows in winners.items():
             units[level].append(rows.select(*level.values))
         for level in LEVELS[: max(map(LEVELS.index, winners))]:
             units[level].append(self.census.identified(level))
-        return packings_of(self.schema, {level: union_all(frames) for level, frames in units.items()})
+        return packings_of(self.schema, {level: union_all(frames) for level, frames in units.items()}, earlier)
 
     def _with_winners(
         self, stored: DataFrame, winners: Mapping[Level, DataFrame], packings: Packings

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
+
 from hearthroll.layout import DWELLINGS, HOUSEHOLDS, PERSONS
 from hearthroll.operators import bounds
 from hearthroll.plans import revisions
@@ -134,3 +138,12 @@ def test_feeds_too_large_to_broadcast_are_joined_only_to_the_rows_they_may_touch
     table = revisions.person_table_catch_up(spark, folder, str(tmp_path), dataset="grande")
     assert_as_stated(revisions.person_table_catch_up, table, folder)
     assert max(rows.count() for rows in joined) < 20
+
+
+def test_the_codes_behind_a_row_are_stored_in_few_columns(spark, tmp_path):
+    table = loaded_table(spark, write_tables(tmp_path / "input", **CENSUS), str(tmp_path), "estrecho", "personas")
+    version = table.history.version()
+    columns = pq.ParquetFile(next(Path(version.path("personas/parte=con_hogar")).glob("*.parquet"))).schema
+    assert sum(column.path.startswith("codigos.") for column in columns) == 9
+    codes = table.stored(version, ["con_hogar"]).select("id_vivienda", "codigos.vivienda.region")
+    assert tuples(codes) == [(1, 1), (1, 1), (2, 1), (3, None), (6, 1)]
