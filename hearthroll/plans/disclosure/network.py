@@ -21,6 +21,8 @@ from hearthroll.session import materialize
 
 # The columns to be drawn, each with those that it depends on, most telling first.
 Dependencies = Mapping[str, Sequence[str]]
+# A distribution's guide cuts [0, 1) into this many equal slots for each of its values.
+_SLOTS_PER_VALUE = 4
 
 
 def count_cells(rows: DataFrame, dependencies: Dependencies) -> DataFrame:
@@ -62,7 +64,7 @@ class Network:
                 odds = F.expr(f"coalesce(_{column}.finer[{fine}], _{column}.wider)")
                 luck = quantiles.get(column, uniform(*key, F.xxhash64(F.lit(column), F.lit(seed))))
                 choices += [odds.alias(f"_{column}"), luck.alias(f"_{column}_luck")]
-                passed = f"size(filter(_{column}.shares, share -> share <= _{column}_luck))"
+                passed = _passed(f"_{column}", f"_{column}_luck")
                 values.append(f"get(_{column}.values, {passed}) AS {column}")
             rows = joined.select(*rows.columns, *choices).selectExpr(*rows.columns, *values)
         return rows
@@ -75,6 +77,21 @@ class Network:
         return salted_join(materialize(rows.withColumn("_wide", wide)), nodes, ["_wide"])
 
 
+def _passed(odds: str, luck: str) -> str:
+    """SQL for how many of the running shares are at most ``luck``.
+
+    The guide tells how many lie before the slot of ``luck`` (Chen and Asau, 1974), and nearly always no more than
+    one other follows. Only the remaining draws need the search through all shares, which Spark cannot compile.
+    """
+    before = f"get({odds}.guide, {_slot(luck, f'{odds}.shares')})"
+    near = " ".join(f"WHEN get({odds}.shares, {before} + {more}) > {luck} THEN {before} + {more}" for more in (0, 1))
+    return f"CASE {near} ELSE size(filter({odds}.shares, share -> share <= {luck})) END"
+
+
+def _slot(number: str, shares: str) -> str:
+    return f"try_cast({number} * ({_SLOTS_PER_VALUE} * size({shares})) AS int)"
+
+
 def _layers(dependencies: Dependencies) -> Iterator[Sequence[str]]:
     """The columns in groups that can be drawn together, each after those that it depends on."""
     order = TopologicalSorter({column: dependencies.keys() & given for column, given in dependencies.items()})
@@ -87,6 +104,7 @@ def _layers(dependencies: Dependencies) -> Iterator[Sequence[str]]:
 def _distributions(cells: DataFrame, min_support: int) -> DataFrame:
     """The ``odds`` of every context: its values with their running shares, or null if it has too few units.
 
+    Their ``guide`` has for each slot the number of shares in the slots before it.
     A context with ``fine`` null covers its whole wide context, and one with ``wide`` null too covers all units.
     """
     context = ("column", "wide", "fine")
@@ -102,10 +120,13 @@ def _distributions(cells: DataFrame, min_support: int) -> DataFrame:
     )
     share = F.sum("count").over(Window.partitionBy(*context).orderBy("value")) / units(*context)
     steps = F.sort_array(F.collect_list(F.struct("share", "value")))
-    odds = F.struct(steps["share"].alias("shares"), steps["value"].alias("values"))
-    return counts.withColumn("share", share).groupBy(*context).agg(
-        F.when(F.sum("count") >= min_support, odds).alias("odds")
+    found = counts.withColumn("share", share).groupBy(*context).agg(
+        F.sum("count").alias("units"), steps["share"].alias("shares"), steps["value"].alias("values")
     )
+    slots = f"{_slot('share', 'shares')} - IF(passed = 0, -1, {_slot('shares[passed - 1]', 'shares')})"
+    guide = F.expr(f"flatten(transform(shares, (share, passed) -> array_repeat(passed, {slots}))) AS guide")
+    odds = F.when(F.col("units") >= min_support, F.struct("shares", "values", guide))
+    return found.select(*context, odds.alias("odds"))
 
 
 def _nodes(distributions: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from hearthroll.layout import LEVELS, SMALL_COUNT, SUPPRESSED
 from hearthroll.plans import disclosure
@@ -296,3 +297,16 @@ def test_awkward_rows_give_a_synthetic_census_with_clean_keys(spark, awkward, as
     keys = [row[:3] for row in tuples(disclosure.synthetic_microdata_release(spark, awkward))]
     assert keys and len(set(keys)) == len(keys)
     assert min(map(min, keys)) == 1
+
+
+def test_a_draw_finds_every_value_and_works_its_luck_out_once(spark, capsys):
+    sizes, dependencies = (1, 2, 3, 4, 5, 8, 9, 300), {"answer": ("size",)}
+    real = spark.createDataFrame([(size, value) for size in sizes for value in range(size)], "size int, answer int")
+    network = Network(count_cells(real, dependencies), min_support=1)
+    rows = real.withColumnRenamed("answer", "id")
+    for within in (0, 0.5):
+        drawn = network.draw(rows, dependencies, ["id"], seed=0, answer=(F.col("id") + within) / F.col("size"))
+        assert tuples(drawn.select("size", "id", "answer")) == tuples(real.selectExpr("size", "answer AS id", "answer"))
+    network.draw(rows, dependencies, ["id"], seed=0).explain()
+    searches = [line for line in capsys.readouterr().out.splitlines() if "lambdafunction" in line]
+    assert searches and not any("xxhash64" in line for line in searches)
