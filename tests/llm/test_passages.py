@@ -157,3 +157,13 @@ def test_a_source_sends_a_document_one_excerpt_however_many_chains_they_have(spa
     rows = by_id(cut_repeated_passages(documents(spark, texts)))
     assert [rows[number].n_removed_words for number in range(7)] == [0, 400, 400, 400, 400, 400, 120]
     assert tuples(stored[0].selectExpr("explode(requests.doc_id)", "source_id")) == [(doc, 0) for doc in range(1, 7)]
+
+
+def test_the_pipeline_asks_once_for_the_source_of_each_stuttering_text(spark, monkeypatch):
+    stored, materialize = [], passages.materialize
+    monkeypatch.setattr(passages, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
+    # Made up for the test: different texts that all end in the same stutter.
+    texts = [prose(number, 20) + ["tick"] * 300 for number in range(5)]
+    rows = by_id(corpus_pipeline.remove_repeated_passages(spark, documents(spark, texts), ""))
+    assert [split(rows[number].text) for number in range(5)] == [texts[0], *(text[:20] for text in texts[1:])]
+    assert stored[0].selectExpr("explode(requests)").count() == 4
