@@ -21,7 +21,7 @@ from hearthroll.functions.records import Fields, Sections, compiled_apart, named
 from hearthroll.layout import DWELLINGS, HOUSEHOLDS, LEVELS, LOCATION, PERSONS, TERRITORY, Level
 from hearthroll.operators.clustering import RANK, in_counted_ranges
 from hearthroll.operators.codebook import Codebook, description_of
-from hearthroll.operators.groups import first_route
+from hearthroll.operators.groups import first_route, union_all
 from hearthroll.operators.packing import Packing
 from hearthroll.plans.homes import with_home
 from hearthroll.plans.load.rejects import QUARANTINE
@@ -119,11 +119,12 @@ def nested_codes(census: Census, packings: Packings, persons: DataFrame | None =
 
 
 def packed_codes(codes: DataFrame, packings: Packings, schema: TargetSchema) -> DataFrame:
-    """The codes of stored rows in the form of ``nested_codes``."""
-    words = dict(packings[PERSONS].packed(carried(schema, PERSONS)))
-    for level in _PARENTS:
-        words |= packings[level].packed(carried(schema, level), within=level.record)
-    return codes.select(*PERSONS.key, *(compiled_apart(word).alias(name) for name, word in words.items()), *_ORIGIN)
+    """``stored_codes`` in the form of ``nested_codes``. Only the levels whose words they lack are packed anew."""
+    words, present = {}, codes.columns
+    for level in (PERSONS, *_PARENTS):
+        anew = packings[level].packed(carried(schema, level), within=level.record if level in _PARENTS else None)
+        words |= {name: F.col(name) if name in present else compiled_apart(word) for name, word in anew.items()}
+    return codes.select(*PERSONS.key, *named(words), *_ORIGIN)
 
 
 def _unpacked_codes(packings: Packings, schema: TargetSchema, prefix: str = "") -> Fields:
@@ -148,6 +149,28 @@ def with_plain_codes(rows: DataFrame, schema: TargetSchema) -> DataFrame:
     return rows
 
 
+def stored_codes(parts: Sequence[DataFrame], schema: TargetSchema, words: Sequence[str] = ()) -> DataFrame:
+    """The plain codes of stored parts as columns, and beside them some of their ``words``.
+
+    Each code is a column before the parts are united, so that Spark unpacks only those that are used.
+    """
+
+    def codes(rows: DataFrame) -> DataFrame:
+        if packings := stored_packings(rows):
+            plain = named(_unpacked_codes(packings, schema, f"{CODES}."))
+            return rows.select(*plain, *(f"{CODES}.{word}" for word in words))
+        return rows.select(f"{CODES}.*")
+
+    return union_all([codes(rows) for rows in parts])
+
+
+def reusable_words(parts: Sequence[DataFrame], packings: Packings) -> list[str]:
+    """The words of the levels that all stored parts have packed just as ``packings`` would."""
+    earlier = [stored_packings(rows) for rows in parts]
+    same = [own for own in LEVELS if all(old and old[own].settings == packings[own].settings for old in earlier)]
+    return [word for level in same for word in packings[level].words]
+
+
 def with_cluster_columns(rows: DataFrame, packings: Packings) -> DataFrame:
     """Packed persons with the ``CLUSTER_COLUMNS`` beside their words."""
     return rows.withColumns(packings[PERSONS].unpacked(CLUSTER_COLUMNS))

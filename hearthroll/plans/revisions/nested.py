@@ -37,6 +37,8 @@ from hearthroll.plans.load.person_rows import (
     nested_codes,
     packed_codes,
     packings_of,
+    reusable_words,
+    stored_codes,
     stored_packings,
     stored_rows,
     with_cluster_columns,
@@ -91,20 +93,21 @@ class Correction:
                 rows = latest_per_key(winners[level].unionByName(rows), level.key, _STAMPS[level])
             winners[level] = write_parquet(rows, draft.path(_WINNERS[level]))
 
-        stored = self.table.stored(self.version, parts).select(f"{CODES}.*")
+        written = self.table.as_written(self.version, parts)
         # A new row gets its parents from the census, so the winners of the levels above it apply once more.
         lowest = max(map(LEVELS.index, news))
         winners = {level: winners[level] for level in LEVELS[lowest::-1] if level in winners}
-        packings = self._packings(stored, parts, winners)
+        packings = self._packings(written, winners)
+        stored = stored_codes(written, self.schema, reusable_words(written, packings))
         codes, persons = self._with_winners(stored, winners, packings)
 
         codebook = self.table.codebook(self.version)
         rows = stored_rows(codes, packings, persons, codebook, self.schema, self.settings["zero_is_missing"])
         self.table.publish(draft, *run_together(spark, partial(self.table.write, draft, rows), persons.count))
 
-    def _packings(self, stored: DataFrame, parts: Sequence[str], winners: Mapping[Level, DataFrame]) -> Packings:
+    def _packings(self, parts: Sequence[DataFrame], winners: Mapping[Level, DataFrame]) -> Packings:
         """Packings for the stored values, the delivered ones, and those of the parents that the census may add."""
-        earlier = list(filter(None, map(stored_packings, self.table.as_written(self.version, parts))))
+        stored, earlier = stored_codes(parts, self.schema), list(filter(None, map(stored_packings, parts)))
         if len(earlier) == len(parts):
             stored = stored.where(F.lit(False))
         units = {level: [stored if level is PERSONS else stored.select(f"{level.record}.*")] for level in LEVELS}

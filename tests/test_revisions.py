@@ -147,3 +147,14 @@ def test_the_codes_behind_a_row_are_stored_in_few_columns(spark, tmp_path):
     assert sum(column.path.startswith("codigos.") for column in columns) == 9
     codes = table.stored(version, ["con_hogar"]).select("id_vivienda", "codigos.vivienda.region")
     assert tuples(codes) == [(1, 1), (1, 1), (2, 1), (3, None), (6, 1)]
+
+
+def test_a_correction_unpacks_only_the_levels_that_get_new_values(spark, tmp_path, monkeypatch, capsys):
+    read, packed_codes = [], nested.packed_codes
+    monkeypatch.setattr(nested, "packed_codes", lambda *own, **how: read.append(packed_codes(*own, **how)) or read[-1])
+    folder = write_tables(tmp_path / "input", **CENSUS, viviendas_revisiones=[(1, START, START, "guardar", 1, 2)])
+    touched = revisions.dwelling_revisions_refresh(spark, folder, str(tmp_path), dataset="intacto")
+    assert_as_stated(revisions.dwelling_revisions_refresh, touched, folder)
+    for level, packed_anew in ((PERSONS, False), (HOUSEHOLDS, False), (DWELLINGS, True)):
+        read[0].select(f"_{level.record}0").explain()
+        assert ("array_position" in capsys.readouterr().out) == packed_anew
